@@ -12,12 +12,12 @@ _DATE_AND_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})? *\z
 
 def is_absent(cell: Column) -> Column:
     """True for null and for a null mark. A cell of white space is present."""
-    return cell.isNull() | cell.isin(*NULL_MARKS)
+    return cell.isNull() | _is_null_mark(cell)
 
 
 def read_text(cell: Column) -> Column:
     """The cell as it is, or null for a null mark."""
-    return F.when(~cell.isin(*NULL_MARKS), cell)
+    return F.when(~_is_null_mark(cell), cell)
 
 
 def read_number(cell: Column) -> Column:
@@ -29,3 +29,8 @@ def read_time(cell: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` as a UTC instant; ``T`` may stand for the space."""
     in_utc = F.concat(F.trim(cell), F.lit("Z"))
     return F.when(cell.rlike(_DATE_AND_TIME), in_utc.try_cast("timestamp"))
+
+
+def _is_null_mark(cell: Column) -> Column:
+    # ``isin`` generates a comparison per mark and cell, more code than the JVM will compile.
+    return F.array_contains(F.lit(list(NULL_MARKS)), cell)

@@ -19,7 +19,9 @@ def confusion_matrix(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
         F.struct(
             F.lit(recorded).alias("actual_severity"),
             F.lit(guessed).alias("predicted_severity"),
-            F.count_if((F.col(actual) == recorded) & (F.col(predicted) == guessed)).alias("complaint_count"),
+            F.count_if(
+                (F.col(actual) == recorded) & (F.col(predicted) == guessed)
+            ).alias("complaint_count"),
         )
         for recorded in SEVERITIES
         for guessed in SEVERITIES
@@ -27,7 +29,9 @@ def confusion_matrix(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
     return rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
-def class_report(rows: DataFrame, actual: str, predicted: str, per: Sequence[str] = ()) -> DataFrame:
+def class_report(
+    rows: DataFrame, actual: str, predicted: str, per: Sequence[str] = ()
+) -> DataFrame:
     """Precision, recall and F1 of each severity, their plain and weighted means, and accuracy.
 
     Rows count if both labels are severities. A zero denominator gives 0.
@@ -58,7 +62,9 @@ def class_report(rows: DataFrame, actual: str, predicted: str, per: Sequence[str
 
     def mean(label: str, weights: list[Column]) -> Column:
         means = [
-            ratio_or_zero(sum(c[name] * w for c, w in zip(classes, weights)), sum(weights)).alias(name)
+            ratio_or_zero(
+                sum(c[name] * w for c, w in zip(classes, weights)), sum(weights)
+            ).alias(name)
             for name in _CLASS_MEASURES
         ]
         return F.struct(F.lit(label).alias("label"), *means, F.col("total").alias("support"))
@@ -73,7 +79,9 @@ def classification_scores(
 ) -> DataFrame:
     """Accuracy, and precision, recall and F1 weighted by support."""
     means = class_report(rows, actual, predicted, per).filter(F.col("label") == WEIGHTED_MEAN)
-    return means.select(*per, "accuracy", *[F.col(n).alias(f"weighted_{n}") for n in _CLASS_MEASURES])
+    return means.select(
+        *per, "accuracy", *[F.col(n).alias(f"weighted_{n}") for n in _CLASS_MEASURES]
+    )
 
 
 def regression_errors(

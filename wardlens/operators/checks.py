@@ -12,11 +12,13 @@ from wardlens.sources.operational import Operational
 def check_warehouse(
     star: Star, source: Operational, predictions: DataFrame | None = None
 ) -> DataFrame:
-    """One row per check with ``rows_checked``, ``violations`` and ``passed``. None of them raises."""
+    """One row per check with ``rows_checked``, ``violations`` and ``passed``. None raises."""
     facts = star.fact_complaints
     results = [
         _unmatched("complaint_without_fact", source.complaints, facts, "complaint_id"),
-        _unmatched("location_without_dimension", source.locations, star.dim_location, "location_id"),
+        _unmatched(
+            "location_without_dimension", source.locations, star.dim_location, "location_id"
+        ),
         _counted(facts, repeated_complaint_id=F.count("*") - F.count_distinct("complaint_id")),
         _counted(
             facts,
@@ -35,7 +37,9 @@ def check_warehouse(
 
 def _counted(rows: DataFrame, **violations: Column) -> DataFrame:
     counts = rows.agg(
-        F.count("*").alias("rows_checked"), *[count.alias(name) for name, count in violations.items()]
+        F.count("*").alias("rows_checked"), *[
+            count.alias(name) for name, count in violations.items()
+        ]
     )
     stacked = counts.unpivot("rows_checked", list(violations), "check_name", "violations")
     return stacked.select("check_name", "rows_checked", "violations")
@@ -44,7 +48,7 @@ def _counted(rows: DataFrame, **violations: Column) -> DataFrame:
 def _unmatched(
     name: str, rows: DataFrame, target: DataFrame, key: str, null_passes: bool = False
 ) -> DataFrame:
-    """Count the rows whose key ``target`` lacks. Counting per key first leaves no hot key to join."""
+    """Count the rows whose key ``target`` lacks. Counting per key first leaves no hot key."""
     held = target.select(key).distinct().withColumn("held", F.lit(True))
     keys = rows.groupBy(key).count().join(held, key, "left")
     offends = F.col("held").isNull() & ~(F.col(key).isNull() & F.lit(null_passes))

@@ -50,7 +50,9 @@ def label_points(points: DataFrame, id_column: str, eps_km: float, min_samples:
     entry = F.struct("dense", "latitude", "longitude", "is_core", "cluster")
     cells = numbered.groupBy("ring", "sector").agg(F.collect_list(entry).alias("_entries"))
     placed = _with_cell(points, F.lit(float(eps_km)))
-    joined = lookup(placed, materialize(cells, "labels"), ["ring", "sector"], "left", spread_by=id_column)
+    joined = lookup(
+        placed, materialize(cells, "labels"), ["ring", "sector"], "left", spread_by=id_column
+    )
 
     def covers_point(node: Column) -> Column:
         at_point = (node.latitude == F.col("latitude")) & (node.longitude == F.col("longitude"))
@@ -103,7 +105,9 @@ def check_settings(radii_km: Sequence[float], min_counts: Sequence[int]) -> None
 
 def _with_cell(points: DataFrame, eps_km: Column) -> DataFrame:
     in_ring = points.withColumn("ring", sphere.grid_ring("latitude", eps_km))
-    return in_ring.withColumn("sector", sphere.grid_sector(F.col("longitude"), F.col("ring"), eps_km))
+    return in_ring.withColumn(
+        "sector", sphere.grid_sector(F.col("longitude"), F.col("ring"), eps_km)
+    )
 
 
 def _sites(points: DataFrame, id_column: str, radii_km: Sequence[float]) -> DataFrame:
@@ -128,7 +132,9 @@ def _boxes(sites: DataFrame, keys: list[str]) -> DataFrame:
         for pick in (F.min_by, F.max_by)
         for direction in ("latitude", "longitude")
     ]
-    box = F.struct(vector(F.min).alias("low"), vector(F.max).alias("high"), F.array(*scouts).alias("scouts"))
+    box = F.struct(
+        vector(F.min).alias("low"), vector(F.max).alias("high"), F.array(*scouts).alias("scouts")
+    )
     return sites.groupBy(*keys, "reach").agg(
         F.min("node").alias("node"),
         F.sum("weight").alias("weight"),
@@ -143,7 +149,9 @@ def _may_touch(box: Column, other: Column) -> Column:
 
 def _scouts_touch(box: Column, other: Column) -> Column:
     def reaches_other(scout: Column) -> Column:
-        return F.exists(other.scouts, lambda far: sphere.squared_chord(scout, far) <= F.col("reach"))
+        return F.exists(
+            other.scouts, lambda far: sphere.squared_chord(scout, far) <= F.col("reach")
+        )
 
     return F.exists(box.scouts, reaches_other)
 
@@ -194,19 +202,24 @@ def _contacts(sites: DataFrame, cells: DataFrame, adjacent: DataFrame) -> DataFr
         F.col("weight").alias("support"),
     )
     own = met.drop("other", "support").columns
-    loose = met.groupBy(*own).agg(
-        F.sum("support").alias("support"), F.collect_set("other").alias("others")
+    per_other = met.groupBy(*own, "other").agg(F.sum("support").alias("support"))
+    loose = per_other.groupBy(*own).agg(
+        F.sum("support").alias("support"), F.collect_list("other").alias("others")
     )
     dense = cells.filter("dense").select(
-        *_CELL, "node", "dense", "weight", F.col("weight").alias("support"), F.array("node").alias("others")
+        *_CELL, "node", "dense", "weight", F.col("weight").alias("support"), F.array("node").alias(
+            "others"
+        )
     )
     return loose.withColumn("dense", F.lit(False)).unionByName(dense, allowMissingColumns=True)
 
 
-def _roots(reached: DataFrame, dense_pairs: DataFrame, sites: DataFrame, cells: DataFrame) -> DataFrame:
+def _roots(
+    reached: DataFrame, dense_pairs: DataFrame, sites: DataFrame, cells: DataFrame
+) -> DataFrame:
     """The ``component`` of every core node."""
     edge = [*_SETTING, "node", "other"]
-    from_core = reached.filter(F.col("is_core") & (F.col("node") <= F.col("other"))).select(*edge)
+    from_core = reached.filter("is_core").select(*edge)
     core = from_core.filter(F.col("node") == F.col("other")).drop("node")
     between_core = from_core.join(core, [*_SETTING, "other"], "semi")
     seen = between_core.unionByName(dense_pairs.filter("linked").select(*edge))
@@ -272,7 +285,9 @@ def _pair_parts(pairs: DataFrame, boxes: DataFrame, parts: DataFrame) -> DataFra
     far = boxes.select("eps_km", "reach", F.col("node").alias("far"), F.col("box").alias("far_box"))
     pairs = pairs.join(far, ["eps_km", "far"])
     for end in ("near", "far"):
-        children = parts.select("eps_km", F.col("parent").alias(end), F.col("node").alias("part"), "box")
+        children = parts.select(
+            "eps_km", F.col("parent").alias(end), F.col("node").alias("part"), "box"
+        )
         pairs = (
             pairs.join(children, ["eps_km", end])
             .withColumns({end: F.col("part"), f"{end}_box": F.col("box")})

@@ -14,8 +14,15 @@ from wardlens.sources.operational import Operational
 
 EVENT_FIELDS = ["complaint_id", "category", "ward", "severity"]
 
-_EVENT_SCHEMA = "complaint_id bigint, category string, ward string, severity string, timestamp double"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EVENT_SCHEMA = """
+    complaint_id bigint, category string, ward string, severity string, timestamp double,
+    _unparsed string
+"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unparsed",
+}
 # An event's own time is believed up to the start of the year 2100.
 _LATEST_EPOCH_SECOND = 4_102_444_800
 
@@ -27,18 +34,23 @@ def encode_events(source: Operational) -> DataFrame:
         F.col("category_name").alias("category"),
         F.col("ward_code").alias("ward"),
         "severity",
-        (F.unix_micros("created_at").cast("decimal(20)") / 1_000_000).cast("decimal(20,6)").alias("timestamp"),
+        (
+            F.unix_micros("created_at").cast("decimal(20)") / 1_000_000
+        ).cast("decimal(20,6)").alias("timestamp"),
     )
     labelled = with_labels(source.complaints, source, "left")
     return labelled.select(F.to_json(event, {"ignoreNullFields": "false"}).alias("payload"))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
-    """Add the members of each ``payload``, and the ``reason`` to reject it or null if it is valid."""
-    decoded = messages.withColumn("_event", F.from_json("payload", _EVENT_SCHEMA, _STRICT_JSON))
+    """Add the members of each ``payload`` and the ``reason`` to reject it, null if it is valid."""
+    payload = F.col("payload")
+    decoded = messages.withColumn("_event", F.from_json(payload, _EVENT_SCHEMA, _STRICT_JSON))
+    # Most payloads parse cleanly and end at their only closing brace, which needs no second look.
+    is_plain = F.col("_event._unparsed").isNull() & payload.rlike(r"\A\{[^}]*+\}\z")
     reason = first_that_applies(
         {
-            "malformed": ~_is_one_object(F.col("payload")),
+            "malformed": ~(is_plain.eqNullSafe(True) | _is_one_object(payload)),
             "complaint_id": F.col("_event.complaint_id").isNull(),
             "severity": ~is_one_of(F.col("_event.severity"), domain.SEVERITIES),
             "category": F.col("_event.category").isNull(),
@@ -47,7 +59,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
     # Filters are not pushed through a generator, so they cannot make Spark parse a payload again.
     members = F.inline(F.array(F.struct("_event.*", reason.alias("reason"))))
-    return decoded.select(*messages.columns, members)
+    return decoded.select(*messages.columns, members).drop("_unparsed")
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
@@ -57,9 +69,13 @@ def valid_events(decoded: DataFrame) -> DataFrame:
 def daily_ward_counts(events: DataFrame) -> DataFrame:
     """Events, and urgent ones, per ward and day. One without a usable time counts when it came."""
     own_time = F.when(
-        F.col("timestamp").between(0, _LATEST_EPOCH_SECOND), F.timestamp_seconds(F.floor("timestamp"))
+        F.col("timestamp").between(0, _LATEST_EPOCH_SECOND), F.timestamp_seconds(
+            F.floor("timestamp")
+        )
     )
-    return events.groupBy("ward", utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")).agg(
+    return events.groupBy(
+        "ward", utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")
+    ).agg(
         F.count("*").alias("complaint_count"),
         F.count_if(F.col("severity").isin(*domain.URGENT_SEVERITIES)).alias("urgent_count"),
     )

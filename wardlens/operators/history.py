@@ -26,7 +26,9 @@ def with_repeat_flag(
     openings = periods.filter("opens_episode").select(
         *_PROBLEM, F.col("first_created_at").alias("created_at"), "opens_episode"
     )
-    flagged = lookup(complaints, openings, [*_PROBLEM, "created_at"], "left", spread_by="complaint_id")
+    flagged = lookup(
+        complaints, openings, [*_PROBLEM, "created_at"], "left", spread_by="complaint_id"
+    )
     is_repeat = F.col("opens_episode").isNull().alias("is_repeat_complaint")
     return flagged.select(*complaints.columns, is_repeat)
 
@@ -42,9 +44,13 @@ def history_behind(
     return complaints.filter(F.col("created_at") >= earliest)
 
 
-def repeat_episodes(complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS) -> DataFrame:
+def repeat_episodes(
+    complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS
+) -> DataFrame:
     """Runs of two or more complaints about one problem with no gap longer than the window."""
-    so_far = Window.partitionBy(*_PROBLEM).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_PROBLEM).orderBy("period").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     periods = _periods(complaints, window_days)
     episodes = (
         periods.withColumn("episode", F.count_if("opens_episode").over(so_far))
@@ -59,7 +65,9 @@ def repeat_episodes(complaints: DataFrame, window_days: int = domain.REPEAT_WIND
     return episodes.filter(F.col("complaint_count") > 1).drop("episode")
 
 
-def previous_reports(complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS) -> DataFrame:
+def previous_reports(
+    complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS
+) -> DataFrame:
     """When each complaint's problem was last reported before it, and if that makes it a repeat."""
     created = F.col("created_at")
     steps = _timeline(complaints, _PROBLEM, [(created, None), (created, created)])
@@ -84,7 +92,9 @@ def open_workload(complaints: DataFrame) -> DataFrame:
         ["department_id"],
         [(F.when(was_open, resolved), -1), (created, None), (F.when(was_open, created), 1)],
     )
-    counted = with_preceding(steps, ["department_id"], _TIMELINE_ORDER, open_workload=total("effect"))
+    counted = with_preceding(
+        steps, ["department_id"], _TIMELINE_ORDER, open_workload=total("effect")
+    )
     arrivals = counted.filter(F.col("effect").isNull())
     unassigned = complaints.filter(~assigned).select("complaint_id", "department_id")
     return arrivals.select(*unassigned.columns, "open_workload").unionByName(
@@ -95,8 +105,12 @@ def open_workload(complaints: DataFrame) -> DataFrame:
 def backlog_history(facts: DataFrame) -> DataFrame:
     """Per ward and day with any movement: complaints opened, ended, and still open at its end."""
     opened_on = F.col("full_date")
-    ended_on = F.when(F.col("resolved_at").isNotNull(), F.greatest(utc_date("resolved_at"), opened_on))
-    moves = facts.select("ward_code", F.posexplode(F.array(opened_on, ended_on)).alias("ends", "full_date"))
+    ended_on = F.when(
+        F.col("resolved_at").isNotNull(), F.greatest(utc_date("resolved_at"), opened_on)
+    )
+    moves = facts.select(
+        "ward_code", F.posexplode(F.array(opened_on, ended_on)).alias("ends", "full_date")
+    )
     daily = (
         moves.dropna(subset="full_date")
         .groupBy("ward_code", "full_date")
@@ -132,7 +146,11 @@ def _timeline(
     Steps at the same instant take their turns in the order listed. One without a time is skipped.
     """
     listed = [
-        F.struct(F.unix_micros(at).alias("micros"), F.lit(turn).alias("turn"), F.lit(effect).alias("effect"))
+        F.struct(
+            F.unix_micros(at).alias("micros"),
+            F.lit(turn).alias("turn"),
+            F.lit(effect).alias("effect"),
+        )
         for turn, (at, effect) in enumerate(steps)
     ]
     expanded = complaints.select("complaint_id", *keys, F.inline(F.array(*listed)))

@@ -41,7 +41,9 @@ def report_document(clustered: DataFrame, eps_km: float, min_samples: int) -> Da
     sizes = _cluster_sizes(clustered)
     is_noise = F.col("cluster") == NOISE
     entry = F.struct(-F.col("complaint_count"), F.struct(*sizes.columns).alias("hotspot"))
-    parameters = F.struct(F.lit(float(eps_km)).alias("eps_km"), F.lit(min_samples).alias("min_samples"))
+    parameters = F.struct(
+        F.lit(float(eps_km)).alias("eps_km"), F.lit(min_samples).alias("min_samples")
+    )
     return sizes.select(
         parameters.alias("parameters"),
         F.count_if(~is_noise).alias("hotspot_count"),
@@ -53,12 +55,18 @@ def report_document(clustered: DataFrame, eps_km: float, min_samples: int) -> Da
 def weekly_growth(clustered: DataFrame) -> DataFrame:
     """Each hotspot's count and mean severity per week, and its growth over the week before."""
     dated = clustered.filter((F.col("cluster") != NOISE) & F.col("created_at").isNotNull())
-    weekly = dated.groupBy("cluster", F.trunc(utc_date("created_at"), "week").alias("week_start")).agg(
+    weekly = dated.groupBy(
+        "cluster", F.trunc(utc_date("created_at"), "week").alias("week_start")
+    ).agg(
         F.count("*").alias("complaint_count"),
         F.avg(severity_score(F.col("severity"))).alias("avg_severity"),
     )
-    week_before = Window.partitionBy("cluster").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    compared = weekly.withColumn("prev_week_count", F.zeroifnull(F.sum("complaint_count").over(week_before)))
+    week_before = Window.partitionBy("cluster").orderBy(
+        F.unix_date("week_start")
+    ).rangeBetween(-7, -7)
+    compared = weekly.withColumn(
+        "prev_week_count", F.zeroifnull(F.sum("complaint_count").over(week_before))
+    )
     growth = percent_change(F.col("complaint_count"), F.col("prev_week_count"))
     return compared.withColumn("growth_pct", growth)
 
@@ -69,7 +77,11 @@ def hotspot_scores(clustered: DataFrame) -> DataFrame:
     monthly = (
         clustered.filter(F.col("cluster") != NOISE)
         .groupBy("cluster", utc_month("created_at").alias("month"))
-        .agg(F.count("*").alias("complaint_count"), F.sum(score).alias("scores"), F.count(score).alias("graded"))
+        .agg(
+            F.count("*").alias("complaint_count"),
+            F.sum(score).alias("scores"),
+            F.count(score).alias("graded"),
+        )
     )
     # Points without a readable time count towards size and severity, but are no month.
     dated_count = F.when(F.col("month").isNotNull(), F.col("complaint_count"))

@@ -46,7 +46,9 @@ def overview(facts: DataFrame, *per: Column | str) -> DataFrame:
         rounded_mean("predicted_resolution_days", 2).alias("avg_predicted_resolution_days"),
         _count_at_least("CRITICAL").alias("critical_actual_complaints"),
         F.count_if(predicted == "CRITICAL").alias("critical_predicted_complaints"),
-        F.count_if(predicted.isin(*domain.URGENT_SEVERITIES)).alias("high_risk_predicted_complaints"),
+        F.count_if(predicted.isin(*domain.URGENT_SEVERITIES)).alias(
+            "high_risk_predicted_complaints"
+        ),
         _percent_of_all(F.count_if("is_repeat_complaint")).alias("repeat_complaint_rate_percent"),
     )
 

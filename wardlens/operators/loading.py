@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from wardlens import schemas
 from wardlens.functions.labels import first_that_applies
 from wardlens.operators.joins import lookup
+from wardlens.operators.keys import keep_first
 from wardlens.operators.nearest import nearest_locations, usable_locations
 from wardlens.sources.operational import Operational
 
+# What tells the rows of the staging table apart, in the order in which they arrived.
+_STAGED_ROW = ["staged_at", "line_no"]
+
 
 def match_staged(staged: DataFrame, stored: Operational) -> DataFrame:
     """Add the ids that the labels stand for and, where a row cannot be inserted, the ``reason``.
@@ -47,10 +51,21 @@ def unmatched_rows(matched: DataFrame) -> DataFrame:
     return left_out.select("complaint_id", "category", "department", "ward", "reason")
 
 
-def insertable_complaints(matched: DataFrame, locations: DataFrame) -> DataFrame:
-    """The other rows as complaints, each at the nearest location of its ward."""
+def first_staged(staging: DataFrame) -> DataFrame:
+    """What matching needs of each id's earliest staged row. The long texts stay behind."""
+    labels = ["complaint_id", "category", "department", "ward", "latitude", "longitude"]
+    return keep_first(staging.select(*_STAGED_ROW, *labels), ["complaint_id"], _STAGED_ROW)
+
+
+def insertable_complaints(
+    staging: DataFrame, matched: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """The matched staging rows as complaints, each at the nearest location of its ward."""
     fresh = matched.filter(F.col("reason").isNull())
-    placed = fresh.join(nearest_locations(fresh, locations, "complaint_id"), "complaint_id")
+    ids = fresh.select("complaint_id", *_STAGED_ROW, "category_id", "department_id").join(
+        nearest_locations(fresh, locations, "complaint_id"), "complaint_id"
+    )
+    placed = staging.join(ids, ["complaint_id", *_STAGED_ROW])
     filled = placed.withColumns(
         {
             "citizen_id": F.lit(None).cast("long"),

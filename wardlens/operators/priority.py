@@ -90,15 +90,6 @@ def leading_wards(scores: DataFrame, limit: int = 10) -> DataFrame:
     return scores.orderBy(F.desc("priority_score"), *WARD).limit(limit)
 
 
-def ranking_document(leading: DataFrame, weights: Mapping[str, float] = WARD_WEIGHTS) -> DataFrame:
-    """One row that holds the ``weights`` and, in order, the ``rankings`` that they gave."""
-    entry = F.struct(-F.col("priority_score"), F.struct(*leading.columns).alias("ward"))
-    return leading.select(
-        F.struct(*[F.lit(weight).alias(name) for name, weight in weights.items()]).alias("weights"),
-        F.sort_array(F.collect_list(entry))["ward"].alias("rankings"),
-    )
-
-
 def category_scores(facts: DataFrame, weights: Mapping[str, float] = CATEGORY_WEIGHTS) -> DataFrame:
     """Score each category across the city."""
     return _group_scores(facts, ["category_name"], weights)
@@ -112,7 +103,9 @@ def ward_category_scores(
     scores = _group_scores(facts, keys, weights)
     rate = rounded_ratio(F.col("complaint_count") * 10_000, F.col("population"), 2)
     leading = [*keys, "complaint_count"]
-    return scores.select(*leading, rate.alias("complaints_per_10000"), *scores.drop(*leading).columns)
+    return scores.select(
+        *leading, rate.alias("complaints_per_10000"), *scores.drop(*leading).columns
+    )
 
 
 def work_queue(scores: DataFrame, levels: Mapping[str, float] = PRIORITY_LEVELS) -> DataFrame:
@@ -128,7 +121,7 @@ def weighted_sum(factors: Mapping[str, Column], weights: Mapping[str, float]) ->
 
 
 def _group_scores(facts: DataFrame, keys: Sequence[str], weights: Mapping[str, float]) -> DataFrame:
-    """Volume and delay count relative to the highest group. Without either mean there is no score."""
+    """Volume and delay count relative to the highest group. A null mean gives no score."""
     count, repeats = F.count("*"), F.count_if("is_repeat_complaint")
     exact = F.struct(
         exact_mean("severity_score").alias("severity"),

@@ -46,7 +46,9 @@ def judge_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
     checked = submissions
     for key, table in [("location_id", stored.locations), ("category_id", stored.categories)]:
         known = table.select(key, F.lit(True).alias(f"known_{key}"))
-        checked = lookup(checked, known, key, "left", spread_by="request_id", sample_from=submissions)
+        checked = lookup(
+            checked, known, key, "left", spread_by="request_id", sample_from=submissions
+        )
     too_long = F.length("description") > domain.MAX_DESCRIPTION_LENGTH
     outcome = first_that_applies(
         {
@@ -59,7 +61,9 @@ def judge_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
     judged = materialize(checked.withColumn("outcome", outcome), "submissions")
 
     is_created = F.col("outcome") == "created"
-    keyed = with_new_keys(judged.filter(is_created), "request_id", "complaint_id", stored.complaints)
+    keyed = with_new_keys(
+        judged.filter(is_created), "request_id", "complaint_id", stored.complaints
+    )
     created = keyed.select(
         "request_id",
         "outcome",

@@ -44,36 +44,28 @@ def with_preceding(
     together tell the rows of a group apart. ``rows`` is scanned three times but shuffled only
     once, so materialize it first if it is costly.
     """
-    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    positions = hashed.select("_group", *order)
-    cuts = _cut_points(positions)
-    is_cut = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
-    slice_no = F.when(is_cut, _cuts_passed(cuts, positions.schema)).otherwise(0)
-    sliced = hashed.withColumn("_slice", slice_no)
-
-    group = ["_group", *keys]
+    sliced = _with_slice(rows, keys, order)
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = preceding.partitionBy(*group, "_slice").orderBy(*order)
-    earlier_slices = preceding.partitionBy(*group).orderBy("_slice")
-    # Structs, unlike their fields, are equal when both hold null.
-    place = F.struct(*group, "_slice").alias("_place")
+    earlier_rows = preceding.partitionBy("_part", *keys).orderBy(*order)
+    earlier_slices = preceding.partitionBy("_group", *keys).orderBy("_slice")
 
-    within = sliced.select(
-        *rows.columns,
-        place,
-        *[m.aggregate(m.value).over(earlier_rows).alias(name) for name, m in measures.items()],
+    within = sliced.withColumns(
+        {name: m.aggregate(m.value).over(earlier_rows) for name, m in measures.items()}
     )
     per_slice = (
-        sliced.filter(is_cut)
-        .groupBy(*group, "_slice")
+        sliced.filter("_is_cut")
+        .groupBy("_group", "_slice", "_part", *keys)
         .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
     )
-    carried = [m.aggregate(name).over(earlier_slices).alias(name) for name, m in measures.items()]
     # At most two rows per cut, and the cuts come from a sample of fixed size.
-    carries = F.broadcast(per_slice.select(place, F.struct(*carried).alias("_carried")))
-    return within.join(carries, "_place", "left").select(
+    carries = per_slice.select(
+        *[F.col(name).alias(f"_of_{name}") for name in ["_part", *keys]],
+        *[m.aggregate(n).over(earlier_slices).alias(f"_carried_{n}") for n, m in measures.items()],
+    )
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in ["_part", *keys]]
+    return within.join(F.broadcast(carries), same_slice, "left").select(
         *rows.columns,
-        *[m.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, m in measures.items()],
+        *[m.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()],
     )
 
 
@@ -82,22 +74,40 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return with_preceding(rows, keys, order, **{name: total(F.lit(1))})
 
 
-def _cut_points(positions: DataFrame) -> list[tuple]:
-    """Sorted positions at which slices begin. Groups that the sample meets once stay whole."""
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the group's hash, whether the group is cut, the row's slice, and a ``_part`` for both.
+
+    Slices begin at sampled rows. Groups that the sample meets at most once stay whole.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    positions = hashed.select("_group", *order)
     sample = planning_sample(positions)
     seen = Counter(position[0] for position in sample)
-    return sorted({position for position in sample if seen[position[0]] > 1})
+    cuts = sorted({position for position in sample if seen[position[0]] > 1})
 
+    is_cut = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
+    searched = hashed.select("*", is_cut.alias("_is_cut"), *_binary_search(cuts, positions.schema))
+    slice_no = F.when(F.col("_is_cut"), F.col(searched.columns[-1])).otherwise(0)
+    # One number that leads the sort key lets Spark order most rows without comparing them.
+    part = F.col("_group").bitwiseXOR(slice_no)
+    return searched.select(
+        *hashed.columns, "_is_cut", slice_no.alias("_slice"), part.alias("_part")
+    )
 
-def _cuts_passed(cuts: list[tuple], position_type: StructType) -> Column:
-    """How many cuts lie at or before the row, by binary search in a constant array."""
-    names = position_type.names
-    encoded = json.dumps([dict(zip(names, cut)) for cut in cuts])
-    sorted_cuts = F.from_json(F.lit(encoded), ArrayType(position_type))
-    strides = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + stride - 1) <= F.struct(*names)
-        return F.when(reached, passed + stride).otherwise(passed)
+def _binary_search(cuts: list[tuple], position_type: StructType) -> list[Column]:
+    """Columns that build on each other; the last counts the cuts at or before the row.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Each is one step down a search tree whose levels are constant arrays. Spelled out like this,
+    the search is compiled, which a loop in a higher-order function would not be.
+    """
+    names = position_type.names
+    steps = [F.struct(*names).alias("_position"), F.lit(0).alias("_node_0")]
+    for depth in range(len(cuts).bit_length()):
+        stride = 2 ** (len(cuts).bit_length() - depth - 1)
+        level = json.dumps([dict(zip(names, cut)) for cut in cuts[stride - 1 :: 2 * stride]])
+        node = F.col(f"_node_{depth}")
+        cut = F.get(F.from_json(F.lit(level), ArrayType(position_type)), node)
+        passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        steps.append((node * 2 + passed).alias(f"_node_{depth + 1}"))
+    return steps

@@ -23,13 +23,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a table out over the cores if it is too small for its scan to use them all."""
+    """Deal a Parquet table out over the cores if its scan would leave most of them idle.
+
+    A scan cannot split a row group, so a small table may be read by a single task.
+    """
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = estimated_bytes(table)
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(size // _BYTES_PER_PARSING_TASK, cores)
-    scan_tasks = max(len(table.inputFiles()), size // spark._jconf.filesMaxPartitionBytes())
-    return table.repartition(tasks, unique_column) if tasks > 2 * scan_tasks else table
+    if tasks <= 2 or size > cores * spark._jconf.filesMaxPartitionBytes():
+        return table
+    splits = table.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+    return table.repartition(tasks, unique_column) if tasks > 2 * splits else table
 
 
 def planning_sample(rows: DataFrame) -> list[tuple]:

@@ -97,7 +97,9 @@ def location_rows(source: Operational) -> DataFrame:
     """The locations that have a known ward, with the ward's attributes folded in."""
     wards = source.wards.withColumnRenamed("name", "ward_name")
     in_ward = lookup(source.locations, wards, "ward_id", spread_by="location_id")
-    return in_ward.select("location_id", "ward_code", "ward_name", "latitude", "longitude", "population")
+    return in_ward.select(
+        "location_id", "ward_code", "ward_name", "latitude", "longitude", "population"
+    )
 
 
 def category_rows(source: Operational) -> DataFrame:
@@ -116,9 +118,10 @@ def with_dimension_keys(
     A complaint needs a row in the first two to be a fact; the department may be null.
     """
     for subject, how in [("location", "inner"), ("category", "inner"), ("department", "left")]:
-        keys = dimensions[subject].select(f"{subject}_id", f"{subject}_key")
+        source_id = f"{subject}_id"
+        keys = dimensions[subject].select(source_id, f"{subject}_key")
         complaints = lookup(
-            complaints, keys, f"{subject}_id", how, spread_by="complaint_id", sample_from=sample_from
+            complaints, keys, source_id, how, spread_by="complaint_id", sample_from=sample_from
         )
     return complaints.withColumns(_measures())
 

@@ -42,7 +42,9 @@ class DailyRun:
         return progress.marks
 
     def ingest(self) -> dict[str, int]:
-        return deliveries.ingest_delivery(self.spark, self.delivery, self._staging, mode="overwrite")
+        return deliveries.ingest_delivery(
+            self.spark, self.delivery, self._staging, mode="overwrite"
+        )
 
     def load(self) -> dict[str, int]:
         return operations.load_staging(self.spark, self._staging, self.store_dir, self.run_dir)
@@ -58,7 +60,9 @@ class DailyRun:
         checks = check_warehouse(loaded, self._source(), predictions).collect()
         for check in checks:
             level = logging.INFO if check.passed else logging.WARNING
-            log.log(level, "%s: %d of %d rows", check.check_name, check.violations, check.rows_checked)
+            log.log(
+                level, "%s: %d of %d rows", check.check_name, check.violations, check.rows_checked
+            )
         return {check.check_name: check.violations for check in checks}
 
     def measure(self) -> dict[str, int]:

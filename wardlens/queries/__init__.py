@@ -4,3 +4,20 @@ A data folder holds the input tables as ``<name>.parquet``. Reports read them di
 write get scratch folders for their files and return what they wrote, so the data folder is never
 changed. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("deliveries", "operations", "warehouse", "reports", "hotspots", "learning", "streams")
+
+
+def by_name(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The public function of that name in one of this package's areas."""
+    for area in AREAS:
+        module = import_module(f"{__name__}.{area}")
+        query = getattr(module, name, None)
+        if not name.startswith("_") and getattr(query, "__module__", None) == module.__name__:
+            return query
+    raise LookupError(f"there is no query {name!r}")

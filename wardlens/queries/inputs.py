@@ -1,14 +1,22 @@
-"""A data folder's tables in the forms that the jobs take: CSV files, stores and flat facts."""
+"""A data folder's tables in the forms that the jobs take: CSV files, stores, facts, models."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlens.models.tasks import Task
+from wardlens.operators.features import feature_table
 from wardlens.operators.sizing import spread
 from wardlens.operators.star import live_facts
 from wardlens.operators.validation import judge_lines, valid_lines
+from wardlens.plans import learning, operations
+from wardlens.session import concurrently
 from wardlens.sources.csv_files import write_csv
 from wardlens.sources.operational import Operational, adopt_operational
 from wardlens.sources.parquet import read_table
 from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.store import TableStore
 
 
 def as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -20,8 +28,7 @@ def as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def delivered_lines(spark: SparkSession, data_dir: str, name: str = "raw_complaints") -> DataFrame:
     """A table of delivered lines, spread over the cores if it lies in too few files to use them."""
-    lines = read_table(spark, data_dir, name)
-    return spread(lines, "line_no")
+    return spread(read_table(spark, data_dir, name), "line_no")
 
 
 def as_store(spark: SparkSession, data_dir: str) -> str:
@@ -42,3 +49,36 @@ def facts(
     """The folder's complaints as flat facts, on request with repeat flags and predictions."""
     lines = read_table(spark, data_dir, "prior_predictions") if predictions else None
     return live_facts(Operational.from_folder(spark, data_dir), repeats=repeats, predictions=lines)
+
+
+def store_with_reference_files(spark: SparkSession, data_dir: str) -> TableStore:
+    """The operational tables after the ward and location files have been loaded."""
+    store_dir = as_store(spark, data_dir)
+    ward_file, location_files = concurrently(
+        spark,
+        lambda: as_csv(spark, data_dir, "raw_wards"),
+        lambda: as_csv(spark, data_dir, "raw_locations"),
+    )
+    operations.load_reference_files(spark, ward_file, location_files, store_dir)
+    return TableStore(spark, store_dir)
+
+
+def store_with_delivery(spark: SparkSession, data_dir: str) -> TableStore:
+    """The operational tables after the delivery has been staged and loaded."""
+    store_dir, staging = as_store(spark, data_dir), scratch_folder(spark, "staging")
+    staged_lines(spark, data_dir).withColumn("staged_at", F.now()).write.parquet(staging)
+    operations.load_staging(spark, staging, store_dir)
+    return TableStore(spark, store_dir)
+
+
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the delivery."""
+    return feature_table(delivered_lines(spark, data_dir))
+
+
+def saved_models(spark: SparkSession, data_dir: str, tasks: Sequence[Task]) -> str:
+    """Fit a model for each task on the delivery and return the folder in which they are saved."""
+    model_dir = scratch_folder(spark, "models")
+    rows = features(spark, data_dir)
+    learning.refit_models(learning.model_inputs(rows) if len(tasks) > 1 else rows, model_dir, tasks)
+    return model_dir

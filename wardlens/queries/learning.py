@@ -10,13 +10,19 @@ from wardlens.models.scoring import Scorer, check_requests
 from wardlens.models.splits import split_by_severity
 from wardlens.operators import predictions
 from wardlens.operators.cleaning import read_cells
-from wardlens.operators.features import feature_table
 from wardlens.operators.joins import lookup
 from wardlens.operators.predictions import PREDICTED_COLUMNS
 from wardlens.operators.star import category_rows
 from wardlens.plans import learning
 from wardlens.plans.warehouse import read_warehouse
-from wardlens.queries.inputs import as_csv, as_store, delivered_lines, staged_lines
+from wardlens.queries.inputs import (
+    as_csv,
+    as_store,
+    delivered_lines,
+    features,
+    saved_models,
+    staged_lines,
+)
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import read_table, table_path
 from wardlens.sources.scratch import scratch_folder
@@ -37,7 +43,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row as the severity model's scaled inputs and label code."""
-    return tasks.encode_severity_inputs(_features(spark, data_dir))
+    return tasks.encode_severity_inputs(features(spark, data_dir))
 
 
 def train_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,9 @@ def train_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every candidate with a naive baseline and write the metrics document."""
     dataset = table_path(data_dir, "raw_complaints")
-    return learning.evaluate_models(_features(spark, data_dir), scratch_folder(spark, "metrics"), dataset)
+    return learning.evaluate_models(
+        features(spark, data_dir), scratch_folder(spark, "metrics"), dataset
+    )
 
 
 def severity_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def severity_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save both models, then score the whole feature table into a prediction file."""
     work = scratch_folder(spark, "scoring")
-    inputs = learning.model_inputs(_features(spark, data_dir))
+    inputs = learning.model_inputs(features(spark, data_dir))
     learning.refit_models(inputs, f"{work}/models")
     return learning.predict_batch(inputs, f"{work}/models", f"{work}/predictions")
 
@@ -121,7 +129,9 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the predicted days in each delivered prediction file."""
-    return predictions.days_statistics(read_table(spark, data_dir, "prior_predictions"), ["run_date"])
+    return predictions.days_statistics(
+        read_table(spark, data_dir, "prior_predictions"), ["run_date"]
+    )
 
 
 def severity_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,27 +155,19 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     names = category_rows(Operational.from_folder(spark, data_dir))
     pairs = lookup(_delivered(spark, data_dir), names, "category_id", spread_by="complaint_id")
     per = ["category_name", "severity"]
-    return metrics.regression_errors(pairs, "actual_days", "predicted_resolution_days", per).drop("r2")
-
-
-def saved_models(spark: SparkSession, data_dir: str, wanted: Sequence[tasks.Task]) -> str:
-    """Fit models on the delivery and return the folder in which they are saved."""
-    model_dir = scratch_folder(spark, "models")
-    features = _features(spark, data_dir)
-    learning.refit_models(learning.model_inputs(features) if len(wanted) > 1 else features, model_dir, wanted)
-    return model_dir
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(delivered_lines(spark, data_dir))
+    return metrics.regression_errors(
+        pairs, "actual_days", "predicted_resolution_days", per
+    ).drop("r2")
 
 
 def _trained(spark: SparkSession, data_dir: str, task: tasks.Task) -> DataFrame:
-    trial = learning.train_model(task, _features(spark, data_dir), scratch_folder(spark, "models"))
+    trial = learning.train_model(task, features(spark, data_dir), scratch_folder(spark, "models"))
     return trial.predictions.withColumn("chosen_model", F.lit(trial.chosen))
 
 
-def _answers(spark: SparkSession, data_dir: str, route: str, wanted: Sequence[tasks.Task]) -> DataFrame:
+def _answers(
+    spark: SparkSession, data_dir: str, route: str, wanted: Sequence[tasks.Task]
+) -> DataFrame:
     requests = read_table(spark, data_dir, "prediction_requests").filter(F.col("route") == route)
     return Scorer.load(spark, saved_models(spark, data_dir, wanted)).answer_requests(requests)
 

@@ -8,11 +8,16 @@ from wardlens.operators.cleaning import located_lines
 from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest_locations
 from wardlens.plans import operations
-from wardlens.queries.inputs import as_csv, as_store, delivered_lines, staged_lines
-from wardlens.session import concurrently
+from wardlens.queries.inputs import (
+    as_store,
+    delivered_lines,
+    staged_lines,
+    store_with_delivery,
+    store_with_reference_files,
+)
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import read_table
-from wardlens.sources.scratch import materialize, scratch_folder
+from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 
 
@@ -28,7 +33,9 @@ def load_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ward and location files and return every location with where it came from."""
     store = store_with_reference_files(spark, data_dir)
     wards = store.read("wards").select("ward_id", "ward_code", F.col("name").alias("ward_name"))
-    traced = store.read("locations").join(store.read(operations.LOCATION_SOURCES), "location_id", "left")
+    traced = store.read("locations").join(
+        store.read(operations.LOCATION_SOURCES), "location_id", "left"
+    )
     return lookup(traced, wards, "ward_id", "left", spread_by="location_id").select(
         F.when(F.col("line_no").isNull(), "stored").otherwise("file").alias("origin"),
         F.coalesce("line_no", "location_id").alias("source_id"),
@@ -45,13 +52,17 @@ def refused_location_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location files that a load would refuse, each with its first offending line."""
     wards, ward_file = (read_table(spark, data_dir, name) for name in ("wards", "raw_wards"))
     merged = materialize(reference_data.merge_wards(wards, ward_file), "wards")
-    return reference_data.refused_location_files(read_table(spark, data_dir, "raw_locations"), merged)
+    return reference_data.refused_location_files(
+        read_table(spark, data_dir, "raw_locations"), merged
+    )
 
 
 def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap each delivered point to the nearest stored location of its ward."""
     wards = read_table(spark, data_dir, "wards").select(F.col("ward_code").alias("ward"), "ward_id")
-    points = lookup(located_lines(delivered_lines(spark, data_dir)), wards, "ward", spread_by="line_no")
+    points = lookup(
+        located_lines(delivered_lines(spark, data_dir)), wards, "ward", spread_by="line_no"
+    )
     return nearest_locations(points, read_table(spark, data_dir, "locations"), "line_no")
 
 
@@ -106,23 +117,3 @@ def list_complaints(
 ) -> DataFrame:
     """One page of complaints, newest first; by default the second page of the open ones."""
     return requests.list_page(read_table(spark, data_dir, "complaints"), status, limit, offset)
-
-
-def store_with_reference_files(spark: SparkSession, data_dir: str) -> TableStore:
-    """The operational tables after the ward and location files have been loaded."""
-    store_dir = as_store(spark, data_dir)
-    ward_file, location_files = concurrently(
-        spark,
-        lambda: as_csv(spark, data_dir, "raw_wards"),
-        lambda: as_csv(spark, data_dir, "raw_locations"),
-    )
-    operations.load_reference_files(spark, ward_file, location_files, store_dir)
-    return TableStore(spark, store_dir)
-
-
-def store_with_delivery(spark: SparkSession, data_dir: str) -> TableStore:
-    """The operational tables after the delivery has been staged and loaded."""
-    store_dir, staging = as_store(spark, data_dir), scratch_folder(spark, "staging")
-    staged_lines(spark, data_dir).withColumn("staged_at", F.now()).write.parquet(staging)
-    operations.load_staging(spark, staging, store_dir)
-    return TableStore(spark, store_dir)

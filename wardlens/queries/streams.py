@@ -7,8 +7,8 @@ from wardlens import schemas
 from wardlens.models.tasks import LINEAR_TASKS
 from wardlens.operators.events import EVENT_FIELDS, decode_events, encode_events, reconcile
 from wardlens.operators.requests import STATE_COLUMNS
-from wardlens.queries.learning import saved_models
-from wardlens.sources.csv_files import write_csv
+from wardlens.queries.inputs import saved_models
+from wardlens.sources.csv_files import append_daily_files
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import read_table
 from wardlens.sources.scratch import scratch_folder
@@ -46,7 +46,9 @@ def stream_ward_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a consumer keeps which remembers only the last day's ids."""
     arrival = F.unix_micros("logged_at")
-    return spark.read.parquet(replay(_messages(spark, data_dir), arrival, events.deduplicate_recent))
+    return spark.read.parquet(
+        replay(_messages(spark, data_dir), arrival, events.deduplicate_recent)
+    )
 
 
 def realtime_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,10 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the daily files have landed, each validated on its own."""
     work = scratch_folder(spark, "landing")
     folders = [f"{work}/{name}" for name in ("landing", "output", "checkpoint")]
-    for days in in_installments(read_table(spark, data_dir, "raw_complaints"), F.unix_date("file_date")):
-        write_csv(days, folders[0], "append", by="file_date")
+    for days in in_installments(
+        read_table(spark, data_dir, "raw_complaints"), F.unix_date("file_date")
+    ):
+        append_daily_files(days, folders[0])
         files.stage_files(spark, *folders, numbered=True).awaitTermination()
     staging = TableStore(spark, folders[1]).read(files.STAGING)
     return staging.select("file_date", "line_no", *schemas.COMPLAINT_CELLS)
@@ -78,8 +82,10 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts on complaints that missed their target time, arriving in the order of their ids."""
-    output = replay(read_table(spark, data_dir, "complaints"), "complaint_id", workflow.raise_alerts)
+    """The alerts on complaints that missed their target time. They arrive in order of id."""
+    output = replay(
+        read_table(spark, data_dir, "complaints"), "complaint_id", workflow.raise_alerts
+    )
     return TableStore(spark, output).read(workflow.ALERTS)
 
 

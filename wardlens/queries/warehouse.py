@@ -10,8 +10,12 @@ from wardlens.operators.predictions import MERGED_COLUMNS, PREDICTED_COLUMNS
 from wardlens.plans import dashboard, warehouse
 from wardlens.plans.daily import DailyRun
 from wardlens.plans.operations import LOCATION_SOURCES
-from wardlens.queries.inputs import as_csv, as_store
-from wardlens.queries.operations import store_with_delivery, store_with_reference_files
+from wardlens.queries.inputs import (
+    as_csv,
+    as_store,
+    store_with_delivery,
+    store_with_reference_files,
+)
 from wardlens.session import concurrently
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import read_table
@@ -136,7 +140,7 @@ def refresh_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_views(spark: SparkSession, data_dir: str, *, ward_code: str = "W017") -> DataFrame:
-    """Register the warehouse's tables and views, and ask in SQL how a ward compares with the city."""
+    """Register the tables and views, and ask in SQL how a ward compares with the city."""
     dashboard.register_views(warehouse.read_warehouse(spark, _loaded(spark, data_dir)))
     return dashboard.compare_ward_with_city(spark, ward_code)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from wardlens import schemas
 from wardlens.functions.times import utc_date
 from wardlens.operators.validation import judge_lines, valid_lines
-from wardlens.sources.csv_files import READ_OPTIONS, number_lines
+from wardlens.sources.csv_files import number_lines, stream_csv
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
 from wardlens.streaming.sinks import start_into_store
@@ -34,12 +34,10 @@ def stage_files(
     land together and ``files_per_batch`` is not set.
     """
     cells = StructType([schemas.RAW_COMPLAINTS[name] for name in schemas.COMPLAINT_CELLS])
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    reader = spark.readStream.options(**READ_OPTIONS, **limits)
-    lines = reader.schema(schemas.RAW_COMPLAINTS if numbered else cells).csv(landing_dir)
+    schema = schemas.RAW_COMPLAINTS if numbered else cells
+    lines = stream_csv(spark, landing_dir, schema, files_per_batch)
     if not numbered:
-        written_on = utc_date(F.col("_metadata.file_modification_time")).alias("file_date")
-        lines = lines.select(written_on, "*", "_metadata.file_path")
+        lines = lines.withColumn("file_date", utc_date("written_at"))
 
     def stage(batch: DataFrame, store: TableStore) -> None:
         if numbered:

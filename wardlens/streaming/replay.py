@@ -19,7 +19,9 @@ def in_installments(log: DataFrame, order: Column, count: int = INSTALLMENTS) ->
     shares = [part / count for part in range(1, count)]
     cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     edges = [-math.inf, *sorted(set(cuts)), math.inf]
-    return [log.filter((position > low) & (position <= high)) for low, high in zip(edges, edges[1:])]
+    return [
+        log.filter((position > low) & (position <= high)) for low, high in zip(edges, edges[1:])
+    ]
 
 
 def replay(
@@ -35,7 +37,9 @@ def replay(
     """
     spark = log.sparkSession
     work = scratch_folder(spark, "replay")
-    for part in in_installments(log, F.col(order) if isinstance(order, str) else order, installments):
+    for part in in_installments(
+        log, F.col(order) if isinstance(order, str) else order, installments
+    ):
         part.write.parquet(f"{work}/topic", "append")
         stream = read_folder(spark, f"{work}/topic", log.schema)
         start_job(stream, f"{work}/output", f"{work}/checkpoint").awaitTermination()

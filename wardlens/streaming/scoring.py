@@ -15,7 +15,7 @@ def score_requests(
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the answers to acceptable requests to a Parquet table. Models are loaded at the start."""
+    """Load the models once, then append the answers to acceptable requests to a table."""
     answers = Scorer.load(requests.sparkSession, model_dir).answer_requests(requests)
     kept = answers.select("request_id", "route", *PREDICTED_COLUMNS)
     return start_into_table(kept, table_dir, checkpoint_dir, interval)

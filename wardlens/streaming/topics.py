@@ -16,7 +16,9 @@ from wardlens.sources import filesystem
 _MOST_PARTITIONS = 65_536
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str, batch_size: int = 10_000_000) -> DataFrame:
+def read_kafka(
+    spark: SparkSession, servers: str, topic: str, batch_size: int = 10_000_000
+) -> DataFrame:
     """The topic as a stream, from its earliest offset on the first start."""
     options = {
         "kafka.bootstrap.servers": servers,
@@ -55,7 +57,11 @@ def publish_to_folder(payloads: DataFrame, folder: str) -> None:
     spark = payloads.sparkSession
     last = None
     if filesystem.exists(spark, folder):
-        last = spark.read.schema(COMPLAINT_EVENTS).parquet(folder).agg(F.max("log_offset")).first()[0]
+        last = spark.read.schema(COMPLAINT_EVENTS).parquet(folder).agg(
+            F.max("log_offset")
+        ).first()[0]
     offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
-    messages = payloads.select(offset.alias("log_offset"), F.current_timestamp().alias("logged_at"), "payload")
+    messages = payloads.select(
+        offset.alias("log_offset"), F.current_timestamp().alias("logged_at"), "payload"
+    )
     messages.write.parquet(folder, "append")

@@ -7,7 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens import domain
 from wardlens.functions.times import add_days
 from wardlens.operators.joins import lookup
-from wardlens.operators.requests import STATE_COLUMNS, changed_complaints, replay_changes, requests_of
+from wardlens.operators.requests import (
+    STATE_COLUMNS,
+    changed_complaints,
+    replay_changes,
+    requests_of,
+)
 from wardlens.sources.operational import creation_month
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
@@ -38,12 +43,16 @@ def track_changes(
         changes = materialize(requests_of(batch, "PATCH"), "changes")
         state = rows_named_by(stored, changes, "complaint_id")
         if CURRENT_STATE in store:
-            tracked = materialize(rows_named_by(store.read(CURRENT_STATE), changes, "complaint_id"), "state")
+            tracked = materialize(
+                rows_named_by(store.read(CURRENT_STATE), changes, "complaint_id"), "state"
+            )
             handled = tracked.select("complaint_id", "last_request_id")
             changes = lookup(changes, handled, "complaint_id", "left", spread_by="request_id")
             is_copy = F.col("request_id") <= F.col("last_request_id")
             changes = changes.filter(~is_copy.eqNullSafe(True)).drop("last_request_id")
-            state = state.join(tracked, "complaint_id", "anti").unionByName(tracked.drop("last_request_id"))
+            state = state.join(tracked, "complaint_id", "anti").unionByName(
+                tracked.drop("last_request_id")
+            )
         state = materialize(state, "state")
         changed = materialize(changed_complaints(state, replay_changes(changes, state)), "changed")
         store.upsert(CURRENT_STATE, changed, "complaint_id", creation_month())
@@ -66,8 +75,12 @@ def raise_alerts(
     """
     timed = complaints.withColumn("due_at", add_days("created_at", target_days))
     is_unresolved = F.col("status").isin(*domain.UNRESOLVED_STATUSES)
-    kind = F.when(is_unresolved, "overdue").when(F.col("resolved_at") > F.col("due_at"), "resolved_late")
-    cases = timed.select("complaint_id", "department_id", "due_at", kind.alias("kind"), "created_at")
+    kind = F.when(is_unresolved, "overdue").when(
+        F.col("resolved_at") > F.col("due_at"), "resolved_late"
+    )
+    cases = timed.select(
+        "complaint_id", "department_id", "due_at", kind.alias("kind"), "created_at"
+    )
 
     def alert(batch: DataFrame, store: TableStore) -> None:
         batch = materialize(batch, "cases")
