@@ -46,9 +46,11 @@ def _plain(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[list]:
-    rows = [list(row.values()) for row in table.to_pylist()]
-    exact = [place for place, field in enumerate(table.schema) if "double" not in str(field.type)]
-    return sorted(rows, key=lambda row: [(row[place] is None, row[place]) for place in exact])
+    """Doubles come last in the order, since their last bits may differ."""
+    flat = [field for field in table.schema if not pa.types.is_list(field.type)]
+    order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    in_order = table.sort_by([(field.name, "ascending") for field in order])
+    return [list(row.values()) for row in in_order.to_pylist()]
 
 
 def _same(found, wanted) -> bool:

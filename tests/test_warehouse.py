@@ -80,6 +80,7 @@ def test_checks_find_damage_and_sql_parameters_are_only_data(spark, tmp_path):
     )
     failed = check_warehouse(damaged, source).filter(~F.col("passed"))
     assert values(failed, "check_name", "violations") == [
+        ("location_without_dimension", 1),
         ("orphan_location", 2),
         ("repeated_complaint_id", 2),
     ]

@@ -25,7 +25,7 @@ from wardlens.plans import dashboard, deliveries, hotspots, learning, operations
 from wardlens.plans.daily import DailyRun
 from wardlens.session import build_session
 from wardlens.sources.database import Database
-from wardlens.sources.operational import Operational, adopt_operational
+from wardlens.sources.operational import Operational, adopt_operational, creation_month
 from wardlens.sources.parquet import write_parquet
 from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.store import TableStore
@@ -208,6 +208,15 @@ def watch_requests(
     stream.awaitTermination()
 
 
+def compact(spark: SparkSession, store_dir: str, table: str):
+    """Rewrite a table that has grown by many small appends, while nothing else writes to it."""
+    store = TableStore(spark, store_dir)
+    rows = store.read(table)
+    count = store.replace(table, rows, creation_month() if "created_at" in rows.columns else None)
+    store.publish()
+    return {"rows": count, "folders": store.folders(table)}
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None):
     """Run a named query on a data folder; show its first rows or write them all as Parquet."""
     result = queries.by_name(name)(spark, data_dir)
@@ -242,6 +251,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "watch-changes": watch_changes,
     "watch-targets": watch_targets,
     "watch-requests": watch_requests,
+    "compact": compact,
     "query": query,
 }
 

@@ -60,18 +60,21 @@ def class_report(
     )
     classes = [F.col(label) for label in SEVERITIES]
 
-    def mean(label: str, weights: list[Column]) -> Column:
-        means = [
-            ratio_or_zero(
-                sum(c[name] * w for c, w in zip(classes, weights)), sum(weights)
-            ).alias(name)
+    def means(weights: list[Column]) -> dict[str, Column]:
+        return {
+            name: ratio_or_zero(sum(c[name] * w for c, w in zip(classes, weights)), sum(weights))
             for name in _CLASS_MEASURES
-        ]
-        return F.struct(F.lit(label).alias("label"), *means, F.col("total").alias("support"))
+        }
 
-    plain = mean("macro avg", [F.lit(1)] * len(classes))
-    weighted = mean(WEIGHTED_MEAN, [each.support for each in classes])
-    return measured.select(*per, F.inline(F.array(*classes, plain, weighted)), "accuracy")
+    def summary(label: str, measures: dict[str, Column]) -> Column:
+        named = [value.alias(name) for name, value in measures.items()]
+        return F.struct(F.lit(label).alias("label"), *named, F.col("total").alias("support"))
+
+    plain = summary("macro avg", means([F.lit(1)] * len(classes)))
+    # Weighted recall is accuracy by another name; taking it over keeps them equal to the last bit.
+    by_support = {**means([each.support for each in classes]), "recall": F.col("accuracy")}
+    listed = F.array(*classes, plain, summary(WEIGHTED_MEAN, by_support))
+    return measured.select(*per, F.inline(listed), "accuracy")
 
 
 def classification_scores(

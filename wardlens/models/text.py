@@ -25,6 +25,8 @@ def fit_text_model(rows: DataFrame) -> PipelineModel:
     and cost per row however much text there is.
     """
     classes = StringIndexer(inputCol="severity", outputCol=LABEL).fit(rows)
+    if not classes.labels:
+        raise ValueError("there are no graded complaints to learn from")
     stages = [
         SQLTransformer(statement=_TERMS),
         HashingTF(inputCol="_terms", outputCol=FEATURES, numFeatures=2**16, binary=True),

@@ -55,10 +55,16 @@ def bulk_clean(raw: DataFrame) -> DataFrame:
 
 
 def ward_daily_summary(cleaned: DataFrame) -> DataFrame:
-    """Complaints and mean days to resolve them per ward and day, busiest first."""
+    """Complaints and mean days to resolve them per ward and day, busiest first.
+
+    A delivery may state ``resolution_time_days``; otherwise they follow from the two times.
+    """
+    days = "resolution_time_days"
+    if days not in cleaned.columns:
+        cleaned = cleaned.withColumn(days, days_between("created_at", "resolved_at"))
     summary = cleaned.groupBy("ward", "date_key").agg(
         F.count("*").alias("complaint_count"),
-        F.avg(days_between("created_at", "resolved_at")).alias("avg_resolution_days"),
+        F.avg(days).alias("avg_resolution_days"),
     )
     return summary.orderBy(F.desc("complaint_count"), "ward", "date_key")
 

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Each round names every node after the member of its neighbourhood with the least random hash and
+Each pass names every node after the member of its neighbourhood with the least random hash and
 merges the nodes of one name. That shrinks the graph by a constant factor whatever its shape, so
-even a long chain takes few rounds (Bögeholz et al., "In-database connected component analysis",
+even a long chain takes few passes (Bögeholz et al., "In-database connected component analysis",
 2020). Once the edges are counted and found to fit one task, that task finishes in NumPy.
 """
 

@@ -23,14 +23,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    A table within the session's broadcast threshold is broadcast. Beyond it, the hot keys are
+    Spark broadcasts a table that is within the session's threshold. Beyond it, the hot keys are
     salted: their rows are dealt out by a hash of ``spread_by`` (any column that tells them
     apart), and only those keys' table rows are copied. ``how`` is inner, left, semi or anti.
     ``sample_from`` may name a frame with the same keys that is cheaper to scan than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(table, keys, how)
 
     # Equal numbers of different types hash differently, so both sides hash as ``rows`` does.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.joins import lookup
-from wardlens.session import runs_in_task
-from wardlens.sources.scratch import materialize
+from wardlens.session import runs_in_task, shuffle_width
+from wardlens.sources.scratch import materialize, materialize_counted
 
 LOCATIONS_PER_TASK = 50_000
 POINTS_PER_TASK = 200_000
 
 _CELL = ["ward_id", "cell"]
 _AXES = ["latitude", "longitude"]
+_LEAST_POINTS_PER_TASK = 1_000
 _PAIRS_PER_BLOCK = 16_384
 # A location is dropped only if it loses by far more than rounding error, so ties survive.
 _MARGIN = 1e-12
@@ -49,7 +50,9 @@ def nearest_locations(
     """
     whole_ward = F.lit("").alias("cell")
     points = points.select(F.col(id_column).cast("long").alias("id"), "ward_id", whole_ward, *_AXES)
-    points = materialize(points, "points")
+    points, count = materialize_counted(points, "points")
+    fair_share = max(count // shuffle_width(points.sparkSession), _LEAST_POINTS_PER_TASK)
+    points_per_task = min(points_per_task, fair_share)
     candidates = (
         usable_locations(locations)
         .groupBy("ward_id", whole_ward, *_AXES)

@@ -34,6 +34,14 @@ RAW_COMPLAINTS = _table(
 )
 # The cells that a sender fills in, without the two columns that say where a line came from.
 COMPLAINT_CELLS = [name for name in RAW_COMPLAINTS.names if name not in ("line_no", "file_date")]
+# The bulk transform also takes files that state each complaint's duration.
+TIMED_COMPLAINTS = T.StructType([*RAW_COMPLAINTS, T.StructField("resolution_time_days", _DOUBLE)])
+
+STAGING = _table(
+    **{field.name: field.dataType for field in RAW_COMPLAINTS}
+    | dict(created_at=_TIME, resolved_at=_TIME, latitude=_DOUBLE, longitude=_DOUBLE),
+    staged_at=_TIME,
+)
 
 RAW_WARDS = _table(line_no=_LONG, ward_code=_TEXT, name=_TEXT, population=_INT)
 RAW_LOCATIONS = _table(
@@ -189,6 +197,7 @@ BY_TABLE_NAME = {
     "complaint_events": COMPLAINT_EVENTS,
     "prediction_requests": PREDICTION_REQUESTS,
     "prior_predictions": PREDICTIONS,
+    "staging": STAGING,
     "dim_date": DIM_DATE,
     "dim_location": DIM_LOCATION,
     "dim_category": DIM_CATEGORY,
