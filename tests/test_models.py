@@ -81,9 +81,8 @@ def test_the_best_regressor_is_chosen_and_measured_as_mllib_does(features, tmp_p
     held_out = trial.predictions.filter(F.col("split") == "test")
     for name, value in trial.scores[trial.chosen].items():
         columns = {"labelCol": RESOLUTION_TIME.target, "predictionCol": trial.chosen}
-        assert RegressionEvaluator(
-            metricName=name, **columns
-        ).evaluate(held_out) == pytest.approx(value)
+        evaluator = RegressionEvaluator(metricName=name, **columns)
+        assert evaluator.evaluate(held_out) == pytest.approx(value)
 
 
 def test_boosted_trees_can_be_saved_and_loaded(spark, features, tmp_path):
@@ -96,14 +95,14 @@ def test_boosted_trees_can_be_saved_and_loaded(spark, features, tmp_path):
 
 def test_too_few_resolved_complaints_are_refused(features, tmp_path):
     few = features.dropna(subset="resolution_time_days").limit(19)
-    with pytest.raises(ValueError, match="20 rows"):
+    with pytest.raises(ValueError, match="19 rows have a target; resolution_time needs 20"):
         learning.train_model(RESOLUTION_TIME, few, str(tmp_path))
 
 
 def test_the_metrics_document_holds_every_model_and_baseline(features, tmp_path):
     tasks = [with_small_ensembles(task) for task in TASKS]
     figures = learning.evaluate_models(features, str(tmp_path), "features", tasks).collect()
-    (written,) = tmp_path.glob("*.json")
+    (written,) = tmp_path.glob("metrics/*.json")
     document = json.loads(written.read_text())
     assert (document["dataset"], document["dataset_rows"]) == ("features", features.count())
     assert len(figures) == 28
@@ -116,7 +115,7 @@ def test_the_metrics_document_holds_every_model_and_baseline(features, tmp_path)
 
 def test_batch_predictions_are_complete_and_useful(spark, features, model_dir, tmp_path):
     learning.predict_batch(features, model_dir, str(tmp_path))
-    written = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
+    written = spark.read.csv(f"{tmp_path}/predictions", header=True, inferSchema=True)
     scored = features.join(written.drop("complaint_id").dropna(), "line_no")
     rows = scored.toPandas()
     assert len(rows) == features.count() and rows["predicted_resolution_days"].min() >= 0

@@ -53,7 +53,7 @@ def test_running_measures_equal_a_plain_window(spark):
     assert values(found, "id", "sum", "max") == values(expected, "id", "sum", "max")
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 3, 300, 5000])
+@pytest.mark.parametrize("count", [0, 1, 2, 300, 25_000])
 def test_ranks_are_consecutive_for_any_number_of_rows(spark, count):
     ranked = with_rank(spark.range(count).withColumn("order", -F.col("id") / 3), [], ["order"], "n")
     assert values(ranked, "n", "id") == [(n, count - 1 - n) for n in range(count)]
@@ -65,7 +65,7 @@ def test_a_hot_group_is_ranked_by_many_tasks(fixed_tasks):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(fixed_tasks, how):
-    rows = half_hot(fixed_tasks, 3000)
+    rows = half_hot(fixed_tasks)
     narrower_keys = (F.col("id") % 300).cast("int").alias("key")
     other = fixed_tasks.range(600).select(narrower_keys, F.col("id").alias("match"))
     expected = rows.join(other, "key", how)
@@ -76,9 +76,8 @@ def test_a_salted_lookup_equals_a_plain_join(fixed_tasks, how):
 def test_a_hot_key_is_joined_by_many_tasks(fixed_tasks):
     other = fixed_tasks.range(500).toDF("key")
     assert busiest_task_share(half_hot(fixed_tasks).join(other, "key", "left")) > 0.5
-    assert busiest_task_share(
-        lookup(half_hot(fixed_tasks), other, "key", "left", spread_by="id")
-    ) < 0.2
+    salted = lookup(half_hot(fixed_tasks), other, "key", "left", spread_by="id")
+    assert busiest_task_share(salted) < 0.2
 
 
 def test_the_planning_sample_does_not_grow_with_its_input(spark):

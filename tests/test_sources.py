@@ -115,11 +115,10 @@ def test_an_extract_is_exact_and_even_however_sparse_the_keys(spark, tmp_path):
     database.append(stored, "complaints")
 
     for readers in (1, 4):
-        count = extract_table(
-            spark, database, "complaints", '"complaint_id"', str(tmp_path), readers
-        )
+        output = f"{tmp_path}/copy-{readers}"
+        count = extract_table(spark, database, "complaints", '"complaint_id"', output, readers)
         assert count == len(ids)
-        copy = spark.read.parquet(str(tmp_path))
+        copy = spark.read.parquet(output)
         assert records(copy, "complaint_id") == records(stored, "complaint_id")
     loads = [row["count"] for row in copy.groupBy(F.input_file_name()).count().collect()]
     assert max(loads) <= len(ids) / 2

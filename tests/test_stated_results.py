@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import compare_with_sql, stated_results
+from wardlens.operators import sizing
 from wardlens.sources.scratch import scratch_scope
 
 STATED = stated_results()
@@ -25,9 +26,12 @@ def outcomes(request, spark, shuffling, data_dir, awkward_dir):
             return result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), folder
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    pool = ThreadPoolExecutor(5)
+    with pytest.MonkeyPatch.context() as patch:
+        # Divide hot groups as on large tables, although these are small.
+        patch.setattr(sizing, "LEAST_ROWS_TO_DIVIDE", 0)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)

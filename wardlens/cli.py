@@ -112,16 +112,16 @@ def train(
     return {"chosen_model": trial.chosen, "scores": trial.scores}
 
 
-def evaluate(spark: SparkSession, features: str, output_path: str):
+def evaluate(spark: SparkSession, features: str, output_dir: str):
     """Compare every candidate with a naive baseline and write the metrics as JSON."""
     rows = learning.read_features(spark, features)
-    return [row.asDict() for row in learning.evaluate_models(rows, output_path, features).collect()]
+    return [row.asDict() for row in learning.evaluate_models(rows, output_dir, features).collect()]
 
 
-def predict(spark: SparkSession, features: str, model_dir: str, output_path: str):
+def predict(spark: SparkSession, features: str, model_dir: str, output_dir: str):
     """Score the feature CSV with the saved models and write the prediction CSV."""
     rows = learning.read_features(spark, features)
-    return learning.predict_batch(rows, model_dir, output_path).count()
+    return learning.predict_batch(rows, model_dir, output_dir).count()
 
 
 def answer(spark: SparkSession, requests: str, model_dir: str, output_dir: str):

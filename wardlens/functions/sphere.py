@@ -1,4 +1,4 @@
-"""Positions on the globe: straight-line distances between unit vectors, and a grid over them.
+"""Positions on the globe as unit vectors, and the straight-line distances between them.
 
 Two points are within a great-circle distance exactly if the chord between them is within that
 distance's chord. Comparing squared chords takes no trigonometry per pair of points.
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-# Keeps rounding error from making a cell too wide or a search too narrow.
-_SLACK = 1e-6
-
 
 def on_globe(latitude: Column | str, longitude: Column | str) -> Column:
     """True for possible coordinates; false for NaN, null for null."""
@@ -31,9 +28,14 @@ def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
     )
 
 
+def arc(distance_km: Column) -> Column:
+    """A great-circle distance in radians; no two points are more than half a turn apart."""
+    return F.least(distance_km / EARTH_RADIUS_KM, F.lit(math.pi))
+
+
 def chord(distance_km: Column) -> Column:
     """The length of the unit sphere's chord that spans a great-circle distance."""
-    return 2 * F.sin(_angle(distance_km) / 2)
+    return 2 * F.sin(arc(distance_km) / 2)
 
 
 def squared_chord(one: Column, other: Column) -> Column:
@@ -51,69 +53,6 @@ def squared_gap(low: Column, high: Column, other_low: Column, other_high: Column
     )
 
 
-def grid_ring(latitude: Column | str, distance_km: Column) -> Column:
-    """The band of latitude, counted from the south pole, in the grid for ``distance_km``.
-
-    Any two points of one cell of that grid are within ``distance_km`` of each other.
-    """
-    return F.floor((F.radians(latitude) + math.pi / 2) / _cell_side(distance_km))
-
-
-def grid_sector(longitude: Column, ring: Column, distance_km: Column) -> Column:
-    """The cell within a ring, counted eastwards from the date line."""
-    sectors = _sector_count(ring, distance_km)
-    return F.pmod(F.floor((longitude + 180) / 360 * sectors), sectors)
-
-
-def rings_in_reach(ring: Column, distance_km: Column) -> Column:
-    """The array of rings that can hold a point within ``distance_km`` of one in ``ring``."""
-    side = _cell_side(distance_km)
-    steps = F.ceil(_angle(distance_km) / side)
-    last = F.floor(math.pi / side)
-    return F.sequence(F.greatest(ring - steps, F.lit(0)), F.least(ring + steps, last))
-
-
-def sectors_in_reach(
-    ring: Column, sector: Column, other_ring: Column, distance_km: Column
-) -> Column:
-    """The array of cells of ``other_ring`` that can hold a point in reach of the given cell.
-
-    Rings have fewer sectors towards the poles and wrap around at the date line, so the array
-    is short everywhere.
-    """
-    own_count, count = _sector_count(ring, distance_km), _sector_count(other_ring, distance_km)
-    narrowest = F.sqrt(_least_radius(ring, distance_km) * _least_radius(other_ring, distance_km))
-    sine = F.least(F.try_divide(chord(distance_km) / 2 * (1 + _SLACK), narrowest), F.lit(1.0))
-    turns = F.asin(sine) / math.pi
-    first = F.floor((sector / own_count - turns) * count)
-    last = F.least(F.floor(((sector + 1) / own_count + turns) * count), first + count - 1)
-    return F.transform(F.sequence(first, last), lambda place: F.pmod(place, count))
-
-
 def _squared_length(parts: list[Column]) -> Column:
-    x, y, z = parts
-    return x * x + y * y + z * z
-
-
-def _angle(distance_km: Column) -> Column:
-    return F.least(distance_km / EARTH_RADIUS_KM, F.lit(math.pi))
-
-
-def _cell_side(distance_km: Column) -> Column:
-    return chord(distance_km) * ((1 - _SLACK) / math.sqrt(2))
-
-
-def _ring_edges(ring: Column, distance_km: Column) -> tuple[Column, Column]:
-    side = _cell_side(distance_km)
-    return ring * side - math.pi / 2, (ring + 1) * side - math.pi / 2
-
-
-def _least_radius(ring: Column, distance_km: Column) -> Column:
-    south, north = _ring_edges(ring, distance_km)
-    return F.greatest(F.cos(F.greatest(-south, north)), F.lit(0.0))
-
-
-def _sector_count(ring: Column, distance_km: Column) -> Column:
-    south, north = _ring_edges(ring, distance_km)
-    widest = 2 * math.pi * F.cos(F.greatest(south, -north, F.lit(0.0)))
-    return F.greatest(F.ceil(widest / _cell_side(distance_km)), F.lit(1))
+    x, y, z = (F.pow(part, 2) for part in parts)
+    return x + y + z

@@ -15,17 +15,16 @@ _CLASS_MEASURES = ("precision", "recall", "f1")
 
 def confusion_matrix(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
     """The count of every pair of recorded and predicted severity, zeros included."""
-    cells = [
-        F.struct(
+
+    def cell(recorded: str, guessed: str) -> Column:
+        matches = (F.col(actual) == recorded) & (F.col(predicted) == guessed)
+        return F.struct(
             F.lit(recorded).alias("actual_severity"),
             F.lit(guessed).alias("predicted_severity"),
-            F.count_if(
-                (F.col(actual) == recorded) & (F.col(predicted) == guessed)
-            ).alias("complaint_count"),
+            F.count_if(matches).alias("complaint_count"),
         )
-        for recorded in SEVERITIES
-        for guessed in SEVERITIES
-    ]
+
+    cells = [cell(recorded, guessed) for recorded in SEVERITIES for guessed in SEVERITIES]
     return rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
@@ -82,9 +81,8 @@ def classification_scores(
 ) -> DataFrame:
     """Accuracy, and precision, recall and F1 weighted by support."""
     means = class_report(rows, actual, predicted, per).filter(F.col("label") == WEIGHTED_MEAN)
-    return means.select(
-        *per, "accuracy", *[F.col(n).alias(f"weighted_{n}") for n in _CLASS_MEASURES]
-    )
+    weighted = [F.col(name).alias(f"weighted_{name}") for name in _CLASS_MEASURES]
+    return means.select(*per, "accuracy", *weighted)
 
 
 def regression_errors(

@@ -36,11 +36,8 @@ def check_warehouse(
 
 
 def _counted(rows: DataFrame, **violations: Column) -> DataFrame:
-    counts = rows.agg(
-        F.count("*").alias("rows_checked"), *[
-            count.alias(name) for name, count in violations.items()
-        ]
-    )
+    named = [count.alias(name) for name, count in violations.items()]
+    counts = rows.agg(F.count("*").alias("rows_checked"), *named)
     stacked = counts.unpivot("rows_checked", list(violations), "check_name", "violations")
     return stacked.select("check_name", "rows_checked", "violations")
 

@@ -59,9 +59,8 @@ def _solve(edges: DataFrame, by: list[str], edges_per_task: int, seed: int) -> D
 def _neighbourhood_names(edges: DataFrame, by: list[str], seed: int) -> DataFrame:
     draws = {end: F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
     luckier = F.when(draws["node"] <= draws["other"], F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(
-        *by, F.explode(F.array("node", "other")).alias("node"), luckier.alias("name")
-    )
+    either_end = F.explode(F.array("node", "other")).alias("node")
+    offers = edges.select(*by, either_end, luckier.alias("name"))
     draw = F.xxhash64("name", F.lit(seed))
     return offers.groupBy(*by, "node").agg(F.min_by("name", draw).alias("name"))
 

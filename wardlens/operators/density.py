@@ -15,13 +15,15 @@ A node is known by the least point id in it, so a component's least node is its
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions import sphere
 from wardlens.operators.components import connected_components
+from wardlens.operators.grid import with_cell, with_cells_in_reach
 from wardlens.operators.joins import lookup
 from wardlens.operators.running import with_rank
 from wardlens.sources.scratch import materialize, materialize_counted
@@ -32,6 +34,7 @@ _SETTING = ["eps_km", "min_samples"]
 _CELL = ["eps_km", "ring", "sector"]
 _LINK = ["eps_km", "node", "other"]
 _BOX = ["eps_km", "parent", "slot"]
+_SIDES = ("south", "north", "west", "east")
 _SPLITS_PER_AXIS = 4
 
 
@@ -49,10 +52,9 @@ def label_points(points: DataFrame, id_column: str, eps_km: float, min_samples:
     # One row per cell: its dense node, or its fewer than ``min_samples`` clustered loose sites.
     entry = F.struct("dense", "latitude", "longitude", "is_core", "cluster")
     cells = numbered.groupBy("ring", "sector").agg(F.collect_list(entry).alias("_entries"))
-    placed = _with_cell(points, F.lit(float(eps_km)))
-    joined = lookup(
-        placed, materialize(cells, "labels"), ["ring", "sector"], "left", spread_by=id_column
-    )
+    labels = materialize(cells, "labels")
+    placed = with_cell(points, F.lit(float(eps_km)))
+    joined = lookup(placed, labels, ["ring", "sector"], "left", spread_by=id_column)
 
     def covers_point(node: Column) -> Column:
         at_point = (node.latitude == F.col("latitude")) & (node.longitude == F.col("longitude"))
@@ -91,9 +93,8 @@ def cluster_nodes(
     roots = _roots(reached, dense_pairs, sites, cells)
 
     joined = reached.join(roots.withColumnRenamed("node", "other"), [*_SETTING, "other"], "left")
-    return joined.groupBy(*nodes.drop("others", "support").columns).agg(
-        F.min("component").alias("root")
-    )
+    described = nodes.drop("others", "support").columns
+    return joined.groupBy(*described).agg(F.min("component").alias("root"))
 
 
 def check_settings(radii_km: Sequence[float], min_counts: Sequence[int]) -> None:
@@ -103,13 +104,6 @@ def check_settings(radii_km: Sequence[float], min_counts: Sequence[int]) -> None
         raise ValueError("the minimum count must be at least 2")
 
 
-def _with_cell(points: DataFrame, eps_km: Column) -> DataFrame:
-    in_ring = points.withColumn("ring", sphere.grid_ring("latitude", eps_km))
-    return in_ring.withColumn(
-        "sector", sphere.grid_sector(F.col("longitude"), F.col("ring"), eps_km)
-    )
-
-
 def _sites(points: DataFrame, id_column: str, radii_km: Sequence[float]) -> DataFrame:
     weight = F.sum("weight") if "weight" in points.columns else F.count("*")
     positions = points.groupBy("latitude", "longitude").agg(
@@ -117,24 +111,24 @@ def _sites(points: DataFrame, id_column: str, radii_km: Sequence[float]) -> Data
     )
     radii = F.explode(F.lit(sorted({float(radius) for radius in radii_km})))
     sites = positions.withColumn("at", sphere.unit_vector("latitude", "longitude"))
-    sites = _with_cell(sites.withColumn("eps_km", radii), F.col("eps_km"))
+    sites = with_cell(sites.withColumn("eps_km", radii), F.col("eps_km"))
     return sites.withColumn("reach", F.pow(sphere.chord(F.col("eps_km")), 2))
 
 
 def _boxes(sites: DataFrame, keys: list[str]) -> DataFrame:
     """Sum up groups of sites by their bounding box and their outermost sites, the ``scouts``."""
 
-    def vector(aggregate) -> Column:
-        return F.struct(*[aggregate(F.col("at")[axis]).alias(axis) for axis in sphere.AXES])
+    def vector(aggregate: Callable[..., Column], *by: str) -> Column:
+        return F.struct(*[aggregate(f"at.{axis}", *by).alias(axis) for axis in sphere.AXES])
 
-    scouts = [
-        pick("at", direction)
-        for pick in (F.min_by, F.max_by)
-        for direction in ("latitude", "longitude")
-    ]
-    box = F.struct(
-        vector(F.min).alias("low"), vector(F.max).alias("high"), F.array(*scouts).alias("scouts")
+    # Picking plain numbers, all by the same order and so from one row, allows a hash aggregate.
+    scouts = F.struct(
+        vector(F.min_by, "latitude").alias("south"),
+        vector(F.max_by, "latitude").alias("north"),
+        vector(F.min_by, "longitude").alias("west"),
+        vector(F.max_by, "longitude").alias("east"),
     )
+    box = F.struct(vector(F.min).alias("low"), vector(F.max).alias("high"), scouts.alias("scouts"))
     return sites.groupBy(*keys, "reach").agg(
         F.min("node").alias("node"),
         F.sum("weight").alias("weight"),
@@ -148,27 +142,19 @@ def _may_touch(box: Column, other: Column) -> Column:
 
 
 def _scouts_touch(box: Column, other: Column) -> Column:
-    def reaches_other(scout: Column) -> Column:
-        return F.exists(
-            other.scouts, lambda far: sphere.squared_chord(scout, far) <= F.col("reach")
-        )
-
-    return F.exists(box.scouts, reaches_other)
+    near, far = ([each.scouts[side] for side in _SIDES] for each in (box, other))
+    return F.least(*starmap(sphere.squared_chord, product(near, far))) <= F.col("reach")
 
 
 def _adjacent_cells(cells: DataFrame) -> DataFrame:
     """Pairs of cells that may hold neighbours, about twenty per cell; dense pairs only once."""
-    ring, sector, eps_km = F.col("ring"), F.col("sector"), F.col("eps_km")
-    probes = cells.withColumn("other_ring", F.explode(sphere.rings_in_reach(ring, eps_km)))
-    sectors = sphere.sectors_in_reach(ring, sector, F.col("other_ring"), eps_km)
     targets = cells.select(
         "eps_km",
         F.col("node").alias("other"),
         *[F.col(name).alias(f"other_{name}") for name in ("ring", "sector", "dense", "box")],
     )
-    pairs = probes.withColumn("other_sector", F.explode(sectors)).join(
-        targets, ["eps_km", "other_ring", "other_sector"]
-    )
+    in_reach = with_cells_in_reach(cells, F.col("eps_km"))
+    pairs = in_reach.join(targets, ["eps_km", "other_ring", "other_sector"])
     box, other_box = F.col("box"), F.col("other_box")
     needed = ~F.col("dense") | (F.col("other_dense") & (F.col("node") < F.col("other")))
     return (
@@ -206,11 +192,8 @@ def _contacts(sites: DataFrame, cells: DataFrame, adjacent: DataFrame) -> DataFr
     loose = per_other.groupBy(*own).agg(
         F.sum("support").alias("support"), F.collect_list("other").alias("others")
     )
-    dense = cells.filter("dense").select(
-        *_CELL, "node", "dense", "weight", F.col("weight").alias("support"), F.array("node").alias(
-            "others"
-        )
-    )
+    dense = cells.filter("dense").select(*_CELL, "node", "dense", "weight")
+    dense = dense.withColumns({"support": F.col("weight"), "others": F.array("node")})
     return loose.withColumn("dense", F.lit(False)).unionByName(dense, allowMissingColumns=True)
 
 

@@ -29,14 +29,13 @@ _LATEST_EPOCH_SECOND = 4_102_444_800
 
 def encode_events(source: Operational) -> DataFrame:
     """One JSON ``payload`` per stored complaint. What is unknown is sent as null."""
+    seconds = F.unix_micros("created_at").cast("decimal(20)") / 1_000_000
     event = F.struct(
         "complaint_id",
         F.col("category_name").alias("category"),
         F.col("ward_code").alias("ward"),
         "severity",
-        (
-            F.unix_micros("created_at").cast("decimal(20)") / 1_000_000
-        ).cast("decimal(20,6)").alias("timestamp"),
+        seconds.cast("decimal(20,6)").alias("timestamp"),
     )
     labelled = with_labels(source.complaints, source, "left")
     return labelled.select(F.to_json(event, {"ignoreNullFields": "false"}).alias("payload"))
@@ -68,14 +67,10 @@ def valid_events(decoded: DataFrame) -> DataFrame:
 
 def daily_ward_counts(events: DataFrame) -> DataFrame:
     """Events, and urgent ones, per ward and day. One without a usable time counts when it came."""
-    own_time = F.when(
-        F.col("timestamp").between(0, _LATEST_EPOCH_SECOND), F.timestamp_seconds(
-            F.floor("timestamp")
-        )
-    )
-    return events.groupBy(
-        "ward", utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")
-    ).agg(
+    is_believable = F.col("timestamp").between(0, _LATEST_EPOCH_SECOND)
+    own_time = F.when(is_believable, F.timestamp_seconds(F.floor("timestamp")))
+    day = utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")
+    return events.groupBy("ward", day).agg(
         F.count("*").alias("complaint_count"),
         F.count_if(F.col("severity").isin(*domain.URGENT_SEVERITIES)).alias("urgent_count"),
     )

@@ -26,9 +26,8 @@ def with_repeat_flag(
     openings = periods.filter("opens_episode").select(
         *_PROBLEM, F.col("first_created_at").alias("created_at"), "opens_episode"
     )
-    flagged = lookup(
-        complaints, openings, [*_PROBLEM, "created_at"], "left", spread_by="complaint_id"
-    )
+    same_report = [*_PROBLEM, "created_at"]
+    flagged = lookup(complaints, openings, same_report, "left", spread_by="complaint_id")
     is_repeat = F.col("opens_episode").isNull().alias("is_repeat_complaint")
     return flagged.select(*complaints.columns, is_repeat)
 
@@ -48,9 +47,7 @@ def repeat_episodes(
     complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS
 ) -> DataFrame:
     """Runs of two or more complaints about one problem with no gap longer than the window."""
-    so_far = Window.partitionBy(*_PROBLEM).orderBy("period").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    so_far = Window.partitionBy(*_PROBLEM).orderBy("period")
     periods = _periods(complaints, window_days)
     episodes = (
         periods.withColumn("episode", F.count_if("opens_episode").over(so_far))
@@ -104,13 +101,10 @@ def open_workload(complaints: DataFrame) -> DataFrame:
 
 def backlog_history(facts: DataFrame) -> DataFrame:
     """Per ward and day with any movement: complaints opened, ended, and still open at its end."""
-    opened_on = F.col("full_date")
-    ended_on = F.when(
-        F.col("resolved_at").isNotNull(), F.greatest(utc_date("resolved_at"), opened_on)
-    )
-    moves = facts.select(
-        "ward_code", F.posexplode(F.array(opened_on, ended_on)).alias("ends", "full_date")
-    )
+    opened_on, resolved_on = F.col("full_date"), utc_date("resolved_at")
+    ended_on = F.when(resolved_on.isNotNull(), F.greatest(resolved_on, opened_on))
+    move = F.posexplode(F.array(opened_on, ended_on)).alias("ends", "full_date")
+    moves = facts.select("ward_code", move)
     daily = (
         moves.dropna(subset="full_date")
         .groupBy("ward_code", "full_date")

@@ -55,18 +55,14 @@ def report_document(clustered: DataFrame, eps_km: float, min_samples: int) -> Da
 def weekly_growth(clustered: DataFrame) -> DataFrame:
     """Each hotspot's count and mean severity per week, and its growth over the week before."""
     dated = clustered.filter((F.col("cluster") != NOISE) & F.col("created_at").isNotNull())
-    weekly = dated.groupBy(
-        "cluster", F.trunc(utc_date("created_at"), "week").alias("week_start")
-    ).agg(
+    monday = F.trunc(utc_date("created_at"), "week").alias("week_start")
+    weekly = dated.groupBy("cluster", monday).agg(
         F.count("*").alias("complaint_count"),
         F.avg(severity_score(F.col("severity"))).alias("avg_severity"),
     )
-    week_before = Window.partitionBy("cluster").orderBy(
-        F.unix_date("week_start")
-    ).rangeBetween(-7, -7)
-    compared = weekly.withColumn(
-        "prev_week_count", F.zeroifnull(F.sum("complaint_count").over(week_before))
-    )
+    by_day = Window.partitionBy("cluster").orderBy(F.unix_date("week_start"))
+    week_before = F.sum("complaint_count").over(by_day.rangeBetween(-7, -7))
+    compared = weekly.withColumn("prev_week_count", F.zeroifnull(week_before))
     growth = percent_change(F.col("complaint_count"), F.col("prev_week_count"))
     return compared.withColumn("growth_pct", growth)
 
@@ -115,11 +111,14 @@ def sweep(
     usable = points.filter(on_globe("latitude", "longitude"))
     nodes = cluster_nodes(usable, id_column, radii_km, min_counts)
     # An empty node for every setting gives it a row even if there are no points.
-    settings = points.sparkSession.range(1).select(
-        F.explode(F.lit([float(radius) for radius in radii_km])).alias("eps_km")
-    ).withColumn("min_samples", F.explode(F.lit(list(min_counts))))
+    settings = (
+        points.sparkSession.range(1)
+        .select(F.explode(F.lit([float(radius) for radius in radii_km])).alias("eps_km"))
+        .withColumn("min_samples", F.explode(F.lit(list(min_counts))))
+    )
+    nodes = nodes.unionByName(settings, allowMissingColumns=True)
     is_core, is_noise = F.col("is_core"), F.col("root").isNull()
-    return nodes.unionByName(settings, allowMissingColumns=True).groupBy(*settings.columns).agg(
+    return nodes.groupBy(*settings.columns).agg(
         F.count_if(F.col("node") == F.col("root")).alias("hotspot_count"),
         _sum_where(is_core, "weight").alias("core_points"),
         _sum_where(~is_core & ~is_noise, "weight").alias("border_points"),

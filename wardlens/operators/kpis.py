@@ -46,9 +46,7 @@ def overview(facts: DataFrame, *per: Column | str) -> DataFrame:
         rounded_mean("predicted_resolution_days", 2).alias("avg_predicted_resolution_days"),
         _count_at_least("CRITICAL").alias("critical_actual_complaints"),
         F.count_if(predicted == "CRITICAL").alias("critical_predicted_complaints"),
-        F.count_if(predicted.isin(*domain.URGENT_SEVERITIES)).alias(
-            "high_risk_predicted_complaints"
-        ),
+        F.count_if(_is_predicted_urgent()).alias("high_risk_predicted_complaints"),
         _percent_of_all(F.count_if("is_repeat_complaint")).alias("repeat_complaint_rate_percent"),
     )
 
@@ -142,6 +140,7 @@ def category_trend(
     """
     daily = facts.groupBy("category_name", "full_date").count()
     if as_of is None:
+        # The window sees one row per category and day, however many facts there are.
         as_of = F.max("full_date").over(Window.partitionBy())
     periods_back = F.floor(F.datediff("as_of", "full_date") / period_days)
     counts = daily.withColumn("as_of", as_of).groupBy("category_name", "as_of").agg(
@@ -185,13 +184,12 @@ def ward_ranking(facts: DataFrame, limit: int = 20) -> DataFrame:
 
 def load_metrics(facts: DataFrame) -> DataFrame:
     """Each ward's months after a load; ``inserted`` marks the facts that the load added."""
-    is_urgent = F.col("predicted_severity").isin(*domain.URGENT_SEVERITIES)
     return ward_months(
         facts,
         F.count_if("inserted").alias("new_complaints"),
         _count_status(*domain.UNRESOLVED_STATUSES).alias("backlog"),
         F.count_if("is_repeat_complaint").alias("repeat_complaints"),
-        F.count_if(is_urgent).alias("predicted_high_risk"),
+        F.count_if(_is_predicted_urgent()).alias("predicted_high_risk"),
         rounded_mean("resolution_time_days", 2).alias("avg_resolution_days"),
         ward=["ward_code"],
     ).drop("prev_month_count")
@@ -215,8 +213,7 @@ def location_density(facts: DataFrame) -> DataFrame:
 def high_risk_complaints(facts: DataFrame) -> DataFrame:
     """The unresolved complaints that are predicted to be HIGH or CRITICAL."""
     is_unresolved = F.col("status").isin(*domain.UNRESOLVED_STATUSES)
-    is_urgent = F.col("predicted_severity").isin(*domain.URGENT_SEVERITIES)
-    return facts.filter(is_unresolved & is_urgent).select(
+    return facts.filter(is_unresolved & _is_predicted_urgent()).select(
         "complaint_id",
         "ward_code",
         "category_name",
@@ -284,6 +281,10 @@ def resolution_percentiles(source: Operational) -> DataFrame:
     return measured.withColumns(estimates).drop("estimates")
 
 
+def _is_predicted_urgent() -> Column:
+    return F.col("predicted_severity").isin(*domain.URGENT_SEVERITIES)
+
+
 def _count_status(*statuses: str) -> Column:
     return F.count_if(F.col("status").isin(*statuses))
 

@@ -1,6 +1,6 @@
 """Turning staged rows, which carry labels and coordinates, into complaints, which carry ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import schemas
@@ -10,9 +10,6 @@ from wardlens.operators.keys import keep_first
 from wardlens.operators.nearest import nearest_locations, usable_locations
 from wardlens.sources.operational import Operational
 
-# What tells the rows of the staging table apart, in the order in which they arrived.
-_STAGED_ROW = ["staged_at", "line_no"]
-
 
 def match_staged(staged: DataFrame, stored: Operational) -> DataFrame:
     """Add the ids that the labels stand for and, where a row cannot be inserted, the ``reason``.
@@ -54,7 +51,7 @@ def unmatched_rows(matched: DataFrame) -> DataFrame:
 def first_staged(staging: DataFrame) -> DataFrame:
     """What matching needs of each id's earliest staged row. The long texts stay behind."""
     labels = ["complaint_id", "category", "department", "ward", "latitude", "longitude"]
-    return keep_first(staging.select(*_STAGED_ROW, *labels), ["complaint_id"], _STAGED_ROW)
+    return keep_first(staging.select(_arrival(), *labels), ["complaint_id"], ["arrival"])
 
 
 def insertable_complaints(
@@ -62,10 +59,10 @@ def insertable_complaints(
 ) -> DataFrame:
     """The matched staging rows as complaints, each at the nearest location of its ward."""
     fresh = matched.filter(F.col("reason").isNull())
-    ids = fresh.select("complaint_id", *_STAGED_ROW, "category_id", "department_id").join(
-        nearest_locations(fresh, locations, "complaint_id"), "complaint_id"
-    )
-    placed = staging.join(ids, ["complaint_id", *_STAGED_ROW])
+    nearest = nearest_locations(fresh, locations, "complaint_id")
+    ids = fresh.select("complaint_id", "arrival", "category_id", "department_id")
+    ids = ids.join(nearest, "complaint_id")
+    placed = staging.select("*", _arrival()).join(ids, ["complaint_id", "arrival"])
     filled = placed.withColumns(
         {
             "citizen_id": F.lit(None).cast("long"),
@@ -73,3 +70,8 @@ def insertable_complaints(
         }
     )
     return filled.select(*schemas.COMPLAINTS.names)
+
+
+def _arrival() -> Column:
+    """What tells the rows of the staging table apart, in the order in which they came."""
+    return F.struct("staged_at", "file_date", "line_no").alias("arrival")

@@ -119,9 +119,8 @@ def _split_cells(
             F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
         )
     )
-    offered = lookup(
-        candidates, materialize(boxes, "boxes"), _CELL, "left", spread_by="location_id"
-    )
+    boxes = materialize(boxes, "boxes")
+    offered = lookup(candidates, boxes, _CELL, "left", spread_by="location_id")
     moved = {"cell": F.coalesce("part", "cell")}
     pruned = _without_dominated(offered.withColumns(moved)).select(*candidates.columns)
     return placed.withColumns(moved).drop("part"), materialize(pruned, "candidates")

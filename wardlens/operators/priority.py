@@ -13,6 +13,7 @@ from wardlens.functions.labels import first_that_applies
 from wardlens.functions.numbers import (
     exact_mean,
     min_max_scaled,
+    ratio_or_zero,
     rounded_mean,
     rounded_ratio,
     rounded_score,
@@ -44,47 +45,36 @@ def ward_scores(
     established score gives the volume and population points to the top ward only. ``fractional``
     shares them out in proportion instead.
     """
-    ward = [*WARD, "population"]
-    sums = {
-        "severity_sum": sum_hundredths("severity_score"),
-        "graded": F.count("severity_score"),
-        "days_sum": sum_hundredths("resolution_time_days"),
-        "timed": F.count("resolution_time_days"),
-        "repeats": F.count_if("is_repeat_complaint"),
-    }
-    monthly = ward_months(facts, *[value.alias(name) for name, value in sums.items()], ward=ward)
-    totals = monthly.groupBy(*ward).agg(
-        *[F.sum(name).alias(name) for name in [*sums, "complaint_count"]],
-        latest_growth().alias("exact_growth"),
-        latest_growth(places=1).alias("growth_pct"),
-    )
-
-    def scaled(value: Column, top_only: bool = False) -> Column:
-        share = min_max_scaled(value, _over_all(F.min(value)), _over_all(F.max(value)))
-        return F.floor(share).cast("double") if top_only else share
-
-    count = F.col("complaint_count")
-    factors = {
-        "severity": F.zeroifnull(F.try_divide("severity_sum", F.col("graded") * 100)),
-        "frequency": scaled(count, top_only=not fractional),
-        "growth": scaled(F.col("exact_growth")),
-        "repeat": F.col("repeats") / count,
-        "population": scaled(F.col("population").cast("long"), top_only=not fractional),
-        "delay": scaled(F.try_divide("days_sum", "timed")),
-    }
-    score = rounded_score(weighted_sum(factors, weights), 3)
-    return totals.select(
+    factor = F.col("factors")
+    score = rounded_score(weighted_sum({name: factor[name] for name in weights}, weights), 3)
+    return _ward_factors(facts, fractional).select(
         *WARD,
         score.alias("priority_score", metadata={"weights": dict(weights)}),
-        rounded_score(factors["severity"], 3).alias("severity_score"),
-        rounded_score(factors["frequency"], 3).alias("frequency_score"),
+        rounded_score(factor["severity"], 3).alias("severity_score"),
+        rounded_score(factor["frequency"], 3).alias("frequency_score"),
         "growth_pct",
-        rounded_ratio(F.col("repeats") * 100, count, 2).alias("repeat_rate_percent"),
-        rounded_score(factors["population"], 3).alias("population_score"),
-        rounded_score(factors["delay"], 3).alias("delay_score"),
+        "repeat_rate_percent",
+        rounded_score(factor["population"], 3).alias("population_score"),
+        rounded_score(factor["delay"], 3).alias("delay_score"),
     )
 
 
+def ward_score_parts(
+    facts: DataFrame, *, fractional: bool = False, weights: Mapping[str, float] = WARD_WEIGHTS
+) -> DataFrame:
+    """Why a ward scores as it does: a row per factor, whose unrounded ``points`` add up to it."""
+    parts = [
+        F.struct(
+            F.lit(name).alias("factor"),
+            F.col("factors")[name].alias("value"),
+            F.lit(weight).alias("weight"),
+        )
+        for name, weight in weights.items()
+    ]
+    listed = _ward_factors(facts, fractional).select(*WARD, F.inline(F.array(*parts)))
+    return listed.withColumn("points", F.col("value") * F.col("weight"))
+
+
 def leading_wards(scores: DataFrame, limit: int = 10) -> DataFrame:
     """The wards that need attention first; ties go to the lowest code."""
     return scores.orderBy(F.desc("priority_score"), *WARD).limit(limit)
@@ -120,6 +110,44 @@ def weighted_sum(factors: Mapping[str, Column], weights: Mapping[str, float]) ->
     return sum(factor * weights[name] for name, factor in factors.items())
 
 
+def _ward_factors(facts: DataFrame, fractional: bool) -> DataFrame:
+    """Each ward with the struct of its six ``factors``, all from 0 to 1."""
+    ward = [*WARD, "population"]
+    sums = {
+        "severity_sum": sum_hundredths("severity_score"),
+        "graded": F.count("severity_score"),
+        "days_sum": sum_hundredths("resolution_time_days"),
+        "timed": F.count("resolution_time_days"),
+        "repeats": F.count_if("is_repeat_complaint"),
+    }
+    monthly = ward_months(facts, *[value.alias(name) for name, value in sums.items()], ward=ward)
+    totals = monthly.groupBy(*ward).agg(
+        *[F.sum(name).alias(name) for name in [*sums, "complaint_count"]],
+        latest_growth().alias("exact_growth"),
+        latest_growth(places=1).alias("growth_pct"),
+    )
+
+    def scaled(value: Column, top_only: bool = False) -> Column:
+        share = min_max_scaled(value, _over_all(F.min(value)), _over_all(F.max(value)))
+        return F.floor(share).cast("double") if top_only else share
+
+    count = F.col("complaint_count")
+    factors = {
+        "severity": ratio_or_zero(F.col("severity_sum"), F.col("graded") * 100),
+        "frequency": scaled(count, top_only=not fractional),
+        "growth": scaled(F.col("exact_growth")),
+        "repeat": F.col("repeats") / count,
+        "population": scaled(F.col("population").cast("long"), top_only=not fractional),
+        "delay": scaled(F.try_divide("days_sum", "timed")),
+    }
+    return totals.select(
+        *WARD,
+        "growth_pct",
+        rounded_ratio(F.col("repeats") * 100, count, 2).alias("repeat_rate_percent"),
+        F.struct(*[value.alias(name) for name, value in factors.items()]).alias("factors"),
+    )
+
+
 def _group_scores(facts: DataFrame, keys: Sequence[str], weights: Mapping[str, float]) -> DataFrame:
     """Volume and delay count relative to the highest group. A null mean gives no score."""
     count, repeats = F.count("*"), F.count_if("is_repeat_complaint")

@@ -44,7 +44,10 @@ def with_preceding(
     together tell the rows of a group apart. ``rows`` is scanned three times but shuffled only
     once, so materialize it first if it is costly.
     """
-    sliced = _with_slice(rows, keys, order)
+    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    positions = hashed.select("_group", *order)
+    cuts = _cut_points(positions)
+    sliced = _with_slice(hashed, cuts, positions.schema)
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = preceding.partitionBy("_part", *keys).orderBy(*order)
     earlier_slices = preceding.partitionBy("_group", *keys).orderBy("_slice")
@@ -52,6 +55,10 @@ def with_preceding(
     within = sliced.withColumns(
         {name: m.aggregate(m.value).over(earlier_rows) for name, m in measures.items()}
     )
+    if not cuts:
+        alone = {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
+        return within.withColumns(alone).select(*rows.columns, *measures)
+
     per_slice = (
         sliced.filter("_is_cut")
         .groupBy("_group", "_slice", "_part", *keys)
@@ -74,25 +81,21 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return with_preceding(rows, keys, order, **{name: total(F.lit(1))})
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the group's hash, whether the group is cut, the row's slice, and a ``_part`` for both.
-
-    Slices begin at sampled rows. Groups that the sample meets at most once stay whole.
-    """
-    hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    positions = hashed.select("_group", *order)
+def _cut_points(positions: DataFrame) -> list[tuple]:
+    """Sorted positions at which slices begin. Groups that the sample meets once stay whole."""
     sample = planning_sample(positions)
     seen = Counter(position[0] for position in sample)
-    cuts = sorted({position for position in sample if seen[position[0]] > 1})
+    return sorted({position for position in sample if seen[position[0]] > 1})
 
+
+def _with_slice(rows: DataFrame, cuts: list[tuple], position_type: StructType) -> DataFrame:
+    """Add whether the row's group is cut, its slice, and a ``_part`` for group and slice."""
     is_cut = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
-    searched = hashed.select("*", is_cut.alias("_is_cut"), *_binary_search(cuts, positions.schema))
+    searched = rows.select("*", is_cut.alias("_is_cut"), *_binary_search(cuts, position_type))
     slice_no = F.when(F.col("_is_cut"), F.col(searched.columns[-1])).otherwise(0)
     # One number that leads the sort key lets Spark order most rows without comparing them.
     part = F.col("_group").bitwiseXOR(slice_no)
-    return searched.select(
-        *hashed.columns, "_is_cut", slice_no.alias("_slice"), part.alias("_part")
-    )
+    return searched.select(*rows.columns, "_is_cut", slice_no.alias("_slice"), part.alias("_part"))
 
 
 def _binary_search(cuts: list[tuple], position_type: StructType) -> list[Column]:

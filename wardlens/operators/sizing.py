@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlens.session import shuffle_width
 
-_ROWS_PER_TASK = 16
-_LEAST_ROWS = 256
-_MOST_ROWS = 65_536
+LEAST_ROWS_TO_DIVIDE = 10_000
+
+_SLOTS_PER_TASK = 16
+_LEAST_SLOTS = 256
+_MOST_SLOTS = 65_536
 # Compressed input that is worth a task of its own when every row has to be parsed.
 _BYTES_PER_PARSING_TASK = 256 * 1024
 
@@ -32,7 +34,11 @@ def spread(table: DataFrame, unique_column: str) -> DataFrame:
     tasks = min(size // _BYTES_PER_PARSING_TASK, cores)
     if tasks <= 2 or size > cores * spark._jconf.filesMaxPartitionBytes():
         return table
-    splits = table.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+    splits = len(table.inputFiles())
+    if size > spark._jconf.filesOpenCostInBytes():
+        splits = table.select(
+            "_metadata.file_path", "_metadata.file_block_start"
+        ).distinct().count()
     return table.repartition(tasks, unique_column) if tasks > 2 * splits else table
 
 
@@ -40,12 +46,16 @@ def planning_sample(rows: DataFrame) -> list[tuple]:
     """A uniform sample with a few rows for each task of a shuffle, and never over 65,536.
 
     Each row draws one of a fixed number of slots and every slot keeps one row, so it takes one
-    pass and no count. The sample only steers how work is divided; no result depends on it.
+    pass and no count. The sample only steers how work is divided and no result depends on it.
+    It is empty if there are too few rows for dividing to pay.
     """
-    wanted = _ROWS_PER_TASK * shuffle_width(rows.sparkSession)
-    slots = min(max(wanted, _LEAST_ROWS), _MOST_ROWS)
+    wanted = _SLOTS_PER_TASK * shuffle_width(rows.sparkSession)
+    slots = min(max(wanted, _LEAST_SLOTS), _MOST_SLOTS)
     drawn = rows.withColumn("_draw", F.rand(0))
     kept = drawn.groupBy(F.floor(F.col("_draw") * slots).alias("_slot")).agg(
-        *[F.min_by(name, "_draw") for name in rows.columns]
+        F.count("*"), *[F.min_by(name, "_draw") for name in rows.columns]
     )
-    return [tuple(row[1:]) for row in kept.collect()]
+    picked = kept.collect()
+    if sum(row[1] for row in picked) < LEAST_ROWS_TO_DIVIDE:
+        return []
+    return [tuple(row[2:]) for row in picked]

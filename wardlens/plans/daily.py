@@ -53,17 +53,16 @@ class DailyRun:
         predictions = warehouse.read_prediction_files(self.spark, self.predictions)
         return warehouse.refresh_warehouse(self._source(), self.warehouse_dir, predictions)
 
-    def check(self) -> dict[str, int]:
-        """Count violations. Dirty sources fail some checks every day, so none stops the run."""
+    def check(self) -> dict[str, tuple[int, int]]:
+        """Violations and rows per check. Dirty sources always fail some, so none stops the run."""
         loaded = warehouse.read_warehouse(self.spark, self.warehouse_dir)
         predictions = warehouse.read_prediction_files(self.spark, self.predictions)
-        checks = check_warehouse(loaded, self._source(), predictions).collect()
-        for check in checks:
-            level = logging.INFO if check.passed else logging.WARNING
-            log.log(
-                level, "%s: %d of %d rows", check.check_name, check.violations, check.rows_checked
-            )
-        return {check.check_name: check.violations for check in checks}
+        checks = check_warehouse(loaded, self._source(), predictions)
+        report = {name: (violations, rows) for name, rows, violations, _ in checks.collect()}
+        for name, (violations, rows) in report.items():
+            level = logging.WARNING if violations else logging.INFO
+            log.log(level, "%s: %d of %d rows", name, violations, rows)
+        return report
 
     def measure(self) -> dict[str, int]:
         facts = warehouse.read_warehouse(self.spark, self.warehouse_dir).flat_facts()

@@ -17,9 +17,8 @@ log = logging.getLogger(__name__)
 
 def complaint_points(raw: DataFrame, *cells: str) -> DataFrame:
     """The delivered lines that lie on the globe, with the given cells, parsed once and written."""
-    return materialize(
-        located_lines(raw).select("line_no", *cells, "latitude", "longitude"), "points"
-    )
+    points = located_lines(raw).select("line_no", *cells, "latitude", "longitude")
+    return materialize(points, "points")
 
 
 def detect_hotspots(
@@ -34,16 +33,14 @@ def detect_hotspots(
     Overwrites the tables ``points``, each with its cluster, and ``hotspots``, with size and centre.
     """
     check_settings([eps_km], [min_samples])
-    points = complaint_points(
-        read_delivery(spark, points_csv, ["latitude", "longitude"]), "complaint_id"
-    )
+    lines = read_delivery(spark, points_csv, required=["latitude", "longitude"])
+    points = complaint_points(lines, "complaint_id")
     clustered = hotspots.find_hotspots(points, eps_km, min_samples)
     clustered.write.parquet(f"{output_dir}/points", "overwrite")
     written = spark.read.schema(clustered.schema).parquet(f"{output_dir}/points")
+    summary = hotspots.summarize(written)
     report = {
-        "hotspot_count": write_parquet(
-            hotspots.summarize(written), f"{output_dir}/hotspots", "overwrite"
-        ),
+        "hotspot_count": write_parquet(summary, f"{output_dir}/hotspots", "overwrite"),
         "noise_points": written.filter(F.col("cluster") == NOISE).count(),
     }
     log.info("hotspots in %s: %s", points_csv, report)

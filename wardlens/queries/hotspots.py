@@ -32,9 +32,8 @@ def hotspot_report(
 ) -> DataFrame:
     """Write the hotspot report as a JSON document and return its figures as one row."""
     clustered = hotspots.find_hotspots(_points(spark, data_dir), eps_km, min_samples)
-    document, path = hotspots.report_document(clustered, eps_km, min_samples), scratch_folder(
-        spark, "report"
-    )
+    document = hotspots.report_document(clustered, eps_km, min_samples)
+    path = scratch_folder(spark, "report")
     write_document(document, path)
     return spark.read.json(path, document.schema).select(
         "parameters.*",

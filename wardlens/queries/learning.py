@@ -74,7 +74,7 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "scoring")
     inputs = learning.model_inputs(features(spark, data_dir))
     learning.refit_models(inputs, f"{work}/models")
-    return learning.predict_batch(inputs, f"{work}/models", f"{work}/predictions")
+    return learning.predict_batch(inputs, f"{work}/models", work)
 
 
 def score_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,8 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the predicted days in each delivered prediction file."""
-    return predictions.days_statistics(
-        read_table(spark, data_dir, "prior_predictions"), ["run_date"]
-    )
+    lines = read_table(spark, data_dir, "prior_predictions")
+    return predictions.days_statistics(lines, ["run_date"])
 
 
 def severity_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +154,8 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     names = category_rows(Operational.from_folder(spark, data_dir))
     pairs = lookup(_delivered(spark, data_dir), names, "category_id", spread_by="complaint_id")
     per = ["category_name", "severity"]
-    return metrics.regression_errors(
-        pairs, "actual_days", "predicted_resolution_days", per
-    ).drop("r2")
+    errors = metrics.regression_errors(pairs, "actual_days", "predicted_resolution_days", per)
+    return errors.drop("r2")
 
 
 def _trained(spark: SparkSession, data_dir: str, task: tasks.Task) -> DataFrame:

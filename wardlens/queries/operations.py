@@ -33,9 +33,8 @@ def load_reference_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ward and location files and return every location with where it came from."""
     store = store_with_reference_files(spark, data_dir)
     wards = store.read("wards").select("ward_id", "ward_code", F.col("name").alias("ward_name"))
-    traced = store.read("locations").join(
-        store.read(operations.LOCATION_SOURCES), "location_id", "left"
-    )
+    sources = store.read(operations.LOCATION_SOURCES)
+    traced = store.read("locations").join(sources, "location_id", "left")
     return lookup(traced, wards, "ward_id", "left", spread_by="location_id").select(
         F.when(F.col("line_no").isNull(), "stored").otherwise("file").alias("origin"),
         F.coalesce("line_no", "location_id").alias("source_id"),
@@ -52,17 +51,15 @@ def refused_location_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location files that a load would refuse, each with its first offending line."""
     wards, ward_file = (read_table(spark, data_dir, name) for name in ("wards", "raw_wards"))
     merged = materialize(reference_data.merge_wards(wards, ward_file), "wards")
-    return reference_data.refused_location_files(
-        read_table(spark, data_dir, "raw_locations"), merged
-    )
+    location_files = read_table(spark, data_dir, "raw_locations")
+    return reference_data.refused_location_files(location_files, merged)
 
 
 def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap each delivered point to the nearest stored location of its ward."""
     wards = read_table(spark, data_dir, "wards").select(F.col("ward_code").alias("ward"), "ward_id")
-    points = lookup(
-        located_lines(delivered_lines(spark, data_dir)), wards, "ward", spread_by="line_no"
-    )
+    lines = located_lines(delivered_lines(spark, data_dir))
+    points = lookup(lines, wards, "ward", spread_by="line_no")
     return nearest_locations(points, read_table(spark, data_dir, "locations"), "line_no")
 
 

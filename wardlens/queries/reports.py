@@ -28,6 +28,11 @@ def ward_priority_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
     return priority.ward_scores(facts(spark, data_dir, repeats=True), fractional=True)
 
 
+def priority_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each factor adds to each ward's score."""
+    return priority.ward_score_parts(facts(spark, data_dir, repeats=True))
+
+
 def category_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's score by severity, frequency, repeats and resolution time."""
     return priority.category_scores(facts(spark, data_dir, repeats=True))
@@ -53,6 +58,11 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.overview_trend(facts(spark, data_dir, repeats=True, predictions=True))
 
 
+def ward_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive KPIs ward by ward, to colour the dashboard's map."""
+    return kpis.overview(facts(spark, data_dir, repeats=True, predictions=True), *kpis.WARD)
+
+
 def kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's measures for every combination of its filters."""
     return kpis.slices(facts(spark, data_dir))

@@ -40,15 +40,13 @@ def _three_places(value: str) -> str:
     return f"round(({value})::DECIMAL(28, 12), 3)::DOUBLE"
 
 
-def _ward_scores(share: str) -> str:
-    """``share`` is the function that is applied to the scaled volume and population."""
+def _with_factors(share: str) -> str:
+    """Defines ``factors``. ``share`` is applied to the scaled volume and population."""
 
     def scaled(name: str) -> str:
         least, greatest = f"min({name}) OVER ()", f"max({name}) OVER ()"
         return f"coalesce(({name} - {least}) / nullif({greatest} - {least}, 0), 0)"
 
-    score = """0.30 * severity + 0.20 * frequency + 0.15 * growing + 0.15 * repeats
-        + 0.10 * residents + 0.10 * delay"""
     return f"""
 WITH {WARD_MONTHS},
 measured AS (
@@ -60,7 +58,13 @@ measured AS (
 factors AS (
     SELECT *, {share}({scaled("volume")}) AS frequency, {scaled("growth")} AS growing,
         {share}({scaled("population")}) AS residents, {scaled("days")} AS delay
-    FROM measured JOIN last_month USING (ward_code))
+    FROM measured JOIN last_month USING (ward_code))"""
+
+
+def _ward_scores(share: str) -> str:
+    score = """0.30 * severity + 0.20 * frequency + 0.15 * growing + 0.15 * repeats
+        + 0.10 * residents + 0.10 * delay"""
+    return f"""{_with_factors(share)}
 SELECT ward_code, ward_name, {_three_places(score)} AS priority_score,
     {_three_places("severity")} AS severity_score, {_three_places("frequency")} AS frequency_score,
     growth_pct, repeat_rate_percent, {_three_places("residents")} AS population_score,
@@ -84,6 +88,14 @@ WARD_PRIORITY = f"{_ward_scores('floor')} ORDER BY priority_score DESC, ward_cod
 
 WARD_PRIORITY_FRACTIONAL = _ward_scores("")
 
+PRIORITY_FACTORS = f"""{_with_factors("floor")}
+SELECT *, value * weight AS points FROM (
+    SELECT ward_code, ward_name,
+        unnest(['severity', 'frequency', 'growth', 'repeat', 'population', 'delay']) AS factor,
+        unnest([severity, frequency, growing, repeats, residents, delay]) AS value,
+        unnest([0.30, 0.20, 0.15, 0.15, 0.10, 0.10])::DOUBLE AS weight
+    FROM factors)"""
+
 CATEGORY_PRIORITY = _group_scores("category_name")
 
 WARD_CATEGORY_PRIORITY = f"""
@@ -102,6 +114,10 @@ DASHBOARD_OVERVIEW = f"WITH {facts_of()} SELECT {_OVERVIEW} FROM facts"
 
 KPI_TREND = f"WITH {facts_of()} SELECT month, {_OVERVIEW} FROM facts GROUP BY month"
 
+WARD_PERFORMANCE = f"""
+WITH {facts_of()}
+SELECT ward_code, ward_name, {_OVERVIEW} FROM facts GROUP BY ward_code, ward_name"""
+
 KPI_SLICES = f"""
 WITH {facts_of()}
 SELECT ward_code, category_name, month, is_synthetic, count(*) AS total_complaints,

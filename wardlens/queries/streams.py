@@ -46,9 +46,8 @@ def stream_ward_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a consumer keeps which remembers only the last day's ids."""
     arrival = F.unix_micros("logged_at")
-    return spark.read.parquet(
-        replay(_messages(spark, data_dir), arrival, events.deduplicate_recent)
-    )
+    output = replay(_messages(spark, data_dir), arrival, events.deduplicate_recent)
+    return spark.read.parquet(output)
 
 
 def realtime_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +58,12 @@ def realtime_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the daily files have landed, each validated on its own."""
     work = scratch_folder(spark, "landing")
-    folders = [f"{work}/{name}" for name in ("landing", "output", "checkpoint")]
-    for days in in_installments(
-        read_table(spark, data_dir, "raw_complaints"), F.unix_date("file_date")
-    ):
-        append_daily_files(days, folders[0])
-        files.stage_files(spark, *folders, numbered=True).awaitTermination()
-    staging = TableStore(spark, folders[1]).read(files.STAGING)
+    landing, output, checkpoint = f"{work}/landing", f"{work}/output", f"{work}/checkpoint"
+    lines = read_table(spark, data_dir, "raw_complaints")
+    for days in in_installments(lines, F.unix_date("file_date")):
+        append_daily_files(days, landing)
+        files.stage_files(spark, landing, output, checkpoint, numbered=True).awaitTermination()
+    staging = TableStore(spark, output).read(files.STAGING)
     return staging.select("file_date", "line_no", *schemas.COMPLAINT_CELLS)
 
 
@@ -83,9 +81,8 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on complaints that missed their target time. They arrive in order of id."""
-    output = replay(
-        read_table(spark, data_dir, "complaints"), "complaint_id", workflow.raise_alerts
-    )
+    complaints = read_table(spark, data_dir, "complaints").drop("description")
+    output = replay(complaints, "complaint_id", workflow.raise_alerts)
     return TableStore(spark, output).read(workflow.ALERTS)
 
 

@@ -47,14 +47,12 @@ def keep_rejects(
     messages: DataFrame, store_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each invalid message once in ``dead_letters``, unchanged and with its reason."""
-    rejects = decode_events(messages).dropna(subset="reason").select(
-        "log_offset", "reason", "payload"
-    )
+    invalid = decode_events(messages).dropna(subset="reason")
+    rejects = invalid.select("log_offset", "reason", "payload")
 
     def keep(batch: DataFrame, store: TableStore) -> None:
-        store.append(
-            DEAD_LETTERS, not_yet_in(store.get(DEAD_LETTERS), batch.distinct(), "log_offset")
-        )
+        fresh = not_yet_in(store.get(DEAD_LETTERS), batch.distinct(), "log_offset")
+        store.append(DEAD_LETTERS, fresh)
 
     return start_into_store(rejects, keep, store_dir, checkpoint_dir, interval)
 

@@ -37,9 +37,8 @@ def replay(
     """
     spark = log.sparkSession
     work = scratch_folder(spark, "replay")
-    for part in in_installments(
-        log, F.col(order) if isinstance(order, str) else order, installments
-    ):
+    position = F.col(order) if isinstance(order, str) else order
+    for part in in_installments(log, position, installments):
         part.write.parquet(f"{work}/topic", "append")
         stream = read_folder(spark, f"{work}/topic", log.schema)
         start_job(stream, f"{work}/output", f"{work}/checkpoint").awaitTermination()

@@ -57,9 +57,8 @@ def publish_to_folder(payloads: DataFrame, folder: str) -> None:
     spark = payloads.sparkSession
     last = None
     if filesystem.exists(spark, folder):
-        last = spark.read.schema(COMPLAINT_EVENTS).parquet(folder).agg(
-            F.max("log_offset")
-        ).first()[0]
+        held = spark.read.schema(COMPLAINT_EVENTS).parquet(folder)
+        last = held.agg(F.max("log_offset")).first()[0]
     offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
     messages = payloads.select(
         offset.alias("log_offset"), F.current_timestamp().alias("logged_at"), "payload"

@@ -43,16 +43,14 @@ def track_changes(
         changes = materialize(requests_of(batch, "PATCH"), "changes")
         state = rows_named_by(stored, changes, "complaint_id")
         if CURRENT_STATE in store:
-            tracked = materialize(
-                rows_named_by(store.read(CURRENT_STATE), changes, "complaint_id"), "state"
-            )
+            tracked = rows_named_by(store.read(CURRENT_STATE), changes, "complaint_id")
+            tracked = materialize(tracked, "state")
             handled = tracked.select("complaint_id", "last_request_id")
             changes = lookup(changes, handled, "complaint_id", "left", spread_by="request_id")
             is_copy = F.col("request_id") <= F.col("last_request_id")
             changes = changes.filter(~is_copy.eqNullSafe(True)).drop("last_request_id")
-            state = state.join(tracked, "complaint_id", "anti").unionByName(
-                tracked.drop("last_request_id")
-            )
+            untracked = state.join(tracked, "complaint_id", "anti")
+            state = untracked.unionByName(tracked.drop("last_request_id"))
         state = materialize(state, "state")
         changed = materialize(changed_complaints(state, replay_changes(changes, state)), "changed")
         store.upsert(CURRENT_STATE, changed, "complaint_id", creation_month())
@@ -75,12 +73,9 @@ def raise_alerts(
     """
     timed = complaints.withColumn("due_at", add_days("created_at", target_days))
     is_unresolved = F.col("status").isin(*domain.UNRESOLVED_STATUSES)
-    kind = F.when(is_unresolved, "overdue").when(
-        F.col("resolved_at") > F.col("due_at"), "resolved_late"
-    )
-    cases = timed.select(
-        "complaint_id", "department_id", "due_at", kind.alias("kind"), "created_at"
-    )
+    was_late = F.col("resolved_at") > F.col("due_at")
+    kind = F.when(is_unresolved, "overdue").when(was_late, "resolved_late").alias("kind")
+    cases = timed.select("complaint_id", "department_id", "due_at", kind, "created_at")
 
     def alert(batch: DataFrame, store: TableStore) -> None:
         batch = materialize(batch, "cases")
