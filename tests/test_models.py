@@ -1,30 +1,45 @@
-"""Splits, training, scoring, and accuracy on held-out rows."""
+"""Splits, training and scoring, judged by their accuracy on held-out rows."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from inspect import signature
 
+import pandas as pd
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
+from tests.comparison import run_sql
 from tests.rows import at, table, values
-from wardlens import domain, schemas
-from wardlens.models import metrics
+from wardlens import queries, schemas
+from wardlens.domain import SEVERITIES, SEVERITY_SCORES, URGENT_SEVERITIES
+from wardlens.models import metrics, tasks
 from wardlens.models.scoring import Scorer, check_requests
-from wardlens.models.splits import split_at_random, split_by_severity
-from wardlens.models.tasks import RESOLUTION_TIME, SEVERITY, TASKS, Task
+from wardlens.models.splits import held_out_rows, split_by_severity
 from wardlens.plans import learning
 from wardlens.queries import inputs
-from wardlens.queries.learning import severity_from_text
-from wardlens.sources.parquet import read_table
+from wardlens.queries.learning_sql import SCORING_INPUT_CHECK
+from wardlens.sources.scratch import scratch_scope
 
 REQUEST = {"received_at": at(), "category": "POTHOLE", "department": "ROADS", "ward_code": "W001"}
-
-
-def with_small_ensembles(task: Task) -> Task:
-    """Twenty trees take the same code path as two hundred."""
+MODEL_QUERIES = [
+    "train_severity",
+    "train_resolution",
+    "batch_predict",
+    "score_into_warehouse",
+    "predict_severity",
+    "predict_resolution",
+    "predict_chained",
+    "stream_scoring",
+    "severity_from_text",
+    "stratified_split",
+]
+
+
+def with_small_ensembles(task: tasks.Task) -> tasks.Task:
+    """Twenty trees take the same code path as two hundred, and must meet the same bar."""
     sized = {
         name: partial(fit, size=20) if "size" in signature(fit).parameters else fit
         for name, fit in task.candidates.items()
@@ -37,20 +52,46 @@ def requests(spark, changes):
     return table(spark, schemas.PREDICTION_REQUESTS, rows)
 
 
+def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
+    def f1(label: str) -> float:
+        is_so, is_called = actual == label, predicted == label
+        return 2 * (is_so & is_called).sum() / (is_so.sum() + is_called.sum())
+
+    return sum(share * f1(label) for label, share in actual.value_counts(normalize=True).items())
+
+
+def f1_over_baseline(actual: pd.Series, predicted: pd.Series) -> float:
+    actual = actual[actual.isin(SEVERITIES)]
+    naive = pd.Series(actual.mode()[0], actual.index)
+    return weighted_f1(actual, predicted[actual.index]) - weighted_f1(actual, naive)
+
+
+def error_relative_to_baseline(actual: pd.Series, predicted: pd.Series) -> float:
+    return (predicted - actual).abs().mean() / (actual.mean() - actual).abs().mean()
+
+
 @pytest.fixture(scope="module")
-def features(spark, data_dir):
-    return learning.model_inputs(inputs.features(spark, data_dir))
+def result(spark, data_dir):
+    """Gives a model query's rows by name. Small jobs leave cores idle, so several run at once."""
+
+    def run(name: str) -> pd.DataFrame:
+        with scratch_scope(spark):
+            return queries.by_name(name)(spark, data_dir).toArrow().to_pandas()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        for name in ("SEVERITY", "RESOLUTION_TIME"):
+            patch.setattr(tasks, name, with_small_ensembles(getattr(tasks, name)))
+        finished = {name: pool.submit(run, name) for name in MODEL_QUERIES}
+    return lambda name: finished[name].result()
 
 
 @pytest.fixture(scope="module")
-def model_dir(features, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("models"))
-    learning.refit_models(features, folder)
-    return folder
+def features(spark, data_dir):
+    return learning.model_inputs(inputs.features(spark, data_dir))
 
 
-def test_each_severity_gives_a_fifth_whatever_the_partitioning(features):
-    split = split_by_severity(features, "line_no").toPandas().sort_values("line_no")
+def test_each_severity_gives_a_fifth_whatever_the_partitioning(result, features):
+    split = result("stratified_split").sort_values("line_no")
     is_test = split["split"] == "test"
     for _, held in is_test.groupby(split["severity"]):
         assert abs(held.sum() - len(held) / 5) < 1
@@ -59,49 +100,65 @@ def test_each_severity_gives_a_fifth_whatever_the_partitioning(features):
     assert values(again, "line_no", "split") == list(zip(split["line_no"], split["split"]))
 
 
-def test_a_random_split_holds_out_about_a_fifth(spark):
-    held = split_at_random(spark.range(20_000), "id").filter(F.col("split") == "test")
-    assert 3_800 < held.count() < 4_200
+def test_tiny_classes_give_their_rounded_share(spark):
+    labels = ["LOW"] * 2 + ["MEDIUM"] * 3 + ["HIGH"] * 13 + [None, "low"]
+    split = split_by_severity(table(spark, "id long, severity string", enumerate(labels)), "id")
+    assert split.count() == 18
+    assert values(held_out_rows(split), "severity") == [("HIGH",)] * 3 + [("MEDIUM",)]
+
 
+def test_the_best_classifier_is_chosen_and_all_beat_the_baseline(result):
+    rows, names = result("train_severity"), list(tasks.SEVERITY.candidates)
+    test = rows[rows["split"] == "test"]
+    gains = {name: f1_over_baseline(test["severity"], test[name]) for name in names}
+    assert set(rows["chosen_model"]) == {max(gains, key=gains.get)}
+    assert min(gains.values()) >= 0.1
+    assert rows[names].isin(SEVERITIES).all(axis=None)
 
-def test_the_best_classifier_is_chosen_and_beats_the_baseline(features, tmp_path):
-    trial = learning.train_model(with_small_ensembles(SEVERITY), features, str(tmp_path))
-    f1 = {name: scores["weighted_f1"] for name, scores in trial.scores.items()}
-    assert trial.chosen == max(f1, key=f1.get)
-    assert all(f1[name] > f1[SEVERITY.baseline_name] + 0.1 for name in SEVERITY.candidates)
-    predicted = trial.predictions.toPandas()[list(SEVERITY.candidates)]
-    assert predicted.isin(domain.SEVERITIES).all(axis=None)
 
+def test_the_best_regressor_is_chosen_and_beats_the_baseline(result):
+    rows, names = result("train_resolution"), list(tasks.RESOLUTION_TIME.candidates)
+    test = rows[rows["split"] == "test"]
+    errors = {n: error_relative_to_baseline(test["resolution_time_days"], test[n]) for n in names}
+    assert 0.18 <= len(test) / len(rows) <= 0.22
+    assert set(rows["chosen_model"]) == {min(errors, key=errors.get)}
+    assert min(errors.values()) <= 0.85
+    assert rows[names].abs().lt(1000).all(axis=None)
 
-def test_the_best_regressor_is_chosen_and_measured_as_mllib_does(features, tmp_path):
-    trial = learning.train_model(with_small_ensembles(RESOLUTION_TIME), features, str(tmp_path))
-    mae = {name: scores["mae"] for name, scores in trial.scores.items()}
-    assert trial.chosen == min(mae, key=mae.get)
-    assert mae[trial.chosen] <= 0.85 * mae[RESOLUTION_TIME.baseline_name]
-    held_out = trial.predictions.filter(F.col("split") == "test")
-    for name, value in trial.scores[trial.chosen].items():
-        columns = {"labelCol": RESOLUTION_TIME.target, "predictionCol": trial.chosen}
-        evaluator = RegressionEvaluator(metricName=name, **columns)
-        assert evaluator.evaluate(held_out) == pytest.approx(value)
+
+def test_scores_agree_with_those_of_mllib(spark):
+    rows = spark.range(500).select(
+        (F.col("id") % 4).cast("double").alias("label"),
+        (F.col("id") % 7 % 3).cast("double").alias("prediction"),
+    )
+    for name, value in metrics.regression_scores(rows, *rows.columns).first().asDict().items():
+        assert RegressionEvaluator(metricName=name).evaluate(rows) == pytest.approx(value)
+    named = rows.select(
+        *[F.lit(list(SEVERITIES))[rows[n].cast("int")].alias(n) for n in rows.columns]
+    )
+    scores = metrics.classification_scores(named, *rows.columns).first()
+    for name, value in zip(["accuracy", "weightedPrecision", "weightedRecall", "f1"], scores):
+        evaluator = MulticlassClassificationEvaluator(metricName=name)
+        assert evaluator.evaluate(rows) == pytest.approx(value)
 
 
 def test_boosted_trees_can_be_saved_and_loaded(spark, features, tmp_path):
-    task = with_small_ensembles(SEVERITY).with_only("boosted_trees")
+    task = with_small_ensembles(tasks.SEVERITY).with_only("boosted_trees")
     learning.train_model(task, features, str(tmp_path))
     asked = requests(spark, [{"route": "severity", "category": "never seen"}])
     (answer,) = Scorer.load(spark, str(tmp_path)).answer_requests(asked).collect()
-    assert answer.predicted_severity in domain.SEVERITIES
+    assert answer.predicted_severity in SEVERITIES
 
 
 def test_too_few_resolved_complaints_are_refused(features, tmp_path):
     few = features.dropna(subset="resolution_time_days").limit(19)
     with pytest.raises(ValueError, match="19 rows have a target; resolution_time needs 20"):
-        learning.train_model(RESOLUTION_TIME, few, str(tmp_path))
+        learning.train_model(tasks.RESOLUTION_TIME, few, str(tmp_path))
 
 
 def test_the_metrics_document_holds_every_model_and_baseline(features, tmp_path):
-    tasks = [with_small_ensembles(task) for task in TASKS]
-    figures = learning.evaluate_models(features, str(tmp_path), "features", tasks).collect()
+    quick = [with_small_ensembles(task) for task in tasks.TASKS]
+    figures = learning.evaluate_models(features, str(tmp_path), "features", quick).collect()
     (written,) = tmp_path.glob("metrics/*.json")
     document = json.loads(written.read_text())
     assert (document["dataset"], document["dataset_rows"]) == ("features", features.count())
@@ -113,21 +170,13 @@ def test_the_metrics_document_holds_every_model_and_baseline(features, tmp_path)
     assert all(s["mae"] < baseline["mae"] for s in document["resolution_time"].values())
 
 
-def test_batch_predictions_are_complete_and_useful(spark, features, model_dir, tmp_path):
-    learning.predict_batch(features, model_dir, str(tmp_path))
-    written = spark.read.csv(f"{tmp_path}/predictions", header=True, inferSchema=True)
-    scored = features.join(written.drop("complaint_id").dropna(), "line_no")
-    rows = scored.toPandas()
-    assert len(rows) == features.count() and rows["predicted_resolution_days"].min() >= 0
-    days = rows["resolution_time_days"]
-    error = (rows["predicted_resolution_days"] - days).abs().mean()
-    assert error <= 0.85 * (days - days.mean()).abs().mean()
-    naive = scored.withColumn("naive", F.lit(rows["severity"].mode()[0]))
-    f1, naive_f1 = (
-        metrics.classification_scores(naive, "severity", guess).first().weighted_f1
-        for guess in ("predicted_severity", "naive")
-    )
-    assert f1 >= naive_f1 + 0.1
+def test_batch_predictions_are_complete_and_useful(result, features):
+    predictions = result("batch_predict").drop(columns="complaint_id").dropna()
+    rows = features.toPandas().merge(predictions, on="line_no")
+    days = rows["predicted_resolution_days"]
+    assert len(rows) == features.count() and days.min() >= 0 and days.equals(days.round(2))
+    assert error_relative_to_baseline(rows["resolution_time_days"], days) <= 0.85
+    assert f1_over_baseline(rows["severity"], rows["predicted_severity"]) >= 0.1
 
 
 def test_batch_prediction_needs_both_models(features, tmp_path):
@@ -135,38 +184,55 @@ def test_batch_prediction_needs_both_models(features, tmp_path):
         learning.predict_batch(features, str(tmp_path), str(tmp_path / "out"))
 
 
-def test_saved_models_answer_each_route_as_the_data_suggests(spark, data_dir, features, model_dir):
-    asked = read_table(spark, data_dir, "prediction_requests")
-    routes = dict(
-        list(Scorer.load(spark, model_dir).answer_requests(asked).toPandas().groupby("route"))
-    )
+def test_useful_predictions_reach_the_facts(result):
+    facts = result("score_into_warehouse")
+    assert facts["scored"].equals(facts["predicted_resolution_days"].notna())
+    rows = facts[facts["scored"]]
+    recorded = rows["severity_score"].map({score: name for name, score in SEVERITY_SCORES.items()})
+    assert f1_over_baseline(recorded, rows["predicted_severity"]) >= 0.1
+    days = rows["resolution_time_days"], rows["predicted_resolution_days"]
+    assert error_relative_to_baseline(*days) <= 0.9
 
-    graded = routes["severity"]
-    urgent = graded["predicted_severity"].isin(domain.URGENT_SEVERITIES)
-    shares = urgent.groupby(graded["category"]).mean()
-    assert graded["predicted_severity"].nunique() >= 3
-    assert shares["DRAINAGE"] >= shares["ILLEGAL_PARKING"] + 0.1
 
-    days = routes["resolution"].set_index("severity")["predicted_resolution_days"]
-    assert days["LOW"].mean() >= days["CRITICAL"].mean() + 2
+def test_drainage_is_predicted_graver_than_parking(result):
+    rows = result("predict_severity")
+    urgent = rows["predicted_severity"].isin(URGENT_SEVERITIES).groupby(rows["category"]).mean()
+    assert rows["predicted_severity"].nunique() >= 3
+    assert urgent["DRAINAGE"] >= urgent["ILLEGAL_PARKING"] + 0.1
+
+
+def test_mild_complaints_are_predicted_to_wait_longer(result, features):
+    days = result("predict_resolution").set_index("severity")["predicted_resolution_days"]
     usual = features.agg(F.avg("resolution_time_days")).first()[0]
+    assert days["LOW"].mean() >= days["CRITICAL"].mean() + 2
     assert days.mean() == pytest.approx(usual, rel=0.3)
 
-    days = routes["chained"].set_index("predicted_severity")["predicted_resolution_days"]
+    days = result("predict_chained").set_index("predicted_severity")["predicted_resolution_days"]
     assert days.index.nunique() >= 3
-    assert days["LOW"].mean() > days[days.index.isin(domain.URGENT_SEVERITIES)].mean()
+    assert days["LOW"].mean() > days[days.index.isin(URGENT_SEVERITIES)].mean()
+
+
+def test_the_stream_answers_every_acceptable_request_as_the_batches_do(result, data_dir):
+    streamed = result("stream_scoring").set_index("request_id").sort_index().drop(columns="route")
+    checked = run_sql(SCORING_INPUT_CHECK, data_dir).to_pandas()
+    assert list(streamed.index) == sorted(checked["request_id"][checked["accepted"]])
+    routes = pd.concat(
+        result(f"predict_{route}") for route in ("severity", "resolution", "chained")
+    )
+    batched = routes.set_index("request_id").sort_index()[streamed.columns]
+    assert streamed.fillna(-1).equals(batched.fillna(-1))
 
 
-def test_wording_predicts_severity_far_better_than_the_commonest_label(spark, data_dir):
-    rows = severity_from_text(spark, data_dir).toPandas()
+def test_wording_predicts_severity_far_better_than_the_commonest_label(result):
+    rows = result("severity_from_text")
     train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
     naive = (test["severity"] == train["severity"].mode()[0]).mean()
     assert (test["severity"] == test["predicted_severity"]).mean() >= naive + 0.2
 
 
 def test_any_text_gets_a_severity(spark, awkward_dir):
-    rows = severity_from_text(spark, awkward_dir).toPandas()
-    assert len(rows) and rows["predicted_severity"].isin(domain.SEVERITIES).all()
+    rows = queries.by_name("severity_from_text")(spark, awkward_dir).toPandas()
+    assert len(rows) and rows["predicted_severity"].isin(SEVERITIES).all()
 
 
 def test_without_models_the_rules_answer(spark):

@@ -128,7 +128,8 @@ def answer(spark: SparkSession, requests: str, model_dir: str, output_dir: str):
     """Answer a Parquet table of scoring requests, by fixed rules where a model is absent."""
     asked = spark.read.schema(schemas.PREDICTION_REQUESTS).parquet(requests)
     answers = Scorer.load(spark, model_dir).answer_requests(asked)
-    return write_parquet(answers.select("request_id", "route", *PREDICTED_COLUMNS), output_dir)
+    kept = answers.select("request_id", "route", *PREDICTED_COLUMNS)
+    return write_parquet(kept, output_dir).count()
 
 
 def publish(spark: SparkSession, store_dir: str, topic: str, servers: str | None = None):
@@ -220,7 +221,7 @@ def compact(spark: SparkSession, store_dir: str, table: str):
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None):
     """Run a named query on a data folder; show its first rows or write them all as Parquet."""
     result = queries.by_name(name)(spark, data_dir)
-    return write_parquet(result, output_dir) if output_dir else result.show(truncate=40)
+    return write_parquet(result, output_dir).count() if output_dir else result.show(truncate=40)
 
 
 COMMANDS: dict[str, Callable[..., Any]] = {

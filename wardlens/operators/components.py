@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
 from wardlens.session import runs_in_task
-from wardlens.sources.scratch import materialize, materialize_counted
+from wardlens.sources.scratch import materialize
 
 EDGES_PER_TASK = 2_000_000
 
@@ -32,8 +32,8 @@ def connected_components(
 
 
 def _solve(edges: DataFrame, by: list[str], edges_per_task: int, seed: int) -> DataFrame:
-    edges, count = materialize_counted(edges, "edges")
-    if count <= edges_per_task:
+    edges = materialize(edges, "edges")
+    if edges.count() <= edges_per_task:
         solved = edges.groupBy(*by).applyInArrow(_link_to_least, edges.schema)
         return materialize(solved.withColumnRenamed("other", "component"), "components")
 

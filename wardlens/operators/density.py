@@ -26,7 +26,7 @@ from wardlens.operators.components import connected_components
 from wardlens.operators.grid import with_cell, with_cells_in_reach
 from wardlens.operators.joins import lookup
 from wardlens.operators.running import with_rank
-from wardlens.sources.scratch import materialize, materialize_counted
+from wardlens.sources.scratch import materialize
 
 NOISE = -1
 
@@ -232,9 +232,9 @@ def _search_links(doubtful: DataFrame, sites: DataFrame, cells: DataFrame) -> Da
     boxes = cells.withColumnsRenamed({"ring": "parent", "sector": "slot"})
     members = sites.withColumnsRenamed({"ring": "parent", "sector": "slot"})
     ends = {"near": F.col("node"), "far": F.col("other")}
-    pairs, open_count = materialize_counted(doubtful.withColumns(ends), "pairs")
+    pairs = materialize(doubtful.withColumns(ends), "pairs")
     found = None
-    while open_count:
+    while not pairs.isEmpty():
         in_play = pairs.select("eps_km", F.explode(F.array("near", "far")).alias("node")).distinct()
         boxes = boxes.join(in_play, ["eps_km", "node"], "semi")
         members = materialize(_divide(members, boxes), "members")
@@ -244,7 +244,7 @@ def _search_links(doubtful: DataFrame, sites: DataFrame, cells: DataFrame) -> Da
         if not linked.isEmpty():
             found = linked if found is None else found.unionByName(linked)
         still_open = lookup(tried, linked.distinct(), _LINK, "anti", spread_by="near")
-        pairs, open_count = materialize_counted(still_open.drop("linked"), "pairs")
+        pairs = materialize(still_open.drop("linked"), "pairs")
         boxes = parts
     return found
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.joins import lookup
 from wardlens.session import runs_in_task, shuffle_width
-from wardlens.sources.scratch import materialize, materialize_counted
+from wardlens.sources.scratch import materialize
 
 LOCATIONS_PER_TASK = 50_000
 POINTS_PER_TASK = 200_000
@@ -50,8 +50,8 @@ def nearest_locations(
     """
     whole_ward = F.lit("").alias("cell")
     points = points.select(F.col(id_column).cast("long").alias("id"), "ward_id", whole_ward, *_AXES)
-    points, count = materialize_counted(points, "points")
-    fair_share = max(count // shuffle_width(points.sparkSession), _LEAST_POINTS_PER_TASK)
+    points = materialize(points, "points")
+    fair_share = max(points.count() // shuffle_width(points.sparkSession), _LEAST_POINTS_PER_TASK)
     points_per_task = min(points_per_task, fair_share)
     candidates = (
         usable_locations(locations)

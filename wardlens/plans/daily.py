@@ -68,10 +68,9 @@ class DailyRun:
         facts = warehouse.read_warehouse(self.spark, self.warehouse_dir).flat_facts()
         store = TableStore(self.spark, self.store_dir)
         metrics = kpis.load_metrics(operations.with_inserted_flag(facts, store, self.run_dir))
-        return {
-            "ward_metrics": write_parquet(metrics, f"{self.metrics_dir}/ward_metrics", "overwrite"),
-            **dashboard.refresh_kpis(self.spark, self.warehouse_dir, self.metrics_dir),
-        }
+        written = write_parquet(metrics, f"{self.metrics_dir}/ward_metrics", overwrite=True)
+        kpi_rows = dashboard.refresh_kpis(self.spark, self.warehouse_dir, self.metrics_dir)
+        return {"ward_metrics": written.count(), **kpi_rows}
 
     @property
     def _staging(self) -> str:

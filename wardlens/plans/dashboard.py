@@ -32,11 +32,11 @@ def refresh_kpis(spark: SparkSession, warehouse_dir: str, output_dir: str) -> di
         "top_wards": kpis.busiest(facts),
         "priority_queue": priority.work_queue(priority.ward_category_scores(facts)),
     }
-    writes = [
-        partial(write_parquet, rows, f"{output_dir}/{name}", "overwrite")
-        for name, rows in tables.items()
-    ]
-    return dict(zip(tables, concurrently(spark, *writes)))
+
+    def write(name: str) -> int:
+        return write_parquet(tables[name], f"{output_dir}/{name}", overwrite=True).count()
+
+    return dict(zip(tables, concurrently(spark, *[partial(write, name) for name in tables])))
 
 
 def register_views(warehouse: Star) -> None:

@@ -36,11 +36,10 @@ def detect_hotspots(
     lines = read_delivery(spark, points_csv, required=["latitude", "longitude"])
     points = complaint_points(lines, "complaint_id")
     clustered = hotspots.find_hotspots(points, eps_km, min_samples)
-    clustered.write.parquet(f"{output_dir}/points", "overwrite")
-    written = spark.read.schema(clustered.schema).parquet(f"{output_dir}/points")
-    summary = hotspots.summarize(written)
+    written = write_parquet(clustered, f"{output_dir}/points", overwrite=True)
+    summary = write_parquet(hotspots.summarize(written), f"{output_dir}/hotspots", overwrite=True)
     report = {
-        "hotspot_count": write_parquet(summary, f"{output_dir}/hotspots", "overwrite"),
+        "hotspot_count": summary.count(),
         "noise_points": written.filter(F.col("cluster") == NOISE).count(),
     }
     log.info("hotspots in %s: %s", points_csv, report)

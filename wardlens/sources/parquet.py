@@ -1,6 +1,6 @@
 """Plain Parquet tables."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
-) -> int:
-    """Write ``rows`` and return their number, which is counted on the way."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode, partition_by)
-    return written.get["rows"]
+    rows: DataFrame, path: str, *, overwrite: bool = False, partition_by: str | None = None
+) -> DataFrame:
+    """Write ``rows`` and return the written table. Counting that reads only the file footers."""
+    rows.write.parquet(path, "overwrite" if overwrite else "errorifexists", partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

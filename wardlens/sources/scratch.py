@@ -43,15 +43,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     That cuts the lineage and, unlike a checkpoint, lets later steps prune columns and plan their
     joins by the table's true size.
     """
-    return materialize_counted(rows, purpose)[0]
-
-
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, also giving the number of rows."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    count = write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    return write_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager

@@ -86,12 +86,12 @@ class TableStore:
     def _write(self, name: str, rows: DataFrame, kept: list[str], split_by: Column | None) -> int:
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
         if split_by is None:
-            count = write_parquet(rows, folder)
+            count = write_parquet(rows, folder).count()
             added = [folder] if count else []
         else:
             # A rebalance gives files of even size: it splits large parts and joins small ones.
             parts = rows.withColumn("part", split_by).hint("rebalance", "part")
-            count = write_parquet(parts, folder, partition_by="part")
+            count = write_parquet(parts, folder, partition_by="part").count()
             names = filesystem.list_names(self.spark, folder)
             added = [f"{folder}/{part}" for part in names if part.startswith("part=")]
         self._describe(name, rows.schema, kept + added)
