@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from wardlens import domain
 from wardlens.functions.times import MICROS_PER_DAY, add_days, epoch_day, micros_between, utc_date
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import hot_keys, lookup
 from wardlens.operators.running import greatest, total, with_preceding
+from wardlens.sources.scratch import materialize
 
 _PROBLEM = ["location_id", "category_id"]
+_REPORT = [*_PROBLEM, "created_at"]
 _TIMELINE_ORDER = ["micros", "turn", "complaint_id"]
 
 
@@ -19,17 +21,21 @@ def with_repeat_flag(
 ) -> DataFrame:
     """Add ``is_repeat_complaint``: the same problem was reported shortly, but strictly, before.
 
-    That holds for all complaints but those that open an episode. ``history`` is where to look
-    for earlier reports; it must include ``complaints``, which is also its default.
+    Earlier reports are sought among the complaints themselves and in ``history``. For nearly all
+    problems that is one window. The few that are too busy for one task are summed up by period
+    instead, and there every complaint is a repeat unless it opens an episode.
     """
-    periods = _periods(complaints if history is None else history, window_days)
-    openings = periods.filter("opens_episode").select(
-        *_PROBLEM, F.col("first_created_at").alias("created_at"), "opens_episode"
-    )
-    same_report = [*_PROBLEM, "created_at"]
-    flagged = lookup(complaints, openings, same_report, "left", spread_by="complaint_id")
-    is_repeat = F.col("opens_episode").isNull().alias("is_repeat_complaint")
-    return flagged.select(*complaints.columns, is_repeat)
+    reports = complaints.withColumn("_asked", F.lit(True))
+    if history is not None:
+        context = history.select("complaint_id", *_REPORT)
+        reports = reports.unionByName(context, allowMissingColumns=True)
+    busy = hot_keys(reports, _PROBLEM)
+    if busy is None:
+        flagged = _flag_by_window(reports, window_days)
+    else:
+        flagged = _flag_by_window(reports.filter(~busy.matches), window_days)
+        flagged = flagged.unionByName(_flag_by_period(reports.filter(busy.matches), window_days))
+    return flagged.filter("_asked").select(*complaints.columns, "is_repeat_complaint")
 
 
 def history_behind(
@@ -114,6 +120,22 @@ def backlog_history(facts: DataFrame) -> DataFrame:
     return daily.withColumn("backlog", F.sum(F.col("opened") - F.col("ended")).over(days_so_far))
 
 
+def _flag_by_window(reports: DataFrame, window_days: int) -> DataFrame:
+    by_time = Window.partitionBy(*_PROBLEM).orderBy(F.unix_micros("created_at"))
+    previous = F.max("created_at").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
+    is_close = micros_between(previous, "created_at") <= window_days * MICROS_PER_DAY
+    return reports.withColumn("is_repeat_complaint", is_close.eqNullSafe(True))
+
+
+def _flag_by_period(reports: DataFrame, window_days: int) -> DataFrame:
+    periods = _periods(reports, window_days).withColumnRenamed("first_created_at", "created_at")
+    openings = periods.filter("opens_episode").select(*_REPORT, "opens_episode")
+    openings = materialize(openings, "openings")
+    marked = lookup(reports, openings, _REPORT, "left", spread_by="complaint_id")
+    is_repeat = F.col("opens_episode").isNull()
+    return marked.select(*reports.columns, is_repeat.alias("is_repeat_complaint"))
+
+
 def _periods(complaints: DataFrame, window_days: int) -> DataFrame:
     """Sum up each problem's complaints by calendar periods as long as the window.
 

@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.sizing import fits_broadcast, planning_sample
@@ -12,6 +13,22 @@ from wardlens.operators.sizing import fits_broadcast, planning_sample
 _HOT_SAMPLE_COUNT = 8
 
 
+class HotKeys(NamedTuple):
+    """A condition that holds for the hot keys, and enough salts to spread the hottest."""
+
+    matches: Column
+    salts: int
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that have too many rows for one task, going by a sample; None if there are none."""
+    # Equal numbers of different types hash differently, so every table hashes as ``rows`` does.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    counts = Counter(key for (key,) in planning_sample(rows.select(key_hash.alias("key"))))
+    hot = [key for key, count in counts.items() if count >= _HOT_SAMPLE_COUNT]
+    return HotKeys(key_hash.isin(hot), max(counts.values())) if hot else None
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -32,15 +49,11 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    # Equal numbers of different types hash differently, so both sides hash as ``rows`` does.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    sampled = (rows if sample_from is None else sample_from).select(key_hash.alias("key"))
-    counts = Counter(key for (key,) in planning_sample(sampled))
-    hot = [key for key, count in counts.items() if count >= _HOT_SAMPLE_COUNT]
-    if not hot:
+    hot = hot_keys(rows if sample_from is None else sample_from, keys)
+    if hot is None:
         return rows.join(table, keys, how)
 
-    salts = F.when(key_hash.isin(hot), max(counts.values())).otherwise(1)
+    salts = F.when(hot.matches, hot.salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

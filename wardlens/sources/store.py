@@ -19,6 +19,9 @@ from wardlens import schemas
 from wardlens.sources import filesystem
 from wardlens.sources.parquet import empty_table, write_parquet
 
+# Many more than a write has parts, so that two large parts seldom meet in one task.
+_REBALANCE_SLOTS = 512
+
 
 class TableStore:
     """The tables under ``root`` as last published, plus this object's unpublished changes.
@@ -90,7 +93,7 @@ class TableStore:
             added = [folder] if count else []
         else:
             # A rebalance gives files of even size: it splits large parts and joins small ones.
-            parts = rows.withColumn("part", split_by).hint("rebalance", "part")
+            parts = rows.withColumn("part", split_by).hint("rebalance", _REBALANCE_SLOTS, "part")
             count = write_parquet(parts, folder, partition_by="part").count()
             names = filesystem.list_names(self.spark, folder)
             added = [f"{folder}/{part}" for part in names if part.startswith("part=")]
