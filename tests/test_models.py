@@ -75,7 +75,7 @@ def result(spark, data_dir):
     """Gives a model query's rows by name. Small jobs leave cores idle, so several run at once."""
 
     def run(name: str) -> pd.DataFrame:
-        with scratch_scope(spark):
+        with scratch_scope():
             return queries.by_name(name)(spark, data_dir).toArrow().to_pandas()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:

@@ -12,6 +12,7 @@ from tests.awkward_tables import TEXTS
 from tests.rows import at, complaints, records, table, values
 from wardlens import schemas
 from wardlens.plans.operations import extract_table
+from wardlens.sources import csv_files
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.database import Database
 from wardlens.sources.scratch import materialize, scratch_scope, shared_folder
@@ -20,9 +21,21 @@ from wardlens.sources.store import TableStore
 KEYED = "id long, text string"
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.fixture(params=["whole files", "blocks"])
+def reader(request, spark, monkeypatch):
+    """A session that reads files whole, or one that takes them for huge and reads small blocks."""
+    session = spark.newSession()
+    if request.param == "blocks":
+        monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 0)
+        monkeypatch.setattr(csv_files, "COST_OF_BLOCKS", 0)
+        session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    return session
+
+
+@pytest.mark.parametrize("rarity", ["\x85", "\uffff"])
+def test_any_text_survives_a_csv_round_trip(spark, reader, tmp_path, rarity):
     # Made-up strings of the characters that trouble CSV parsers.
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "a", "#", "\x00", "\ufeff", "\x85", "😀", "'"]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "a", "#", "\x00", "\ufeff", rarity, "😀", "'"]
     rng = random.Random(1)
 
     def text():
@@ -30,8 +43,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
     rows = [(text(), n, at(microseconds=n), text()) for n in range(5000)]
     written = table(spark, "first string, id long, time timestamp, last string", rows)
-    write_csv(written, str(tmp_path))
-    assert records(read_csv(spark, str(tmp_path), written.schema), "id") == records(written, "id")
+    write_csv(written.coalesce(2), str(tmp_path))
+    assert records(read_csv(reader, str(tmp_path), written.schema), "id") == records(written, "id")
 
 
 def test_lines_and_files_are_numbered_in_path_order(spark, tmp_path):
@@ -48,12 +61,30 @@ def test_lines_and_files_are_numbered_in_path_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("header", ["id,text", '"id","text"', "\ufeffid,text"])
-def test_windows_line_ends_stay_out_of_the_cells(spark, tmp_path, header):
+def test_windows_line_ends_stay_out_of_the_cells(reader, tmp_path, header):
     (tmp_path / "a.csv").write_bytes(f'{header}\r\n1,a\r\n2,\r\n3,"b\r\nc"\r\n'.encode())
-    found = read_csv(spark, str(tmp_path), StructType.fromDDL(KEYED))
+    found = read_csv(reader, str(tmp_path), StructType.fromDDL(KEYED))
     assert values(found, "id", "text") == [(1, "a"), (2, None), (3, "b\r\nc")]
 
 
+def test_a_stray_quote_does_not_swallow_the_lines_after_it(reader, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        'id,text\n1,a 5" pipe\n2,"b\n\n3,c\n"\n\n4,6" deep\n5,"d\n,""e"\n'
+    )
+    found = read_csv(reader, str(tmp_path), StructType.fromDDL(KEYED))
+    expected = [(1, 'a 5" pipe'), (2, "b\n\n3,c\n"), (4, '6" deep'), (5, 'd\n,"e')]
+    assert values(found, "id", "text") == expected
+
+
+@pytest.mark.parametrize("reader", ["blocks"], indirect=True)
+def test_one_huge_file_is_read_by_many_tasks_and_keeps_its_order(reader, tmp_path):
+    lines = [f'W{n},"two\nlines",{n}\n' if n % 7 else f"W{n},one,{n}\n" for n in range(20_000)]
+    (tmp_path / "wards.csv").write_text("ward_code,name,population\n" + "".join(lines))
+    found = read_csv(reader, str(tmp_path), schemas.RAW_WARDS)
+    assert [row["population"] for row in records(found, "line_no")] == list(range(20_000))
+    assert found.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "wards.csv").write_text("ward_code,name\nW1,A\n")
     with pytest.raises(ValueError, match="population"):
@@ -96,7 +127,7 @@ def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent
 
     outer = folder_of(materialize(spark.range(3), "outer"))
-    with scratch_scope(spark):
+    with scratch_scope():
         inner = folder_of(materialize(spark.range(3), "inner"))
         assert inner.parent == Path(shared_folder(spark).removeprefix("file:"))
     assert outer.exists() and not inner.exists()

@@ -21,7 +21,7 @@ def outcomes(request, spark, shuffling, data_dir, awkward_dir):
 
     def run(name: str, tables: str):
         session, folder = settings[tables]
-        with scratch_scope(session):
+        with scratch_scope():
             result = STATED[name][0](session, folder)
             return result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), folder
 

@@ -275,7 +275,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
-    with build_session() as spark, scratch_scope(spark):
+    with build_session() as spark, scratch_scope():
         report = command(spark)
     if report is not None:
         print(json.dumps(report, indent=2, ensure_ascii=False))

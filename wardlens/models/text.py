@@ -11,7 +11,7 @@ from wardlens.models.encoding import FEATURES
 # Going through upper case first makes letters such as ß and ς agree with their capitals.
 _TERMS = r"""
 SELECT *, array_append(
-    regexp_extract_all(lower(upper(coalesce(description, ''))), r'[\p{L}\p{M}\p{N}]+', 0),
+    regexp_extract_all(lower(upper(coalesce(description, ''))), r'(?U)\w+', 0),
     concat('category=', coalesce(category, ''))
 ) AS _terms
 FROM __THIS__

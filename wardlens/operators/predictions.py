@@ -65,6 +65,7 @@ def days_statistics(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     fall on or next to its ranks.
     """
     days = F.col("days")
+    # As one struct the group joins on null too, and the constant gives an empty ``per`` a key.
     values = lines.select(F.struct(F.lit(0), *per).alias("group"), _finite_days().alias("days"))
     moments = values.groupBy("group").agg(
         F.count(days).alias("value_count"),

@@ -11,6 +11,7 @@ from wardlens.operators.checks import check_warehouse
 from wardlens.plans import dashboard, deliveries, operations, warehouse
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import write_parquet
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ class DailyRun:
     run_dir: str
     predictions: str | None = None
 
+    @scratch_scope()
     def run(self) -> dict[str, Any]:
         """Run the unfinished stages in order and return the report of every stage."""
         progress = TableStore(self.spark, self.run_dir)

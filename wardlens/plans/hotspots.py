@@ -10,7 +10,7 @@ from wardlens.operators.cleaning import located_lines
 from wardlens.operators.density import NOISE, check_settings
 from wardlens.plans.deliveries import read_delivery
 from wardlens.sources.parquet import write_parquet
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,7 @@ def complaint_points(raw: DataFrame, *cells: str) -> DataFrame:
     return materialize(points, "points")
 
 
+@scratch_scope()
 def detect_hotspots(
     spark: SparkSession,
     points_csv: str,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.sources import filesystem
 from wardlens.sources.parquet import write_parquet
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the shared one."""
     folder = f"{shared_folder(spark)}/wardlens-{purpose}-{uuid.uuid4().hex}"
-    _made_in_scope.get([]).append(folder)
+    _made_in_scope.get([]).append((spark, folder))
     return folder
 
 
@@ -47,13 +47,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside. Consume lazy results before that."""
-    made: list[str] = []
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside; lazy results must be consumed by then.
+
+    Jobs that return only a report use it as a decorator.
+    """
+    made = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
+        for spark, folder in made:
             filesystem.remove_folder(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.operators.sizing import spread
 from wardlens.sources.scratch import scratch_folder
 from wardlens.streaming.topics import read_folder
 
@@ -39,7 +40,7 @@ def replay(
     work = scratch_folder(spark, "replay")
     position = F.col(order) if isinstance(order, str) else order
     for part in in_installments(log, position, installments):
-        part.write.parquet(f"{work}/topic", "append")
+        spread(part, log.columns[0]).write.parquet(f"{work}/topic", "append")
         stream = read_folder(spark, f"{work}/topic", log.schema)
         start_job(stream, f"{work}/output", f"{work}/checkpoint").awaitTermination()
     return f"{work}/output"

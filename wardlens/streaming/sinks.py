@@ -39,7 +39,7 @@ def start_into_store(
         store = TableStore(spark, store_dir)
         mark = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_id > store.marks.get(mark, -1):
-            with scratch_scope(spark):
+            with scratch_scope():
                 apply_batch(batch, store)
             store.marks[mark] = batch_id
             store.publish()
