@@ -1,4 +1,4 @@
-"""Splits, training and scoring, judged by their accuracy on held-out rows."""
+"""Splits, training and scoring, assessed by their accuracy on held-out rows."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor

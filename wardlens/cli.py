@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any, Literal, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import queries, schemas
 from wardlens.models.scoring import Scorer
@@ -89,6 +89,26 @@ def priorities(spark: SparkSession, warehouse_dir: str, limit: int = 10, fractio
     return {"weights": priority.WARD_WEIGHTS, "rankings": [r.asDict() for r in leading.collect()]}
 
 
+def report(spark: SparkSession, name: str, warehouse_dir: str, output_dir: str | None = None):
+    """Run a named report on a warehouse; show its first rows or write them all as Parquet."""
+    if name not in dashboard.REPORTS:
+        raise LookupError(f"there is no report {name!r}; try {', '.join(dashboard.REPORTS)}")
+    facts = warehouse.read_warehouse(spark, warehouse_dir).flat_facts()
+    return _show_or_write(dashboard.REPORTS[name](facts), output_dir)
+
+
+def sql(
+    spark: SparkSession,
+    warehouse_dir: str,
+    statement: str,
+    parameters_json: str = "{}",
+    output_dir: str | None = None,
+):
+    """Run SQL over a warehouse's tables and views, binding ``:name`` from a JSON object."""
+    dashboard.register_views(warehouse.read_warehouse(spark, warehouse_dir))
+    return _show_or_write(spark.sql(statement, args=json.loads(parameters_json)), output_dir)
+
+
 def daily(
     spark: SparkSession,
     delivery: str,
@@ -220,8 +240,7 @@ def compact(spark: SparkSession, store_dir: str, table: str):
 
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None):
     """Run a named query on a data folder; show its first rows or write them all as Parquet."""
-    result = queries.by_name(name)(spark, data_dir)
-    return write_parquet(result, output_dir).count() if output_dir else result.show(truncate=40)
+    return _show_or_write(queries.by_name(name)(spark, data_dir), output_dir)
 
 
 COMMANDS: dict[str, Callable[..., Any]] = {
@@ -238,6 +257,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "check": check,
     "kpis": dashboard.refresh_kpis,
     "priorities": priorities,
+    "report": report,
+    "sql": sql,
     "daily": daily,
     "hotspots": hotspots.detect_hotspots,
     "features": learning.build_features,
@@ -276,15 +297,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
     with build_session() as spark, scratch_scope():
-        report = command(spark)
-    if report is not None:
-        print(json.dumps(report, indent=2, ensure_ascii=False))
+        outcome = command(spark)
+    if outcome is not None:
+        print(json.dumps(outcome, indent=2, ensure_ascii=False))
 
 
 def _source(spark: SparkSession, store_dir: str) -> Operational:
     return Operational.from_store(TableStore(spark, store_dir))
 
 
+def _show_or_write(result: DataFrame, output_dir: str | None) -> int | None:
+    return write_parquet(result, output_dir).count() if output_dir else result.show(truncate=40)
+
+
 def _add_argument(arguments: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:

@@ -1,4 +1,4 @@
-"""Typing, bulk-cleaning and profiling the lines of a complaint delivery, without judging them."""
+"""Typing, bulk-cleaning and profiling the lines of a complaint delivery, without assessing them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

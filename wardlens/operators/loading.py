@@ -66,6 +66,7 @@ def insertable_complaints(
     filled = placed.withColumns(
         {
             "citizen_id": F.lit(None).cast("long"),
+            "status": F.coalesce("status", F.lit("OPEN")),
             "is_synthetic": F.coalesce("is_synthetic", F.lit(False)),
         }
     )

@@ -139,8 +139,10 @@ def _without_dominated(offered: DataFrame) -> DataFrame:
     distance = _squared_distance(own, corner)
     margin = _MARGIN * (distance + _squared_distance(low, high))
     dominated = distance > _squared_distance(pivot, corner) + margin
-    judged = lookup(offered, materialize(pivots, "pivots"), _CELL, "left", spread_by="location_id")
-    return judged.filter(~dominated.eqNullSafe(True))
+    assessed = lookup(
+        offered, materialize(pivots, "pivots"), _CELL, "left", spread_by="location_id"
+    )
+    return assessed.filter(~dominated.eqNullSafe(True))
 
 
 def _squared_distance(one: Column, other: Column | dict[str, Column]) -> Column:

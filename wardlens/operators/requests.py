@@ -41,7 +41,7 @@ def requests_of(log: DataFrame, verb: str) -> DataFrame:
     return log.filter(F.col("verb") == verb).select("request_id", *_BODIES[verb]).distinct()
 
 
-def judge_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
+def assess_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
     """Each submission's ``outcome`` and, if that is ``created``, the complaint that it makes."""
     checked = submissions
     for key, table in [("location_id", stored.locations), ("category_id", stored.categories)]:
@@ -58,11 +58,11 @@ def judge_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
             "created": F.lit(True),
         }
     )
-    judged = materialize(checked.withColumn("outcome", outcome), "submissions")
+    assessed = materialize(checked.withColumn("outcome", outcome), "submissions")
 
     is_created = F.col("outcome") == "created"
     keyed = with_new_keys(
-        judged.filter(is_created), "request_id", "complaint_id", stored.complaints
+        assessed.filter(is_created), "request_id", "complaint_id", stored.complaints
     )
     created = keyed.select(
         "request_id",
@@ -76,14 +76,14 @@ def judge_submissions(submissions: DataFrame, stored: Operational) -> DataFrame:
         F.lit("OPEN").alias("status"),
         F.col("received_at").alias("created_at"),
     )
-    refused = judged.filter(~is_created).select("request_id", "outcome")
+    refused = assessed.filter(~is_created).select("request_id", "outcome")
     return created.unionByName(refused, allowMissingColumns=True)
 
 
-def created_complaints(judged: DataFrame) -> DataFrame:
+def created_complaints(assessed: DataFrame) -> DataFrame:
     """The accepted submissions as complaints, not yet graded, assigned or resolved."""
-    open_fields = [field for field in schemas.COMPLAINTS if field.name not in judged.columns]
-    created = judged.filter(F.col("outcome") == "created")
+    open_fields = [field for field in schemas.COMPLAINTS if field.name not in assessed.columns]
+    created = assessed.filter(F.col("outcome") == "created")
     filled = created.withColumns({f.name: F.lit(None).cast(f.dataType) for f in open_fields})
     return filled.select(*schemas.COMPLAINTS.names)
 
@@ -126,9 +126,9 @@ def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
         .when(is_closed, "CLOSED")
         .otherwise(F.coalesce("last_sent.status", "stored_status"))
     )
-    judged = history.withColumns({"outcome": outcome, "old_status": old_status})
+    assessed = history.withColumns({"outcome": outcome, "old_status": old_status})
     is_applied = F.col("outcome") == "applied"
-    return judged.select(
+    return assessed.select(
         "request_id",
         "complaint_id",
         F.col("user_id").alias("updated_by"),

@@ -1,15 +1,43 @@
 """What the warehouse offers its readers: stored KPI tables, and views for SQL."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators import kpis, priority
+from wardlens.operators import history, hotspots, kpis, priority
 from wardlens.operators.star import Star
 from wardlens.plans.warehouse import read_warehouse
 from wardlens.session import concurrently
 from wardlens.sources.parquet import write_parquet
 
+# The reports that need nothing but flat facts, by name.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "backlog_history": history.backlog_history,
+    "category_priority": priority.category_scores,
+    "category_trend": kpis.category_trend,
+    "city_summary": kpis.city_summary,
+    "dashboard_overview": kpis.overview,
+    "department_backlog": kpis.department_backlog,
+    "distinct_reporters_approx": kpis.distinct_reporters,
+    "high_risk_complaints": kpis.high_risk_complaints,
+    "kpi_slices": kpis.slices,
+    "kpi_trend": kpis.overview_trend,
+    "location_density": kpis.location_density,
+    "priority_factors": priority.ward_score_parts,
+    "priority_queue": lambda facts: priority.work_queue(priority.ward_category_scores(facts)),
+    "top_ward_names": partial(kpis.busiest, per=["ward_name"], limit=5),
+    "top_wards": kpis.busiest,
+    "ward_briefing": hotspots.ward_briefing,
+    "ward_category_priority": priority.ward_category_scores,
+    "ward_monthly_trend": kpis.ward_monthly_trend,
+    "ward_performance": lambda facts: kpis.overview(facts, *kpis.WARD),
+    "ward_ranking": kpis.ward_ranking,
+    "ward_summary": kpis.ward_summary,
+}
+KPI_TABLES = ("dashboard_overview", "city_summary", "top_wards", "priority_queue")
+VIEWS = ("category_priority", "ward_category_priority", "priority_queue", "dashboard_overview")
+
 WARD_AGAINST_CITY_SQL = """
 SELECT ward.category_name,
        ward.complaint_count,
@@ -26,30 +54,18 @@ WHERE ward.ward_code = :ward_code
 def refresh_kpis(spark: SparkSession, warehouse_dir: str, output_dir: str) -> dict[str, int]:
     """Overwrite the four KPI tables from one state of the warehouse; return their row counts."""
     facts = read_warehouse(spark, warehouse_dir).flat_facts()
-    tables = {
-        "dashboard_overview": kpis.overview(facts),
-        "city_summary": kpis.city_summary(facts),
-        "top_wards": kpis.busiest(facts),
-        "priority_queue": priority.work_queue(priority.ward_category_scores(facts)),
-    }
 
     def write(name: str) -> int:
-        return write_parquet(tables[name], f"{output_dir}/{name}", overwrite=True).count()
+        return write_parquet(REPORTS[name](facts), f"{output_dir}/{name}", overwrite=True).count()
 
-    return dict(zip(tables, concurrently(spark, *[partial(write, name) for name in tables])))
+    counts = concurrently(spark, *[partial(write, name) for name in KPI_TABLES])
+    return dict(zip(KPI_TABLES, counts))
 
 
 def register_views(warehouse: Star) -> None:
     """Offer the five tables and four views to ``spark.sql`` by name, replacing earlier ones."""
     facts = warehouse.flat_facts()
-    pairs = priority.ward_category_scores(facts)
-    views = {
-        **warehouse._asdict(),
-        "category_priority": priority.category_scores(facts),
-        "ward_category_priority": pairs,
-        "priority_queue": priority.work_queue(pairs),
-        "dashboard_overview": kpis.overview(facts),
-    }
+    views = warehouse._asdict() | {name: REPORTS[name](facts) for name in VIEWS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 

@@ -24,20 +24,20 @@ def ingest_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that validation turns away to a table, and list them with their reasons."""
-    rejected = validation.rejected_lines(validation.judge_lines(delivered_lines(spark, data_dir)))
+    rejected = validation.rejected_lines(validation.assess_lines(delivered_lines(spark, data_dir)))
     quarantine = materialize(rejected, "quarantine")
     return quarantine.select("line_no", "complaint_id", "outcome", "reasons")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Received, valid, duplicate, invalid and missing lines of each file, judged on its own."""
-    judged = validation.judge_lines(delivered_lines(spark, data_dir), per=["file_date"])
-    return validation.quality_report(judged, per=["file_date"])
+    """Received, valid, duplicate, invalid and missing lines of each file, assessed on its own."""
+    assessed = validation.assess_lines(delivered_lines(spark, data_dir), per=["file_date"])
+    return validation.quality_report(assessed, per=["file_date"])
 
 
 def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each validation rule turns away, to show the sender what to fix first."""
-    return validation.rejection_causes(validation.judge_lines(delivered_lines(spark, data_dir)))
+    return validation.rejection_causes(validation.assess_lines(delivered_lines(spark, data_dir)))
 
 
 def clean_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from wardlens.queries.inputs_sql import (
     ELAPSED_DAYS,
     LOCATED_LINES,
     TYPED_CELLS,
-    judged_lines,
+    assessed_lines,
     utc_day,
 )
 
@@ -14,20 +14,20 @@ _DATE_KEY = f"strftime({utc_day('created_at')}, '%Y%m%d')::INTEGER AS date_key"
 
 CSV_SCAN = f"WITH {TYPED_CELLS} SELECT * FROM cells"
 
-INGEST_STAGING = f"WITH {judged_lines()} SELECT {CELL_LIST} FROM staged"
+INGEST_STAGING = f"WITH {assessed_lines()} SELECT {CELL_LIST} FROM staged"
 
 QUARANTINE_COMPLAINTS = f"""
-WITH {judged_lines()}
-SELECT line_no, complaint_id, outcome, reasons FROM judged WHERE outcome <> 'valid'"""
+WITH {assessed_lines()}
+SELECT line_no, complaint_id, outcome, reasons FROM assessed WHERE outcome <> 'valid'"""
 
 QUALITY_REPORT = f"""
-WITH {judged_lines("file_date, complaint_id")}
+WITH {assessed_lines("file_date, complaint_id")}
 SELECT file_date, count(*) AS received,
     count(*) FILTER (outcome = 'valid') AS valid,
     count(*) FILTER (outcome = 'duplicate') AS duplicates,
     count(*) FILTER (outcome = 'invalid') AS invalid,
     count(*) FILTER (outcome = 'missing') AS missing
-FROM judged GROUP BY file_date"""
+FROM assessed GROUP BY file_date"""
 
 REJECTION_CAUSES = f"""
 SELECT outcome, reason, count(*) AS line_count,

@@ -9,7 +9,7 @@ from wardlens.models.tasks import Task
 from wardlens.operators.features import feature_table
 from wardlens.operators.sizing import spread
 from wardlens.operators.star import live_facts
-from wardlens.operators.validation import judge_lines, valid_lines
+from wardlens.operators.validation import assess_lines, valid_lines
 from wardlens.plans import learning, operations
 from wardlens.session import concurrently
 from wardlens.sources.csv_files import write_csv
@@ -40,7 +40,7 @@ def as_store(spark: SparkSession, data_dir: str) -> str:
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of ``raw_complaints``, taken as one delivery."""
-    return valid_lines(judge_lines(delivered_lines(spark, data_dir)))
+    return valid_lines(assess_lines(delivered_lines(spark, data_dir)))
 
 
 def facts(

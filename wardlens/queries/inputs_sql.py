@@ -65,8 +65,8 @@ cells AS (
     FROM sent)"""
 
 
-def judged_lines(duplicate_key: str = "complaint_id") -> str:
-    """Defines ``judged``, every line with its outcome, and ``staged``, the valid ones."""
+def assessed_lines(duplicate_key: str = "complaint_id") -> str:
+    """Defines ``assessed``, every line with its outcome, and ``staged``, the valid ones."""
     required = ["complaint_id", "created_at", "category", "latitude", "longitude", "ward"]
     absent = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in required)
     return f"""{TYPED_CELLS},
@@ -91,14 +91,14 @@ examined AS (
                 OR status IN ('OPEN', 'IN_PROGRESS') AND resolved_at IS NOT NULL,
                 'status_consistency', NULL)) AS broken
     FROM normalized),
-judged AS (
+assessed AS (
     SELECT *,
         CASE WHEN absent <> '' THEN 'missing' WHEN copy_no > 1 THEN 'duplicate'
              WHEN broken <> '' THEN 'invalid' ELSE 'valid' END AS outcome,
         CASE WHEN absent <> '' THEN absent WHEN copy_no > 1 THEN 'complaint_id'
              ELSE broken END AS reasons
     FROM examined),
-staged AS (SELECT file_date, line_no, {CELL_LIST} FROM judged WHERE outcome = 'valid')"""
+staged AS (SELECT file_date, line_no, {CELL_LIST} FROM assessed WHERE outcome = 'valid')"""
 
 
 def nearest_of(points: str) -> str:
@@ -118,7 +118,7 @@ located AS (
     SELECT * FROM cells WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""
 
 # Defines ``loaded``: the complaints after the staged lines have been added.
-LOADED_COMPLAINTS = f"""{judged_lines()},
+LOADED_COMPLAINTS = f"""{assessed_lines()},
 loaded AS (
     SELECT *, false AS inserted FROM complaints
     UNION ALL

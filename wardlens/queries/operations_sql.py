@@ -5,7 +5,7 @@ from wardlens.queries.inputs_sql import (
     LOCATED_LINES,
     SEVERITY_LIST,
     STATUS_LIST,
-    judged_lines,
+    assessed_lines,
     nearest_of,
 )
 
@@ -83,7 +83,7 @@ NEAREST_LOCATION = f"WITH {LOCATED_LINES} {nearest_of('located')}"
 LOAD_COMPLAINTS = f"WITH {LOADED_COMPLAINTS} SELECT * FROM loaded"
 
 UNMATCHED_STAGING = f"""
-WITH {judged_lines()}
+WITH {assessed_lines()}
 SELECT complaint_id, category, department, ward,
     CASE WHEN category NOT IN (SELECT name FROM categories) THEN 'unknown_category'
          WHEN department IS NULL OR department NOT IN (SELECT name FROM departments)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the final tables of :mod:`wardlens.queries.streams`, less times of writing."""
 
-from wardlens.queries.inputs_sql import SEVERITY_LIST, judged_lines, utc_day
+from wardlens.queries.inputs_sql import SEVERITY_LIST, assessed_lines, utc_day
 from wardlens.queries.operations_sql import REPLAYED_CHANGES
 
 # Defines ``decoded``, every message once with its reason, and each complaint's ``first_events``.
@@ -57,7 +57,7 @@ SELECT complaint_id, s.epoch_seconds IS NOT NULL AS is_stored,
         'W' || lpad(e.ward[2:], 3, '0'), e.ward), false), NULL) AS same_ward
 FROM ({STREAM_INGEST}) e LEFT JOIN ({PUBLISH_EVENTS}) s USING (complaint_id)"""
 
-STREAM_FILE_INGEST = f"WITH {judged_lines('file_date, complaint_id')} SELECT * FROM staged"
+STREAM_FILE_INGEST = f"WITH {assessed_lines('file_date, complaint_id')} SELECT * FROM staged"
 
 STREAM_UPDATES = f"""
 WITH RECURSIVE {REPLAYED_CHANGES}

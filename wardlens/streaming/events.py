@@ -19,7 +19,7 @@ DEAD_LETTERS = "dead_letters"
 WARD_DAILY_COUNTS = "ward_daily_counts"
 
 _COUNTED_IDS = "counted_ids"
-_SALTS = 64
+_SALTS = 1024
 
 
 def stage_events(
@@ -87,10 +87,12 @@ def deduplicate_recent(
     """Append the valid events to a Parquet table, dropping ids that were seen within ``memory``.
 
     State stays bounded, at the price that an id which returns later gets another row. A first
-    pass per id and salt keeps a flood of one id from reaching a single task.
+    pass per id and salt keeps a flood of one id, or of one message, from reaching a single task.
     """
     events = valid_events(decode_events(messages)).select("log_offset", "logged_at", *EVENT_FIELDS)
-    salted = events.withColumn("_salt", F.pmod(F.hash("log_offset"), _SALTS))
+    salted = events.withColumn(
+        "_salt", F.pmod(F.hash("log_offset", F.spark_partition_id()), _SALTS)
+    )
     kept = (
         salted.withWatermark("logged_at", memory)
         .dropDuplicatesWithinWatermark(["complaint_id", "_salt"])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wardlens import schemas
 from wardlens.functions.times import utc_date
-from wardlens.operators.validation import judge_lines, valid_lines
+from wardlens.operators.validation import assess_lines, valid_lines
 from wardlens.sources.csv_files import number_lines, stream_csv
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
@@ -41,10 +41,10 @@ def stage_files(
 
     def stage(batch: DataFrame, store: TableStore) -> None:
         if numbered:
-            judged = judge_lines(materialize(batch, "lines"), per=["file_date"])
+            assessed = assess_lines(materialize(batch, "lines"), per=["file_date"])
         else:
-            judged = judge_lines(number_lines(batch), per=["file_no"])
-        valid = valid_lines(judged).select(*schemas.RAW_COMPLAINTS.names)
+            assessed = assess_lines(number_lines(batch), per=["file_no"])
+        valid = valid_lines(assessed).select(*schemas.RAW_COMPLAINTS.names)
         store.append(STAGING, valid.withColumn("staged_at", F.now()))
 
     return start_into_store(lines, stage, store_dir, checkpoint_dir, interval)
