@@ -160,7 +160,7 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str, task: tasks.Task) -> DataFrame:
     trial = learning.train_model(task, features(spark, data_dir), scratch_folder(spark, "models"))
-    return trial.predictions.withColumn("chosen_model", F.lit(trial.chosen))
+    return trial.all_predictions().withColumn("chosen_model", F.lit(trial.chosen))
 
 
 def _answers(
