@@ -17,7 +17,9 @@ def scatter(rng, count, step):
     return [(n, int(wards[n]), *positions[n].tolist()) for n in range(count)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"locations_per_task": 100, "points_per_task": 50}])
+@pytest.mark.parametrize(
+    "limits", [{}, {"locations_per_task": 100, "points_per_task": 50}, {"locations_per_task": 12}]
+)
 def test_matches_equal_those_of_all_pairs(spark, limits):
     rng = np.random.default_rng(5)
     locations = scatter(rng, 1500, 2**-10)

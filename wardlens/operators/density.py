@@ -148,19 +148,22 @@ def _scouts_touch(box: Column, other: Column) -> Column:
 
 def _adjacent_cells(cells: DataFrame) -> DataFrame:
     """Pairs of cells that may hold neighbours, about twenty per cell; dense pairs only once."""
-    targets = cells.select(
+    others = cells.select(
         "eps_km",
         F.col("node").alias("other"),
         *[F.col(name).alias(f"other_{name}") for name in ("ring", "sector", "dense", "box")],
     )
-    in_reach = with_cells_in_reach(cells, F.col("eps_km"))
-    pairs = in_reach.join(targets, ["eps_km", "other_ring", "other_sector"])
-    box, other_box = F.col("box"), F.col("other_box")
+    # Most cells in reach of scattered points are empty, so the boxes are only joined afterwards.
+    in_reach = with_cells_in_reach(cells.select(*_CELL, "node", "dense"), F.col("eps_km"))
+    pairs = in_reach.join(others.drop("other_box"), ["eps_km", "other_ring", "other_sector"])
     needed = ~F.col("dense") | (F.col("other_dense") & (F.col("node") < F.col("other")))
+    box, other_box = F.col("box"), F.col("other_box")
     return (
-        pairs.filter(needed & _may_touch(box, other_box))
-        .withColumn("linked", F.col("dense") & _scouts_touch(box, other_box))
-        .drop("box", "other_box", "weight", "sites", "reach")
+        materialize(pairs.filter(needed), "pairs")
+        .join(cells.select("eps_km", "node", "reach", "box"), ["eps_km", "node"])
+        .join(others.select("eps_km", "other", "other_box"), ["eps_km", "other"])
+        .filter(_may_touch(box, other_box))
+        .select(*pairs.columns, (F.col("dense") & _scouts_touch(box, other_box)).alias("linked"))
     )
 
 

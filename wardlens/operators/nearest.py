@@ -1,21 +1,25 @@
 """The nearest stored location in a point's own ward: exact, without a cutoff, without all pairs.
 
-The search rests on one observation (Kanungo et al., "An Efficient k-Means Clustering Algorithm",
+A ward with too many locations for one task is split into disjoint cells. Each point is first
+matched within the cell in which it lies. That gives a distance to beat, and the few points that
+are so close to another cell walk down the cells' bounding boxes to be matched there too. A cell's
+points are dealt out to as many tasks as they need.
+
+Within a task the search follows Kanungo et al. ("An Efficient k-Means Clustering Algorithm",
 2002). Take a box of points and the location nearest to its centre. Another location can only win
 somewhere in the box if it wins at the corner that faces it, so all the rest can be dropped.
-
-Spark applies this to wards with too many locations for one task, splitting their points into
-cells until each has few candidates. Each cell's points are then dealt out to as many tasks as
-they need, and a task applies the same rule down to small blocks, which it compares in NumPy.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.joins import lookup
+from wardlens.operators.keys import keep_first
 from wardlens.session import runs_in_task, shuffle_width
 from wardlens.sources.scratch import materialize
 
@@ -51,25 +55,54 @@ def nearest_locations(
     whole_ward = F.lit("").alias("cell")
     points = points.select(F.col(id_column).cast("long").alias("id"), "ward_id", whole_ward, *_AXES)
     points = materialize(points, "points")
-    fair_share = max(points.count() // shuffle_width(points.sparkSession), _LEAST_POINTS_PER_TASK)
-    points_per_task = min(points_per_task, fair_share)
     candidates = (
         usable_locations(locations)
         .groupBy("ward_id", whole_ward, *_AXES)
         .agg(F.min("location_id").alias("location_id"))
     )
+    depth = 0
+    while not (cuts := _crowded_cells(candidates, locations_per_task)).isEmpty():
+        candidates = materialize(_into_parts(candidates, cuts, "location_id"), "candidates")
+        points = materialize(_into_parts(points, cuts, "id"), "points")
+        depth += 1
+
+    found = _match_in_cells(points, candidates, points_per_task)
+    if depth:
+        found = materialize(found, "matches")
+        visits = _visits_to_other_cells(points.join(found, "id", "left"), candidates, depth)
+        found = found.unionByName(_match_in_cells(visits, candidates, points_per_task))
+        found = keep_first(found, ["id"], ["squared_distance", "location_id"])
+    return found.withColumnRenamed("id", id_column)
+
+
+def _crowded_cells(candidates: DataFrame, locations_per_task: int) -> DataFrame:
+    """The cells that have too many locations, with the quartiles at which to cut them."""
+    cells = candidates.groupBy(*_CELL).agg(
+        F.count("*").alias("size"),
+        *[F.percentile_approx(a, [0.25, 0.5, 0.75], 100).alias(f"{a}_cuts") for a in _AXES],
+    )
+    return materialize(cells.filter(F.col("size") > locations_per_task), "cuts")
 
-    # A cell of one position cannot be split further; pruning leaves it only the tied locations.
-    may_split = F.lit(True)
-    while True:
-        cells = materialize(_measure_cells(points, candidates, points_per_task), "cells")
-        crowded = cells.filter((F.col("candidates") > locations_per_task) & may_split)
-        if crowded.isEmpty():
-            break
-        points, candidates = _split_cells(points, candidates, crowded.select(*_CELL))
-        may_split = F.col("has_extent")
-
-    shards = cells.select(*_CELL, "shards")
+
+def _into_parts(rows: DataFrame, cuts: DataFrame, id_column: str) -> DataFrame:
+    """Lengthen each row's ``cell`` by two characters that name its part of that cell.
+
+    Positions on a cut form a part of their own, so distinct positions always get divided.
+    """
+    bands = [
+        sum(F.signum(F.col(axis) - F.col(f"{axis}_cuts")[n]) for n in range(3)).cast("int") + 3
+        for axis in _AXES
+    ]
+    part = F.coalesce(F.concat(*[band.cast("string") for band in bands]), F.lit("--"))
+    placed = lookup(rows, cuts, _CELL, "left", spread_by=id_column)
+    return placed.withColumn("cell", F.concat("cell", part)).select(*rows.columns)
+
+
+def _match_in_cells(points: DataFrame, candidates: DataFrame, points_per_task: int) -> DataFrame:
+    """Each point's nearest location in the cell that its row names."""
+    fair_share = max(points.count() // shuffle_width(points.sparkSession), _LEAST_POINTS_PER_TASK)
+    needed = F.ceil(F.count("*") / min(points_per_task, fair_share)).cast("int")
+    shards = materialize(points.groupBy(*_CELL).agg(needed.alias("shards")), "shards")
     dealt = lookup(points, shards, _CELL, spread_by="id").select(
         *_CELL, F.pmod(F.hash("id"), "shards").alias("shard"), "id", *_AXES
     )
@@ -80,69 +113,47 @@ def nearest_locations(
         *_AXES,
     )
     paired = dealt.groupBy(*_CELL, "shard").cogroup(copied.groupBy(*_CELL, "shard"))
-    found = paired.applyInArrow(_search_cell, "id long, location_id long, squared_distance double")
-    return found.withColumnRenamed("id", id_column)
+    return paired.applyInArrow(_search_cell, "id long, location_id long, squared_distance double")
 
 
-def _measure_cells(points: DataFrame, candidates: DataFrame, points_per_task: int) -> DataFrame:
-    has_extent = [F.min(axis) < F.max(axis) for axis in _AXES]
-    sizes = points.groupBy(*_CELL).agg(
-        F.ceil(F.count("*") / points_per_task).cast("int").alias("shards"),
-        (has_extent[0] | has_extent[1]).alias("has_extent"),
-    )
-    return sizes.join(candidates.groupBy(*_CELL).agg(F.count("*").alias("candidates")), _CELL)
-
+def _visits_to_other_cells(matched: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
+    """A row for each point and foreign cell that could hold a location as near as its match."""
+    at, low, high, bound = F.struct(*_AXES), F.col("low"), F.col("high"), F.col("bound")
+    corners = candidates.withColumns({"low": at, "high": at, "member": at})
+    cells = materialize(_bounding_boxes(corners, *_CELL), "boxes")
 
-def _split_cells(
-    points: DataFrame, candidates: DataFrame, crowded: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split the crowded cells at their points' quartiles, and prune each part's candidates."""
-    quartiles = (
-        lookup(points, crowded, _CELL, "semi", spread_by="id")
-        .groupBy(*_CELL)
-        .agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75], 100).alias(f"{a}_cuts") for a in _AXES])
-    )
-    # Points on a cut form a part of their own, so a cell with any extent really does divide.
-    bands = [
-        sum(F.signum(F.col(axis) - F.col(f"{axis}_cuts")[n]) for n in range(3)).cast("int") + 3
-        for axis in _AXES
-    ]
-    part = F.concat("cell", *[band.cast("string") for band in bands])
-    placed = lookup(points, materialize(quartiles, "cuts"), _CELL, "left", spread_by="id")
-    placed = materialize(placed.select("id", *_CELL, part.alias("part"), *_AXES), "points")
-
-    boxes = (
-        placed.filter(F.col("part").isNotNull())
-        .groupBy(*_CELL, "part")
-        .agg(
-            F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
-            F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
-        )
-    )
-    boxes = materialize(boxes, "boxes")
-    offered = lookup(candidates, boxes, _CELL, "left", spread_by="location_id")
-    moved = {"cell": F.coalesce("part", "cell")}
-    pruned = _without_dominated(offered.withColumns(moved)).select(*candidates.columns)
-    return placed.withColumns(moved).drop("part"), materialize(pruned, "candidates")
-
-
-def _without_dominated(offered: DataFrame) -> DataFrame:
-    """Drop the candidates that lose, all over their cell's box, to the one nearest its centre."""
-    own, low, high, pivot = F.struct(*_AXES), F.col("low"), F.col("high"), F.col("pivot")
-    centre = {axis: (low[axis] + high[axis]) / 2 for axis in _AXES}
-    pivots = (
-        offered.filter(low.isNotNull())
-        .groupBy(*_CELL)
-        .agg(F.min_by(own, _squared_distance(own, centre)).alias("pivot"))
+    room = F.least(*[F.least(at[axis] - low[axis], high[axis] - at[axis]) for axis in _AXES])
+    is_settled = (room > 0) & (room * room > F.col("squared_distance"))
+    boxed = lookup(materialize(matched, "points"), cells, _CELL, "left", spread_by="id")
+    walking = boxed.filter(~is_settled.eqNullSafe(True)).select(
+        "id",
+        "ward_id",
+        *_AXES,
+        F.col("cell").alias("home"),
+        F.lit("").alias("cell"),
+        F.coalesce("squared_distance", F.lit(math.inf)).alias("bound"),
     )
-    corner = {a: F.when(own[a] > pivot[a], high[a]).otherwise(low[a]) for a in _AXES}
-    distance = _squared_distance(own, corner)
-    margin = _MARGIN * (distance + _squared_distance(low, high))
-    dominated = distance > _squared_distance(pivot, corner) + margin
-    assessed = lookup(
-        offered, materialize(pivots, "pivots"), _CELL, "left", spread_by="location_id"
+
+    nearest_spot = {axis: F.least(F.greatest(at[axis], low[axis]), high[axis]) for axis in _AXES}
+    is_in_reach = _squared_distance(at, nearest_spot) <= bound
+    nearest_member = F.min(_squared_distance(at, F.col("member"))).over(Window.partitionBy("id"))
+    for level in range(depth):
+        cell, part = (F.substring("cell", 1, 2 * steps) for steps in (level, level + 1))
+        parts = _bounding_boxes(cells, "ward_id", cell.alias("cell"), part.alias("part"))
+        offered = lookup(walking, materialize(parts, "boxes"), _CELL, spread_by="id")
+        tighter = {"bound": F.least(bound, nearest_member), "cell": F.col("part")}
+        stepped = offered.filter(is_in_reach).withColumns(tighter).filter(is_in_reach)
+        walking = materialize(stepped.select(*walking.columns), "visits")
+    return walking.filter(F.col("cell") != F.col("home"))
+
+
+def _bounding_boxes(boxes: DataFrame, *keys: Column | str) -> DataFrame:
+    """The box around each group of boxes, and the position of one location in it."""
+    return boxes.groupBy(*keys).agg(
+        F.struct(*[F.min(f"low.{axis}").alias(axis) for axis in _AXES]).alias("low"),
+        F.struct(*[F.max(f"high.{axis}").alias(axis) for axis in _AXES]).alias("high"),
+        F.any_value("member").alias("member"),
     )
-    return assessed.filter(~dominated.eqNullSafe(True))
 
 
 def _squared_distance(one: Column, other: Column | dict[str, Column]) -> Column:
@@ -153,6 +164,8 @@ def _squared_distance(one: Column, other: Column | dict[str, Column]) -> Column:
 @runs_in_task
 def _search_cell(points: pa.Table, candidates: pa.Table) -> pa.Table:
     """Match one task's points to their cell's candidates, halving the points as long as it pays."""
+    if not candidates.num_rows:
+        points = points.slice(length=0)
     candidates = candidates.sort_by("location_id")
     point_at, location_at = (
         np.stack([table[axis].to_numpy() for axis in _AXES]) for table in (points, candidates)
