@@ -70,14 +70,19 @@ def _link_to_least(edges: pa.Table) -> pa.Table:
     """Replace a graph's edges by one per node, leading to the least node of its component."""
     ends = np.stack([edges["node"].to_numpy(), edges["other"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
-    places = places.reshape(ends.shape)
-    root = np.arange(len(nodes))
-    while places.size:
-        np.minimum.at(root, places.max(axis=0), places.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        places = root[places]
-        places = places[:, places[0] != places[1]]
+    root = least_reachable(len(nodes), places.reshape(ends.shape))
     graph = edges.take(np.zeros(len(nodes), dtype=np.int64))
     linked = {"node": pa.array(nodes), "other": pa.array(nodes[root])}
     return pa.table({name: linked.get(name, graph[name]) for name in edges.column_names})
+
+
+def least_reachable(nodes: int, edges: np.ndarray) -> np.ndarray:
+    """For each node of ``range(nodes)``, the least of its component. ``edges`` has two rows."""
+    root = np.arange(nodes)
+    while edges.size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        edges = root[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    return root
