@@ -17,6 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_FULLWIDTH = "\uff01-\uff5e"
+_INVISIBLE = "\\x00\xad\u200b-\u200d\u2060\ufeff"
 # Each escape's pattern and what it stands for: one character or none.
 _ESCAPES = (
     ("url", r"%[0-9A-Fa-f]{2}", lambda code: chr(int(code[1:], 16))),
@@ -27,12 +29,12 @@ _ESCAPES = (
     ),
     ("backslash", r"""\\[\\/"'n]""", lambda code: code[1].replace("n", "\n")),
     ("html", r"&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|quot);", html.unescape),
-    ("fullwidth", r"[！-～]", lambda code: unicodedata.normalize("NFKC", code)),
-    ("invisible", r"[\x00\xad​-‍⁠﻿]+", lambda code: ""),
+    ("fullwidth", f"[{_FULLWIDTH}]", lambda code: unicodedata.normalize("NFKC", code)),
+    ("invisible", f"[{_INVISIBLE}]+", lambda code: ""),
     ("utf8", r"[\xe2\xef][\x80-\xbf]{2}", lambda code: code.encode("latin-1").decode()),
     ("wrapped", r"(?<=[A-Za-z0-9+/]{60})\r?\n(?=[A-Za-z0-9+/])", lambda code: ""),
 )
-_ESCAPE_START = re.compile(r"[%\\&\r\n\x00\xad\xe2\xef​-‍⁠﻿！-～]")
+_ESCAPE_START = re.compile(rf"[%\\&\r\n\xe2\xef{_INVISIBLE}{_FULLWIDTH}]")
 _ESCAPE = re.compile("|".join(f"({pattern})" for _, pattern, _ in _ESCAPES))
 
 # The first bytes of each compressed format, and its decompressor.
@@ -45,10 +47,21 @@ _COMPRESSIONS = (
 _COMPRESSED = re.compile("|".join(pattern for _, pattern, _ in _COMPRESSIONS))
 _BYTES = re.compile(r"[\x00-\xff]{1,4096}")
 
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_IN_BASE64 = "[A-Za-z0-9+/_-]"
+_BASE64 = re.compile(f"{_IN_BASE64}{{16,}}")
+_PLAIN_WORD = re.compile(".[a-z]+")
 # Twelve characters in a row of ASCII, UTF-16 or UTF-8 text: what tells a message from noise.
 _READABLE = re.compile(r"(?:[\t-\r -~]\x00?|[\xc2-\xf4][\x80-\xbf]{1,3}){12}")
 
+# An RE2 pattern that matches in every text that has a layer below it.
+ENCODED = "|".join(
+    [
+        *[pattern for encoding, pattern, _ in _ESCAPES if encoding != "wrapped"],
+        *[f"{_IN_BASE64}{{{k}}}[A-Z0-9+/_-]{_IN_BASE64}{{{15 - k}}}" for k in range(1, 16)],
+        _COMPRESSED.pattern,
+    ]
+)
+
 
 class Layer(NamedTuple):
     """Decoded content, the encodings removed to reach it, and its place in the original text.
@@ -99,7 +112,8 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
 def _layers_below(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped(layer)
     for run in _BASE64.finditer(layer.content):
-        yield from _from_base64(layer, run)
+        if not _PLAIN_WORD.fullmatch(run[0]):
+            yield from _from_base64(layer, run)
     for header in _COMPRESSED.finditer(layer.content):
         yield from _inflated(layer, header, max(allowance(), 0))
 

@@ -5,18 +5,19 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.columns import whole_text
-from wardlens.llm.layers import unwrap
+from wardlens.llm.layers import ENCODED, unwrap
 
 # What each kind of secret looks like in plain text.
 PATTERNS = {
     "assign": re.compile(
-        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        re.IGNORECASE | re.ASCII,
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        re.ASCII,
     ),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
@@ -25,6 +26,7 @@ KINDS = (*PATTERNS, *(f"decoded_{kind}" for kind in PATTERNS), "unopened")
 MASK = "[REDACTED]"
 SPARE_CHARACTERS = 16 * 2**20
 
+_SUSPICIOUS = "|".join([ENCODED, *[pattern.pattern for pattern in PATTERNS.values()]])
 _SHORTEST_ASSIGNED_VALUE = 6
 _DECODED_PER_CHARACTER = 32
 _SECRETS = pa.list_(
@@ -56,7 +58,7 @@ def find_secrets(docs: DataFrame, spare_characters: int = SPARE_CHARACTERS) -> D
 
     @F.arrow_udf(from_arrow_type(_SECRETS))
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([scan_text(text.as_py(), spare_characters) for text in texts], _SECRETS)
+        return pa.array([scan_text(text, spare_characters) for text in _suspects(texts)], _SECRETS)
 
     return docs.withColumn("secrets", secrets(whole_text()))
 
@@ -69,7 +71,7 @@ def redact_secrets(docs: DataFrame, spare_characters: int = SPARE_CHARACTERS) ->
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text.as_py(), spare_characters) for text in texts], pa.string())
+        return pa.array([_redacted(text, spare_characters) for text in _suspects(texts)], "string")
 
     return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
 
@@ -86,10 +88,16 @@ def scan_text(text: str, spare_characters: int = SPARE_CHARACTERS) -> list[Secre
     return sorted(found.values(), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
+def _suspects(texts: pa.Array) -> Iterator[str]:
+    """The texts, with those in which one pass finds nothing to report or decode left empty."""
+    for text, suspicious in zip(texts, pc.match_substring_regex(texts, _SUSPICIOUS).to_pylist()):
+        yield text.as_py() if suspicious else ""
+
+
 def _matches(content: str) -> Iterator[tuple[str, int, int]]:
     for kind, pattern in PATTERNS.items():
         for match in pattern.finditer(content):
-            if kind != "assign" or len(match[2]) >= _SHORTEST_ASSIGNED_VALUE:
+            if kind != "assign" or len(match[1]) >= _SHORTEST_ASSIGNED_VALUE:
                 yield kind, *match.span()
 
 
