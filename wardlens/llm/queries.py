@@ -10,13 +10,28 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import licenses, mixing, pseudonyms, quality_rules, secret_scan, sharding
+from wardlens.llm import (
+    embedding_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality_rules,
+    rule_ensemble,
+    secret_scan,
+    sharding,
+    tokens,
+)
 from wardlens.sources.parquet import table_path
 from wardlens.sources.scratch import scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.wardlens.pseudonyms.secret"
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_TOKENS = 4096
+VOCABULARY = tokens.Vocabulary("word_bpe_49k.json", end_id=1, word_by_word=True)
+LEAST_GOOD_SCORE = 0.3
 
 _TRIAL_KEY = "a key for trials, known to everyone"
 _log = logging.getLogger(__name__)
@@ -58,6 +73,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the least id that it reaches through texts with 80% equal 4-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=4)
+    groups = near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), similarity)
+    return groups.drop("text_hash")
+
+
 def shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 16 shards and list what they hold, with the shard each row would have among 17.
 
@@ -84,6 +106,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(documents).drop("text")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: a checksum of its ids and its place in a 4096-token sequence."""
+    pieces = tokens.cut_pieces(read_documents(spark, data_dir), VOCABULARY, SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(digested, SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words that a mix as large as the corpus takes, repeats counted."""
     documents = read_documents(spark, data_dir).select("doc_id", "text", "source")
@@ -94,6 +123,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four fifths of the ids.
+
+    The other fifth, by a checksum of the id, is ``held_out`` for measuring the model.
+    """
+    documents = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out)
+    model = rule_ensemble.fit_rule_ensemble(
+        documents, labels.select("doc_id", F.col("quality").alias("label"))
+    )
+    predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int")
+    return rule_ensemble.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where license phrases stand, all labels, and the best template containment."""
 
@@ -112,5 +158,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others have a cosine of 0.95 or more, and the least id it reaches."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return embedding_duplicates.embedding_duplicate_groups(vectors)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
