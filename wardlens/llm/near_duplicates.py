@@ -5,7 +5,8 @@
 3. Each node is tried against the least node of its buckets. That links a group of near copies,
    however large, with work in proportion to its size.
 4. A bucket that still holds several components is searched exhaustively, in tiles, leaving out
-   only the pairs within a component. So no link between bucket mates is lost.
+   only the pairs within a component and those that have met in an earlier band. So no link
+   between bucket mates is lost.
 
 In steps 3 and 4 a pair first has to pass the sketches' likelihood test and is then confirmed on
 the full sets. For that, nodes are dealt into *blocks* that keep neighbours together, and a set
@@ -35,6 +36,7 @@ from wardlens.sources.scratch import materialize
 _MOST_BROADCAST_IDS = 2_000_000
 _SHINGLES_PER_PLACE = 1024
 _PAIRS_AT_ONCE = 20_000
+_BUCKET = ["band", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -169,10 +171,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     values = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
     banded = nodes.select("node", "registers", band)
-    banded = banded.select("node", F.xxhash64("band", values).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    banded = banded.select("node", "band", F.xxhash64(values).alias("bucket"))
+    buckets = banded.groupBy(_BUCKET).agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = materialize(buckets.filter("n > 1").drop("n"), "buckets")
-    return materialize(lookup(banded, shared, "bucket", spread_by="node"), "members")
+    return materialize(lookup(banded, shared, _BUCKET, spread_by="node"), "members")
 
 
 def _suspects(nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,9 +235,9 @@ def _meetings_across_components(
 
     A bucket's largest component fills its last parts, which are not compared with each other.
     """
-    members = materialize(members.select("bucket", "node", "component"), "labelled")
-    per_component = members.groupBy("bucket", "component").count()
-    mixed = per_component.groupBy("bucket").agg(
+    members = materialize(members.select(*_BUCKET, "node", "component"), "labelled")
+    per_component = members.groupBy(*_BUCKET, "component").count()
+    mixed = per_component.groupBy(_BUCKET).agg(
         F.max(F.struct("count", "component")).component.alias("largest"),
         F.ceil(F.max("count") / similarity.block_size).alias("main_parts"),
         F.ceil((F.sum("count") - F.max("count")) / similarity.block_size).alias("stray_parts"),
@@ -247,13 +249,13 @@ def _meetings_across_components(
     part = F.when(is_stray, tiles.part_of("node", stray))
     part = part.otherwise(stray + tiles.part_of("node", main)).cast("int")
     partners = F.when(is_stray, stray + main).otherwise(stray)
-    dealt = lookup(members, mixed, "bucket", spread_by="node").join(suspects, "node")
+    dealt = lookup(members, mixed, _BUCKET, spread_by="node").join(suspects, "node")
     dealt = dealt.withColumn("part", part).withColumn("tile", tiles.tiles_of(F.col("part"), partners))
     member = F.struct("node", "component", "part", "block", "n_shingles", "registers")
-    tiled = dealt.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members"))
+    tiled = dealt.groupBy(*_BUCKET, "tile").agg(F.collect_list(member).alias("members"))
 
     screen = partial(_screen_tiles, similarity=similarity)
-    wishes = tiled.filter(F.size("members") > 1).select("tile.*", "members")
+    wishes = tiled.filter(F.size("members") > 1).select("band", "tile.*", "members")
     wishes = wishes.mapInArrow(screen, "node long, block long, other_block long")
     tile = F.xxhash64(tiles.tile_of(F.col("block"), F.col("other_block")))
     return wishes.select("node", tile.alias("tile"))
@@ -269,7 +271,7 @@ def _screen_tiles(
         sketches = members["registers"] = set_sketch.from_bytes(members["registers"])
         node, block, size = members["node"], members["block"], members["n_shingles"]
         blocks, block_no = np.unique(block, return_inverse=True)
-        for left, right in _in_chunks(_close_pairs(batch, members, similarity.threshold)):
+        for left, right in _in_chunks(_close_pairs(batch, members, similarity)):
             evidence = set_sketch.JointEvidence(
                 sketches[left], sketches[right], size[left], size[right]
             )
@@ -281,20 +283,21 @@ def _screen_tiles(
 
 
 def _close_pairs(
-    batch: pa.RecordBatch, members: dict[str, np.ndarray], threshold: float
+    batch: pa.RecordBatch, members: dict[str, np.ndarray], similarity: Similarity
 ) -> Iterator[np.ndarray]:
-    """Tile by tile, the pairs from different components that are worth an estimate."""
+    """Tile by tile, the new pairs from different components that are worth an estimate."""
     sketches, component = members["registers"], members["component"]
-    fewest = set_sketch.fewest_equal(sketches.shape[1], threshold)
+    fewest = set_sketch.fewest_equal(sketches.shape[1], similarity.threshold)
+    bands = set_sketch.band_hashes(sketches, similarity.bands)
+    columns = [batch["band"], batch["low"], batch["high"], batch["members"].value_lengths()]
     start = 0
-    counts = batch["members"].value_lengths()
-    for low, high, count in zip(_values(batch["low"]), _values(batch["high"]), _values(counts)):
+    for band, low, high, count in zip(*map(_values, columns)):
         left, right, covered = tiles.sides(members["part"][start : start + count], low, high)
         left, right, start = left + start, right + start, start + count
-        equal = (sketches[left, None] == sketches[right]).sum(axis=2, dtype=np.int32)
-        apart = component[left, None] != component[right]
-        rows, columns = np.nonzero(covered & apart & (equal >= fewest))
-        yield np.stack([left[rows], right[columns]])
+        is_new = (bands[left, None, :band] != bands[right, :band]).all(axis=2)
+        ones, others = np.nonzero(covered & is_new & (component[left, None] != component[right]))
+        pairs = np.stack([left[ones], right[others]])
+        yield pairs[:, (sketches[pairs[0]] == sketches[pairs[1]]).sum(axis=1) >= fewest]
 
 
 def _in_chunks(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
