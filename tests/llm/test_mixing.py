@@ -27,7 +27,7 @@ def exact_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
-    sizes = {"": 3, "B": 1000, "a": 0, "é": 170, "￿": 75, "😀": 400, None: 20}
+    sizes = {"": 3, "B": 1000, "a": 0, "é": 170, "\uffff": 75, "😀": 400, None: 20}
     docs = table(spark, DOCUMENTS, [(1, "w " * size, "en", name) for name, size in sizes.items()])
     targets = dict(values(plan_mix(docs, cyclic_weights([5, 2, 1])), "source", "target"))
     assert targets == pytest.approx(exact_targets(sizes))

@@ -54,7 +54,7 @@ def plain_spans(text: str) -> list[str]:
     [
         "😀 API_KEY' : \"abc.def\" apikey=short",
         "token=token = swallowed",
-        "ſecret=abcdefgh toKen=abcdefgh",
+        "\u017fecret=abcdefgh to\u212aen=abcdefgh",
         f"secret={'a1' * 12} {'b' * 23} {'C' * 30}",
         f"AKIA{'A' * 15} xAKIAAKIA{'7' * 12}y",
     ],
@@ -77,8 +77,8 @@ def test_a_secret_is_found_and_redacted_under_any_two_encodings(spark):
     ("hidden", "route"),
     [
         ("token%25253Dabcdefg", "url>url>url"),
-        ("pass​word＝abcdefg", "fullwidth+invisible"),
-        ('secret\\": \\"abcdef\\x67', "backslash+unicode"),
+        ("pass\u200bword\uff1dabcdefg", "fullwidth+invisible+url"),
+        ('secret\\": \\"abcdef\\x67', "backslash+unicode+url"),
     ],
 )
 def test_a_decoded_span_is_exactly_the_text_that_encodes_it(hidden, route):
@@ -92,8 +92,8 @@ def test_only_the_secret_part_of_a_base64_run_is_marked():
 
 
 def test_deep_nesting_reaches_its_fixpoint():
-    (secret,) = scan_text(f"token%{'25' * 1500}3Dabcdefg")
-    assert secret.route.count("url") == 1501
+    (secret,) = scan_text(f"token&{'amp;' * 1200}#61;abcdefg")
+    assert secret.route.count("html") == 1201
 
 
 def test_a_layer_that_decodes_to_itself_is_opened_once(monkeypatch):

@@ -52,6 +52,13 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
 FROM reach GROUP BY vec_id
 """
 
+# Defines ``windows``: each word of ``worded``, counted from 0, with the two that follow it.
+_WINDOWS = """windows AS (
+    SELECT doc_id, start, [word, lead(word) OVER later, lead(word, 2) OVER later] AS three
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM worded)
+    WINDOW later AS (PARTITION BY doc_id ORDER BY start)
+)"""
+
 QUALITY_COUNTS = f"""
 WITH
 worded AS (
@@ -59,12 +66,11 @@ worded AS (
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(words) - 2)) AS start,
-           unnest([words[i:i + 2] FOR i IN generate_series(1, len(words) - 2)]) AS three
-    FROM worded
+{_WINDOWS},
+repeated AS (
+    SELECT * FROM windows WHERE three[3] IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ),
-repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS covered
     FROM repeated, range(3) steps(step) GROUP BY doc_id
@@ -85,16 +91,16 @@ worded AS (
            regexp_extract_all(coalesce({_LOWER}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ),
-labelled AS (
-    SELECT doc_id, len(words) AS n_words,
-           [CASE WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-                 WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-                 WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END
-            FOR i IN generate_series(1, len(words))] AS found
-    FROM worded
-),
-placed AS (SELECT *, [i FOR i IN range(n_words) IF found[i + 1] IS NOT NULL] AS starts FROM labelled)
-SELECT doc_id, n_words, len(starts) AS n_base, starts[1] AS first_word, starts[-1] AS last_word,
-       coalesce(array_to_string(list_sort(list_distinct(found)), ','), '') AS base_labels
-FROM placed
+{_WINDOWS},
+places AS (
+    SELECT doc_id, start,
+           CASE WHEN three[:2] = ['cc', 'by'] THEN 'cc-by'
+                WHEN three = ['general', 'public', 'license'] THEN 'gpl'
+                WHEN three = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM windows WHERE label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base,
+       min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
