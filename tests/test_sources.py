@@ -1,5 +1,6 @@
 """CSV files, the table store, scratch space and the database reader."""
 
+import gzip
 import random
 import uuid
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tests.awkward_tables import TEXTS
 from tests.rows import at, complaints, records, table, values
 from wardlens import schemas
+from wardlens.models.splits import split_at_random
 from wardlens.plans.operations import extract_table
 from wardlens.sources import csv_files
 from wardlens.sources.csv_files import read_csv, write_csv
@@ -29,6 +31,8 @@ def reader(request, spark, monkeypatch):
         monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 0)
         monkeypatch.setattr(csv_files, "COST_OF_BLOCKS", 0)
         session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        session.conf.set("spark.sql.shuffle.partitions", "16")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -77,13 +81,36 @@ def test_a_stray_quote_does_not_swallow_the_lines_after_it(reader, tmp_path):
 
 
 @pytest.mark.parametrize("reader", ["blocks"], indirect=True)
-def test_one_huge_file_is_read_by_many_tasks_and_keeps_its_order(reader, tmp_path):
-    lines = [f'W{n},"two\nlines",{n}\n' if n % 7 else f"W{n},one,{n}\n" for n in range(20_000)]
+def test_one_huge_file_is_read_by_many_tasks_and_numbered_as_a_small_one(
+    reader, tmp_path, monkeypatch
+):
+    lines = [f'W{n},"two\nlines",{n}\n' if n % 7 else f"W{n},one,{n}\n\n" for n in range(20_000)]
     (tmp_path / "wards.csv").write_text("ward_code,name,population\n" + "".join(lines))
     found = read_csv(reader, str(tmp_path), schemas.RAW_WARDS)
-    assert [row["population"] for row in records(found, "line_no")] == list(range(20_000))
+    assert values(found, "line_no", "population") == list(enumerate(range(20_000), 1))
     assert found.select(F.spark_partition_id()).distinct().count() > 8
 
+    monkeypatch.undo()
+    whole = read_csv(reader, str(tmp_path), schemas.RAW_WARDS)
+    in_blocks, at_once = (records(split_at_random(r, "line_no"), "line_no") for r in (found, whole))
+    assert in_blocks == at_once
+
+
+@pytest.mark.parametrize("reader", ["blocks"], indirect=True)
+def test_a_huge_file_that_cannot_be_split_is_named_in_the_log(reader, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('id,text\n1,a 5" pipe\n')
+    read_csv(reader, str(tmp_path), StructType.fromDDL(KEYED))
+    assert "a.csv is read by a single task" in caplog.text
+
+
+def test_the_files_of_one_delivery_may_differ_in_line_ends_and_column_order(reader, tmp_path):
+    (tmp_path / "a [1]+%.csv").write_bytes(b'id,text\n1,"a\r"\n')
+    (tmp_path / "b.csv").write_bytes(b"id,text\r\n2,b\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"text,other,id\r\nc,x,3\r\n"))
+    (tmp_path / "d.csv").write_bytes(b"")
+    found = read_csv(reader, str(tmp_path), StructType.fromDDL(f"line_no long, {KEYED}"))
+    assert values(found, *found.columns) == [(1, 1, "a\r"), (2, 2, "b"), (3, 3, "c")]
+
 
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "wards.csv").write_text("ward_code,name\nW1,A\n")
@@ -153,3 +180,14 @@ def test_an_extract_is_exact_and_even_however_sparse_the_keys(spark, tmp_path):
         assert records(copy, "complaint_id") == records(stored, "complaint_id")
     loads = [row["count"] for row in copy.groupBy(F.input_file_name()).count().collect()]
     assert max(loads) <= len(ids) / 2
+
+
+def test_an_append_to_a_database_adds_all_rows_or_none(spark):
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    rows = spark.range(0, 40, 1, 4)
+    for _ in range(2):
+        database.append_all_or_none(rows, "notes")
+    failing = rows.select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("lost")))
+    with pytest.raises(Exception, match="lost"):
+        database.append_all_or_none(failing.toDF("id"), "notes")
+    assert values(database.read(spark, "notes", '"id"'), "id") == sorted(values(rows, "id") * 2)

@@ -1,10 +1,12 @@
 """Streams across batches, restarts and replayed batches."""
 
 import json
+import time
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tests.rows import VALID_LINE, at, city, complaints, table, values
@@ -13,7 +15,8 @@ from wardlens.operators.events import encode_events
 from wardlens.queries import streams
 from wardlens.queries.streams_sql import STREAM_INGEST
 from wardlens.sources.store import TableStore
-from wardlens.streaming import events, files, scoring, topics, workflow
+from wardlens.streaming import events, files, scoring, sinks, topics, workflow
+from wardlens.streaming.replay import replay
 
 
 @pytest.fixture
@@ -56,7 +59,35 @@ def test_the_first_valid_event_wins_across_restarts(spark, feed):
     store = feed(events.stage_events, messages(spark, SECOND))
     staged = store.read(events.REALTIME_STAGING).dropna(subset="received_at")
     assert values(staged, "complaint_id", "severity") == [(1, "HIGH"), (2, "LOW")]
-    assert store.marks["rejected"] == {"severity": 1, "malformed": 2}
+    assert store.marks["rejected"] == {"severity": 1, "malformed": 1}
+
+
+def test_the_lowest_offset_wins_even_from_a_later_batch(spark, feed):
+    feed(events.stage_events, messages(spark, {9: event(1, "LOW"), 8: event(2, "LOW")}))
+    store = feed(events.stage_events, messages(spark, {3: event(1), 10: event(2), 11: event(3)}))
+    staged = values(store.read(events.REALTIME_STAGING), "complaint_id", "severity")
+    assert staged == [(1, "HIGH"), (2, "LOW"), (3, "HIGH")]
+
+
+def test_a_displaced_event_is_taken_out_of_the_counts(spark, feed):
+    feed(events.count_by_ward_and_day, messages(spark, {9: event(1, "LOW", day=5)}))
+    store = feed(events.count_by_ward_and_day, messages(spark, {3: event(1)}))
+    counts = store.read(events.WARD_DAILY_COUNTS)
+    assert values(counts, "event_date", "complaint_count", "urgent_count") == [(at().date(), 1, 1)]
+
+
+def test_a_table_keeps_few_folders_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_FOLDERS", 4)
+    store = TableStore(spark, str(tmp_path))
+    for batch in range(14):
+        sinks.append_and_merge(store, "ids", spark.range(batch * 500, batch * 500 + 500, 1, 1), "id")
+        assert len(store.folders("ids")) <= 4
+    assert values(store.read("ids"), "id") == values(spark.range(7000), "id")
+
+
+def test_one_late_key_does_not_widen_the_scan_to_all_between(spark):
+    batch = table(spark, "id long", zip([None, 7, *range(9000, 9100)]))
+    assert spark.range(10_000).filter(sinks.key_ranges(batch, "id")).count() == 101
 
 
 def test_a_redelivered_reject_is_kept_once(spark, feed):
@@ -114,31 +145,43 @@ def test_streamed_requests_are_answered_once_and_bad_ones_dropped(spark, feed, t
     assert values(answers, "request_id", "predicted_severity") == [(2, "HIGH"), (5, "CRITICAL")]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_each_landed_file_is_validated_on_its_own_and_staged_once(spark, tmp_path, line_end):
-    landing = tmp_path / "landing"
-    landing.mkdir()
+def csv_text(*lines: tuple[int, str], cells=schemas.COMPLAINT_CELLS, line_end="\n") -> bytes:
+    """A file of valid lines with the given ids and descriptions."""
+    filled = [
+        {**VALID_LINE, "complaint_id": str(key), "description": text, "is_synthetic": "True"}
+        for key, text in lines
+    ]
+    rows = [[line.get(cell, "") for cell in cells] for line in filled]
+    return "".join(",".join(row) + line_end for row in [cells, *rows]).encode()
 
-    def land(name, *descriptions):
-        lines = [
-            {**VALID_LINE, "complaint_id": "1", "description": text, "is_synthetic": "True"}
-            for text in descriptions
-        ]
-        rows = [[line.get(cell, "") for cell in schemas.COMPLAINT_CELLS] for line in lines]
-        text = "".join(",".join(row) + line_end for row in [schemas.COMPLAINT_CELLS, *rows])
-        (landing / name).write_bytes(text.encode())
 
-    def stage():
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_each_delivery_is_validated_whole_and_staged_once(spark, tmp_path, files_per_batch):
+    landing = tmp_path / "landing"
+    (landing / "day").mkdir(parents=True)
+
+    def stage() -> TableStore:
         folders = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
-        files.stage_files(spark, *folders).awaitTermination()
+        files.stage_files(spark, *folders, files_per_batch=files_per_batch).awaitTermination()
+        return TableStore(spark, folders[1])
+
+    (landing / "a+b 1.csv").write_bytes(csv_text((1, "a1"), (1, "a2"), line_end="\r\n"))
+    (landing / "day" / "1.csv").write_bytes(csv_text((1, "d1")))
+    assert values(stage().read(files.STAGING), "description") == [("a1",)]
 
-    land("a.csv", "a1", "a2")
-    land("b.csv", "b1")
-    stage()
-    land("c.csv", "c1", "c2")
-    stage()
-    staged = TableStore(spark, f"{tmp_path}/out").read(files.STAGING)
-    assert values(staged, "description", "is_synthetic") == [(t, True) for t in ("a1", "b1", "c1")]
+    (landing / "day" / "2.csv").write_bytes(csv_text((1, "d2"), (2, "d3")))
+    files.mark_ready(spark, f"{landing}/day")
+    (landing / "c.csv").write_bytes(csv_text((1, "c1"), cells=schemas.COMPLAINT_CELLS[::-1]))
+    (landing / "short.csv").write_bytes(csv_text((1, "s1"), cells=schemas.COMPLAINT_CELLS[:5]))
+    (landing / "void.csv").write_bytes(csv_text())
+    store = stage()
+
+    staged = values(store.read(files.STAGING), "description", "line_no", "is_synthetic")
+    assert staged == [("a1", 1, True), ("c1", 1, True), ("d1", 1, True), ("d3", 3, True)]
+    counts = values(store.read(files.QUALITY), "delivery", "received", "valid", "duplicates")
+    assert [row[1:] for row in counts] == [(2, 1, 1), (1, 1, 0), (3, 2, 1), (0, 0, 0)]
+    ((reason,),) = values(store.read(files.REFUSED), "reason")
+    assert reason.endswith("short.csv lacks the columns ward")
 
 
 def test_published_complaints_reach_a_consumer(spark, tmp_path):
@@ -173,3 +216,27 @@ def test_bounded_memory_keeps_every_id_and_readmits_none_within_a_day(spark, awk
     assert {complaint_id for complaint_id, _ in kept} == set(valid_ids)
     for (one, earlier), (other, later) in pairwise(kept):
         assert one != other or later - earlier >= timedelta(hours=24)
+
+
+def test_a_replay_in_bounded_batches_forgets_old_ids_and_keeps_state_small(spark):
+    rows = [(n, at(hours=n), event(n % 300)) for n in range(600)]
+    log, runs = table(spark, schemas.COMPLAINT_EVENTS, rows).orderBy(F.rand(1)), []
+
+    def start(*arguments):
+        runs.append(events.deduplicate_recent(*arguments))
+        return runs[-1]
+
+    assert spark.read.parquet(replay(log, ["logged_at"], start, rows_per_batch=150)).count() == 600
+    steps = [progress.stateOperators for run in runs for progress in run.recentProgress]
+    assert 0 < max(operator.numRowsTotal for step in steps for operator in step) < 250
+
+
+def test_a_message_that_is_dropped_for_being_late_is_reported(spark, tmp_path, caplog):
+    for row in [(1, at(9), event(1)), (2, at(0), event(2))]:
+        table(spark, schemas.COMPLAINT_EVENTS, [row]).write.parquet(f"{tmp_path}/topic", "append")
+        stream = topics.read_folder(spark, f"{tmp_path}/topic", schemas.COMPLAINT_EVENTS)
+        events.deduplicate_recent(stream, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    deadline = time.monotonic() + 30
+    while "dropped 1 messages" not in caplog.text and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert caplog.text.count("dropped 1 messages") == 1

@@ -65,15 +65,27 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull()).drop("payload", "reason")
 
 
-def daily_ward_counts(events: DataFrame) -> DataFrame:
-    """Events, and urgent ones, per ward and day. One without a usable time counts when it came."""
+def event_date() -> Column:
+    """The day on which a decoded event counts: its own or, without a usable time, when it came."""
     is_believable = F.col("timestamp").between(0, _LATEST_EPOCH_SECOND)
     own_time = F.when(is_believable, F.timestamp_seconds(F.floor("timestamp")))
-    day = utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")
-    return events.groupBy("ward", day).agg(
-        F.count("*").alias("complaint_count"),
-        F.count_if(F.col("severity").isin(*domain.URGENT_SEVERITIES)).alias("urgent_count"),
-    )
+    return utc_date(F.coalesce(own_time, "logged_at")).alias("event_date")
+
+
+def adjusted_counts(counts: DataFrame | None, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Events, and urgent ones, per ``ward`` and ``event_date``, after some have come and gone."""
+    is_urgent = F.col("severity").isin(*domain.URGENT_SEVERITIES)
+    measures = {"complaint_count": F.lit(1), "urgent_count": is_urgent.cast("int")}
+
+    def changes(events: DataFrame, sign: int) -> DataFrame:
+        signed = [(value * sign).alias(name) for name, value in measures.items()]
+        return events.select("ward", "event_date", *signed)
+
+    terms = changes(added, +1).unionByName(changes(withdrawn, -1))
+    if counts is not None:
+        terms = terms.unionByName(counts)
+    sums = terms.groupBy("ward", "event_date").agg(*[F.sum(name).alias(name) for name in measures])
+    return sums.filter(F.col("complaint_count") > 0)
 
 
 def reconcile(streamed: DataFrame, source: Operational) -> DataFrame:

@@ -8,13 +8,14 @@ from wardlens.models.tasks import LINEAR_TASKS
 from wardlens.operators.events import EVENT_FIELDS, decode_events, encode_events, reconcile
 from wardlens.operators.requests import STATE_COLUMNS
 from wardlens.queries.inputs import saved_models
+from wardlens.sources import filesystem
 from wardlens.sources.csv_files import append_daily_files
 from wardlens.sources.operational import Operational
 from wardlens.sources.parquet import read_table
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.store import TableStore
 from wardlens.streaming import events, files, scoring, topics, workflow
-from wardlens.streaming.replay import in_installments, replay
+from wardlens.streaming.replay import replay
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,25 +28,25 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realtime staging table: each complaint's first valid event."""
-    output = replay(_messages(spark, data_dir), "log_offset", events.stage_events)
-    return TableStore(spark, output).read(events.REALTIME_STAGING)
+    output = replay(_messages(spark, data_dir), ["log_offset"], events.stage_events)
+    return TableStore(spark, output).read(events.REALTIME_STAGING).drop("log_offset")
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: each invalid message with its reason."""
-    output = replay(_messages(spark, data_dir), "log_offset", events.keep_rejects)
+    output = replay(_messages(spark, data_dir), ["log_offset"], events.keep_rejects)
     return TableStore(spark, output).read(events.DEAD_LETTERS)
 
 
 def stream_ward_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts of new and urgent complaints per ward and day."""
-    output = replay(_messages(spark, data_dir), "log_offset", events.count_by_ward_and_day)
+    output = replay(_messages(spark, data_dir), ["log_offset"], events.count_by_ward_and_day)
     return TableStore(spark, output).read(events.WARD_DAILY_COUNTS)
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a consumer keeps which remembers only the last day's ids."""
-    arrival = F.unix_micros("logged_at")
+    arrival = ["logged_at", "log_offset"]
     output = replay(_messages(spark, data_dir), arrival, events.deduplicate_recent)
     return spark.read.parquet(output)
 
@@ -59,10 +60,12 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the daily files have landed, each validated on its own."""
     work = scratch_folder(spark, "landing")
     landing, output, checkpoint = f"{work}/landing", f"{work}/output", f"{work}/checkpoint"
-    lines = read_table(spark, data_dir, "raw_complaints")
-    for days in in_installments(lines, F.unix_date("file_date")):
-        append_daily_files(days, landing)
-        files.stage_files(spark, landing, output, checkpoint, numbered=True).awaitTermination()
+    append_daily_files(read_table(spark, data_dir, "raw_complaints"), landing)
+    days = [name for name in filesystem.list_names(spark, landing) if name.startswith("day=")]
+    for installment in (days[::2], days[1::2]):
+        for day in installment:
+            files.mark_ready(spark, f"{landing}/{day}")
+        files.stage_files(spark, landing, output, checkpoint).awaitTermination()
     staging = TableStore(spark, output).read(files.STAGING)
     return staging.select("file_date", "line_no", *schemas.COMPLAINT_CELLS)
 
@@ -72,7 +75,7 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     complaints = read_table(spark, data_dir, "complaints")
     output = replay(
         read_table(spark, data_dir, "complaint_requests"),
-        "request_id",
+        ["request_id"],
         lambda stream, *folders: workflow.track_changes(stream, complaints, *folders),
     )
     state = TableStore(spark, output).read(workflow.CURRENT_STATE)
@@ -82,7 +85,7 @@ def stream_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on complaints that missed their target time. They arrive in order of id."""
     complaints = read_table(spark, data_dir, "complaints").drop("description")
-    output = replay(complaints, "complaint_id", workflow.raise_alerts)
+    output = replay(complaints, ["complaint_id"], workflow.raise_alerts)
     return TableStore(spark, output).read(workflow.ALERTS)
 
 
@@ -91,7 +94,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = saved_models(spark, data_dir, LINEAR_TASKS)
     output = replay(
         read_table(spark, data_dir, "prediction_requests"),
-        "request_id",
+        ["request_id"],
         lambda stream, *folders: scoring.score_requests(stream, model_dir, *folders),
     )
     return spark.read.parquet(output)

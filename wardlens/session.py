@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job has more distinct stages than the default 100, and streams run them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state then lies on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,41 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """A file's text before its first line feed, decompressed if its name calls for that."""
+    system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(location), system.open(location)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
+    try:
+        start = b""
+        while b"\n" not in start and (block := stream.readNBytes(max(len(start), 1024))):
+            start += block
+    finally:
+        stream.close()
+    return start.partition(b"\n")[0].decode(errors="replace")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder of the same file system, creating that if need be."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, folder)
+    system.mkdirs(target)
+    if not system.rename(location, target.suffix(f"/{location.getName()}")):
+        raise OSError(f"could not move {path} into {folder}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Fails if it exists already."""
     system, location = _resolve(spark, path)
@@ -53,5 +90,5 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -80,6 +80,11 @@ class TableStore:
         kept = [folder for folder in self.folders(name) if folder not in touched]
         self._write(name, rows, kept, split_by)
 
+    def merge(self, name: str, folders: list[str], key: str) -> None:
+        """Rewrite some of a table's folders as one whose files hold disjoint ranges of ``key``."""
+        kept = [folder for folder in self.folders(name) if folder not in folders]
+        self._write(name, self._scan(name, folders).orderBy(key), kept, None)
+
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
         manifest = json.dumps({"tables": self._tables, "marks": self.marks})

@@ -4,13 +4,26 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from wardlens.operators.events import EVENT_FIELDS, daily_ward_counts, decode_events, valid_events
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+from wardlens.operators.events import (
+    EVENT_FIELDS,
+    adjusted_counts,
+    decode_events,
+    event_date,
+    valid_events,
+)
 from wardlens.operators.keys import keep_first
+from wardlens.session import concurrently
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
-from wardlens.streaming.sinks import not_yet_in, start_into_store, start_into_table
+from wardlens.streaming.sinks import (
+    append_and_merge,
+    not_yet_in,
+    rows_named_by,
+    start_into_store,
+    start_into_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +31,8 @@ REALTIME_STAGING = "realtime_staging"
 DEAD_LETTERS = "dead_letters"
 WARD_DAILY_COUNTS = "ward_daily_counts"
 
-_COUNTED_IDS = "counted_ids"
+_COUNTED_EVENTS = "counted_events"
+_REJECTED_OFFSETS = "rejected_offsets"
 _SALTS = 1024
 
 
@@ -27,18 +41,19 @@ def stage_events(
 ) -> StreamingQuery:
     """Keep each complaint's first valid event in ``realtime_staging``, however late others come.
 
+    First means the lowest offset: one that arrives out of order replaces the row of a higher one.
     The table itself is the memory of seen ids, so there is no state to expire or to outgrow.
-    Invalid messages are counted by reason in the log and in the store's marks.
+    Invalid messages are counted, each once, by reason in the log and in the store's marks.
     """
 
     def stage(batch: DataFrame, store: TableStore) -> None:
         decoded = materialize(batch.select("log_offset", "reason", *EVENT_FIELDS), "decoded")
-        totals = store.marks.setdefault("rejected", {})
-        for reason, count in decoded.dropna(subset="reason").groupBy("reason").count().collect():
-            log.warning("dropped %d messages: %s", count, reason)
-            totals[reason] = totals.get(reason, 0) + count
-        first = _first_events(decoded, store.get(REALTIME_STAGING))
-        store.append(REALTIME_STAGING, first.select(*EVENT_FIELDS, F.now().alias("received_at")))
+        stamped = valid_events(decoded).withColumn("received_at", F.now())
+        concurrently(
+            store.spark,
+            lambda: _keep_winners(store, REALTIME_STAGING, stamped),
+            lambda: _count_rejects(store, decoded),
+        )
 
     return start_into_store(decode_events(messages), stage, store_dir, checkpoint_dir, interval)
 
@@ -52,7 +67,7 @@ def keep_rejects(
 
     def keep(batch: DataFrame, store: TableStore) -> None:
         fresh = not_yet_in(store.get(DEAD_LETTERS), batch.distinct(), "log_offset")
-        store.append(DEAD_LETTERS, fresh)
+        append_and_merge(store, DEAD_LETTERS, fresh, "log_offset")
 
     return start_into_store(rejects, keep, store_dir, checkpoint_dir, interval)
 
@@ -66,13 +81,10 @@ def count_by_ward_and_day(
     """
 
     def count(batch: DataFrame, store: TableStore) -> None:
-        first = materialize(_first_events(batch, store.get(_COUNTED_IDS)), "events")
-        counts = daily_ward_counts(first)
-        if WARD_DAILY_COUNTS in store:
-            counts = counts.unionByName(store.read(WARD_DAILY_COUNTS)).groupBy("ward", "event_date")
-            counts = counts.agg(*[F.sum(n).alias(n) for n in ("complaint_count", "urgent_count")])
+        dated = valid_events(batch).select("log_offset", *EVENT_FIELDS, event_date())
+        winners, displaced = _keep_winners(store, _COUNTED_EVENTS, dated.drop("category"))
+        counts = adjusted_counts(store.get(WARD_DAILY_COUNTS), winners, displaced)
         store.replace(WARD_DAILY_COUNTS, counts)
-        store.append(_COUNTED_IDS, first.select("complaint_id"))
 
     return start_into_store(decode_events(messages), count, store_dir, checkpoint_dir, interval)
 
@@ -86,8 +98,10 @@ def deduplicate_recent(
 ) -> StreamingQuery:
     """Append the valid events to a Parquet table, dropping ids that were seen within ``memory``.
 
-    State stays bounded, at the price that an id which returns later gets another row. A first
-    pass per id and salt keeps a flood of one id, or of one message, from reaching a single task.
+    State stays within the ids of ``memory`` and of two micro-batches. The price is that an id
+    which returns later gets another row, and that a message which arrives more than ``memory``
+    out of order is dropped; the log counts those. ``stage_events`` pays neither. A first pass per
+    id and salt keeps a flood of one id, or of one message, from reaching a single task.
     """
     events = valid_events(decode_events(messages)).select("log_offset", "logged_at", *EVENT_FIELDS)
     salted = events.withColumn(
@@ -99,9 +113,57 @@ def deduplicate_recent(
         .dropDuplicatesWithinWatermark(["complaint_id"])
         .drop("_salt")
     )
-    return start_into_table(kept, table_dir, checkpoint_dir, interval)
+    name = f"deduplicate into {table_dir}"
+    messages.sparkSession.streams.addListener(_LateMessageReport(name))
+    return start_into_table(kept, table_dir, checkpoint_dir, interval, name)
+
+
+class _LateMessageReport(StreamingQueryListener):
+    """Warns of the messages that the watermark of the named query has dropped."""
+
+    def __init__(self, name: str):
+        self._name, self._run_id = name, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._name and self._run_id is None:
+            self._run_id = event.runId
 
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(step.numRowsDroppedByWatermark for step in event.progress.stateOperators)
+        if dropped and event.progress.runId == self._run_id:
+            log.warning("%s: dropped %d messages that came too late", self._name, dropped)
 
-def _first_events(decoded: DataFrame, seen: DataFrame | None) -> DataFrame:
-    earliest = keep_first(valid_events(decoded), ["complaint_id"], ["log_offset"])
-    return not_yet_in(seen, earliest, "complaint_id")
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def _keep_winners(store: TableStore, name: str, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring a table with each complaint's event of the lowest offset up to date.
+
+    Returns the events that have entered it and the rows that they have displaced.
+    """
+    key = "complaint_id"
+    earliest = materialize(keep_first(events, [key], ["log_offset"]), "events")
+    if name not in store:
+        append_and_merge(store, name, earliest, key)
+        return earliest, earliest.limit(0)
+
+    held = rows_named_by(store.read(name), earliest, key).select(key, F.struct("*").alias("held"))
+    is_new = F.col("held").isNull()
+    wins = is_new | (F.col("log_offset") < F.col("held.log_offset"))
+    winners = materialize(earliest.join(held, key, "left").filter(wins), "winners")
+    better = winners.filter(~is_new)
+    if not better.isEmpty():
+        store.upsert(name, better.select(*events.columns), key)
+    append_and_merge(store, name, winners.filter(is_new).select(*events.columns), key)
+    return winners, better.select("held.*")
+
+
+def _count_rejects(store: TableStore, decoded: DataFrame) -> None:
+    rejects = decoded.dropna(subset="reason").select("log_offset", "reason").distinct()
+    fresh = not_yet_in(store.get(_REJECTED_OFFSETS), rejects, "log_offset")
+    append_and_merge(store, _REJECTED_OFFSETS, fresh.select("log_offset"), "log_offset")
+    totals = store.marks.setdefault("rejected", {})
+    for reason, count in fresh.groupBy("reason").count().collect():
+        log.warning("dropped %d messages: %s", count, reason)
+        totals[reason] = totals.get(reason, 0) + count

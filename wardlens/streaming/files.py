@@ -1,19 +1,45 @@
-"""Ingesting complaint files as they land in a folder."""
+"""Ingesting complaint files as they land in a folder.
+
+A delivery is a file ``NAME.csv`` or, if it comes in parts, a folder ``NAME``, which counts as
+landed once the file ``NAME.ready`` appears beside it. The stream carries only those names. Each
+delivery is then read whole, as a batch, so no result depends on how arrivals fall into batches.
+"""
+
+import logging
+from collections import defaultdict
+from datetime import date
+from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens import schemas
 from wardlens.functions.times import utc_date
-from wardlens.operators.validation import assess_lines, valid_lines
-from wardlens.sources.csv_files import number_lines, stream_csv
+from wardlens.operators.validation import REQUIRED_CELLS, assess_lines, quality_report, valid_lines
+from wardlens.sources import csv_files, filesystem
+from wardlens.sources.csv_files import CsvFile
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
-from wardlens.streaming.sinks import start_into_store
+from wardlens.streaming.sinks import append_and_merge, start_into_store
+
+log = logging.getLogger(__name__)
 
 STAGING = "staging"
+QUALITY = "quality"
+REFUSED = "refused_deliveries"
+DELIVERIES_PER_BATCH = 1_000
+
+_READY = ".ready"
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_TRACED_LINES = StructType([*schemas.RAW_COMPLAINTS, StructField("file_path", StringType())])
+
+
+def mark_ready(spark: SparkSession, folder: str) -> None:
+    """Declare that a folder in the landing folder holds all the parts of its delivery."""
+    filesystem.create_text(spark, folder.rstrip("/") + _READY, "ready\n")
 
 
 def stage_files(
@@ -22,29 +48,90 @@ def stage_files(
     store_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
-    *,
-    numbered: bool = False,
-    files_per_batch: int | None = None,
+    files_per_batch: int = DELIVERIES_PER_BATCH,
 ) -> StreamingQuery:
-    """Validate each new CSV file on its own and append its valid lines to ``staging``, once.
+    """Validate each new delivery on its own and append its valid lines to ``staging``, once.
 
-    Files hold the twelve complaint cells in their declared order and are dated by the day on
-    which they were written. ``numbered`` files lead with their own ``line_no`` and ``file_date``.
-    There the date is what makes a file, so a large one may come in parts, provided that they
-    land together and ``files_per_batch`` is not set.
+    Columns are matched by their header. Lines without a ``line_no`` are counted within their
+    delivery, and those without a ``file_date`` get the day on which it was written. Each delivery
+    gets a row in ``quality`` or, if it lacks a required column, in ``refused_deliveries``.
     """
-    cells = StructType([schemas.RAW_COMPLAINTS[name] for name in schemas.COMPLAINT_CELLS])
-    schema = schemas.RAW_COMPLAINTS if numbered else cells
-    lines = stream_csv(spark, landing_dir, schema, files_per_batch)
-    if not numbered:
-        lines = lines.withColumn("file_date", utc_date("written_at"))
+    landing = filesystem.qualified(spark, landing_dir)
+    names = f"{filesystem.literal(landing)}/*{{.csv,.csv.gz,{_READY}}}"
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    arrivals = spark.readStream.load(names, "binaryFile", _LISTING, **limits)
+    arrivals = arrivals.select("path", utc_date("modificationTime").alias("written_on"))
 
     def stage(batch: DataFrame, store: TableStore) -> None:
-        if numbered:
-            assessed = assess_lines(materialize(batch, "lines"), per=["file_date"])
-        else:
-            assessed = assess_lines(number_lines(batch), per=["file_no"])
-        valid = valid_lines(assessed).select(*schemas.RAW_COMPLAINTS.names)
-        store.append(STAGING, valid.withColumn("staged_at", F.now()))
-
-    return start_into_store(lines, stage, store_dir, checkpoint_dir, interval)
+        written_on = {path.removesuffix(_READY): day for path, day in batch.collect()}
+        accepted, refused = _sort_out(store.spark, list(written_on))
+        for delivery, reason in refused.items():
+            log.warning("refused %s: %s", delivery, reason)
+        if refused:
+            reasons = store.spark.createDataFrame(refused.items(), "delivery string, reason string")
+            append_and_merge(store, REFUSED, reasons, "delivery")
+        if accepted:
+            _stage(store, accepted, written_on)
+
+    return start_into_store(arrivals, stage, store_dir, checkpoint_dir, interval)
+
+
+def _sort_out(
+    spark: SparkSession, deliveries: list[str]
+) -> tuple[dict[str, list[CsvFile]], dict[str, str]]:
+    """The files of each delivery that can be read, and the reason for each that cannot."""
+    globs = {name: filesystem.literal(name) for name in deliveries}
+    found = {name: [] for name in deliveries if filesystem.exists(spark, globs[name])}
+    by_path = {PurePosixPath(name): files for name, files in found.items()}
+    for file in csv_files.list_files(spark, [globs[name] for name in found]):
+        path = PurePosixPath(file.path)
+        next(by_path[place] for place in (path, *path.parents) if place in by_path).append(file)
+
+    refused = {name: "there is no such folder" for name in deliveries if name not in found}
+    for name, files in found.items():
+        if reason := csv_files.refusal(files, _TRACED_LINES, REQUIRED_CELLS):
+            refused[name] = reason
+    return {name: files for name, files in found.items() if name not in refused}, refused
+
+
+def _stage(
+    store: TableStore, deliveries: dict[str, list[CsvFile]], written_on: dict[str, date]
+) -> None:
+    spark, by_columns = store.spark, defaultdict(list)
+    for name, files in deliveries.items():
+        for file in files:
+            columns = frozenset(file.columns).intersection(schemas.RAW_COMPLAINTS.names)
+            by_columns[columns].append((file, name, written_on[name]))
+    # Which rules apply depends on the columns that a delivery has.
+    parts = [_assess(spark, alike) for alike in by_columns.values() or [[]]]
+    assessed = materialize(reduce(DataFrame.unionByName, parts), "assessed")
+
+    valid = valid_lines(assessed).select(*schemas.RAW_COMPLAINTS.names)
+    append_and_merge(store, STAGING, valid.withColumn("staged_at", F.now()), "complaint_id")
+    listed = spark.createDataFrame(zip(deliveries), "delivery string")
+    quality = listed.join(quality_report(assessed, ["delivery"]), "delivery", "left").fillna(0)
+    append_and_merge(store, QUALITY, quality, "delivery")
+
+
+def _assess(spark: SparkSession, origins: list[tuple[CsvFile, str, date]]) -> DataFrame:
+    """The assessed lines, each with its ``delivery``, of files that have the same columns."""
+    files = [file for file, _, _ in origins]
+    given = files[0].columns if files else []
+    lines = csv_files.read_files(spark, files, _TRACED_LINES, REQUIRED_CELLS, once=True)
+    # A scan names its files by URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    lines = lines.withColumn("file_path", F.regexp_replace(path, "/+", "/"))
+
+    # Both broadcasts have at most a row for each file of this batch.
+    listed = [(str(PurePosixPath(file.path)), name, day) for file, name, day in origins]
+    listed = spark.createDataFrame(listed, "file_path string, delivery string, written_on date")
+    lines = lines.join(F.broadcast(listed), "file_path")
+    if "file_date" not in given:
+        lines = lines.withColumn("file_date", F.col("written_on"))
+    if "line_no" not in given:
+        before = lines.groupBy("delivery").agg((F.min("line_no") - 1).alias("before"))
+        lines = lines.join(F.broadcast(before), "delivery")
+        lines = lines.withColumn("line_no", F.col("line_no") - F.col("before"))
+    assessed = assess_lines(lines, per=["delivery"])
+    return assessed.select("delivery", *schemas.RAW_COMPLAINTS.names, "outcome")

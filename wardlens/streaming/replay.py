@@ -1,46 +1,43 @@
 """Feeding a stored log to a streaming job, to backfill its tables or to try it on history."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.sizing import spread
+from wardlens.session import shuffle_width
+from wardlens.sources import filesystem
 from wardlens.sources.scratch import scratch_folder
-from wardlens.streaming.topics import read_folder
+from wardlens.streaming.topics import ROWS_PER_BATCH, read_folder
 
-INSTALLMENTS = 2
-
-
-def in_installments(log: DataFrame, order: Column, count: int = INSTALLMENTS) -> list[DataFrame]:
-    """Cut a log into consecutive parts of similar size along a number that is never null."""
-    position = order.cast("double")
-    shares = [part / count for part in range(1, count)]
-    cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    edges = [-math.inf, *sorted(set(cuts)), math.inf]
-    return [
-        log.filter((position > low) & (position <= high)) for low, high in zip(edges, edges[1:])
-    ]
+_LEAST_ROWS_PER_FILE = 5_000
 
 
 def replay(
     log: DataFrame,
-    order: Column | str,
+    order: Sequence[str],
     start_job: Callable[[DataFrame, str, str], StreamingQuery],
-    installments: int = INSTALLMENTS,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> str:
     """Run a job over a whole log and return the folder that it wrote.
 
-    ``start_job`` takes the stream, an output folder and a checkpoint folder. The log arrives in
-    order and in installments, and the job resumes from its checkpoint for each.
+    ``start_job`` takes the stream, an output folder and a checkpoint folder. The log is sorted
+    once. It then arrives in order, in two or more installments of about ``rows_per_batch`` rows
+    at most, and the job resumes from its checkpoint for each.
     """
-    spark = log.sparkSession
+    spark, rows = log.sparkSession, log.count()
     work = scratch_folder(spark, "replay")
-    position = F.col(order) if isinstance(order, str) else order
-    for part in in_installments(log, position, installments):
-        spread(part, log.columns[0]).write.parquet(f"{work}/topic", "append")
-        stream = read_folder(spark, f"{work}/topic", log.schema)
+    installments = max(math.ceil(rows / rows_per_batch), 2)
+    width = min(rows // installments // _LEAST_ROWS_PER_FILE + 1, shuffle_width(spark))
+    log.repartitionByRange(installments * width, *order).write.parquet(f"{work}/log")
+
+    names = filesystem.list_names(spark, f"{work}/log")
+    parts = [name for name in names if name.startswith("part-")]
+    for installment in batched(sorted(parts, key=lambda name: int(name.split("-")[1])), width):
+        for name in installment:
+            filesystem.move_into(spark, f"{work}/log/{name}", f"{work}/topic")
+        stream = read_folder(spark, f"{work}/topic", log.schema, files_per_batch=width)
         start_job(stream, f"{work}/output", f"{work}/checkpoint").awaitTermination()
     return f"{work}/output"

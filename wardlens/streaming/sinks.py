@@ -5,20 +5,33 @@ one, such as ``"30 seconds"``, it keeps running.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlens.sources import filesystem
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.store import TableStore
 
+MOST_FOLDERS = 24
+
+_KEY_RANGES = 32
+_SLOTS_PER_SPAN = 4096
+
 
 def start_into_table(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, interval: str | None = None
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Append a stream's rows to a Parquet table through Spark's own file sink."""
-    return _writer(stream, checkpoint_dir, interval).format("parquet").start(table_dir)
+    return _writer(stream, checkpoint_dir, interval).start(table_dir, "parquet", queryName=name)
 
 
 def start_into_store(
@@ -47,15 +60,47 @@ def start_into_store(
     return _writer(stream, checkpoint_dir, interval).foreachBatch(handle).start()
 
 
+def append_and_merge(store: TableStore, name: str, rows: DataFrame, key: str) -> None:
+    """Append a micro-batch to a table that never has more than ``MOST_FOLDERS`` folders.
+
+    Beyond that, the smallest are merged, up to the first that is larger than those together.
+    Folders thus double in size as they merge, and a row is rewritten only a few times.
+    """
+    store.append(name, rows)
+    if len(store.folders(name)) > MOST_FOLDERS:
+        by_size = sorted((filesystem.size(store.spark, f), f) for f in store.folders(name))
+        merged, total = [], 0
+        for size, folder in by_size:
+            if len(merged) >= 2 and size > total:
+                break
+            merged.append(folder)
+            total += size
+        store.merge(name, merged, key)
+
+
 def rows_named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose integer key occurs in a materialized micro-batch.
 
-    The batch's key range lets the scan skip files, and a batch within the broadcast threshold
+    The batch's key ranges let the scan skip files, and a batch within the broadcast threshold
     spares the table a shuffle.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = table.filter(F.col(key).between(least, greatest))
-    return in_range.join(batch.select(key).distinct(), key, "semi")
+    return table.filter(key_ranges(batch, key)).join(batch.select(key).distinct(), key, "semi")
+
+
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """A few ranges that hold all the batch's keys and leave out the widest gaps between them.
+
+    One very old key then adds its own neighbourhood to a scan, and not all that lies between.
+    """
+    least, greatest = (batch.select(bound(key).cast("double")).scalar() for bound in (F.min, F.max))
+    slot = F.floor(F.try_divide(F.col(key) - least, greatest - least) * _SLOTS_PER_SPAN)
+    slots = batch.dropna(subset=key).withColumn("_slot", slot).groupBy("_slot")
+    filled = sorted(row[1:] for row in slots.agg(F.min(key), F.max(key)).collect())
+    if not filled:
+        return F.lit(False)
+    gaps = sorted(range(1, len(filled)), key=lambda n: filled[n - 1][1] - filled[n][0])
+    cuts = pairwise([0, *sorted(gaps[: _KEY_RANGES - 1]), len(filled)])
+    return reduce(or_, [F.col(key).between(filled[a][0], filled[b - 1][1]) for a, b in cuts])
 
 
 def not_yet_in(table: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:

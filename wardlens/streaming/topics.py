@@ -11,13 +11,17 @@ from pyspark.sql.types import StructType
 from wardlens.schemas import COMPLAINT_EVENTS
 from wardlens.sources import filesystem
 
+# What one micro-batch takes of a backlog, which bounds its memory and the cost of running it again.
+ROWS_PER_BATCH = 10_000_000
+BYTES_PER_BATCH = 2**30
+
 # Kafka counts offsets per partition. Interleaving them numbers a whole topic, with room for this
 # many partitions, and keeps the order within each.
 _MOST_PARTITIONS = 65_536
 
 
 def read_kafka(
-    spark: SparkSession, servers: str, topic: str, batch_size: int = 10_000_000
+    spark: SparkSession, servers: str, topic: str, batch_size: int = ROWS_PER_BATCH
 ) -> DataFrame:
     """The topic as a stream, from its earliest offset on the first start."""
     options = {
@@ -41,9 +45,14 @@ def as_messages(records: DataFrame) -> DataFrame:
 def read_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder as a stream, oldest first."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limits).parquet(folder)
+    """The Parquet files that land in a folder as a stream, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, ``BYTES_PER_BATCH``.
+    """
+    limit = {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    if files_per_batch is not None:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def publish_to_kafka(payloads: DataFrame, servers: str, topic: str) -> None:

@@ -16,7 +16,7 @@ from wardlens.operators.requests import (
 from wardlens.sources.operational import creation_month
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import TableStore
-from wardlens.streaming.sinks import rows_named_by, start_into_store
+from wardlens.streaming.sinks import append_and_merge, rows_named_by, start_into_store
 
 CURRENT_STATE = "current_state"
 ALERTS = "alerts"
@@ -85,7 +85,7 @@ def raise_alerts(
         if _NOT_YET_DUE in store:
             watched = watched.unionByName(store.read(_NOT_YET_DUE))
         is_due = (F.col("kind") == "resolved_late") | (F.unix_micros("due_at") < F.lit(clock))
-        store.append(ALERTS, watched.filter(is_due))
+        append_and_merge(store, ALERTS, watched.filter(is_due), "complaint_id")
         store.replace(_NOT_YET_DUE, watched.filter(~is_due))
 
     return start_into_store(cases, alert, store_dir, checkpoint_dir, interval)
