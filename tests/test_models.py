@@ -3,8 +3,6 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import partial
-from inspect import signature
 
 import pandas as pd
 import pytest
@@ -17,7 +15,8 @@ from wardlens import queries, schemas
 from wardlens.domain import SEVERITIES, SEVERITY_SCORES, URGENT_SEVERITIES
 from wardlens.models import metrics, tasks
 from wardlens.models.scoring import Scorer, check_requests
-from wardlens.models.splits import held_out_rows, split_by_severity
+from wardlens.models.splits import at_most, held_out_rows, split_by_severity
+from wardlens.models.training import run_trial
 from wardlens.plans import learning
 from wardlens.queries import inputs
 from wardlens.queries.learning_sql import SCORING_INPUT_CHECK
@@ -40,11 +39,7 @@ MODEL_QUERIES = [
 
 def with_small_ensembles(task: tasks.Task) -> tasks.Task:
     """Twenty trees take the same code path as two hundred, and must meet the same bar."""
-    sized = {
-        name: partial(fit, size=20) if "size" in signature(fit).parameters else fit
-        for name, fit in task.candidates.items()
-    }
-    return replace(task, candidates=sized)
+    return task.tuned(ensemble_size=20)
 
 
 def requests(spark, changes):
@@ -165,9 +160,54 @@ def test_the_metrics_document_holds_every_model_and_baseline(features, tmp_path)
     assert len(figures) == 28
     assert all(document[row.task][row.model][row.metric] == row.value for row in figures)
     assert all(s["accuracy"] == s["weighted_recall"] for s in document["severity"].values())
+    assert all(0 <= row.value <= 1 for row in figures if row.task == "severity")
+    assert all(s["rmse"] >= s["mae"] for s in document["resolution_time"].values())
+    assert len({(row.task, row.test_rows) for row in figures}) == 2
     baseline = document["resolution_time"].pop("baseline_mean")
     assert baseline["r2"] <= 0
     assert all(s["mae"] < baseline["mae"] for s in document["resolution_time"].values())
+    baseline = document["severity"].pop("baseline_most_frequent")
+    assert all(s["weighted_f1"] > baseline["weighted_f1"] for s in document["severity"].values())
+
+
+def made_up_features(spark, count: int, **columns):
+    """Feature rows whose inputs are all equal but for the given ones."""
+    plain = dict.fromkeys(tasks.SEVERITY.numbers + tasks.RESOLUTION_TIME.numbers, F.lit(1))
+    plain |= dict.fromkeys(tasks.RESOLUTION_TIME.labels, F.lit("same"))
+    return spark.range(count).toDF("line_no").withColumns(plain | columns)
+
+
+def test_trees_tell_apart_categories_of_equal_mean_severity(spark):
+    turn = F.col("line_no") % 4
+    category, severity = F.lit(list("ABBA"))[turn], F.lit(list(SEVERITIES))[turn]
+    rows = made_up_features(spark, 2000, category=category, severity=severity)
+    trial = run_trial(tasks.SEVERITY.tuned(ensemble_size=8, forest_depth=1), rows)
+    assert [trial.scores[name]["accuracy"] for name in trial.models] == [0.5] * 3
+    assert trial.models["random_forest"].stages[-2].getMaxDepth() == 1
+
+
+def test_classifiers_fit_a_bounded_sample_and_score_every_row(features):
+    seen, fit = [], tasks.SEVERITY.candidates["logistic_regression"]
+
+    def counting(encoding, rows, tuning):
+        seen.append(rows.count())
+        return fit(encoding, rows, tuning)
+
+    task = replace(tasks.SEVERITY, candidates={"counting": counting})
+    trial = run_trial(task.tuned(most_classifier_rows=900), features)
+    assert seen == [900] and trial.all_predictions().dropna().count() == trial.examples.count()
+    samples = [at_most(rows, "line_no", 50) for rows in (features, features.repartition(3))]
+    assert values(samples[0], "line_no") == values(samples[1], "line_no")
+
+
+def test_ever_more_label_values_neither_stop_training_nor_swell_the_model(spark):
+    is_slow = F.col("line_no") % 4 == 0
+    ward = F.when(is_slow, "W001").otherwise(F.col("line_no").cast("string"))
+    days = is_slow.cast("double") * 9
+    rows = made_up_features(spark, 200_000, ward=ward, resolution_time_days=days)
+    trial = run_trial(tasks.RESOLUTION_TIME.tuned(ensemble_size=2, forest_depth=2), rows)
+    assert all(trial.scores[name]["mae"] < 0.01 for name in trial.models)
+    assert trial.models["linear_regression"].stages[-1].numFeatures == 10
 
 
 def test_batch_predictions_are_complete_and_useful(result, features):

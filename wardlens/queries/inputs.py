@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.models.tasks import Task
+from wardlens.models.tasks import TASKS, Task
 from wardlens.operators.features import feature_table
 from wardlens.operators.sizing import spread
 from wardlens.operators.star import live_facts
@@ -63,22 +63,22 @@ def store_with_reference_files(spark: SparkSession, data_dir: str) -> TableStore
     return TableStore(spark, store_dir)
 
 
-def store_with_delivery(spark: SparkSession, data_dir: str) -> TableStore:
-    """The operational tables after the delivery has been staged and loaded."""
-    store_dir, staging = as_store(spark, data_dir), scratch_folder(spark, "staging")
+def store_with_delivery(spark: SparkSession, data_dir: str, store_dir: str = "") -> TableStore:
+    """The operational tables, by default the folder's, after the delivery has been loaded."""
+    store_dir, staging = store_dir or as_store(spark, data_dir), scratch_folder(spark, "staging")
     staged_lines(spark, data_dir).withColumn("staged_at", F.now()).write.parquet(staging)
     operations.load_staging(spark, staging, store_dir)
     return TableStore(spark, store_dir)
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the delivery."""
-    return feature_table(delivered_lines(spark, data_dir))
+def features(spark: SparkSession, data_dir: str, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """The columns of the delivery's feature table that the tasks use."""
+    return feature_table(delivered_lines(spark, data_dir), learning.columns_for(tasks))
 
 
 def saved_models(spark: SparkSession, data_dir: str, tasks: Sequence[Task]) -> str:
     """Fit a model for each task on the delivery and return the folder in which they are saved."""
     model_dir = scratch_folder(spark, "models")
-    rows = features(spark, data_dir)
+    rows = features(spark, data_dir, tasks)
     learning.refit_models(learning.model_inputs(rows) if len(tasks) > 1 else rows, model_dir, tasks)
     return model_dir

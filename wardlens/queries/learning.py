@@ -43,7 +43,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row as the severity model's scaled inputs and label code."""
-    return tasks.encode_severity_inputs(features(spark, data_dir))
+    return tasks.encode_severity_inputs(features(spark, data_dir, [tasks.SEVERITY]))
 
 
 def train_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str, task: tasks.Task) -> DataFrame:
-    trial = learning.train_model(task, features(spark, data_dir), scratch_folder(spark, "models"))
+    rows = features(spark, data_dir, [task])
+    trial = learning.train_model(task, rows, scratch_folder(spark, "models"))
     return trial.all_predictions().withColumn("chosen_model", F.lit(trial.chosen))
 
 
