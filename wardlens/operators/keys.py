@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.running import with_rank
 
-# Source ids with at most this many unused numbers per row are shifted; sparser ones are ranked.
-_MOST_GAPS_PER_ROW = 1_000
-
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that comes first in ``order`` for each key.
@@ -22,17 +19,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def with_new_keys(rows: DataFrame, source_id: str, key: str, stored: DataFrame | None) -> DataFrame:
-    """Add ``key``: unique, rising with the unique number ``source_id``, above every stored key.
+    """Add ``key``: the nth row by the unique number ``source_id`` gets the highest stored key + n.
 
-    A row's key depends on its id alone, so a task that is run again gives the same keys. Ids that
-    lie close together are just shifted, which takes no shuffle. Sparse ids are ranked instead,
-    so that they do not use up the range of keys.
+    The keys follow from the set of ids alone, so a task that is run again gives the same ones.
     """
     highest = None if stored is None else stored.agg(F.max(key)).first()[0]
-    first_key = max(highest or 0, 0) + 1
-    least, greatest, count = rows.agg(F.min(source_id), F.max(source_id), F.count("*")).first()
-    if not count or greatest - least <= _MOST_GAPS_PER_ROW * count:
-        numbered = rows.withColumn(key, F.col(source_id).cast("long") - (least or 0))
-    else:
-        numbered = with_rank(rows, [], [source_id], key)
-    return numbered.withColumn(key, F.col(key) + first_key)
+    return with_rank(rows, [], [source_id], key).withColumn(key, F.col(key) + (highest or 0) + 1)

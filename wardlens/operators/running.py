@@ -40,8 +40,8 @@ def with_preceding(
 ) -> DataFrame:
     """Add each measure, taken over the rows with equal ``keys`` that come earlier in ``order``.
 
-    Null is a key like any other. The ``order`` columns hold finite numbers, never null, and
-    together tell the rows of a group apart. ``rows`` is scanned three times but shuffled only
+    Null is a key like any other. The ``order`` columns hold finite numbers or texts, never null,
+    and together tell the rows of a group apart. ``rows`` is scanned three times but shuffled only
     once, so materialize it first if it is costly.
     """
     hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
