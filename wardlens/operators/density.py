@@ -30,6 +30,7 @@ from wardlens.sources.scratch import materialize
 
 NOISE = -1
 
+_POSITION = ["latitude", "longitude"]
 _SETTING = ["eps_km", "min_samples"]
 _CELL = ["eps_km", "ring", "sector"]
 _LINK = ["eps_km", "node", "other"]
@@ -97,6 +98,50 @@ def cluster_nodes(
     return joined.groupBy(*described).agg(F.min("component").alias("root"))
 
 
+def label_by_cores(points: DataFrame, id_column: str, cores: DataFrame, eps_km: float) -> DataFrame:
+    """Add the lowest ``cluster`` among the ``cores`` within ``eps_km`` of each point, else ``NOISE``.
+
+    ``cores`` are the core points of a clustering with that radius, so those of one cell share a
+    cluster. A point meets the boxes of the cells in its reach and never all their sites: where the
+    outermost sites leave the answer open, the box is divided as it is between two dense cells.
+    """
+    known = _numbered_sites(cores.select("cluster", *_POSITION), eps_km, parity=0)
+    cells = materialize(_boxes(known, [*_CELL, "cluster"]), "cells")
+    at = F.col("at")
+    scouts = F.struct(*[at.alias(side) for side in _SIDES])
+    point_box = F.struct(at.alias("low"), at.alias("high"), scouts.alias("scouts"))
+    asked = _numbered_sites(points.select(*_POSITION), eps_km, parity=1)
+
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("ring", "sector", "box")]
+    others = cells.select(F.col("node").alias("other"), "cluster", *renamed)
+    in_reach = with_cells_in_reach(asked, F.col("eps_km"))
+    pairs = lookup(in_reach, others, ["other_ring", "other_sector"], spread_by="node")
+    other_box = F.col("other_box")
+    is_sure = _scouts_touch(point_box, other_box)
+    met = pairs.filter(_may_touch(point_box, other_box)).groupBy("eps_km", "node", *_POSITION).agg(
+        F.min(F.when(is_sure, F.col("cluster"))).alias("sure"),
+        F.collect_list(F.when(~is_sure, F.struct("other", "cluster"))).alias("unsure"),
+    )
+    met = materialize(met, "met")
+
+    doubtful = met.select("*", F.inline("unsure"))
+    doubtful = doubtful.filter(F.col("sure").isNull() | (F.col("cluster") < F.col("sure")))
+    # For the search, each asked position is a cell of its own, in a ring that does not exist.
+    alone = asked.withColumns({"ring": F.lit(-1), "sector": F.col("node")})
+    boxes = alone.withColumns({"box": point_box, "sites": F.lit(1)}).drop("at", *_POSITION)
+    found = _search_links(
+        doubtful.select(*_LINK),
+        known.drop("cluster").unionByName(alone),
+        cells.drop("cluster").unionByName(boxes),
+    )
+    reached = met.select(*_POSITION, F.col("sure").alias("cluster"))
+    if found is not None:
+        reached = reached.union(doubtful.join(found, _LINK, "semi").select(*reached.columns))
+    lowest = materialize(reached.groupBy(*_POSITION).agg(F.min("cluster").alias("cluster")), "labels")
+    labelled = lookup(points, lowest, _POSITION, "left", spread_by=id_column)
+    return labelled.select(*points.columns, F.coalesce("cluster", F.lit(NOISE)).alias("cluster"))
+
+
 def check_settings(radii_km: Sequence[float], min_counts: Sequence[int]) -> None:
     if not all(0 < radius < math.inf for radius in radii_km):
         raise ValueError("the radius must be a number above 0")
@@ -109,6 +154,17 @@ def _sites(points: DataFrame, id_column: str, radii_km: Sequence[float]) -> Data
     positions = points.groupBy("latitude", "longitude").agg(
         F.min(id_column).cast("long").alias("node"), weight.alias("weight")
     )
+    return _on_grid(positions, radii_km)
+
+
+def _numbered_sites(rows: DataFrame, eps_km: float, parity: int) -> DataFrame:
+    """The distinct rows as written sites, whose nodes are all even or all odd."""
+    node = F.monotonically_increasing_id() * 2 + parity
+    positions = rows.distinct().withColumns({"node": node, "weight": F.lit(1)})
+    return materialize(_on_grid(positions, [eps_km]), "sites")
+
+
+def _on_grid(positions: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     radii = F.explode(F.lit(sorted({float(radius) for radius in radii_km})))
     sites = positions.withColumn("at", sphere.unit_vector("latitude", "longitude"))
     sites = with_cell(sites.withColumn("eps_km", radii), F.col("eps_km"))

@@ -1,14 +1,18 @@
-"""The job that finds hotspots in a CSV of points."""
+"""Jobs that find hotspots in a CSV of points, save them, and place new complaints in them."""
 
 import logging
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens import schemas
 from wardlens.operators import hotspots
 from wardlens.operators.cleaning import located_lines
-from wardlens.operators.density import NOISE, check_settings
-from wardlens.plans.deliveries import read_delivery
+from wardlens.operators.density import NOISE, check_settings, label_by_cores
+from wardlens.operators.joins import lookup
+from wardlens.sources.csv_files import read_csv
+from wardlens.sources.documents import write_document
 from wardlens.sources.parquet import write_parquet
 from wardlens.sources.scratch import materialize, scratch_scope
 
@@ -28,15 +32,16 @@ def detect_hotspots(
     output_dir: str,
     eps_km: float = hotspots.RADIUS_KM,
     min_samples: int = hotspots.MIN_COMPLAINTS,
+    numbered_by: Literal["line_no", "complaint_id"] = "line_no",
 ) -> dict[str, int]:
     """Cluster a CSV that has latitude and longitude columns, and report hotspots and noise.
 
     Overwrites the tables ``points``, each with its cluster, and ``hotspots``, with size and centre.
+    Hotspots are numbered in the order of ``numbered_by``, which must tell the points apart.
     """
     check_settings([eps_km], [min_samples])
-    lines = read_delivery(spark, points_csv, required=["latitude", "longitude"])
-    points = complaint_points(lines, "complaint_id")
-    clustered = hotspots.find_hotspots(points, eps_km, min_samples)
+    points = _read_points(spark, points_csv, numbered_by)
+    clustered = hotspots.find_hotspots(points, eps_km, min_samples, numbered_by)
     written = write_parquet(clustered, f"{output_dir}/points", overwrite=True)
     summary = write_parquet(hotspots.summarize(written), f"{output_dir}/hotspots", overwrite=True)
     report = {
@@ -45,3 +50,52 @@ def detect_hotspots(
     }
     log.info("hotspots in %s: %s", points_csv, report)
     return report
+
+
+def save_hotspots(
+    spark: SparkSession,
+    points_csv: str,
+    output_dir: str,
+    eps_km: float = hotspots.RADIUS_KM,
+    min_samples: int = hotspots.MIN_COMPLAINTS,
+    numbered_by: Literal["line_no", "complaint_id"] = "line_no",
+) -> dict[str, int]:
+    """Find the hotspots of a CSV, and save them with their parameters and a JSON ``report``."""
+    counts = detect_hotspots(spark, points_csv, output_dir, eps_km, min_samples, numbered_by)
+    clustered = spark.read.parquet(f"{output_dir}/points")
+    write_document(hotspots.report_document(clustered, eps_km, min_samples), f"{output_dir}/report")
+    parameters = spark.sql("SELECT ? AS eps_km, ? AS min_samples", [float(eps_km), min_samples])
+    write_document(parameters, f"{output_dir}/parameters")
+    return counts
+
+
+@scratch_scope()
+def assign_hotspots(
+    spark: SparkSession, delivery: str, hotspot_dir: str, output_dir: str
+) -> dict[str, int]:
+    """Tell which of the saved hotspots each line of a delivery falls in, changing none of them.
+
+    Overwrites the table ``assignments``, with each line's cluster and that hotspot's size and
+    centre. A line that has no core point within the saved radius is noise.
+    """
+    eps_km = spark.read.json(f"{hotspot_dir}/parameters", "eps_km double").first().eps_km
+    cores = spark.read.parquet(f"{hotspot_dir}/points").filter("is_core")
+    known = spark.read.parquet(f"{hotspot_dir}/hotspots")
+    labelled = label_by_cores(_read_points(spark, delivery), "line_no", cores, eps_km)
+    described = lookup(labelled, known, "cluster", "left", spread_by="line_no").select(
+        "line_no",
+        "complaint_id",
+        "cluster",
+        F.col("complaint_count").alias("hotspot_size"),
+        "centroid_lat",
+        "centroid_long",
+    )
+    written = write_parquet(described, f"{output_dir}/assignments", overwrite=True)
+    is_noise = F.col("cluster") == NOISE
+    counts = [F.count_if(~is_noise).alias("assigned"), F.count_if(is_noise).alias("noise_points")]
+    return written.agg(*counts).first().asDict()
+
+
+def _read_points(spark: SparkSession, path: str, *required: str) -> DataFrame:
+    lines = read_csv(spark, path, schemas.RAW_COMPLAINTS, ["latitude", "longitude", *required])
+    return complaint_points(lines, "complaint_id")

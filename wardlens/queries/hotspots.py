@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import hotspots
 from wardlens.operators.hotspots import MIN_COMPLAINTS, RADIUS_KM
+from wardlens.operators.joins import lookup
 from wardlens.plans import hotspots as jobs
 from wardlens.queries.inputs import as_csv, delivered_lines, facts
+from wardlens.sources.csv_files import write_csv
 from wardlens.sources.documents import write_document
+from wardlens.sources.operational import Operational
 from wardlens.sources.scratch import scratch_folder
 
 
@@ -43,6 +46,16 @@ def hotspot_report(
     )
 
 
+def assign_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the stored complaints' hotspots and return the one that each delivered line is in."""
+    work, source = scratch_folder(spark, "hotspots"), Operational.from_folder(spark, data_dir)
+    known = lookup(source.complaints, source.locations, "location_id", spread_by="complaint_id")
+    write_csv(known.select("complaint_id", "latitude", "longitude"), f"{work}/known")
+    jobs.save_hotspots(spark, f"{work}/known", f"{work}/saved", numbered_by="complaint_id")
+    jobs.assign_hotspots(spark, as_csv(spark, data_dir, "raw_complaints"), f"{work}/saved", work)
+    return spark.read.parquet(f"{work}/assignments")
+
+
 def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotspot's growth and severity week by week."""
     points = _points(spark, data_dir, "created_at", "severity")

@@ -3,6 +3,11 @@
 from wardlens.queries.inputs_sql import LOCATED_LINES, SEVERITY_PERCENT, utc_day, utc_month
 from wardlens.queries.reports_sql import WARD_MONTHS, WARD_SUMMARY
 
+# The great-circle distance between the rows ``a`` and ``b``.
+_KM_APART = """2 * 6371.0 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * pow(sin(radians(a.longitude - b.longitude) / 2), 2))))"""
+
 
 def _clustered(points: str, id_column: str, eps_km: float = 0.75, min_samples: int = 8) -> str:
     """Defines ``clustered``: the rows of ``points`` with ``is_core`` and ``cluster``."""
@@ -14,9 +19,7 @@ near AS (
     SELECT a.site, b.site AS other, b.weight
     FROM sites a JOIN sites b
         ON b.latitude BETWEEN a.latitude - {eps_km / 111} AND a.latitude + {eps_km / 111}
-    WHERE 2 * 6371.0 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
-        + cos(radians(a.latitude)) * cos(radians(b.latitude))
-            * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= {eps_km}),
+    WHERE {_KM_APART} <= {eps_km}),
 core AS (SELECT site FROM near GROUP BY site HAVING sum(weight) >= {min_samples}),
 near_core AS (SELECT site, other FROM near WHERE other IN (SELECT site FROM core)),
 links AS (SELECT * FROM near_core WHERE site IN (SELECT site FROM core)),
@@ -55,6 +58,26 @@ SELECT 0.75::DOUBLE AS eps_km, 8 AS min_samples, count(*) FILTER (cluster >= 0)
     coalesce(list(points ORDER BY points DESC) FILTER (cluster >= 0), []) AS hotspot_sizes
 FROM (SELECT cluster, count(*) AS points FROM clustered GROUP BY cluster)"""
 
+ASSIGN_HOTSPOTS = f"""
+WITH RECURSIVE {LOCATED_LINES},
+known AS (
+    SELECT complaint_id, latitude, longitude FROM complaints JOIN locations USING (location_id)
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+{_clustered("known", "complaint_id")},
+cores AS (SELECT DISTINCT latitude, longitude, cluster FROM clustered WHERE is_core),
+assigned AS (
+    SELECT line_no, min(cluster) AS cluster
+    FROM located a JOIN cores b ON b.latitude BETWEEN a.latitude - 0.007 AND a.latitude + 0.007
+    WHERE {_KM_APART} <= 0.75 GROUP BY line_no)
+SELECT line_no, complaint_id, coalesce(cluster, -1) AS cluster, hotspot_size, centroid_lat,
+    centroid_long
+FROM located LEFT JOIN assigned USING (line_no)
+LEFT JOIN (
+    SELECT cluster, count(*) AS hotspot_size, avg(latitude) AS centroid_lat,
+        avg(longitude) AS centroid_long
+    FROM clustered GROUP BY cluster
+) USING (cluster)"""
+
 EMERGING_HOTSPOTS = f"""
 {_WITH_CLUSTERS},
 weekly AS (
