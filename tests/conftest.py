@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from wardlens.session import SETTINGS
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.maxMetadataStringLength", "400")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -41,6 +42,19 @@ def shuffling(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Collects the physical plan of every Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

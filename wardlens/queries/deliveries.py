@@ -6,13 +6,14 @@ from wardlens import schemas
 from wardlens.operators import cleaning, validation
 from wardlens.plans import deliveries
 from wardlens.queries.inputs import as_csv, delivered_lines
+from wardlens.sources.csv_files import read_csv
 from wardlens.sources.scratch import materialize, scratch_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivery as CSV and read it back typed; unreadable cells become null."""
     delivery = as_csv(spark, data_dir, "raw_complaints")
-    return cleaning.read_cells(deliveries.read_delivery(spark, delivery))
+    return cleaning.read_cells(read_csv(spark, delivery, schemas.RAW_COMPLAINTS))
 
 
 def ingest_staging(spark: SparkSession, data_dir: str) -> DataFrame:
