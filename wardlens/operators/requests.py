@@ -1,6 +1,6 @@
 """The complaint service's calls, answered in bulk: submit, change, look up and list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import domain, schemas
@@ -81,11 +81,14 @@ def assess_submissions(submissions: DataFrame, stored: Operational) -> DataFrame
 
 
 def created_complaints(assessed: DataFrame) -> DataFrame:
-    """The accepted submissions as complaints, not yet graded, assigned or resolved."""
+    """The accepted submissions as complaints, not yet graded, assigned or resolved.
+
+    ``created_by`` is the request that made each.
+    """
     open_fields = [field for field in schemas.COMPLAINTS if field.name not in assessed.columns]
     created = assessed.filter(F.col("outcome") == "created")
     filled = created.withColumns({f.name: F.lit(None).cast(f.dataType) for f in open_fields})
-    return filled.select(*schemas.COMPLAINTS.names)
+    return filled.select(*schemas.COMPLAINTS.names, F.col("request_id").alias("created_by"))
 
 
 def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -95,14 +98,20 @@ def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
     step-by-step fold is needed. Every other status is always accepted and OPEN never ends CLOSED,
     so a complaint is closed exactly if the last status sent *other than OPEN* was CLOSED. Two
     running maxima settle every request, however many one complaint draws.
+
+    A complaint with a ``created_by`` is unknown to the requests before that one.
     """
-    status = F.col("status")
+    status, stored_status = F.col("status"), F.col("stored_status")
+    is_unknown = stored_status.isNull()
     bad_label = ~status.isin(*domain.STATUSES) | ~F.col("severity").isin(*domain.SEVERITIES)
-    sets_status = status.isNotNull() & ~bad_label.eqNullSafe(True)
+    sets_status = status.isNotNull() & ~bad_label.eqNullSafe(True) & ~is_unknown
     sent = F.struct("request_id", "status")
 
-    stored = complaints.select("complaint_id", status.alias("stored_status"))
+    origin = F.col("created_by") if "created_by" in complaints.columns else F.lit(None).cast("long")
+    stored = complaints.select("complaint_id", status.alias("stored_status"), origin.alias("origin"))
     known = lookup(changes, stored, "complaint_id", "left", spread_by="request_id")
+    too_early = F.col("request_id") < F.col("origin")
+    known = known.withColumn("stored_status", F.when(too_early, None).otherwise(stored_status))
     history = with_preceding(
         materialize(known, "changes"),
         ["complaint_id"],
@@ -111,7 +120,6 @@ def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
         last_not_open=greatest(F.when(sets_status & (status != "OPEN"), sent)),
     )
 
-    is_unknown = F.col("stored_status").isNull()
     is_closed = F.coalesce("last_not_open.status", "stored_status") == "CLOSED"
     outcome = first_that_applies(
         {
@@ -138,9 +146,47 @@ def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
         "note",
         F.col("received_at").alias("created_at"),
         F.when(is_applied, F.col("severity")).alias("new_severity"),
+        *changes.drop("request_id", *_BODIES["PATCH"]).columns,
     )
 
 
+def replay_calls(calls: DataFrame, complaints: DataFrame) -> DataFrame:
+    """As :func:`replay_changes` for a log's changes and lookups together, each with its ``verb``.
+
+    A lookup is replayed as a change that sends nothing.
+    """
+    changes, lookups = (
+        requests_of(calls, verb).withColumn("verb", F.lit(verb)) for verb in ("PATCH", "GET")
+    )
+    replayed = replay_changes(changes.unionByName(lookups, allowMissingColumns=True), complaints)
+    is_found = (F.col("verb") == "GET") & (F.col("outcome") == "applied")
+    return replayed.withColumn("outcome", F.when(is_found, "found").otherwise(F.col("outcome")))
+
+
+def responses(submitted: DataFrame, replayed: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Every request's ``outcome`` and, if it succeeded, its complaint as it was just afterwards.
+
+    ``complaints`` has each complaint as it was before the first of the ``replayed`` calls.
+    """
+    effects = {"severity": F.col("new_severity"), "resolved_at": _resolution_stamp()}
+    sent = {name: F.struct("request_id", effect.alias("value")) for name, effect in effects.items()}
+    latest = {f"earlier_{n}": greatest(F.when(effects[n].isNotNull(), sent[n])) for n in effects}
+    succeeded = F.col("outcome").isin("applied", "found")
+    timeline = with_preceding(replayed.filter(succeeded), ["complaint_id"], ["request_id"], **latest)
+    so_far = {name: F.coalesce(effects[name], f"earlier_{name}.value") for name in effects}
+    state = F.struct(F.col("new_status").alias("status"), *[v.alias(n) for n, v in so_far.items()])
+
+    asked = ["request_id", "verb", "outcome", "complaint_id"]
+    states = timeline.select(*asked, state.alias("state"))
+    shown = lookup(states, complaints, "complaint_id", spread_by="request_id", sample_from=replayed)
+    shown = shown.withColumns({name: F.coalesce(f"state.{name}", name) for name in STATE_COLUMNS})
+    created = submitted.withColumn("verb", F.lit("POST"))
+    answered = shown.select(*asked, *SHOWN_COLUMNS)
+    for others in (created.drop("citizen_id"), replayed.filter(~succeeded).select(*asked)):
+        answered = answered.unionByName(others, allowMissingColumns=True)
+    return answered
+
+
 def changed_complaints(complaints: DataFrame, change_log: DataFrame) -> DataFrame:
     """The complaints that have an applied request in the log, as it leaves them.
 
@@ -151,11 +197,10 @@ def changed_complaints(complaints: DataFrame, change_log: DataFrame) -> DataFram
     def latest(value):
         return F.max_by(value, F.when(value.isNotNull(), F.col("request_id")))
 
-    resolves = (F.col("new_status") == "RESOLVED") & (F.col("old_status") != "RESOLVED")
     final_state = F.struct(
         latest(F.col("new_status")).alias("status"),
         latest(F.col("new_severity")).alias("severity"),
-        latest(F.when(resolves, F.col("created_at"))).alias("resolved_at"),
+        latest(_resolution_stamp()).alias("resolved_at"),
     )
     effects = (
         change_log.filter(F.col("outcome") == "applied")
@@ -206,3 +251,9 @@ def list_page(
     page = ranked.filter(F.col("_rank").between(offset, offset + limit - 1))
     position = (F.col("_rank") + 1).cast("long").alias("list_position")
     return page.select("complaint_id", position, *SHOWN_COLUMNS).orderBy("list_position")
+
+
+def _resolution_stamp() -> Column:
+    """In the audit log, the time of a request that takes its complaint into RESOLVED."""
+    resolves = (F.col("new_status") == "RESOLVED") & (F.col("old_status") != "RESOLVED")
+    return F.when(resolves, F.col("created_at"))

@@ -98,6 +98,13 @@ def status_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(replayed.drop("new_severity"), "change-log")
 
 
+def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work through the whole request log in order and return the answer to each request."""
+    store_dir = as_store(spark, data_dir)
+    operations.serve_requests(read_table(spark, data_dir, "complaint_requests"), store_dir)
+    return TableStore(spark, store_dir).read(operations.RESPONSE_LOG)
+
+
 def complaint_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged lookups by complaint id."""
     lookups = requests.requests_of(read_table(spark, data_dir, "complaint_requests"), "GET")

@@ -120,6 +120,55 @@ SELECT request_id, p.complaint_id, user_id AS updated_by,
     old_status, s.status AS new_status, note, received_at AS created_at
 FROM patches p LEFT JOIN states s USING (request_id)"""
 
+SERVE_REQUESTS = f"""
+WITH RECURSIVE
+submitted AS (
+    SELECT *, if(outcome = 'created', (SELECT coalesce(max(complaint_id), 0) FROM complaints)
+        + row_number() OVER (PARTITION BY outcome ORDER BY request_id), NULL) AS complaint_id
+    FROM ({CREATE_COMPLAINTS})),
+known AS (
+    SELECT * FROM complaints
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (request_id, outcome), request_id AS since
+    FROM submitted WHERE outcome = 'created'),
+calls AS (
+    SELECT DISTINCT request_id, verb, complaint_id, received_at,
+        if(verb = 'PATCH', status, NULL) AS sent_status,
+        if(verb = 'PATCH', severity, NULL) AS sent_severity,
+        coalesce(sent_status NOT IN {STATUS_LIST} OR sent_severity NOT IN {SEVERITY_LIST}, false)
+            AS bad_label
+    FROM complaint_requests WHERE verb IN ('PATCH', 'GET')),
+steps AS (
+    SELECT calls.*, row_number() OVER (PARTITION BY complaint_id ORDER BY request_id) AS step
+    FROM calls JOIN known USING (complaint_id) WHERE since IS NULL OR since < request_id),
+states AS (
+    SELECT complaint_id, 0::BIGINT AS step, NULL::BIGINT AS request_id, NULL::VARCHAR AS outcome,
+        status, severity, resolved_at
+    FROM known
+    UNION ALL
+    SELECT s.complaint_id, p.step, p.request_id,
+        CASE WHEN verb = 'GET' THEN 'found' WHEN bad_label THEN 'bad_label'
+             WHEN status = 'CLOSED' AND sent_status = 'OPEN' THEN 'reopen_closed'
+             ELSE 'applied' END AS verdict,
+        if(verdict = 'applied', coalesce(sent_status, status), status),
+        if(verdict = 'applied', coalesce(sent_severity, severity), severity),
+        if(verdict = 'applied' AND sent_status = 'RESOLVED' AND status <> 'RESOLVED',
+            received_at, resolved_at)
+    FROM states s JOIN steps p ON p.complaint_id = s.complaint_id AND p.step = s.step + 1)
+SELECT request_id, verb,
+    coalesce(outcome, if(bad_label, 'bad_label', 'unknown_complaint')) AS outcome,
+    calls.complaint_id, {_SHOWN}
+FROM calls
+LEFT JOIN (SELECT request_id, outcome FROM states) USING (request_id)
+LEFT JOIN (
+    SELECT * EXCLUDE (outcome)
+    FROM states JOIN (SELECT * EXCLUDE (status, severity, resolved_at) FROM known)
+        USING (complaint_id)
+    WHERE outcome IN ('applied', 'found')
+) USING (request_id)
+UNION ALL BY NAME
+SELECT * EXCLUDE (citizen_id), 'POST' AS verb FROM submitted"""
+
 COMPLAINT_LOOKUP = f"""
 SELECT request_id, complaint_id, status IS NOT NULL AS found, {_SHOWN}
 FROM (SELECT DISTINCT request_id, complaint_id FROM complaint_requests WHERE verb = 'GET')
