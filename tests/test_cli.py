@@ -1,9 +1,12 @@
 """The commands, run one after another on one city as an operator would."""
 
+import json
+
 import pytest
 
 from tests.comparison import compare_with_sql, stated_results
-from wardlens import cli
+from tests.rows import values
+from wardlens import cli, schemas
 from wardlens.plans.dashboard import REPORTS
 from wardlens.queries.inputs import as_csv
 from wardlens.sources.store import TableStore
@@ -41,6 +44,40 @@ def test_a_report_on_the_warehouse_equals_that_on_its_source(
     compare_with_sql(spark.read.parquet(f"{tmp_path}/rows").toArrow(), STATED[name][1], awkward_dir)
 
 
+def test_reports_and_the_dashboard_take_a_limit_and_a_ward(run, home, tmp_path):
+    options = ["--limit", 2, "--ward-code", "W017"]
+    expected = {"top_wards": 2, "ward_priority": 2, "ward_summary": 1}
+    for name, rows in expected.items():
+        output = ["--output-dir", tmp_path / name]
+        assert run("report", name, home / "warehouse", *output, *options) == rows
+    written = run("dashboard", home / "store", home / "warehouse", tmp_path, *options)
+    assert len(written) == 9 and expected.items() <= written.items()
+
+
+def test_a_complaint_can_be_listed_and_fetched(run, home):
+    first, second = run("list", home / "store", "--status", "OPEN", "--limit", 2, "--offset", 1)
+    assert first.pop("list_position") == 2 and first["created_at"] >= second["created_at"]
+    assert run("fetch", home / "store", first["complaint_id"]) == {**first, "found": True}
+    assert run("fetch", home / "store", 777777) == {"complaint_id": 777777, "found": False}
+
+
+def test_hotspots_are_reported_for_a_chosen_radius_and_take_in_new_points(spark, run, tmp_path):
+    (tmp_path / "known.csv").write_text("latitude,longitude\n10,70\n10.02,70\n11,70\n")
+    (tmp_path / "new.csv").write_text("latitude,longitude\n10.04,70\n10.06,70\n")
+    saving = ["save-hotspots", tmp_path / "known.csv", tmp_path / "saved", "--min-samples", 2]
+    with pytest.raises(ValueError):
+        run(*saving, "--eps-km", 0)
+    run(*saving, "--eps-km", 3)
+    (written,) = tmp_path.glob("saved/report/*.json")
+    document = json.loads(written.read_text())
+    assert document["parameters"] == {"eps_km": 3, "min_samples": 2}
+    assert (document["noise_points"], document["hotspots"][0]["complaint_count"]) == (1, 2)
+
+    run("assign-hotspots", tmp_path / "new.csv", tmp_path / "saved", tmp_path)
+    assigned = spark.read.parquet(f"{tmp_path}/assignments")
+    assert values(assigned, "line_no", "cluster", "hotspot_size") == [(1, 0, 2), (2, -1, None)]
+
+
 def test_sql_takes_bound_parameters(run, home, capsys):
     statement = "SELECT DISTINCT ward_name FROM priority_queue WHERE ward_code = :ward"
     run("sql", home / "warehouse", statement, "--parameters-json", '{"ward": "W017"}')
@@ -69,7 +106,8 @@ def test_requests_change_the_store_and_compacting_keeps_its_rows(spark, run, awk
 def test_files_staged_by_the_stream_can_be_loaded(run, awkward_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "day.csv").write_text(
-        "header\n777777,2026-01-10 10:00:00,POTHOLE,12.9,77.5,W017,,LOW,OPEN,ROADS,,false\n"
+        f"{','.join(schemas.COMPLAINT_CELLS)}\n"
+        "777777,2026-01-10 10:00:00,POTHOLE,12.9,77.5,W017,,LOW,OPEN,ROADS,,false\n"
     )
     run("adopt", awkward_dir, tmp_path / "store")
     run("watch-files", tmp_path / "landing", tmp_path / "staged", tmp_path / "progress")

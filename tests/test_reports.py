@@ -47,7 +47,7 @@ def test_weights_add_up_to_one(weights):
 
 @pytest.mark.parametrize(("fractional", "middle"), [(False, 0.475), (True, 0.625)])
 def test_ward_scores(three_wards, fractional, middle):
-    scores = priority.leading_wards(priority.ward_scores(three_wards, fractional=fractional))
+    scores = priority.leading_wards(three_wards, fractional=fractional)
     found = [(row["ward_code"], row["priority_score"]) for row in records(scores)]
     assert found == [("W002", middle), ("W003", 0.375), ("W001", 0.33)]
     assert scores.schema["priority_score"].metadata["weights"] == priority.WARD_WEIGHTS

@@ -3,11 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, city, records, table, values
+from tests.rows import at, city, complaints, records, table, values
 from wardlens import cli, queries, schemas
 from wardlens.operators.checks import check_warehouse
+from wardlens.operators.history import history_behind
 from wardlens.plans import dashboard
-from wardlens.plans.warehouse import merge_prediction_files, read_warehouse, refresh_warehouse
+from wardlens.plans.warehouse import (
+    merge_prediction_files,
+    read_warehouse,
+    refresh_warehouse,
+    sync_warehouse,
+)
 from wardlens.sources.store import TableStore
 
 
@@ -44,6 +50,55 @@ def test_a_refresh_only_inserts_and_is_all_or_nothing(spark, tmp_path, monkeypat
     assert facts(spark, tmp_path) == [kept, *added]
 
 
+def test_a_refresh_with_nothing_new_reads_no_history(spark, tmp_path, written_plans):
+    source = city(spark, [{"location_id": 99}, {"created_at": at(400)}])
+    refresh_warehouse(source, str(tmp_path))
+    written_plans.clear()
+    assert not any(refresh_warehouse(source, str(tmp_path)).values())
+    assert not any("period" in plan or "is_repeat" in plan for plan in written_plans)
+
+
+def test_a_late_complaint_brings_in_only_its_own_problems_history(spark):
+    others = [{"location_id": 2}, {"category_id": 2}, {"created_at": at(-70)}]
+    stored = complaints(spark, [{"created_at": at(-30)}, *others, {"created_at": at(100)}])
+    fresh = complaints(spark, [{}, {"created_at": at(400)}])
+    assert values(history_behind(fresh, stored), "complaint_id") == [(1,)]
+
+
+def test_a_sync_corrects_stale_facts_and_keeps_keys_and_predictions(spark, tmp_path):
+    days = [10, 100, 200, 210, 300]
+    rows = [{"created_at": at(day)} for day in days]
+    predicted = table(spark, schemas.PREDICTIONS, [(n, at().date(), n, "LOW", 1.0) for n in (1, 2)])
+    refresh_warehouse(city(spark, rows), str(tmp_path), predicted)
+    before = facts(spark, tmp_path)
+    untouched = TableStore(spark, str(tmp_path)).folders("fact_complaints")[-1]
+
+    rows[1] |= {"status": "RESOLVED", "resolved_at": at(102)}
+    rows[2] |= {"location_id": 2}
+    source = city(spark, [*rows, {"created_at": at(0)}])
+    assert sync_warehouse(source, str(tmp_path)) == {"inserted": 1, "updated": 3, "unchanged": 2}
+
+    after = facts(spark, tmp_path)
+    assert [fact["is_repeat_complaint"] for fact in before] == [False, False, False, True, False]
+    assert [fact["is_repeat_complaint"] for fact in after] == [True] + [False] * 5
+    assert [fact["complaint_key"] for fact in after] == [f["complaint_key"] for f in before] + [6]
+    assert [fact["predicted_severity"] for fact in after] == ["LOW"] * 2 + [None] * 4
+    assert after[1]["resolution_time_days"] == 2
+    assert untouched in TableStore(spark, str(tmp_path)).folders("fact_complaints")
+    assert sync_warehouse(source, str(tmp_path)) == {"inserted": 0, "updated": 0, "unchanged": 6}
+    assert facts(spark, tmp_path) == after
+
+
+def test_kpis_scan_the_facts_once_and_checks_three_times(spark, tmp_path, written_plans):
+    source, home = city(spark, [{}]), f"{tmp_path}/warehouse"
+    refresh_warehouse(source, home)
+    written_plans.clear()
+    dashboard.refresh_kpis(spark, home, f"{tmp_path}/kpis")
+    assert "".join(written_plans).count("/fact_complaints/") == 1
+    check_warehouse(read_warehouse(spark, home), source).write.parquet(f"{tmp_path}/checks")
+    assert written_plans[-1].count("/fact_complaints/") == 3
+
+
 def test_nothing_is_written_without_complaints(spark, tmp_path):
     assert not any(refresh_warehouse(city(spark, []), str(tmp_path)).values())
     assert not list(tmp_path.iterdir())

@@ -15,6 +15,7 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import queries, schemas
+from wardlens.models.candidates import FOREST_DEPTH, MOST_CLASSIFIER_ROWS
 from wardlens.models.scoring import Scorer
 from wardlens.models.tasks import TASKS
 from wardlens.operators import priority
@@ -44,13 +45,21 @@ def ingest(spark: SparkSession, delivery: str, staging: str, quarantine: str | N
     return deliveries.ingest_delivery(spark, delivery, staging, quarantine)
 
 
+def ingest_into_database(
+    spark: SparkSession,
+    delivery: str,
+    url: str,
+    table: str = "staging_complaints",
+    properties_json: str | None = None,
+):
+    """Validate complaint CSV files and append all the valid lines, or none, to a JDBC table."""
+    return deliveries.ingest_into_database(spark, delivery, _database(url, properties_json), table)
+
+
 def handle_requests(spark: SparkSession, request_log: str, store_dir: str):
-    """Create the complaints that a Parquet log of requests submits, then apply its changes."""
+    """Work through a Parquet log of submissions, changes and lookups in their order."""
     log = spark.read.schema(schemas.COMPLAINT_REQUESTS).parquet(request_log)
-    return {
-        "submissions": operations.create_complaints(log, store_dir),
-        "changes": operations.apply_changes(log, store_dir),
-    }
+    return operations.serve_requests(log, store_dir)
 
 
 def extract(
@@ -62,8 +71,7 @@ def extract(
     properties_json: str | None = None,
 ):
     """Copy a JDBC table to Parquet. User and password belong in a local JSON file of properties."""
-    properties = json.loads(Path(properties_json).read_text()) if properties_json else {}
-    return operations.extract_table(spark, Database(url, properties), table, key, output_dir)
+    return operations.extract_table(spark, _database(url, properties_json), table, key, output_dir)
 
 
 def refresh(
@@ -74,6 +82,11 @@ def refresh(
     return warehouse.refresh_warehouse(_source(spark, store_dir), warehouse_dir, lines)
 
 
+def sync(spark: SparkSession, store_dir: str, warehouse_dir: str):
+    """Insert unseen complaints into the star schema and correct the facts that have changed."""
+    return warehouse.sync_warehouse(_source(spark, store_dir), warehouse_dir)
+
+
 def check(spark: SparkSession, store_dir: str, warehouse_dir: str, predictions: str | None = None):
     """Check a warehouse's row counts, nulls and references against its source."""
     lines = warehouse.read_prediction_files(spark, predictions)
@@ -85,16 +98,38 @@ def check(spark: SparkSession, store_dir: str, warehouse_dir: str, predictions:
 def priorities(spark: SparkSession, warehouse_dir: str, limit: int = 10, fractional: bool = False):
     """Rank the wards that need attention first, with the weights and factors behind the scores."""
     facts = warehouse.read_warehouse(spark, warehouse_dir).flat_facts()
-    leading = priority.leading_wards(priority.ward_scores(facts, fractional=fractional), limit)
+    leading = priority.leading_wards(facts, limit, fractional=fractional)
     return {"weights": priority.WARD_WEIGHTS, "rankings": [r.asDict() for r in leading.collect()]}
 
 
-def report(spark: SparkSession, name: str, warehouse_dir: str, output_dir: str | None = None):
-    """Run a named report on a warehouse; show its first rows or write them all as Parquet."""
-    if name not in dashboard.REPORTS:
-        raise LookupError(f"there is no report {name!r}; try {', '.join(dashboard.REPORTS)}")
-    facts = warehouse.read_warehouse(spark, warehouse_dir).flat_facts()
-    return _show_or_write(dashboard.REPORTS[name](facts), output_dir)
+def report(
+    spark: SparkSession,
+    name: str,
+    warehouse_dir: str,
+    output_dir: str | None = None,
+    limit: int | None = None,
+    ward_code: str | None = None,
+):
+    """Run a named report on a warehouse; show its first rows or write them all as Parquet.
+
+    The rankings take a limit, and ward_summary takes a ward code.
+    """
+    loaded = warehouse.read_warehouse(spark, warehouse_dir)
+    rows = dashboard.run_report(name, loaded, limit=limit, ward_code=ward_code)
+    return _show_or_write(rows, output_dir)
+
+
+def export_dashboard(
+    spark: SparkSession,
+    store_dir: str,
+    warehouse_dir: str,
+    output_dir: str,
+    limit: int = 10,
+    ward_code: str | None = None,
+):
+    """Overwrite the nine tables behind the dashboard's pages."""
+    complaints = _source(spark, store_dir).complaints
+    return dashboard.publish_dashboard(complaints, warehouse_dir, output_dir, limit, ward_code)
 
 
 def sql(
@@ -124,18 +159,32 @@ def daily(
 
 
 def train(
-    spark: SparkSession, task: Literal["severity", "resolution_time"], features: str, model_dir: str
+    spark: SparkSession,
+    task: Literal["severity", "resolution_time"],
+    features: str,
+    model_dir: str,
+    forest_depth: int = FOREST_DEPTH,
+    most_classifier_rows: int = MOST_CLASSIFIER_ROWS,
 ):
     """Fit a task's candidates on the feature CSV and save the best."""
     wanted = next(known for known in TASKS if known.name == task)
+    wanted = wanted.tuned(forest_depth=forest_depth, most_classifier_rows=most_classifier_rows)
     trial = learning.train_model(wanted, learning.read_features(spark, features), model_dir)
     return {"chosen_model": trial.chosen, "scores": trial.scores}
 
 
-def evaluate(spark: SparkSession, features: str, output_dir: str):
+def evaluate(
+    spark: SparkSession,
+    features: str,
+    output_dir: str,
+    forest_depth: int = FOREST_DEPTH,
+    most_classifier_rows: int = MOST_CLASSIFIER_ROWS,
+):
     """Compare every candidate with a naive baseline and write the metrics as JSON."""
-    rows = learning.read_features(spark, features)
-    return [row.asDict() for row in learning.evaluate_models(rows, output_dir, features).collect()]
+    tuning = {"forest_depth": forest_depth, "most_classifier_rows": most_classifier_rows}
+    rows, tasks = learning.read_features(spark, features), [task.tuned(**tuning) for task in TASKS]
+    figures = learning.evaluate_models(rows, output_dir, features, tasks)
+    return [row.asDict() for row in figures.collect()]
 
 
 def predict(spark: SparkSession, features: str, model_dir: str, output_dir: str):
@@ -248,19 +297,26 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "seed": operations.seed_lookups,
     "load-reference": operations.load_reference_files,
     "ingest": ingest,
+    "ingest-database": ingest_into_database,
     "transform": deliveries.transform_delivery,
     "load": operations.load_staging,
     "requests": handle_requests,
+    "fetch": operations.fetch_complaint,
+    "list": operations.list_complaints,
     "extract": extract,
     "refresh": refresh,
+    "sync": sync,
     "merge-predictions": warehouse.merge_prediction_files,
     "check": check,
     "kpis": dashboard.refresh_kpis,
+    "dashboard": export_dashboard,
     "priorities": priorities,
     "report": report,
     "sql": sql,
     "daily": daily,
     "hotspots": hotspots.detect_hotspots,
+    "save-hotspots": hotspots.save_hotspots,
+    "assign-hotspots": hotspots.assign_hotspots,
     "features": learning.build_features,
     "train": train,
     "evaluate": evaluate,
@@ -299,25 +355,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session() as spark, scratch_scope():
         outcome = command(spark)
     if outcome is not None:
-        print(json.dumps(outcome, indent=2, ensure_ascii=False))
+        print(json.dumps(outcome, indent=2, ensure_ascii=False, default=str))
 
 
 def _source(spark: SparkSession, store_dir: str) -> Operational:
     return Operational.from_store(TableStore(spark, store_dir))
 
 
+def _database(url: str, properties_json: str | None) -> Database:
+    return Database(url, json.loads(Path(properties_json).read_text()) if properties_json else {})
+
+
 def _show_or_write(result: DataFrame, output_dir: str | None) -> int | None:
     return write_parquet(result, output_dir).count() if output_dir else result.show(truncate=40)
 
 
 def _add_argument(arguments: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    variants = get_args(parameter.annotation) or [parameter.annotation]
+    is_choice = get_origin(parameter.annotation) is Literal
+    accepts = {"choices": variants} if is_choice else {"type": variants[0]}
     if default is parameter.empty:
-        is_choice = get_origin(parameter.annotation) is Literal
-        choices = get_args(parameter.annotation) if is_choice else None
-        arguments.add_argument(parameter.name, choices=choices)
+        arguments.add_argument(parameter.name, **accepts)
     elif default is False:
         arguments.add_argument(flag, action="store_true")
     else:
-        kind = str if default is None else type(default)
-        arguments.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+        arguments.add_argument(flag, default=default, help="default: %(default)s", **accepts)

@@ -15,42 +15,72 @@ def check_warehouse(
     """One row per check with ``rows_checked``, ``violations`` and ``passed``. None raises."""
     facts = star.fact_complaints
     results = [
-        _unmatched("complaint_without_fact", source.complaints, facts, "complaint_id"),
-        _unmatched(
-            "location_without_dimension", source.locations, star.dim_location, "location_id"
-        ),
-        _counted(facts, repeated_complaint_id=F.count("*") - F.count_distinct("complaint_id")),
+        _id_checks(facts, source.complaints, predictions),
+        _reference_checks(star, source),
         _counted(
             facts,
-            null_department=F.count_if(F.col("department_key").isNull()),
-            null_severity=F.count_if(F.col("severity_score").isNull()),
-            negative_duration=F.count_if(F.col("resolution_time_days") < 0),
+            null_department=(F.lit(1), F.col("department_key").isNull().cast("int")),
+            null_severity=(F.lit(1), F.col("severity_score").isNull().cast("int")),
+            negative_duration=(F.lit(1), (F.col("resolution_time_days") < 0).cast("int")),
         ),
     ]
-    for subject in ("date", "location", "category", "department"):
-        dimension, key = getattr(star, f"dim_{subject}"), f"{subject}_key"
-        results.append(_unmatched(f"orphan_{subject}", facts, dimension, key, null_passes=True))
-    if predictions is not None:
-        results.append(_unmatched("prediction_without_fact", predictions, facts, "complaint_id"))
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("violations") == 0)
 
 
-def _counted(rows: DataFrame, **violations: Column) -> DataFrame:
-    named = [count.alias(name) for name, count in violations.items()]
-    counts = rows.agg(F.count("*").alias("rows_checked"), *named)
-    stacked = counts.unpivot("rows_checked", list(violations), "check_name", "violations")
-    return stacked.select("check_name", "rows_checked", "violations")
+def _id_checks(facts: DataFrame, complaints: DataFrame, predictions: DataFrame | None) -> DataFrame:
+    """The checks on complaint ids, from one shuffle that counts each id in every table."""
+    tables = {"facts": facts, "complaints": complaints}
+    in_facts = F.col("facts")
+    is_known = (in_facts > 0) & F.col("complaint_id").isNotNull()
+    checks = {
+        "complaint_without_fact": (F.col("complaints"), F.when(~is_known, F.col("complaints"))),
+        "repeated_complaint_id": (in_facts, in_facts - is_known.cast("int")),
+    }
+    if predictions is not None:
+        tables["predictions"], lines = predictions, F.col("predictions")
+        checks["prediction_without_fact"] = (lines, F.when(~is_known, lines))
+    return _counted(_rows_per_key(tables, "complaint_id"), **checks)
+
 
+def _reference_checks(star: Star, source: Operational) -> DataFrame:
+    """The checks on references to the dimensions, all from one scan of the facts."""
 
-def _unmatched(
-    name: str, rows: DataFrame, target: DataFrame, key: str, null_passes: bool = False
-) -> DataFrame:
-    """Count the rows whose key ``target`` lacks. Counting per key first leaves no hot key."""
-    held = target.select(key).distinct().withColumn("held", F.lit(True))
-    keys = rows.groupBy(key).count().join(held, key, "left")
-    offends = F.col("held").isNull() & ~(F.col(key).isNull() & F.lit(null_passes))
-    return keys.select(
-        F.lit(name).alias("check_name"),
-        F.zeroifnull(F.sum("count")).alias("rows_checked"),
-        F.zeroifnull(F.sum(F.when(offends, F.col("count")))).alias("violations"),
-    )
+    def keys_of(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        pairs = [
+            F.struct(F.lit(check).alias("check"), F.col(key).cast("long").alias("key"))
+            for check, key in columns.items()
+        ]
+        return rows.select(F.inline(F.array(*pairs)))
+
+    subjects = ("date", "location", "category", "department")
+    orphans = {f"orphan_{subject}": f"{subject}_key" for subject in subjects}
+    unloaded = {"location_without_dimension": "location_id"}
+    used = keys_of(star.fact_complaints, orphans).union(keys_of(source.locations, unloaded))
+    held = keys_of(star.dim_location, unloaded)
+    for subject, (check, key) in zip(subjects, orphans.items()):
+        held = held.union(keys_of(getattr(star, f"dim_{subject}"), {check: key}))
+
+    is_unmatched = (F.col("held") == 0) & F.col("key").isNotNull()
+    checked = {name: F.when(F.col("check") == name, F.col("used")) for name in orphans | unloaded}
+    checks = {name: (rows, F.when(is_unmatched, rows)) for name, rows in checked.items()}
+    return _counted(_rows_per_key({"used": used, "held": held}, "check", "key"), **checks)
+
+
+def _rows_per_key(tables: dict[str, DataFrame], *keys: str) -> DataFrame:
+    """Each key with a count of its rows for every table. Unlike a join, this has no hot key."""
+    marked = [rows.select(*keys, F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, marked).groupBy(*keys).agg(*counts)
+
+
+def _counted(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
+    """Add up, for each check, how many rows it has checked and how many violations it found."""
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.zeroifnull(F.sum(checked)).alias("rows_checked"),
+            F.zeroifnull(F.sum(violations)).alias("violations"),
+        )
+        for name, (checked, violations) in checks.items()
+    ]
+    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import domain
-from wardlens.functions.times import MICROS_PER_DAY, add_days, epoch_day, micros_between, utc_date
+from wardlens.functions.times import MICROS_PER_DAY, epoch_day, micros_between, utc_date
 from wardlens.operators.joins import hot_keys, lookup
 from wardlens.operators.running import greatest, total, with_preceding
 from wardlens.sources.scratch import materialize
@@ -41,12 +41,18 @@ def with_repeat_flag(
 def history_behind(
     fresh: DataFrame, complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS
 ) -> DataFrame:
-    """The stretch of ``complaints`` that can make one of ``fresh`` a repeat.
+    """The ``complaints`` that can make one of ``fresh`` a repeat, and few others.
 
-    A daily refresh then shuffles about a month of history rather than all of it.
+    A complaint that comes late thus brings in a stretch of its own problem's history and no more.
     """
-    earliest = fresh.select(add_days(F.min("created_at"), -window_days)).scalar()
-    return complaints.filter(F.col("created_at") >= earliest)
+    return _same_problem_nearby(fresh, complaints, window_days, -1)
+
+
+def history_ahead(
+    fresh: DataFrame, complaints: DataFrame, window_days: int = domain.REPEAT_WINDOW_DAYS
+) -> DataFrame:
+    """The ``complaints`` that one of ``fresh`` can make a repeat, and few others."""
+    return _same_problem_nearby(fresh, complaints, window_days, +1)
 
 
 def repeat_episodes(
@@ -120,6 +126,25 @@ def backlog_history(facts: DataFrame) -> DataFrame:
     return daily.withColumn("backlog", F.sum(F.col("opened") - F.col("ended")).over(days_so_far))
 
 
+def _period(window_days: int) -> Column:
+    return F.floor(epoch_day("created_at") / window_days).alias("period")
+
+
+def _same_problem_nearby(
+    fresh: DataFrame, complaints: DataFrame, window_days: int, step: int
+) -> DataFrame:
+    """The complaints about a fresh one's problem in its period, or in that ``step`` away."""
+    period = _period(window_days)
+    wanted = fresh.select(*_PROBLEM, F.explode(F.array(period, period + step)).alias("period"))
+    wanted = materialize(wanted.distinct(), "periods")
+    # Unlike the join, this bound reaches the scan and lets it skip files.
+    start = F.timestamp_micros(F.min("period") * (window_days * MICROS_PER_DAY))
+    recent = complaints.filter(F.col("created_at") >= wanted.select(start).scalar())
+    keys = [*_PROBLEM, "period"]
+    nearby = lookup(recent.select("*", period), wanted, keys, "semi", spread_by="complaint_id")
+    return nearby.select(*complaints.columns)
+
+
 def _flag_by_window(reports: DataFrame, window_days: int) -> DataFrame:
     by_time = Window.partitionBy(*_PROBLEM).orderBy(F.unix_micros("created_at"))
     previous = F.max("created_at").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
@@ -142,8 +167,7 @@ def _periods(complaints: DataFrame, window_days: int) -> DataFrame:
     No gap within a period can exceed the window, so only a period's first complaints can open an
     episode. The window function thus sees a dozen rows a year even for the busiest location.
     """
-    period = F.floor(epoch_day("created_at") / window_days).alias("period")
-    periods = complaints.groupBy(*_PROBLEM, period).agg(
+    periods = complaints.groupBy(*_PROBLEM, _period(window_days)).agg(
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
         F.count("*").alias("complaint_count"),

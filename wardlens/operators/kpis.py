@@ -1,7 +1,8 @@
 """The figures that the dashboard, the service and the analyst read, all over flat facts.
 
 "Resolved", "backlog" and "critical" mean slightly different things to different readers, so each
-function says which statuses and severities it counts.
+function says which statuses and severities it counts. Those built on :mod:`.tallies` also take
+a tally in place of the facts.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,10 @@ from wardlens.functions.numbers import (
     percent_change,
     ratio_or_zero,
     rounded_mean,
-    rounded_ratio,
     sum_hundredths,
 )
 from wardlens.functions.times import MICROS_PER_DAY, days_between, micros_between
+from wardlens.operators import tallies
 from wardlens.operators.joins import lookup
 from wardlens.operators.star import category_rows, department_rows
 from wardlens.sources.operational import Operational
@@ -34,20 +35,20 @@ _PERCENTILE_ACCURACY = 2_000
 
 def overview(facts: DataFrame, *per: Column | str) -> DataFrame:
     """The executive figures. Resolved means RESOLVED or CLOSED; critical means CRITICAL."""
-    predicted = F.col("predicted_severity")
-    resolved = _count_status(*domain.FINISHED_STATUSES)
-    return facts.groupBy(*per).agg(
-        F.count("*").alias("total_complaints"),
-        _count_status("OPEN").alias("open_complaints"),
-        _count_status("IN_PROGRESS").alias("in_progress_complaints"),
-        resolved.alias("resolved_complaints"),
-        _percent_of_all(resolved).alias("resolution_rate_percent"),
-        rounded_mean("resolution_time_days", 2).alias("avg_actual_resolution_days"),
-        rounded_mean("predicted_resolution_days", 2).alias("avg_predicted_resolution_days"),
-        _count_at_least("CRITICAL").alias("critical_actual_complaints"),
-        F.count_if(predicted == "CRITICAL").alias("critical_predicted_complaints"),
-        F.count_if(_is_predicted_urgent()).alias("high_risk_predicted_complaints"),
-        _percent_of_all(F.count_if("is_repeat_complaint")).alias("repeat_complaint_rate_percent"),
+    return tallies.report(
+        facts,
+        *per,
+        total_complaints=tallies.count(),
+        open_complaints=tallies.count("OPEN"),
+        in_progress_complaints=tallies.count("IN_PROGRESS"),
+        resolved_complaints=tallies.count(*domain.FINISHED_STATUSES),
+        resolution_rate_percent=tallies.percent(*domain.FINISHED_STATUSES),
+        avg_actual_resolution_days=tallies.mean("resolution_time_days", 2),
+        avg_predicted_resolution_days=tallies.mean("predicted_resolution_days", 2),
+        critical_actual_complaints=tallies.count("critical"),
+        critical_predicted_complaints=tallies.count("predicted_critical"),
+        high_risk_predicted_complaints=tallies.count("predicted_urgent"),
+        repeat_complaint_rate_percent=tallies.percent("repeat"),
     )
 
 
@@ -61,14 +62,14 @@ def overview_trend(facts: DataFrame, grain: str = "month") -> DataFrame:
 
 def city_summary(facts: DataFrame) -> DataFrame:
     """The service's summary. Resolved means RESOLVED alone; backlog means OPEN or IN_PROGRESS."""
-    resolved = _count_status("RESOLVED")
-    per_thousand_half_even = F.rint(F.try_divide(resolved * 1000, F.count("*")))
-    return facts.agg(
-        F.count("*").alias("total_complaints"),
-        resolved.alias("resolved"),
-        _count_status(*domain.UNRESOLVED_STATUSES).alias("backlog"),
-        rounded_mean("resolution_time_days", 2).alias("avg_resolution_days"),
-        (per_thousand_half_even / 10).alias("resolution_rate_pct"),
+    per_thousand_half_even = F.rint(F.try_divide(tallies.count("RESOLVED") * 1000, tallies.count()))
+    return tallies.report(
+        facts,
+        total_complaints=tallies.count(),
+        resolved=tallies.count("RESOLVED"),
+        backlog=tallies.count(*domain.UNRESOLVED_STATUSES),
+        avg_resolution_days=tallies.mean("resolution_time_days", 2),
+        resolution_rate_pct=per_thousand_half_even / 10,
     )
 
 
@@ -76,17 +77,19 @@ def ward_summary(facts: DataFrame, ward_code: str | None = None) -> DataFrame:
     """One ward's figures, or every ward's. Critical means HIGH or worse; backlog means OPEN."""
     if ward_code is not None:
         facts = facts.filter(F.col("ward_code") == ward_code)
-    return facts.groupBy(*WARD).agg(
-        F.count("*").alias("complaints"),
-        _count_at_least("HIGH").alias("critical"),
-        _count_status("OPEN").alias("backlog"),
-        rounded_mean("resolution_time_days", 1).alias("avg_resolution_days"),
+    return tallies.report(
+        facts,
+        *WARD,
+        complaints=tallies.count(),
+        critical=tallies.count("urgent"),
+        backlog=tallies.count("OPEN"),
+        avg_resolution_days=tallies.mean("resolution_time_days", 1),
     )
 
 
 def busiest(facts: DataFrame, per: Sequence[str] = WARD, limit: int = 10) -> DataFrame:
     """The groups with the most complaints; ties go to the lowest label."""
-    counts = facts.groupBy(*per).agg(F.count("*").alias("complaint_count"))
+    counts = tallies.report(facts, *per, complaint_count=tallies.count())
     return counts.orderBy(F.desc("complaint_count"), *per).limit(limit)
 
 
@@ -156,6 +159,10 @@ def ward_months(facts: DataFrame, *measures: Column, ward: Sequence[str] = WARD)
     monthly = facts.groupBy(*ward, F.trunc("full_date", "month").alias("month")).agg(
         F.count("*").alias("complaint_count"), *measures
     )
+    return with_previous_month(monthly, ward)
+
+
+def with_previous_month(monthly: DataFrame, ward: Sequence[str]) -> DataFrame:
     previous = F.lag("complaint_count").over(Window.partitionBy(*ward).orderBy("month"))
     return monthly.withColumn("prev_month_count", previous)
 
@@ -291,7 +298,3 @@ def _count_status(*statuses: str) -> Column:
 
 def _count_at_least(severity: str) -> Column:
     return F.count_if(F.col("severity_score") >= domain.SEVERITY_SCORES[severity])
-
-
-def _percent_of_all(count: Column) -> Column:
-    return rounded_ratio(count * 100, F.count("*"), 2)

@@ -10,16 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.labels import first_that_applies
-from wardlens.functions.numbers import (
-    exact_mean,
-    min_max_scaled,
-    ratio_or_zero,
-    rounded_mean,
-    rounded_ratio,
-    rounded_score,
-    sum_hundredths,
-)
-from wardlens.operators.kpis import WARD, latest_growth, ward_months
+from wardlens.functions.numbers import min_max_scaled, rounded_ratio, rounded_score
+from wardlens.operators import tallies
+from wardlens.operators.kpis import WARD, latest_growth, with_previous_month
 
 # Weights of the factors in a ward's score.
 WARD_WEIGHTS = {
@@ -75,8 +68,9 @@ def ward_score_parts(
     return listed.withColumn("points", F.col("value") * F.col("weight"))
 
 
-def leading_wards(scores: DataFrame, limit: int = 10) -> DataFrame:
-    """The wards that need attention first; ties go to the lowest code."""
+def leading_wards(facts: DataFrame, limit: int = 10, *, fractional: bool = False) -> DataFrame:
+    """The wards that need attention first, with their scores; ties go to the lowest code."""
+    scores = ward_scores(facts, fractional=fractional)
     return scores.orderBy(F.desc("priority_score"), *WARD).limit(limit)
 
 
@@ -113,64 +107,51 @@ def weighted_sum(factors: Mapping[str, Column], weights: Mapping[str, float]) ->
 def _ward_factors(facts: DataFrame, fractional: bool) -> DataFrame:
     """Each ward with the struct of its six ``factors``, all from 0 to 1."""
     ward = [*WARD, "population"]
-    sums = {
-        "severity_sum": sum_hundredths("severity_score"),
-        "graded": F.count("severity_score"),
-        "days_sum": sum_hundredths("resolution_time_days"),
-        "timed": F.count("resolution_time_days"),
-        "repeats": F.count_if("is_repeat_complaint"),
-    }
-    monthly = ward_months(facts, *[value.alias(name) for name, value in sums.items()], ward=ward)
-    totals = monthly.groupBy(*ward).agg(
-        *[F.sum(name).alias(name) for name in [*sums, "complaint_count"]],
-        latest_growth().alias("exact_growth"),
-        latest_growth(places=1).alias("growth_pct"),
-    )
+    monthly = tallies.tally(facts, *ward, F.trunc("full_date", "month").alias("month"))
+    monthly = with_previous_month(monthly.withColumn("complaint_count", tallies.count()), ward)
+    growth = {"exact_growth": latest_growth(), "growth_pct": latest_growth(places=1)}
+    whole_ward = Window.partitionBy(*ward)
+    grown = monthly.withColumns({name: value.over(whole_ward) for name, value in growth.items()})
+    totals = tallies.tally(grown, *ward, *growth)
 
     def scaled(value: Column, top_only: bool = False) -> Column:
         share = min_max_scaled(value, _over_all(F.min(value)), _over_all(F.max(value)))
         return F.floor(share).cast("double") if top_only else share
 
-    count = F.col("complaint_count")
     factors = {
-        "severity": ratio_or_zero(F.col("severity_sum"), F.col("graded") * 100),
-        "frequency": scaled(count, top_only=not fractional),
+        "severity": F.zeroifnull(tallies.mean("severity_score")),
+        "frequency": scaled(tallies.count(), top_only=not fractional),
         "growth": scaled(F.col("exact_growth")),
-        "repeat": F.col("repeats") / count,
+        "repeat": tallies.count("repeat") / tallies.count(),
         "population": scaled(F.col("population").cast("long"), top_only=not fractional),
-        "delay": scaled(F.try_divide("days_sum", "timed")),
+        "delay": scaled(tallies.mean("resolution_time_days")),
     }
     return totals.select(
         *WARD,
         "growth_pct",
-        rounded_ratio(F.col("repeats") * 100, count, 2).alias("repeat_rate_percent"),
+        tallies.percent("repeat").alias("repeat_rate_percent"),
         F.struct(*[value.alias(name) for name, value in factors.items()]).alias("factors"),
     )
 
 
 def _group_scores(facts: DataFrame, keys: Sequence[str], weights: Mapping[str, float]) -> DataFrame:
     """Volume and delay count relative to the highest group. A null mean gives no score."""
-    count, repeats = F.count("*"), F.count_if("is_repeat_complaint")
-    exact = F.struct(
-        exact_mean("severity_score").alias("severity"),
-        (repeats / count).alias("repeat"),
-        exact_mean("resolution_time_days").alias("days"),
-    )
-    groups = facts.groupBy(*keys).agg(
-        count.alias("complaint_count"),
-        rounded_mean("severity_score", 3).alias("severity_score"),
-        rounded_ratio(repeats * 100, count, 2).alias("repeat_rate_percent"),
-        rounded_mean("resolution_time_days", 2).alias("avg_resolution_days"),
-        exact.alias("exact"),
-    )
+    count, days = tallies.count(), tallies.mean("resolution_time_days")
     factors = {
-        "severity": F.col("exact.severity"),
-        "frequency": F.col("complaint_count") / _over_all(F.max("complaint_count")),
-        "repeat": F.col("exact.repeat"),
-        "delay": F.try_divide("exact.days", _over_all(F.max("exact.days"))),
+        "severity": tallies.mean("severity_score"),
+        "frequency": count / _over_all(F.max(count)),
+        "repeat": tallies.count("repeat") / count,
+        "delay": F.try_divide(days, _over_all(F.max(days))),
     }
-    score = rounded_score(weighted_sum(factors, weights), 3)
-    return groups.withColumn("priority_score", score).drop("exact")
+    return tallies.report(
+        facts,
+        *keys,
+        complaint_count=count,
+        severity_score=tallies.mean("severity_score", 3),
+        repeat_rate_percent=tallies.percent("repeat"),
+        avg_resolution_days=tallies.mean("resolution_time_days", 2),
+        priority_score=rounded_score(weighted_sum(factors, weights), 3),
+    )
 
 
 def _over_all(aggregate: Column) -> Column:

@@ -2,23 +2,28 @@
 
 from collections.abc import Callable
 from functools import partial
+from inspect import signature
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlens.operators import history, hotspots, kpis, priority
+from wardlens.operators import history, hotspots, kpis, priority, tallies
 from wardlens.operators.star import Star
 from wardlens.plans.warehouse import read_warehouse
 from wardlens.session import concurrently
 from wardlens.sources.parquet import write_parquet
+from wardlens.sources.scratch import materialize, scratch_scope
 
-# The reports that need nothing but flat facts, by name.
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# The reports by name. Each takes flat facts, and some take parameters too.
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     "backlog_history": history.backlog_history,
     "category_priority": priority.category_scores,
     "category_trend": kpis.category_trend,
     "city_summary": kpis.city_summary,
     "dashboard_overview": kpis.overview,
     "department_backlog": kpis.department_backlog,
+    "department_performance": kpis.department_performance,
     "distinct_reporters_approx": kpis.distinct_reporters,
     "high_risk_complaints": kpis.high_risk_complaints,
     "kpi_slices": kpis.slices,
@@ -32,10 +37,21 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "ward_category_priority": priority.ward_category_scores,
     "ward_monthly_trend": kpis.ward_monthly_trend,
     "ward_performance": lambda facts: kpis.overview(facts, *kpis.WARD),
+    "ward_priority": priority.leading_wards,
     "ward_ranking": kpis.ward_ranking,
     "ward_summary": kpis.ward_summary,
 }
 KPI_TABLES = ("dashboard_overview", "city_summary", "top_wards", "priority_queue")
+# The dashboard's tables that follow from a tally per ward and month, and those that do not.
+_TALLIED_PAGES = (
+    "dashboard_overview",
+    "kpi_trend",
+    "top_wards",
+    "ward_summary",
+    "ward_performance",
+    "ward_priority",
+)
+_DETAILED_PAGES = ("location_density", "department_performance", "high_risk_complaints")
 VIEWS = ("category_priority", "ward_category_priority", "priority_queue", "dashboard_overview")
 
 WARD_AGAINST_CITY_SQL = """
@@ -51,15 +67,58 @@ WHERE ward.ward_code = :ward_code
 """
 
 
+def run_report(
+    name: str, warehouse: Star, facts: DataFrame | None = None, **parameters: Any
+) -> DataFrame:
+    """A named report, given those of the ``parameters`` that it takes and that are not None.
+
+    ``facts`` may stand in for the warehouse's flat facts, as a tally of them does for some
+    reports. Open complaints age until ``as_of``, by default the creation of the newest fact.
+    """
+    if name not in REPORTS:
+        raise LookupError(f"there is no report {name!r}; try {', '.join(REPORTS)}")
+    report = REPORTS[name]
+    if name == "department_performance":
+        newest = warehouse.fact_complaints.select(F.max("created_at")).scalar()
+        report = partial(report, departments=warehouse.dim_department, as_of=newest)
+    taken = signature(report).parameters
+    given = {key: value for key, value in parameters.items() if key in taken and value is not None}
+    return report(warehouse.flat_facts() if facts is None else facts, **given)
+
+
+@scratch_scope()
 def refresh_kpis(spark: SparkSession, warehouse_dir: str, output_dir: str) -> dict[str, int]:
-    """Overwrite the four KPI tables from one state of the warehouse; return their row counts."""
+    """Overwrite the four KPI tables from one scan of the warehouse; return their row counts."""
     facts = read_warehouse(spark, warehouse_dir).flat_facts()
+    tallied = materialize(tallies.tally(facts, *kpis.WARD, "population", "category_name"), "tally")
+    return _write_all({name: REPORTS[name](tallied) for name in KPI_TABLES}, spark, output_dir)
 
-    def write(name: str) -> int:
-        return write_parquet(REPORTS[name](facts), f"{output_dir}/{name}", overwrite=True).count()
 
-    counts = concurrently(spark, *[partial(write, name) for name in KPI_TABLES])
-    return dict(zip(KPI_TABLES, counts))
+@scratch_scope()
+def publish_dashboard(
+    complaints: DataFrame,
+    warehouse_dir: str,
+    output_dir: str,
+    limit: int = 10,
+    ward_code: str | None = None,
+) -> dict[str, int]:
+    """Overwrite the dashboard's nine tables from one state of the warehouse; count their rows.
+
+    ``limit`` is the length of the two rankings, and ``ward_code`` narrows ``ward_summary``. Open
+    complaints age until the newest of ``complaints``, which need not have become a fact.
+    """
+    spark = complaints.sparkSession
+    warehouse = read_warehouse(spark, warehouse_dir)
+    facts = warehouse.flat_facts()
+    month = F.trunc("full_date", "month").alias("full_date")
+    tallied = materialize(tallies.tally(facts, *kpis.WARD, "population", month), "tally")
+    inputs = dict.fromkeys(_TALLIED_PAGES, tallied) | dict.fromkeys(_DETAILED_PAGES, facts)
+    as_of = complaints.select(F.max("created_at")).scalar()
+    tables = {
+        name: run_report(name, warehouse, rows, limit=limit, ward_code=ward_code, as_of=as_of)
+        for name, rows in inputs.items()
+    }
+    return _write_all(tables, spark, output_dir)
 
 
 def register_views(warehouse: Star) -> None:
@@ -73,3 +132,10 @@ def register_views(warehouse: Star) -> None:
 def compare_ward_with_city(spark: SparkSession, ward_code: str) -> DataFrame:
     """A ward's queue entries beside the city's scores. The code is bound, never spliced in."""
     return spark.sql(WARD_AGAINST_CITY_SQL, args={"ward_code": ward_code})
+
+
+def _write_all(tables: dict[str, DataFrame], spark: SparkSession, folder: str) -> dict[str, int]:
+    def write(name: str) -> int:
+        return write_parquet(tables[name], f"{folder}/{name}", overwrite=True).count()
+
+    return dict(zip(tables, concurrently(spark, *[partial(write, name) for name in tables])))

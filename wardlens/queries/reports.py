@@ -20,7 +20,7 @@ def ward_priority(spark: SparkSession, data_dir: str, *, limit: int = 10) -> Dat
     The weights are logged and travel with the result, in the metadata of ``priority_score``.
     """
     log.info("ward priority weights: %s", priority.WARD_WEIGHTS)
-    return priority.leading_wards(priority.ward_scores(facts(spark, data_dir, repeats=True)), limit)
+    return priority.leading_wards(facts(spark, data_dir, repeats=True), limit)
 
 
 def ward_priority_fractional(spark: SparkSession, data_dir: str) -> DataFrame:

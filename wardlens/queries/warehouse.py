@@ -4,12 +4,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from wardlens.operators import corrections
 from wardlens.operators.checks import check_warehouse
 from wardlens.operators.predictions import MERGED_COLUMNS, PREDICTED_COLUMNS
-from wardlens.plans import dashboard, warehouse
+from wardlens.plans import dashboard, operations, warehouse
 from wardlens.plans.daily import DailyRun
-from wardlens.plans.operations import LOCATION_SOURCES
 from wardlens.queries.inputs import (
     as_csv,
     as_store,
@@ -22,6 +23,19 @@ from wardlens.sources.parquet import read_table
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.store import TableStore
 
+# The column that tells the rows of each dashboard table apart.
+_DASHBOARD_KEYS = {
+    "dashboard_overview": None,
+    "kpi_trend": "month",
+    "top_wards": "ward_code",
+    "ward_summary": "ward_code",
+    "ward_performance": "ward_code",
+    "ward_priority": "ward_code",
+    "location_density": "location_id",
+    "department_performance": "department_name",
+    "high_risk_complaints": "complaint_id",
+}
+
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse and return its facts with their keys and labels."""
@@ -66,6 +80,31 @@ def refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, apply the changes and the delivery to its source, and bring it up to date.
+
+    Each fact says what happened to it and which key it had before.
+    """
+
+    def changed_source() -> TableStore:
+        store_dir = as_store(spark, data_dir)
+        operations.apply_changes(read_table(spark, data_dir, "complaint_requests"), store_dir)
+        return store_with_delivery(spark, data_dir, store_dir)
+
+    warehouse_dir, store = concurrently(spark, lambda: _loaded(spark, data_dir), changed_source)
+    earlier = warehouse.read_warehouse(spark, warehouse_dir).fact_complaints
+    warehouse.sync_warehouse(Operational.from_store(store), warehouse_dir)
+    facts = warehouse.read_warehouse(spark, warehouse_dir).fact_complaints
+    return facts.join(corrections.as_before(earlier), "complaint_id", "left").select(
+        "complaint_id",
+        "complaint_key",
+        F.col("before.complaint_key").alias("previous_key"),
+        corrections.kind_of_change(),
+        *corrections.REPORTED_COLUMNS,
+        *PREDICTED_COLUMNS,
+    )
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the date dimension from the days on which complaints were created, and return it."""
     store = TableStore(spark, scratch_folder(spark, "warehouse"))
@@ -88,7 +127,8 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store_with_reference_files(spark, data_dir),
     )
     load(Operational.from_store(updated), 2)
-    traced = store.read("dim_location").join(updated.read(LOCATION_SOURCES), "location_id", "left")
+    sources = updated.read(operations.LOCATION_SOURCES)
+    traced = store.read("dim_location").join(sources, "location_id", "left")
     return traced.select(
         F.col("refresh_no").alias("load_no"),
         F.coalesce("line_no", "location_id").alias("source_id"),
@@ -139,6 +179,25 @@ def refresh_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, written))
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the dashboard's tables from a warehouse and return every number that they hold."""
+    output = scratch_folder(spark, "dashboard")
+
+    def numbers(name: str) -> DataFrame:
+        table, key = spark.read.parquet(f"{output}/{name}"), _DASHBOARD_KEYS[name]
+        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+        cells = table.select(
+            F.lit(name).alias("table_name"),
+            (F.col(key) if key else F.lit("all")).cast("string").alias("row_key"),
+            *[F.col(measure).cast("double") for measure in numeric if measure != key],
+        )
+        return cells.unpivot(["table_name", "row_key"], None, "measure", "value")
+
+    complaints = read_table(spark, data_dir, "complaints")
+    written = dashboard.publish_dashboard(complaints, _loaded(spark, data_dir), output)
+    return reduce(DataFrame.unionByName, map(numbers, written))
+
+
 def sql_views(spark: SparkSession, data_dir: str, *, ward_code: str = "W017") -> DataFrame:
     """Register the tables and views, and ask in SQL how a ward compares with the city."""
     dashboard.register_views(warehouse.read_warehouse(spark, _loaded(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from wardlens.queries import reports_sql
 from wardlens.queries.inputs_sql import LOADED_COMPLAINTS, facts_of, mean_of, utc_day
-from wardlens.queries.operations_sql import REFERENCE_FILES
+from wardlens.queries.operations_sql import REFERENCE_FILES, REPLAYED_CHANGES
 
 _KEPT_VALUES = """date_key, location_id, category_name, severity_score, resolution_time_days,
     status, is_repeat_complaint"""
@@ -19,6 +19,24 @@ UNION ALL
 (WITH {LOADED_COMPLAINTS}, {facts_of("loaded")}
  SELECT complaint_id, 2, {_KEPT_VALUES} FROM facts WHERE inserted)"""
 
+_SYNCED = "date_key, severity_score, resolution_time_days, status, is_repeat_complaint"
+
+SYNC_WAREHOUSE = f"""
+WITH RECURSIVE {REPLAYED_CHANGES}, {LOADED_COMPLAINTS},
+changed AS (
+    SELECT l.* REPLACE (coalesce(f.status, l.status) AS status,
+        coalesce(f.severity, l.severity) AS severity,
+        coalesce(f.resolved_at, l.resolved_at) AS resolved_at)
+    FROM loaded l LEFT JOIN final_states f USING (complaint_id)),
+earlier AS (WITH {facts_of()} SELECT complaint_id, struct_pack({_SYNCED}) AS was FROM facts),
+later AS (WITH {facts_of("changed")} SELECT * FROM facts)
+SELECT complaint_id, {_SYNCED},
+    CASE WHEN inserted THEN 'inserted' WHEN was IS DISTINCT FROM struct_pack({_SYNCED})
+         THEN 'updated' ELSE 'unchanged' END AS change,
+    if(inserted, NULL, predicted_severity) AS predicted_severity,
+    if(inserted, NULL, predicted_resolution_days) AS predicted_resolution_days
+FROM later LEFT JOIN earlier USING (complaint_id)"""
+
 DIM_DATE = f"""
 SELECT strftime(full_date, '%Y%m%d')::INTEGER AS date_key, full_date,
     day(full_date)::INTEGER AS day, month(full_date)::INTEGER AS month,
@@ -75,6 +93,26 @@ REFRESH_KPIS = " UNION ALL ".join(
     ]
 )
 
+# The table of high-risk complaints has one number; in the others, all but the labels are numbers.
+PUBLISH_DASHBOARD = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, * FROM (
+        SELECT {key}::VARCHAR AS row_key, COLUMNS({numbers})::DOUBLE
+        FROM ({getattr(reports_sql, name.upper())})
+    ) UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE row_key)))"""
+    for name, key, numbers in [
+        ("dashboard_overview", "'all'", "*"),
+        ("kpi_trend", "month", "* EXCLUDE month"),
+        ("top_wards", "ward_code", "* EXCLUDE (ward_code, ward_name)"),
+        ("ward_summary", "ward_code", "* EXCLUDE (ward_code, ward_name)"),
+        ("ward_performance", "ward_code", "* EXCLUDE (ward_code, ward_name)"),
+        ("ward_priority", "ward_code", "* EXCLUDE (ward_code, ward_name)"),
+        ("location_density", "location_id", "* EXCLUDE (location_id, ward_code)"),
+        ("department_performance", "department_name", "* EXCLUDE department_name"),
+        ("high_risk_complaints", "complaint_id", "'predicted_resolution_days'"),
+    ]
+)
+
 SQL_VIEWS = f"""
 SELECT category_name, ward.complaint_count, ward.priority_score, priority_level,
     city.priority_score AS city_priority_score,
