@@ -80,7 +80,8 @@ def test_a_table_keeps_few_folders_over_many_batches(spark, tmp_path, monkeypatc
     monkeypatch.setattr(sinks, "MOST_FOLDERS", 4)
     store = TableStore(spark, str(tmp_path))
     for batch in range(14):
-        sinks.append_and_merge(store, "ids", spark.range(batch * 500, batch * 500 + 500, 1, 1), "id")
+        ids = spark.range(batch * 500, batch * 500 + 500, 1, 1)
+        sinks.append_and_merge(store, "ids", ids, "id")
         assert len(store.folders("ids")) <= 4
     assert values(store.read("ids"), "id") == values(spark.range(7000), "id")
 

@@ -99,7 +99,7 @@ def cluster_nodes(
 
 
 def label_by_cores(points: DataFrame, id_column: str, cores: DataFrame, eps_km: float) -> DataFrame:
-    """Add the lowest ``cluster`` among the ``cores`` within ``eps_km`` of each point, else ``NOISE``.
+    """Add the lowest ``cluster`` of the ``cores`` within ``eps_km`` of a point, else ``NOISE``.
 
     ``cores`` are the core points of a clustering with that radius, so those of one cell share a
     cluster. A point meets the boxes of the cells in its reach and never all their sites: where the
@@ -137,8 +137,8 @@ def label_by_cores(points: DataFrame, id_column: str, cores: DataFrame, eps_km:
     reached = met.select(*_POSITION, F.col("sure").alias("cluster"))
     if found is not None:
         reached = reached.union(doubtful.join(found, _LINK, "semi").select(*reached.columns))
-    lowest = materialize(reached.groupBy(*_POSITION).agg(F.min("cluster").alias("cluster")), "labels")
-    labelled = lookup(points, lowest, _POSITION, "left", spread_by=id_column)
+    lowest = reached.groupBy(*_POSITION).agg(F.min("cluster").alias("cluster"))
+    labelled = lookup(points, materialize(lowest, "labels"), _POSITION, "left", spread_by=id_column)
     return labelled.select(*points.columns, F.coalesce("cluster", F.lit(NOISE)).alias("cluster"))
 
 

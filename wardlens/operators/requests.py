@@ -108,7 +108,9 @@ def replay_changes(changes: DataFrame, complaints: DataFrame) -> DataFrame:
     sent = F.struct("request_id", "status")
 
     origin = F.col("created_by") if "created_by" in complaints.columns else F.lit(None).cast("long")
-    stored = complaints.select("complaint_id", status.alias("stored_status"), origin.alias("origin"))
+    stored = complaints.select(
+        "complaint_id", status.alias("stored_status"), origin.alias("origin")
+    )
     known = lookup(changes, stored, "complaint_id", "left", spread_by="request_id")
     too_early = F.col("request_id") < F.col("origin")
     known = known.withColumn("stored_status", F.when(too_early, None).otherwise(stored_status))
@@ -172,7 +174,8 @@ def responses(submitted: DataFrame, replayed: DataFrame, complaints: DataFrame)
     sent = {name: F.struct("request_id", effect.alias("value")) for name, effect in effects.items()}
     latest = {f"earlier_{n}": greatest(F.when(effects[n].isNotNull(), sent[n])) for n in effects}
     succeeded = F.col("outcome").isin("applied", "found")
-    timeline = with_preceding(replayed.filter(succeeded), ["complaint_id"], ["request_id"], **latest)
+    accepted = replayed.filter(succeeded)
+    timeline = with_preceding(accepted, ["complaint_id"], ["request_id"], **latest)
     so_far = {name: F.coalesce(effects[name], f"earlier_{name}.value") for name in effects}
     state = F.struct(F.col("new_status").alias("status"), *[v.alias(n) for n, v in so_far.items()])
 
