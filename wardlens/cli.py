@@ -15,7 +15,7 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import queries, schemas
-from wardlens.models.candidates import FOREST_DEPTH, MOST_CLASSIFIER_ROWS
+from wardlens.models.candidates import MOST_CLASSIFIER_ROWS
 from wardlens.models.scoring import Scorer
 from wardlens.models.tasks import TASKS
 from wardlens.operators import priority
@@ -163,7 +163,7 @@ def train(
     task: Literal["severity", "resolution_time"],
     features: str,
     model_dir: str,
-    forest_depth: int = FOREST_DEPTH,
+    forest_depth: int | None = None,
     most_classifier_rows: int = MOST_CLASSIFIER_ROWS,
 ):
     """Fit a task's candidates on the feature CSV and save the best."""
@@ -177,7 +177,7 @@ def evaluate(
     spark: SparkSession,
     features: str,
     output_dir: str,
-    forest_depth: int = FOREST_DEPTH,
+    forest_depth: int | None = None,
     most_classifier_rows: int = MOST_CLASSIFIER_ROWS,
 ):
     """Compare every candidate with a naive baseline and write the metrics as JSON."""
