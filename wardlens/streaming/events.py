@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener, StreamingQueryManager
 
 from wardlens.operators.events import (
     EVENT_FIELDS,
@@ -114,15 +114,16 @@ def deduplicate_recent(
         .drop("_salt")
     )
     name = f"deduplicate into {table_dir}"
-    messages.sparkSession.streams.addListener(_LateMessageReport(name))
+    streams = messages.sparkSession.streams
+    streams.addListener(_LateMessageReport(streams, name))
     return start_into_table(kept, table_dir, checkpoint_dir, interval, name)
 
 
 class _LateMessageReport(StreamingQueryListener):
     """Warns of the messages that the watermark of the named query has dropped."""
 
-    def __init__(self, name: str):
-        self._name, self._run_id = name, None
+    def __init__(self, streams: StreamingQueryManager, name: str):
+        self._streams, self._name, self._run_id = streams, name, None
 
     def onQueryStarted(self, event) -> None:
         if event.name == self._name and self._run_id is None:
@@ -134,7 +135,8 @@ class _LateMessageReport(StreamingQueryListener):
             log.warning("%s: dropped %d messages that came too late", self._name, dropped)
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        if event.runId == self._run_id:
+            self._streams.removeListener(self)
 
 
 def _keep_winners(store: TableStore, name: str, events: DataFrame) -> tuple[DataFrame, DataFrame]:
