@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import records, table, values
 from wardlens.operators import hotspots
+from wardlens.operators.density import label_by_cores
 from wardlens.plans.hotspots import detect_hotspots
 from wardlens.sources.documents import write_document
 
@@ -19,20 +20,24 @@ def points(spark, positions):
     return table(spark, "line_no long, latitude double, longitude double", rows)
 
 
-def all_pairs_dbscan(positions, eps_km, min_samples):
+def neighbours(positions, eps_km):
     north, east = np.radians(np.array(positions)).T
     haversine = np.sin((north[:, None] - north) / 2) ** 2
     haversine += np.cos(north[:, None]) * np.cos(north) * np.sin((east[:, None] - east) / 2) ** 2
-    near = 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= eps_km
+    return 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= eps_km
+
+
+def all_pairs_dbscan(positions, eps_km, min_samples):
+    near = neighbours(positions, eps_km)
     is_core = near.sum(axis=1) >= min_samples
-    cluster = np.full(len(north), -1)
+    cluster = np.full(len(near), -1)
     for seed in np.flatnonzero(is_core):
         frontier, number = [seed] if cluster[seed] < 0 else [], cluster.max() + 1
         while frontier:
             joining = np.flatnonzero(near[frontier.pop()] & (cluster < 0))
             cluster[joining] = number
             frontier.extend(joining[is_core[joining]])
-    return list(zip(range(len(north)), is_core.tolist(), cluster.tolist()))
+    return list(zip(range(len(near)), is_core.tolist(), cluster.tolist()))
 
 
 def city_blobs(rng):
@@ -78,6 +83,24 @@ def test_clusters_equal_those_of_all_pairs(spark, shape, eps_km, min_samples):
     assert len({cluster for _, _, cluster in expected}) > 1
 
 
+def test_new_points_get_the_lowest_cluster_in_reach_as_by_all_pairs(shuffling):
+    rng = np.random.default_rng(3)
+    known = roads_almost_in_reach(rng)
+    # Points whose distance from a road is so near the radius that only its closest sites count.
+    along = rng.uniform(-0.2, 1.4, 300)
+    across = rng.choice([-0.75, 1.5001, 2.2502], 300) + rng.normal(0, 0.001, 300)
+    new = np.column_stack([0.8 * along + 0.6 * across, 0.6 * along - 0.8 * across]) * DEGREES_PER_KM
+
+    cluster = np.array([row[2] for row in all_pairs_dbscan(known, 0.75, 8)])
+    near = neighbours(np.vstack([new, known]), 0.75)[: len(new), len(new) :]
+    expected = [int(min(cluster[row], default=-1)) for row in near]
+    rows = [(*position, number) for position, number in zip(known.tolist(), cluster.tolist())]
+    cores = table(shuffling, "latitude double, longitude double, cluster long", rows)
+    found = label_by_cores(points(shuffling, new), "line_no", cores, 0.75)
+    assert values(found, "line_no", "cluster") == list(enumerate(expected))
+    assert set(expected) == {-1, 0, 1}
+
+
 def test_a_shared_border_point_joins_the_first_cluster_and_links_none(spark, tmp_path):
     latitudes = [12.9] * 3 + [12.905, 12.911, 12.917] + [12.922] * 3 + [13.0, 91.0]
     source = tmp_path / "points.csv"
@@ -88,7 +111,8 @@ def test_a_shared_border_point_joins_the_first_cluster_and_links_none(spark, tmp
     assert report == {"hotspot_count": 2, "noise_points": 1}
     clustered = spark.read.parquet(f"{tmp_path}/points")
     assert [row["cluster"] for row in records(clustered, "line_no")] == [0] * 5 + [1] * 4 + [-1]
-    write_document(hotspots.report_document(clustered, 0.75, 4), f"{tmp_path}/report")
+    sizes = hotspots.sizes_of(clustered)
+    write_document(hotspots.report_document(sizes, 0.75, 4), f"{tmp_path}/report")
     (written,) = Path(tmp_path, "report").glob("*.json")
     document = json.loads(written.read_text())
     assert document["parameters"] == {"eps_km": 0.75, "min_samples": 4}

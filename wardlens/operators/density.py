@@ -69,6 +69,19 @@ def label_points(points: DataFrame, id_column: str, eps_km: float, min_samples:
     )
 
 
+def cluster_sizes(points: DataFrame, id_column: str, eps_km: float, min_samples: int) -> DataFrame:
+    """The ``weight`` and mean position of each ``cluster`` of :func:`label_points`, noise too.
+
+    They add up from the nodes, so the points are read once and never labelled.
+    """
+    nodes = cluster_nodes(points, id_column, [eps_km], [min_samples])
+    sizes = nodes.groupBy("root").agg(F.sum("weight").alias("weight"), *_mean_position())
+    sizes = materialize(sizes, "sizes")
+    numbered = with_rank(sizes.dropna(subset="root"), [], ["root"], "cluster")
+    noise = sizes.filter(F.col("root").isNull()).withColumn("cluster", F.lit(NOISE))
+    return numbered.unionByName(noise).drop("root")
+
+
 def cluster_nodes(
     points: DataFrame, id_column: str, radii_km: Sequence[float], min_counts: Sequence[int]
 ) -> DataFrame:
@@ -81,8 +94,8 @@ def cluster_nodes(
     """
     check_settings(radii_km, min_counts)
     sites = materialize(_sites(points, id_column, radii_km), "sites")
-    cells = _boxes(sites, _CELL).withColumn("dense", F.col("weight") >= max(min_counts))
-    cells = materialize(cells, "cells")
+    cells = _boxes(sites, _CELL, *_mean_position())
+    cells = materialize(cells.withColumn("dense", F.col("weight") >= max(min_counts)), "cells")
     adjacent = materialize(_adjacent_cells(cells), "adjacent")
     contacts = materialize(_contacts(sites, cells, adjacent), "contacts")
 
@@ -171,7 +184,12 @@ def _on_grid(positions: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     return sites.withColumn("reach", F.pow(sphere.chord(F.col("eps_km")), 2))
 
 
-def _boxes(sites: DataFrame, keys: list[str]) -> DataFrame:
+def _mean_position() -> list[Column]:
+    weight = F.col("weight")
+    return [(F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in _POSITION]
+
+
+def _boxes(sites: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
     """Sum up groups of sites by their bounding box and their outermost sites, the ``scouts``."""
 
     def vector(aggregate: Callable[..., Column], *by: str) -> Column:
@@ -190,6 +208,7 @@ def _boxes(sites: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("weight").alias("weight"),
         F.count("*").alias("sites"),
         box.alias("box"),
+        *measures,
     )
 
 
@@ -251,7 +270,7 @@ def _contacts(sites: DataFrame, cells: DataFrame, adjacent: DataFrame) -> DataFr
     loose = per_other.groupBy(*own).agg(
         F.sum("support").alias("support"), F.collect_list("other").alias("others")
     )
-    dense = cells.filter("dense").select(*_CELL, "node", "dense", "weight")
+    dense = cells.filter("dense").select(*_CELL, *_POSITION, "node", "dense", "weight")
     dense = dense.withColumns({"support": F.col("weight"), "others": F.array("node")})
     return loose.withColumn("dense", F.lit(False)).unionByName(dense, allowMissingColumns=True)
 

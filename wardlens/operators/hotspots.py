@@ -10,7 +10,7 @@ from wardlens.functions.numbers import min_max_scaled, percent_change, ratio_or_
 from wardlens.functions.sphere import on_globe
 from wardlens.functions.times import utc_date, utc_month
 from wardlens.operators import kpis
-from wardlens.operators.density import NOISE, cluster_nodes, label_points
+from wardlens.operators.density import NOISE, cluster_nodes, cluster_sizes, label_points
 from wardlens.operators.priority import WARD_WEIGHTS, weighted_sum
 from wardlens.sources.scratch import materialize
 
@@ -30,15 +30,36 @@ def find_hotspots(
     return label_points(usable, id_column, eps_km, min_samples)
 
 
-def summarize(clustered: DataFrame) -> DataFrame:
+def hotspot_sizes(
+    points: DataFrame, eps_km: float = RADIUS_KM, min_samples: int = MIN_COMPLAINTS
+) -> DataFrame:
+    """What :func:`sizes_of` gives for :func:`find_hotspots`, without labelling every point."""
+    usable = points.filter(on_globe("latitude", "longitude"))
+    return cluster_sizes(usable, "line_no", eps_km, min_samples).select(
+        "cluster",
+        F.col("weight").alias("complaint_count"),
+        F.col("latitude").alias("centroid_lat"),
+        F.col("longitude").alias("centroid_long"),
+    )
+
+
+def sizes_of(clustered: DataFrame) -> DataFrame:
+    """The size and centre of each cluster of labelled points, and of the noise."""
+    return clustered.groupBy("cluster").agg(
+        F.count("*").alias("complaint_count"),
+        F.avg("latitude").alias("centroid_lat"),
+        F.avg("longitude").alias("centroid_long"),
+    )
+
+
+def summarize(sizes: DataFrame) -> DataFrame:
     """The size and centre of each hotspot, largest first."""
-    hotspots = _cluster_sizes(clustered).filter(F.col("cluster") != NOISE)
+    hotspots = sizes.filter(F.col("cluster") != NOISE)
     return hotspots.orderBy(F.desc("complaint_count"), "cluster")
 
 
-def report_document(clustered: DataFrame, eps_km: float, min_samples: int) -> DataFrame:
+def report_document(sizes: DataFrame, eps_km: float, min_samples: int) -> DataFrame:
     """One row with the parameters, the numbers of hotspots and noise points, and the hotspots."""
-    sizes = _cluster_sizes(clustered)
     is_noise = F.col("cluster") == NOISE
     entry = F.struct(-F.col("complaint_count"), F.struct(*sizes.columns).alias("hotspot"))
     parameters = F.struct(
@@ -144,13 +165,5 @@ def ward_briefing(
     return briefing.fillna(0, ["hotspots"])
 
 
-def _cluster_sizes(clustered: DataFrame) -> DataFrame:
-    return clustered.groupBy("cluster").agg(
-        F.count("*").alias("complaint_count"),
-        F.avg("latitude").alias("centroid_lat"),
-        F.avg("longitude").alias("centroid_long"),
-    )
-
-
 def _sum_where(condition: Column, name: str) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col(name))))

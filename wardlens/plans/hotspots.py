@@ -43,7 +43,8 @@ def detect_hotspots(
     points = _read_points(spark, points_csv, numbered_by)
     clustered = hotspots.find_hotspots(points, eps_km, min_samples, numbered_by)
     written = write_parquet(clustered, f"{output_dir}/points", overwrite=True)
-    summary = write_parquet(hotspots.summarize(written), f"{output_dir}/hotspots", overwrite=True)
+    summary = hotspots.summarize(hotspots.sizes_of(written))
+    summary = write_parquet(summary, f"{output_dir}/hotspots", overwrite=True)
     report = {
         "hotspot_count": summary.count(),
         "noise_points": written.filter(F.col("cluster") == NOISE).count(),
@@ -62,8 +63,8 @@ def save_hotspots(
 ) -> dict[str, int]:
     """Find the hotspots of a CSV, and save them with their parameters and a JSON ``report``."""
     counts = detect_hotspots(spark, points_csv, output_dir, eps_km, min_samples, numbered_by)
-    clustered = spark.read.parquet(f"{output_dir}/points")
-    write_document(hotspots.report_document(clustered, eps_km, min_samples), f"{output_dir}/report")
+    sizes = hotspots.sizes_of(spark.read.parquet(f"{output_dir}/points"))
+    write_document(hotspots.report_document(sizes, eps_km, min_samples), f"{output_dir}/report")
     parameters = spark.sql("SELECT ? AS eps_km, ? AS min_samples", [float(eps_km), min_samples])
     write_document(parameters, f"{output_dir}/parameters")
     return counts

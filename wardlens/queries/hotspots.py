@@ -23,7 +23,7 @@ def detect_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and centre of every hotspot."""
-    return hotspots.summarize(hotspots.find_hotspots(_points(spark, data_dir)))
+    return hotspots.summarize(hotspots.hotspot_sizes(_points(spark, data_dir)))
 
 
 def hotspot_report(
@@ -34,8 +34,8 @@ def hotspot_report(
     min_samples: int = MIN_COMPLAINTS,
 ) -> DataFrame:
     """Write the hotspot report as a JSON document and return its figures as one row."""
-    clustered = hotspots.find_hotspots(_points(spark, data_dir), eps_km, min_samples)
-    document = hotspots.report_document(clustered, eps_km, min_samples)
+    sizes = hotspots.hotspot_sizes(_points(spark, data_dir), eps_km, min_samples)
+    document = hotspots.report_document(sizes, eps_km, min_samples)
     path = scratch_folder(spark, "report")
     write_document(document, path)
     return spark.read.json(path, document.schema).select(
