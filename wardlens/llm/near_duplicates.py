@@ -5,8 +5,9 @@
 3. Each node is tried against the least node of its buckets. That links a group of near copies,
    however large, with work in proportion to its size.
 4. A bucket that still holds several components is searched exhaustively, in tiles, leaving out
-   only the pairs within a component and those that have met in an earlier band. So no link
-   between bucket mates is lost.
+   only the pairs within a component and those that have met in an earlier band. A bucket with
+   many *strays*, nodes outside its largest component, is first divided by an exact prefix filter.
+   So no link between bucket mates is lost.
 
 In steps 3 and 4 a pair first has to pass the sketches' likelihood test and is then confirmed on
 the full sets. For that, nodes are dealt into *blocks* that keep neighbours together, and a set
@@ -21,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm import set_sketch, tiles
@@ -36,6 +37,8 @@ from wardlens.sources.scratch import materialize
 _MOST_BROADCAST_IDS = 2_000_000
 _SHINGLES_PER_PLACE = 1024
 _PAIRS_AT_ONCE = 20_000
+# A bucket with no more strays takes only a few comparisons per member as it is.
+_FEW_STRAYS = 8
 _BUCKET = ["band", "bucket"]
 
 
@@ -59,6 +62,10 @@ class Similarity:
         if min(sizes) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``fingerprint`` and ``registers``.
@@ -105,7 +112,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     components = _link(docs, nodes, similarity)
     classes = nodes.select("fingerprint", "node").join(components, "node", "left")
     classes = classes.select("fingerprint", F.coalesce("component", "node").alias("component"))
-    labelled = lookup(sketches.drop("registers"), classes, "fingerprint", "left", spread_by="doc_id")
+    labelled = lookup(sketches, classes, "fingerprint", "left", spread_by="doc_id")
     component = F.when(takes_part, F.col("component")).otherwise(F.col("doc_id"))
     return labelled.select(
         "doc_id",
@@ -159,7 +166,8 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         joined = rows.join(stars, "node", "left")
         return joined.withColumn("component", F.coalesce("component", "node"))
 
-    meetings = _meetings_across_components(labelled(members), suspects, similarity)
+    unsettled = _unsettled_members(labelled(members), sets, similarity)
+    meetings = _meetings_across_components(unsettled, suspects, similarity)
     bridges = _confirm(meetings, labelled(sets), similarity)
     known = stars.withColumnRenamed("component", "other")
     return connected_components(known.unionByName(bridges), [])
@@ -200,12 +208,16 @@ def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             found = shingle_sets(batch["text"], similarity.shingle_words)
-            yield pa.record_batch({"node": batch["doc_id"], "shingles": [s.tobytes() for s in found]})
+            listed = pa.array([shingles.view(np.int64) for shingles in found], pa.list_(pa.int64()))
+            yield pa.record_batch(
+                {"node": batch["doc_id"], "text_hash": batch["text_hash"], "shingles": listed}
+            )
 
     wanted = _broadcast_if_few(suspects.select(F.col("node").alias("doc_id"), "text_hash"))
     texts = _texts(docs).join(wanted, ["doc_id", "text_hash"], "left_semi")
     texts = texts.dropDuplicates(["doc_id", "text_hash"])
-    return materialize(texts.mapInArrow(sets, "node long, shingles binary"), "sets")
+    columns = "node long, text_hash long, shingles array<long>"
+    return materialize(texts.mapInArrow(sets, columns), "sets")
 
 
 def _meetings_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,6 +240,53 @@ def _meetings_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataF
     return pairs.select(F.explode(F.array("node", "leader")).alias("node"), tile.alias("tile"))
 
 
+def _unsettled_members(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the buckets that may still hide a link; see ``_in_mixed_buckets``."""
+    mixed = materialize(_in_mixed_buckets(members), "unsettled")
+    is_loose = F.col("strays") > _FEW_STRAYS
+    if mixed.filter(is_loose).isEmpty():
+        return mixed
+    loose = sets.join(mixed.filter(is_loose).select("node", "component").distinct(), "node")
+    divided = _by_rare_shingles(materialize(loose, "loose"), similarity.exact_threshold)
+    return mixed.filter(~is_loose).unionByName(_in_mixed_buckets(divided))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with ``strays``, the ``largest`` component and its size, ``main``."""
+    members = materialize(members.select(*_BUCKET, "node", "component"), "labelled")
+    mixed = members.groupBy(*_BUCKET, "component").count().groupBy(_BUCKET).agg(
+        F.max(F.struct("count", "component")).component.alias("largest"),
+        F.max("count").alias("main"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+    mixed = materialize(mixed.filter("strays > 0"), "mixed")
+    return lookup(members, mixed, _BUCKET, spread_by="node")
+
+
+def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """New buckets, one per shingle, such that any two similar sets share at least one.
+
+    Two sets can overlap only in their rarest common shingle and in commoner ones. So a set joins
+    a shingle's bucket only if enough of its shingles are commoner. Texts that resemble a template
+    but not each other have too few of those, and never meet in the template's buckets.
+    """
+    held = sets.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    held = held.drop("shingles")
+    shared = materialize(held.groupBy("bucket").count().filter("count > 1"), "frequencies")
+    commonest_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("count"), "bucket")
+    ranked = lookup(held, shared, "bucket", spread_by="node")
+    ranked = ranked.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+
+    def suffices(partner_size: Column) -> Column:
+        union = F.col("size") + partner_size - F.col("overlap")
+        return F.col("overlap") * threshold.denominator >= union * threshold.numerator
+
+    prefixes = materialize(ranked.filter(suffices(F.col("overlap"))), "prefixes")
+    smallest = materialize(prefixes.groupBy("bucket").agg(F.min("size").alias("least")), "smallest")
+    entries = lookup(prefixes, smallest, "bucket", spread_by="node")
+    return entries.filter(suffices(F.col("least"))).withColumn("band", F.lit(0))
+
+
 def _meetings_across_components(
     members: DataFrame, suspects: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -235,22 +294,13 @@ def _meetings_across_components(
 
     A bucket's largest component fills its last parts, which are not compared with each other.
     """
-    members = materialize(members.select(*_BUCKET, "node", "component"), "labelled")
-    per_component = members.groupBy(*_BUCKET, "component").count()
-    mixed = per_component.groupBy(_BUCKET).agg(
-        F.max(F.struct("count", "component")).component.alias("largest"),
-        F.ceil(F.max("count") / similarity.block_size).alias("main_parts"),
-        F.ceil((F.sum("count") - F.max("count")) / similarity.block_size).alias("stray_parts"),
-    )
-    mixed = materialize(mixed.filter("stray_parts > 0"), "mixed")
-
-    stray, main = F.col("stray_parts"), F.col("main_parts")
+    stray, main = (F.ceil(F.col(name) / similarity.block_size) for name in ("strays", "main"))
     is_stray = F.col("component") != F.col("largest")
     part = F.when(is_stray, tiles.part_of("node", stray))
     part = part.otherwise(stray + tiles.part_of("node", main)).cast("int")
     partners = F.when(is_stray, stray + main).otherwise(stray)
-    dealt = lookup(members, mixed, _BUCKET, spread_by="node").join(suspects, "node")
-    dealt = dealt.withColumn("part", part).withColumn("tile", tiles.tiles_of(F.col("part"), partners))
+    dealt = members.join(suspects, "node").withColumn("part", part)
+    dealt = dealt.withColumn("tile", tiles.tiles_of(F.col("part"), partners))
     member = F.struct("node", "component", "part", "block", "n_shingles", "registers")
     tiled = dealt.groupBy(*_BUCKET, "tile").agg(F.collect_list(member).alias("members"))
 
@@ -276,7 +326,8 @@ def _screen_tiles(
                 sketches[left], sketches[right], size[left], size[right]
             )
             pairs = np.stack([left, right])[:, evidence.allows(similarity.threshold)]
-            one, other = np.divmod(np.unique(pairs * len(blocks) + block_no[pairs[::-1]]), len(blocks))
+            wishes = np.unique(pairs * len(blocks) + block_no[pairs[::-1]])
+            one, other = np.divmod(wishes, len(blocks))
             yield pa.record_batch(
                 {"node": node[one], "block": block[one], "other_block": blocks[other]}
             )
@@ -289,11 +340,9 @@ def _close_pairs(
     sketches, component = members["registers"], members["component"]
     fewest = set_sketch.fewest_equal(sketches.shape[1], similarity.threshold)
     bands = set_sketch.band_hashes(sketches, similarity.bands)
-    columns = [batch["band"], batch["low"], batch["high"], batch["members"].value_lengths()]
-    start = 0
-    for band, low, high, count in zip(*map(_values, columns)):
-        left, right, covered = tiles.sides(members["part"][start : start + count], low, high)
-        left, right, start = left + start, right + start, start + count
+    for band, (own, low, high) in zip(batch["band"].to_pylist(), tiles.in_batch(batch)):
+        left, right, covered = tiles.sides(members["part"][own], low, high)
+        left, right = left + own.start, right + own.start
         is_new = (bands[left, None, :band] != bands[right, :band]).all(axis=2)
         ones, others = np.nonzero(covered & is_new & (component[left, None] != component[right]))
         pairs = np.stack([left[ones], right[others]])
@@ -315,16 +364,14 @@ def _in_chunks(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _confirm(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets within each tile; edges between the components that they link."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def links(tile: pa.Table) -> pa.Table:
-        shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_numpy()]
         before = tile["component"].to_numpy()
-        after = merge_similar(shingles, before, threshold)
+        after = merge_similar(list(tile["shingles"].to_numpy()), before, similarity.exact_threshold)
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
     meetings = materialize(meetings.distinct(), "meetings")
-    present = lookup(meetings, sets, "node", spread_by="tile").select("tile", "component", "shingles")
+    present = lookup(meetings, sets.drop("text_hash"), "node", spread_by="tile")
     return present.groupBy("tile").applyInArrow(links, "node long, other long")
 
 

@@ -80,7 +80,8 @@ class JointEvidence:
         for _ in range(_SEARCH_STEPS):
             middle, nudge = (low + high) / 2, (high - low) / 64
             rising = self._log_likelihood(middle + nudge) > self._log_likelihood(middle - nudge)
-            low, high = np.where(rising, middle - nudge, low), np.where(rising, high, middle + nudge)
+            low = np.where(rising, middle - nudge, low)
+            high = np.where(rising, high, middle + nudge)
         return (low + high) / 2
 
     def allows(self, threshold: float) -> np.ndarray:

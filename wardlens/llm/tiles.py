@@ -5,7 +5,11 @@ every two members meet in exactly one tile. Tiles go to different tasks, which c
 and return a bounded answer per member; pairs never become rows.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate, pairwise, starmap
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +30,13 @@ def tiles_of(part: Column, partners: Column) -> Column:
     return F.explode(F.transform(others, lambda other: tile_of(part, other)))
 
 
+def in_batch(batch: pa.RecordBatch) -> Iterator[tuple[slice, int, int]]:
+    """Each tile's stretch of the flattened ``members``, and its ``low`` and ``high`` part."""
+    bounds = accumulate(batch["members"].value_lengths().to_pylist(), initial=0)
+    stretches = starmap(slice, pairwise(bounds))
+    return zip(stretches, batch["low"].to_pylist(), batch["high"].to_pylist())
+
+
 def sides(parts: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of a tile's members on either side, and a matrix of which pairs it covers."""
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
