@@ -24,7 +24,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, *(f"decoded_{kind}" for kind in PATTERNS), "unopened")
 MASK = "[REDACTED]"
-SPARE_CHARACTERS = 16 * 2**20
+SPARE_CHARACTERS = 4 * 2**20
 
 _SUSPICIOUS = "|".join([ENCODED, *[pattern.pattern for pattern in PATTERNS.values()]])
 _SHORTEST_ASSIGNED_VALUE = 6
