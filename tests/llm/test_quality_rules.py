@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import compare_with_sql
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, plan_of, prose, runs_python, write_table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    runs_python,
+    write_table,
+)
 from tests.rows import table, values
 from wardlens.llm import queries, queries_sql
 from wardlens.llm.language_references import fit_references
@@ -20,7 +28,7 @@ from wardlens.llm.quality_rules import (
 
 def test_counts_match_their_sql_and_verdicts_the_labels(spark, data_dir):
     result = queries.quality_verdicts(spark, data_dir)
-    assert not runs_python(result) and "Exchange" not in plan_of(result)
+    assert not runs_python(result)
     rows = result.toArrow()
     compare_with_sql(rows, queries_sql.QUALITY_COUNTS, data_dir)
 
@@ -57,9 +65,10 @@ def test_divergence_rejects_junk_that_the_counts_let_through(spark):
 
 def test_a_fitted_reference_admits_another_language(spark):
     def translated(seed: int) -> str:
-        return prose(seed, 1500).replace("t", "т").replace("a", "а").replace("o", "о").replace("i", "и")
+        return prose(seed, 1500).translate(str.maketrans("taoi", "жюяи"))
 
-    trusted = table(spark, DOCUMENTS, [(n, translated(n), "xx") for n in range(5)] + [(9, "", "yy")])
+    rows = [(n, translated(n), "xx") for n in range(5)]
+    trusted = table(spark, DOCUMENTS, [*rows, (9, "", "yy")])
     (reference,) = fit_references(trusted, ["xx", "yy"], common_words=10)
     assert len(reference.words) == 10 and sum(reference.characters) == pytest.approx(1)
     docs = documents(spark, [translated(7), prose(7, 1500)])
@@ -69,6 +78,6 @@ def test_a_fitted_reference_admits_another_language(spark):
 
 def test_filtering_keeps_whole_rows_whatever_else_they_hold(odd_docs):
     kept = keep_prose(odd_docs)
-    assert kept.columns == odd_docs.columns
+    assert kept.columns == odd_docs.columns and "Exchange" not in plan_of(kept)
     assert values(kept, "doc_id", "kept") == [(n, "own") for n in (None, None, 9, 50, 50, 51, 51)]
     assert keep_prose(odd_docs.limit(0)).count() == 0

@@ -23,6 +23,7 @@ from wardlens.llm import (
     sharding,
     tokens,
 )
+from wardlens.operators.sizing import spread
 from wardlens.sources.parquet import table_path
 from wardlens.sources.scratch import scratch_folder
 
@@ -38,7 +39,8 @@ _log = logging.getLogger(__name__)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The documents, spread over the cores if they lie in too few files to use them."""
+    return spread(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
