@@ -33,11 +33,12 @@ TEMPLATES = {
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
     "without fee is hereby granted": "isc",
     "GNU Lesser General Public License": "lgpl",
-    "Licensed under the MIT License (MIT), see the license file": "mit",
+    "Licensed under the MIT License": "mit",
     "Released under the MIT License": "mit",
     "SPDX-License-Identifier: MIT": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     "software and associated documentation files": "mit",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "Mozilla Public License, v. 2.0": "mpl-2.0",
+    "Mozilla Public License, Version 2.0": "mpl-2.0",
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
