@@ -10,7 +10,8 @@ from wardlens.llm.queries import read_documents
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
-    write_table(folder, "labels", LABELS, [(None, 1), (1, None), (2, 7), *[(n, n % 2) for n in range(9)]])
+    usual = [(n, n % 2) for n in range(9)]
+    write_table(folder, "labels", LABELS, [(None, 1), (1, None), (2, 7), *usual])
     return write_table(folder, "documents", DOCUMENTS, odd_rows())
 
 

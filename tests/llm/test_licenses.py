@@ -23,7 +23,8 @@ NOTICES = {
 def test_the_filters_lose_no_block_that_contains_a_template(spark, percent):
     rng, vocabulary = random.Random(percent), [f"w{n}" for n in range(40)]
     templates = {" ".join(rng.sample(vocabulary[:25], 2 + n % 9)): f"t{n}" for n in range(30)}
-    texts = [rng.choices(vocabulary, [1 / (1 + n) for n in range(40)], k=size) for size in range(150)]
+    frequencies = [1 / (1 + rank) for rank in range(40)]
+    texts = [rng.choices(vocabulary, frequencies, k=size) for size in range(150)]
 
     expected = []
     for doc_id, words in enumerate(texts):
@@ -41,7 +42,7 @@ def test_the_filters_lose_no_block_that_contains_a_template(spark, percent):
 
 
 def test_notices_are_labelled_wherever_they_stand(spark, tmp_path):
-    placed = [f"{prose(1, before)} {notice} {prose(2)}" for notice in NOTICES for before in (0, 50, 95)]
+    placed = [f"{prose(1, n)} {notice} {prose(2)}" for notice in NOTICES for n in (0, 50, 95)]
     folder = write_table(tmp_path, "documents", DOCUMENTS, enumerate([*placed, *ODD_TEXTS]))
     result = queries.license_labels(spark, folder)
     expected = [labels for labels in NOTICES.values() for _ in range(3)] + [""] * len(ODD_TEXTS)

@@ -47,7 +47,8 @@ def test_the_query_comes_near_every_target(spark, data_dir):
 
 def test_the_fraction_is_the_chance_of_one_more_copy_under_any_partitioning(shuffling):
     source = F.when(F.col("id") % 3 == 0, "small").otherwise("hot").alias("source")
-    docs = shuffling.range(30_000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), source)
+    columns = [F.col("id").alias("doc_id"), F.lit("w").alias("text"), source]
+    docs = shuffling.range(30_000).select(*columns)
     plan = plan_mix(docs, named_weights({"small": 3}, otherwise=1), trials=1)
     drawn = values(with_copies(docs, plan), "source", "copies", "doc_id")
     expected = {("hot", 0): 12_500, ("hot", 1): 7500, ("small", 2): 7500, ("small", 3): 2500}

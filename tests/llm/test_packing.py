@@ -48,7 +48,8 @@ def count_sequences(places: list[tuple[int, int, int]], capacity: int) -> int:
 
 def planned_sequences(histogram: dict[int, int], capacity: int, groups: int, share: float) -> int:
     places, ranks = [], Counter()
-    for length, rank, count, first, each, offset in plan_packing(histogram, capacity, groups, share):
+    plan = plan_packing(histogram, capacity, groups, share)
+    for length, rank, count, first, each, offset in plan:
         assert rank == ranks[length]
         ranks[length] += count
         places += [(first + n // each, offset + n % each * length, length) for n in range(count)]

@@ -45,4 +45,5 @@ def test_every_stage_works_on_what_the_last_one_kept(spark):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).count() == 0
+    folder = write_table(tmp_path, "documents", DOCUMENTS, [])
+    assert corpus_pipeline.run(spark, folder).count() == 0

@@ -38,8 +38,12 @@ ENCODERS = {
 
 
 def plain_spans(text: str) -> list[str]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    rules = [
+        ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
@@ -68,7 +72,7 @@ def test_a_secret_is_found_and_redacted_under_any_two_encodings(spark):
     docs = documents(spark, [f"é before {blob} after" for blob in blobs])
     for blob, row in zip(blobs, records(find_secrets(docs), "doc_id"), strict=True):
         assert "decoded_assign" in {secret["kind"] for secret in row["secrets"]}, blob
-        assert all(9 <= secret["start"] < secret["end"] <= 9 + len(blob) for secret in row["secrets"])
+        assert all(9 <= span["start"] < span["end"] <= 9 + len(blob) for span in row["secrets"])
     for (text,) in values(redact_secrets(docs), "text"):
         assert MASK in text and text.endswith(" after") and not scan_text(text)
 

@@ -70,7 +70,8 @@ def test_a_hot_key_is_written_by_many_tasks_and_slots_follow_the_keys(spark, tmp
 def test_the_query_describes_what_the_shards_hold(spark, odd_dir):
     result = queries.shard_contents(spark, odd_dir)
     contents = [((*row, None)[1] or "").encode() for row in odd_rows()]
-    assert values(result, "size", "text_crc32") == sorted((len(c) + 1, zlib.crc32(c)) for c in contents)
+    digests = sorted((len(content) + 1, zlib.crc32(content)) for content in contents)
+    assert values(result, "size", "text_crc32") == digests
     assert all(row["grown_shard"] in (row["shard"], 16) for row in records(result))
     assert not runs_python(result)
 

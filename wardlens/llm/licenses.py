@@ -96,7 +96,8 @@ def _words(wording: str) -> list[str]:
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     def places(phrase: list[str], label: str) -> Column:
         def begins_at(start: Column) -> Column:
-            return reduce(operator.and_, [F.get(words, start + k) == w for k, w in enumerate(phrase)])
+            agreements = [F.get(words, start + k) == word for k, word in enumerate(phrase)]
+            return reduce(operator.and_, agreements)
 
         found = F.transform(
             F.filter(positions_in(words), begins_at),

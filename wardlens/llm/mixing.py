@@ -75,10 +75,8 @@ def plan_mix(
     rates = sources.withColumns({"target": target, "rate": rate})
 
     seeds = [F.lit(seed * trials + trial).cast("long") for trial in range(trials)]
-    outcomes = [
-        F.struct(F.abs(F.sum(F.col("size") * _copies(tried)) - F.col("target")), tried.alias("seed"))
-        for tried in seeds
-    ]
+    misses = [F.abs(F.sum(F.col("size") * _copies(tried)) - F.col("target")) for tried in seeds]
+    outcomes = [F.struct(miss, tried.alias("seed")) for miss, tried in zip(misses, seeds)]
     drawn = lookup(sizes.drop("source"), rates, "source_key", spread_by="identity")
     best = F.array_min(F.array(*outcomes)).seed.alias("seed")
     return materialize(drawn.groupBy(*rates.columns).agg(best).drop("source_key"), "mix")

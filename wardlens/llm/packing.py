@@ -61,8 +61,8 @@ def place_pieces(
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, unpadded, and the ``pieces`` that they consist of."""
-    content = F.struct("offset", "length", "doc_id", "piece", "ids")
-    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(content)).alias("all"))
+    contents = F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))
+    sequences = placed.groupBy("sequence_id").agg(F.sort_array(contents).alias("all"))
     return sequences.select(
         "sequence_id",
         F.aggregate("all.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),

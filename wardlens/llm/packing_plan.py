@@ -18,7 +18,7 @@ from wardlens.llm.configurations import best_configurations
 class Placement(NamedTuple):
     """Where the ``count`` pieces of one length go, starting with the one of ``first_rank``.
 
-    They fill consecutive sequences from ``first_sequence``, ``each`` to a sequence, from ``offset``.
+    They fill the sequences from ``first_sequence`` on, ``each`` to a sequence, from ``offset``.
     """
 
     length: int
@@ -120,6 +120,7 @@ class _Plan:
 
     def _place(self, length: int, run: _Run, each: int) -> _Run:
         count, offset = run.count * each, self._capacity - run.room
-        self.placements.append(Placement(length, self.placed[length], count, run.first, each, offset))
+        first_rank = self.placed[length]
+        self.placements.append(Placement(length, first_rank, count, run.first, each, offset))
         self.placed[length] += count
         return run._replace(room=run.room - each * length)

@@ -83,8 +83,8 @@ def statistics_of(text: Column) -> Column:
         )
 
     def counts(held: Column) -> Column:
-        conspicuous = text_statistics.conspicuous_characters(held)
-        return let(words_of(held), lambda words: let(conspicuous, lambda c: counted(held, words, c)))
+        rest = text_statistics.conspicuous_characters(held)
+        return let(words_of(held), lambda words: let(rest, lambda left: counted(held, words, left)))
 
     def shares(n: Column) -> Column:
         ratios = {
