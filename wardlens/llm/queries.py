@@ -143,7 +143,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where license phrases stand, all labels, and the best template containment."""
+    """Per document: where license phrases stand, all its labels, and a score.
+
+    The score is 1 for a phrase, else the best containment of a template, and 0 without labels.
+    """
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -156,7 +159,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("phrases.word").alias("last_word"),
         joined(F.col("phrases.label")).alias("base_labels"),
         joined(F.concat("phrases.label", "notices.label")).alias("labels"),
-        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+        F.greatest(F.array_max("notices.containment"), F.signum(F.size("phrases"))).alias("score"),
     )
 
 
