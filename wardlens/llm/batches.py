@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
-
 
 class Words(NamedTuple):
     """The words of text k are ``vocabulary[codes[bounds[k] : bounds[k + 1]]]``."""
@@ -19,10 +17,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with a few megabytes of ``text`` each; no row is divided."""
+def by_text_size(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``size`` bytes of ``text`` each; no row is divided."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]

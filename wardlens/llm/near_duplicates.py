@@ -4,10 +4,9 @@
 2. Nodes that agree in a whole band of sketch registers share a *bucket*.
 3. Each node is tried against the least node of its buckets. That links a group of near copies,
    however large, with work in proportion to its size.
-4. A bucket that still holds several components is searched exhaustively, in tiles, leaving out
-   only the pairs within a component and those that have met in an earlier band. A bucket with
-   many *strays*, nodes outside its largest component, is first divided by an exact prefix filter.
-   So no link between bucket mates is lost.
+4. A bucket that still holds several components may hide a link. Its nodes are sorted into finer
+   buckets by an exact prefix filter, and those are searched in tiles, leaving out only the pairs
+   within a component. So no link between bucket mates is lost.
 
 In steps 3 and 4 a pair first has to pass the sketches' likelihood test and is then confirmed on
 the full sets. For that, nodes are dealt into *blocks* that keep neighbours together, and a set
@@ -36,10 +35,8 @@ from wardlens.sources.scratch import materialize
 # So many ids, once counted, are broadcast to spare the texts a shuffle.
 _MOST_BROADCAST_IDS = 2_000_000
 _SHINGLES_PER_PLACE = 1024
+_TEXT_BYTES_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 20_000
-# A bucket with no more strays takes only a few comparisons per member as it is.
-_FEW_STRAYS = 8
-_BUCKET = ["band", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -74,7 +71,7 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             registers = set_sketch.sketch(sets, similarity.bands * similarity.band_width)
             yield pa.record_batch(
@@ -166,9 +163,11 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         joined = rows.join(stars, "node", "left")
         return joined.withColumn("component", F.coalesce("component", "node"))
 
-    unsettled = _unsettled_members(labelled(members), sets, similarity)
-    meetings = _meetings_across_components(unsettled, suspects, similarity)
-    bridges = _confirm(meetings, labelled(sets), similarity)
+    unsettled = _in_mixed_buckets(labelled(members)).select("node", "component").distinct()
+    unsettled = materialize(sets.join(unsettled, "node"), "unsettled")
+    finer = _in_mixed_buckets(_by_rare_shingles(unsettled, similarity.exact_threshold))
+    meetings = _meetings_across_components(finer, suspects, similarity)
+    bridges = _confirm(meetings, unsettled, similarity)
     known = stars.withColumnRenamed("component", "other")
     return connected_components(known.unionByName(bridges), [])
 
@@ -179,10 +178,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     values = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
     banded = nodes.select("node", "registers", band)
-    banded = banded.select("node", "band", F.xxhash64(values).alias("bucket"))
-    buckets = banded.groupBy(_BUCKET).agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    banded = banded.select("node", F.xxhash64("band", values).alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = materialize(buckets.filter("n > 1").drop("n"), "buckets")
-    return materialize(lookup(banded, shared, _BUCKET, spread_by="node"), "members")
+    return materialize(lookup(banded, shared, "bucket", spread_by="node"), "members")
 
 
 def _suspects(nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,7 +205,7 @@ def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     """The suspects' ``shingles``. Keeping everyone's would take more room than the corpus."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             found = shingle_sets(batch["text"], similarity.shingle_words)
             listed = pa.array([shingles.view(np.int64) for shingles in found], pa.list_(pa.int64()))
             yield pa.record_batch(
@@ -240,27 +239,20 @@ def _meetings_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataF
     return pairs.select(F.explode(F.array("node", "leader")).alias("node"), tile.alias("tile"))
 
 
-def _unsettled_members(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that may still hide a link; see ``_in_mixed_buckets``."""
-    mixed = materialize(_in_mixed_buckets(members), "unsettled")
-    is_loose = F.col("strays") > _FEW_STRAYS
-    if mixed.filter(is_loose).isEmpty():
-        return mixed
-    loose = sets.join(mixed.filter(is_loose).select("node", "component").distinct(), "node")
-    divided = _by_rare_shingles(materialize(loose, "loose"), similarity.exact_threshold)
-    return mixed.filter(~is_loose).unionByName(_in_mixed_buckets(divided))
-
-
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with ``strays``, the ``largest`` component and its size, ``main``."""
-    members = materialize(members.select(*_BUCKET, "node", "component"), "labelled")
-    mixed = members.groupBy(*_BUCKET, "component").count().groupBy(_BUCKET).agg(
+    """The members of the buckets with several components.
+
+    Each gets its bucket's ``largest`` component, and the members in it (``main``) and outside it
+    (``strays``).
+    """
+    members = materialize(members.select("bucket", "node", "component"), "labelled")
+    mixed = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max(F.struct("count", "component")).component.alias("largest"),
         F.max("count").alias("main"),
         (F.sum("count") - F.max("count")).alias("strays"),
     )
     mixed = materialize(mixed.filter("strays > 0"), "mixed")
-    return lookup(members, mixed, _BUCKET, spread_by="node")
+    return lookup(members, mixed, "bucket", spread_by="node")
 
 
 def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -270,8 +262,8 @@ def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     a shingle's bucket only if enough of its shingles are commoner. Texts that resemble a template
     but not each other have too few of those, and never meet in the template's buckets.
     """
-    held = sets.select("*", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    held = held.drop("shingles")
+    sized = sets.withColumn("size", F.size("shingles"))
+    held = sized.withColumn("bucket", F.explode("shingles")).drop("shingles")
     shared = materialize(held.groupBy("bucket").count().filter("count > 1"), "frequencies")
     commonest_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("count"), "bucket")
     ranked = lookup(held, shared, "bucket", spread_by="node")
@@ -284,7 +276,7 @@ def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     prefixes = materialize(ranked.filter(suffices(F.col("overlap"))), "prefixes")
     smallest = materialize(prefixes.groupBy("bucket").agg(F.min("size").alias("least")), "smallest")
     entries = lookup(prefixes, smallest, "bucket", spread_by="node")
-    return entries.filter(suffices(F.col("least"))).withColumn("band", F.lit(0))
+    return entries.filter(suffices(F.col("least")))
 
 
 def _meetings_across_components(
@@ -302,10 +294,10 @@ def _meetings_across_components(
     dealt = members.join(suspects, "node").withColumn("part", part)
     dealt = dealt.withColumn("tile", tiles.tiles_of(F.col("part"), partners))
     member = F.struct("node", "component", "part", "block", "n_shingles", "registers")
-    tiled = dealt.groupBy(*_BUCKET, "tile").agg(F.collect_list(member).alias("members"))
+    tiled = dealt.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members"))
 
     screen = partial(_screen_tiles, similarity=similarity)
-    wishes = tiled.filter(F.size("members") > 1).select("band", "tile.*", "members")
+    wishes = tiled.filter(F.size("members") > 1).select("tile.*", "members")
     wishes = wishes.mapInArrow(screen, "node long, block long, other_block long")
     tile = F.xxhash64(tiles.tile_of(F.col("block"), F.col("other_block")))
     return wishes.select("node", tile.alias("tile"))
@@ -336,16 +328,14 @@ def _screen_tiles(
 def _close_pairs(
     batch: pa.RecordBatch, members: dict[str, np.ndarray], similarity: Similarity
 ) -> Iterator[np.ndarray]:
-    """Tile by tile, the new pairs from different components that are worth an estimate."""
+    """Tile by tile, the pairs from different components that are worth an estimate."""
     sketches, component = members["registers"], members["component"]
     fewest = set_sketch.fewest_equal(sketches.shape[1], similarity.threshold)
-    bands = set_sketch.band_hashes(sketches, similarity.bands)
-    for band, (own, low, high) in zip(batch["band"].to_pylist(), tiles.in_batch(batch)):
+    for own, low, high in tiles.in_batch(batch):
         left, right, covered = tiles.sides(members["part"][own], low, high)
         left, right = left + own.start, right + own.start
-        is_new = (bands[left, None, :band] != bands[right, :band]).all(axis=2)
-        ones, others = np.nonzero(covered & is_new & (component[left, None] != component[right]))
-        pairs = np.stack([left[ones], right[others]])
+        ones, others = np.nonzero(covered & (component[left, None] != component[right]))
+        pairs = np.array([left[ones], right[others]])
         yield pairs[:, (sketches[pairs[0]] == sketches[pairs[1]]).sum(axis=1) >= fewest]
 
 

@@ -50,14 +50,6 @@ def from_bytes(packed: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(packed), _REGISTER).reshape(len(packed), -1)
 
 
-def band_hashes(sketches: np.ndarray, bands: int) -> np.ndarray:
-    """A 64-bit hash of each of the equally wide bands of registers."""
-    hashes = np.zeros((len(sketches), bands), np.uint64)
-    for registers in sketches.reshape(len(sketches), bands, -1).transpose(2, 0, 1):
-        hashes = hashes * _GOLDEN_STEP + registers
-    return hashes
-
-
 def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sketches of the unions."""
     return np.maximum(left, right)

@@ -20,6 +20,7 @@ from wardlens.llm.columns import whole_text
 TOKEN = np.dtype("<u4")
 
 _MOST_REMEMBERED_BYTES = 64 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _ENCODINGS_AT_ONCE = 8192
 
 
@@ -56,7 +57,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
         if "encoder" not in shared.value:
             kind = _WordEncoder if vocabulary.word_by_word else _Encoder
             shared.value["encoder"] = kind(shared.value["definition"])
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], vocabulary.end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
