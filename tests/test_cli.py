@@ -1,6 +1,7 @@
 """The commands, run one after another on one city as an operator would."""
 
 import json
+import uuid
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.rows import values
 from wardlens import cli, schemas
 from wardlens.plans.dashboard import REPORTS
 from wardlens.queries.inputs import as_csv
+from wardlens.sources.database import Database
 from wardlens.sources.store import TableStore
 
 STATED = stated_results()
@@ -115,6 +117,14 @@ def test_files_staged_by_the_stream_can_be_loaded(run, awkward_dir, tmp_path):
     assert [load["inserted"] for load in loads] == [1, 0]
 
 
+def test_a_delivery_is_staged_in_a_database_unchanged(spark, run, awkward_dir):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    quality = run("ingest-database", as_csv(spark, awkward_dir, "raw_complaints"), url)
+    staged = Database(url).read(spark, "staging_complaints", '"complaint_id"').toArrow()
+    assert quality["valid"] == staged.num_rows
+    compare_with_sql(staged, STATED["ingest_staging"][1], awkward_dir)
+
+
 def test_unknown_names_are_refused(run, home, awkward_dir):
     for words in [("query", "_loaded", awkward_dir), ("report", "nothing", home / "warehouse")]:
         with pytest.raises(LookupError):
