@@ -8,7 +8,7 @@ in which it meets, so links are counted without ever being listed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,9 +86,9 @@ def embedding_duplicate_groups(
     nodes = materialize(nodes.withColumn("row", F.monotonically_increasing_id()), "vectors")
 
     hashing = Hashing.tuned(nodes.count(), threshold, miss_rate, seed)
-    tiled = _tiled(nodes, hashing, part_size).groupBy("table", "bucket", "low", "high")
-    found = tiled.applyInArrow(
-        lambda tile: _compare_tile(tile, threshold), "row long, node long, other long, links long"
+    found = _tiled(nodes, hashing, part_size).mapInArrow(
+        lambda batches: (_compare_tiles(batch, threshold) for batch in batches),
+        "row long, node long, other long, links long",
     )
     found = found.groupBy("row", "node", "other").agg(F.sum("links").alias("links"))
     found = materialize(found, "links")
@@ -113,7 +113,8 @@ def embedding_duplicate_groups(
 def _same_cell(distance: float) -> float:
     """How likely two points that far apart fall into one cell of a projection."""
     ratio = _CELL_WIDTH / distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
+    parted = -math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
+    return math.erf(ratio / math.sqrt(2)) - parted
 
 
 def _fingerprint() -> Column:
@@ -127,14 +128,14 @@ def _fingerprint() -> Column:
 
 
 def _tiled(nodes: DataFrame, hashing: Hashing, part_size: int) -> DataFrame:
-    """Every node once for each tile of each of its buckets, with its ``earlier`` buckets."""
+    """Each tile of each bucket with its ``members``, by node, and their ``earlier`` buckets."""
 
     def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                scaled, norms = _scaled(alike["embedding"])
+                scaled, norms = _scaled(alike["embedding"].flatten().to_numpy().reshape(-1, length))
                 buckets = hashing.buckets(scaled / norms[:, None])
                 listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.tables)
                 yield alike.append_column("buckets", listed.cast(pa.list_(pa.int32())))
@@ -143,7 +144,8 @@ def _tiled(nodes: DataFrame, hashing: Hashing, part_size: int) -> DataFrame:
     shape = nodes.withColumn("buckets", F.lit(None).cast("array<int>")).schema
     hashed = nodes.mapInArrow(with_buckets, shape)
     entries = hashed.select("*", F.posexplode("buckets").alias("table", "cells"))
-    entries = entries.withColumn("bucket", F.size("embedding").cast("long") * 2**32 + F.col("cells"))
+    length = F.size("embedding").cast("long")
+    entries = entries.withColumn("bucket", length * 2**32 + F.col("cells"))
     sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / part_size).alias("parts"))
     crowded = materialize(sizes.filter("parts > 1"), "crowded")
 
@@ -152,34 +154,51 @@ def _tiled(nodes: DataFrame, hashing: Hashing, part_size: int) -> DataFrame:
     dealt = dealt.withColumn("part", tiles.part_of("row", parts))
     dealt = dealt.withColumn("tile", tiles.tiles_of(F.col("part"), parts))
     earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
-    return dealt.select("table", "bucket", "tile.*", "part", earlier, *nodes.columns)
+    member = F.struct("node", "row", "copies", "part", earlier, "embedding")
+    members = F.sort_array(F.collect_list(member)).alias("members")
+    tiled = dealt.groupBy("table", "bucket", "tile").agg(members).filter(F.size("members") > 1)
+    return tiled.select("tile.*", "members")
 
 
-def _scaled(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors and their norms, scaled by powers of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    matrix = np.ldexp(matrix, -exponents)
-    return matrix, np.linalg.norm(matrix, axis=1)
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their norms, scaled by powers of two so that no square overflows."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    matrix = np.ldexp(vectors, -exponents, dtype=np.float64)
+    return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tiles(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """For each member with new links: how many, and the least node that they lead it to."""
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    tile = tile.select(["row", "node", "copies", "part", "earlier", "embedding"]).sort_by("node")
-    row, node, copies, part = (column.to_numpy() for column in tile.columns[:4])
-    earlier = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(row), table)
-    matrix, norms = _scaled(tile["embedding"].combine_chunks())
-
-    left, right, covered = tiles.sides(part, low, high)
+    members = batch["members"].flatten()
+    node, row, copies, part = (field.to_numpy() for field in members.flatten()[:4])
+    earlier, vectors = (_matrices(members.field(name)) for name in ("earlier", "embedding"))
+    links, other = np.zeros(len(node), np.int64), node.copy()
+    for own, low, high in tiles.in_batch(batch):
+        pairs = _close_pairs(vectors(own), *tiles.sides(part[own], low, high), threshold)
+        for buckets in earlier(own).T if pairs.size else ():
+            pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
+        if pairs.size:
+            np.add.at(links[own], pairs.ravel(), copies[own][pairs[::-1].ravel()])
+            other[own] = node[own][least_reachable(own.stop - own.start, pairs)]
+    found = pa.record_batch({"row": row, "node": node, "other": other, "links": links})
+    return found.filter(links > 0)
+
+
+def _matrices(lists: pa.ListArray) -> Callable[[slice], np.ndarray]:
+    """Gives a stretch of equally long lists as a matrix, without copying."""
+    numbers, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    def matrix(own: slice) -> np.ndarray:
+        return numbers[offsets[own.start] : offsets[own.stop]].reshape(own.stop - own.start, -1)
+
+    return matrix
+
+
+def _close_pairs(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, covered: np.ndarray, threshold: float
+) -> np.ndarray:
+    matrix, norms = _scaled(vectors)
     cosines = matrix[left] @ matrix[right].T
-    cosines /= np.outer(norms[left], norms[right])
+    cosines /= norms[left, None] * norms[right]
     ones, others = np.nonzero(covered & (cosines >= threshold))
-    pairs = np.stack([left[ones], right[others]])
-    for buckets in earlier.T:
-        pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
-
-    links = np.zeros(len(row), np.int64)
-    np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
-    linked, root = links > 0, least_reachable(len(row), pairs)
-    return pa.table({"row": row, "node": node, "other": node[root], "links": links}).filter(linked)
+    return np.array([left[ones], right[others]])
