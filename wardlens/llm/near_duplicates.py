@@ -123,18 +123,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of kept rows with equal id and text, one stays.
+    Of kept rows with equal id and text, one stays. Only those repeated rows are shuffled for it.
     """
     groups = near_duplicate_groups(docs, similarity)
-    verdicts = groups.groupBy("doc_id", "text_hash", "kept").count()
+    # As fields of a struct, null ids are equal.
+    verdicts = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "kept").count()
     affected = materialize(verdicts.filter(~F.col("kept") | (F.col("count") > 1)), "affected")
 
-    rows = docs.select(F.struct("*").alias("row"), *_row_key())
-    dropped = _broadcast_if_few(affected.filter(~F.col("kept")).select("doc_id", "text_hash"))
-    rows = rows.join(dropped, ["doc_id", "text_hash"], "left_anti")
-    if not affected.filter("kept").isEmpty():
-        rows = rows.dropDuplicates(["doc_id", "text_hash"])
-    return rows.select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.struct(*_row_key()).alias("key"))
+    kept = rows.join(_broadcast_if_few(affected.select("key")), "key", "left_anti")
+    repeated = affected.filter("kept").select("key")
+    if not repeated.isEmpty():
+        copies = rows.join(_broadcast_if_few(repeated), "key", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _row_key() -> list[Column]:
