@@ -9,7 +9,8 @@ from tests.comparison import compare_with_sql
 from tests.llm.corpus import EMBEDDINGS, with_clashing_columns, write_table
 from tests.rows import table, values
 from wardlens.llm import queries, queries_sql
-from wardlens.llm.embedding_duplicates import Hashing, embedding_duplicate_groups
+from wardlens.llm.embedding_duplicates import embedding_duplicate_groups
+from wardlens.llm.stable_hashing import Hashing, differing_signs, most_differing_signs
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -67,6 +68,15 @@ def test_recall_at_the_threshold_holds_at_every_table_size(table_size):
     assert (buckets == np.roll(buckets, 1, axis=0)).mean() * table_size < 1000
 
 
+@pytest.mark.parametrize("length", [64, 768])
+def test_signs_pass_pairs_at_the_threshold_and_stop_strangers(length):
+    rng = np.random.default_rng(2)
+    hashing = Hashing.tuned(1000, 0.95, 1e-4)
+    units = unit(rng.standard_normal((1000, length)))
+    counts = differing_signs(hashing.signs(units), hashing.signs(turned(units, 0.95, rng)))
+    assert np.array_equal(counts <= most_differing_signs(0.95, 1e-5), np.eye(1000, dtype=bool))
+
+
 def test_null_ids_repeated_rows_and_extreme_magnitudes(spark):
     rows = [(None, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [1.0, 0.0]), (7, [1e300, 1e298])]
     vectors = table(spark, EMBEDDINGS, [*rows, (8, [1e-300, 0.0]), (8, [0.0, 1.0])])

@@ -1,15 +1,17 @@
 """Find embeddings that point the same way, by p-stable hashing.
 
-Between unit vectors a high cosine is a small Euclidean distance. Each table cuts a few Gaussian
-projections into cells, and close vectors are likely to share all of them (Datar et al.,
-"Locality-sensitive hashing scheme based on p-stable distributions", 2004). Vectors that share a
-bucket are compared exactly, as matrix products over tiles. A pair counts only in the first table
-in which it meets, so links are counted without ever being listed.
+1. Equal vectors collapse to one *node*, which is hashed into a bucket of every table.
+2. Bucket mates are screened by their signs, 32 bytes each. Most nodes have no plausible partner
+   and end here, so their vectors never go to a table.
+3. The others are dealt into *blocks* that keep partners together, and a second screening tells
+   each of them the blocks in which it has a partner.
+4. A vector travels once for each such block, however many tables the partners share, and the
+   exact cosines are matrix products. Two blocks meet once, so links are counted but never listed.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm import tiles
+from wardlens.llm.stable_hashing import Hashing, differing_signs, most_differing_signs
 from wardlens.operators.components import connected_components, least_reachable
 from wardlens.operators.joins import lookup
 from wardlens.sources.scratch import materialize
 
-# Cells of this width best tell close unit vectors from unrelated ones, which are √2 apart.
-_CELL_WIDTH = 2.0
-_STRANGERS_PER_BUCKET = 512
-_FEWEST_PROJECTIONS = 3
-
-
-class Hashing(NamedTuple):
-    """How many tables there are, and how many projections make a bucket in each."""
-
-    tables: int
-    projections: int
-    seed: int = 0
-
-    @classmethod
-    def tuned(cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> "Hashing":
-        """Enough projections to keep buckets small, and enough tables for the miss rate."""
-        crowding = max(vectors / _STRANGERS_PER_BUCKET, 1)
-        needed = math.ceil(math.log(crowding) / -math.log(_same_cell(math.sqrt(2))))
-        projections = max(needed, _FEWEST_PROJECTIONS)
-        missed = 1 - _same_cell(max(math.sqrt(2 - 2 * threshold), 1e-6)) ** projections
-        return cls(math.ceil(math.log(miss_rate) / math.log(missed)), projections, seed)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Each unit vector's bucket in every table, as a 32-bit hash of its cells."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        shape = (self.tables, self.projections)
-        directions = random.standard_normal((units.shape[1], *shape))
-        cells = np.floor(np.tensordot(units, directions, 1) / _CELL_WIDTH + random.random(shape))
-        mixed = (cells.astype(np.int64) * random.integers(2**63, size=shape)).sum(axis=2)
-        return (mixed >> 32).astype(np.int32)
+# The part of the miss rate that the screening may use up; the tables have the rest.
+_SCREEN_SHARE = 0.1
+_BUCKET = ("length", "table", "cells")
 
 
 def embedding_duplicate_groups(
@@ -64,10 +40,10 @@ def embedding_duplicate_groups(
     """One row per ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows are linked if their cosine, in double precision, reaches ``threshold``. No pair below
-    it is linked. One right at it is missed with probability ``miss_rate`` at every table size,
-    and closer ones far more rarely. ``n_links`` counts the other rows linked directly;
+    it is linked. One right at it is missed with probability ``miss_rate`` at most, at every table
+    size, and closer ones far more rarely. ``n_links`` counts the other rows linked directly;
     ``component_id`` is the least id that a row reaches, and ``kept`` says that this is its own.
-    ``part_size`` bounds a task's matrices and changes no result.
+    ``part_size`` bounds a task's matrices and loses no link.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths do not link. A row with a null id links with nothing, has a
@@ -85,11 +61,10 @@ def embedding_duplicate_groups(
     )
     nodes = materialize(nodes.withColumn("row", F.monotonically_increasing_id()), "vectors")
 
-    hashing = Hashing.tuned(nodes.count(), threshold, miss_rate, seed)
-    found = _tiled(nodes, hashing, part_size).mapInArrow(
-        lambda batches: (_compare_tiles(batch, threshold) for batch in batches),
-        "row long, node long, other long, links long",
-    )
+    hashing = Hashing.tuned(nodes.count(), threshold, miss_rate * (1 - _SCREEN_SHARE), seed)
+    tolerance = most_differing_signs(threshold, miss_rate * _SCREEN_SHARE)
+    meetings = _meetings(_hashed(nodes, hashing), tolerance, part_size)
+    found = _exact_links(nodes, meetings, threshold)
     found = found.groupBy("row", "node", "other").agg(F.sum("links").alias("links"))
     found = materialize(found, "links")
 
@@ -110,13 +85,6 @@ def embedding_duplicate_groups(
     )
 
 
-def _same_cell(distance: float) -> float:
-    """How likely two points that far apart fall into one cell of a projection."""
-    ratio = _CELL_WIDTH / distance
-    parted = -math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
-    return math.erf(ratio / math.sqrt(2)) - parted
-
-
 def _fingerprint() -> Column:
     """A 128-bit hash of the vector; null if the row links with nothing."""
     vector = F.col("embedding")
@@ -127,37 +95,137 @@ def _fingerprint() -> Column:
     return F.when(usable, F.unhex(F.concat(*halves)))
 
 
-def _tiled(nodes: DataFrame, hashing: Hashing, part_size: int) -> DataFrame:
-    """Each tile of each bucket with its ``members``, by node, and their ``earlier`` buckets."""
+def _hashed(nodes: DataFrame, hashing: Hashing) -> DataFrame:
+    """The nodes with their ``length``, ``signs`` and ``buckets`` in place of their vectors."""
 
-    def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
+            lengths = batch["length"].to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 scaled, norms = _scaled(alike["embedding"].flatten().to_numpy().reshape(-1, length))
-                buckets = hashing.buckets(scaled / norms[:, None])
-                listed = pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.tables)
-                yield alike.append_column("buckets", listed.cast(pa.list_(pa.int32())))
+                units = scaled / norms[:, None]
+                signs = pa.array([words.tobytes() for words in hashing.signs(units)], pa.binary())
+                buckets = pa.array(list(hashing.buckets(units)), pa.list_(pa.int32()))
+                signed = alike.drop_columns("embedding").append_column("signs", signs)
+                yield signed.append_column("buckets", buckets)
+
+    length = F.size("embedding").alias("length")
+    vectors = nodes.select("row", "node", "fingerprint", length, "embedding")
+    shape = "row long, node long, fingerprint binary, length int, signs binary, buckets array<int>"
+    return materialize(vectors.mapInArrow(hashes, shape), "hashes")
+
 
-    nodes = nodes.drop("fingerprint")
-    shape = nodes.withColumn("buckets", F.lit(None).cast("array<int>")).schema
-    hashed = nodes.mapInArrow(with_buckets, shape)
+def _meetings(hashed: DataFrame, tolerance: int, part_size: int) -> DataFrame:
+    """Each ``row`` with a plausible partner: its ``block`` and the ``partner_blocks``."""
     entries = hashed.select("*", F.posexplode("buckets").alias("table", "cells"))
-    length = F.size("embedding").cast("long")
-    entries = entries.withColumn("bucket", length * 2**32 + F.col("cells"))
-    sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    suspects = _per_batch(
+        _bucket_tiles(entries, "node", part_size),
+        partial(_least_partners, tolerance=tolerance),
+        "row long, table int, home long",
+    )
+    suspects = suspects.groupBy("row").agg(
+        F.min("home").alias("home"), F.collect_set("table").alias("tables")
+    )
+    placed = _with_blocks(materialize(hashed.join(suspects, "row"), "suspects"), part_size)
+
+    entries = placed.withColumn("table", F.explode("tables"))
+    entries = entries.withColumn("cells", F.get("buckets", "table"))
+    wishes = _per_batch(
+        _bucket_tiles(entries, "block", part_size),
+        partial(_partner_blocks, tolerance=tolerance),
+        "row long, block long, partner_block long",
+    )
+    partner_blocks = F.collect_set("partner_block").alias("partner_blocks")
+    return materialize(wishes.groupBy("row", "block").agg(partner_blocks), "meetings")
+
+
+def _with_blocks(suspects: DataFrame, part_size: int) -> DataFrame:
+    """Rows with the same ``home`` are likely partners. They share a ``block``, or several."""
+    homes = suspects.groupBy("home").agg(F.ceil(F.count("*") / part_size).alias("blocks"))
+    crowded = materialize(homes.filter("blocks > 1"), "homes")
+    block = F.xxhash64("home", tiles.part_of("fingerprint", F.coalesce("blocks", F.lit(1))))
+    return lookup(suspects, crowded, "home", "left", spread_by="row").withColumn("block", block)
+
+
+def _bucket_tiles(entries: DataFrame, label: str, part_size: int) -> DataFrame:
+    """Each tile of each bucket with its ``members``: their row, label, part and signs."""
+    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("parts"))
     crowded = materialize(sizes.filter("parts > 1"), "crowded")
 
     parts = F.coalesce("parts", F.lit(1))
-    dealt = lookup(entries, crowded, ["table", "bucket"], "left", spread_by="row")
+    dealt = lookup(entries, crowded, _BUCKET, "left", spread_by="row")
     dealt = dealt.withColumn("part", tiles.part_of("row", parts))
     dealt = dealt.withColumn("tile", tiles.tiles_of(F.col("part"), parts))
-    earlier = F.slice("buckets", 1, F.col("table")).alias("earlier")
-    member = F.struct("node", "row", "copies", "part", earlier, "embedding")
-    members = F.sort_array(F.collect_list(member)).alias("members")
-    tiled = dealt.groupBy("table", "bucket", "tile").agg(members).filter(F.size("members") > 1)
-    return tiled.select("tile.*", "members")
+    members = F.collect_list(F.struct("row", label, "part", "signs")).alias("members")
+    tiled = dealt.groupBy(*_BUCKET, "tile").agg(members).filter(F.size("members") > 1)
+    return tiled.select("table", "tile.*", "members")
+
+
+def _exact_links(nodes: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """Send each vector to its meetings, and give what ``_compare_tiles`` finds there."""
+    sent = nodes.join(meetings, "row").withColumn("partner_block", F.explode("partner_blocks"))
+    tile = tiles.tile_of(F.col("block"), F.col("partner_block")).alias("tile")
+    members = F.collect_list(F.struct("node", "row", "copies", "block", "embedding"))
+    tiled = sent.groupBy(F.size("embedding"), tile).agg(F.sort_array(members).alias("members"))
+    return _per_batch(
+        tiled.select("tile.*", "members"),
+        partial(_compare_tiles, threshold=threshold),
+        "row long, node long, other long, links long",
+    )
+
+
+def _per_batch(
+    tiled: DataFrame, search: Callable[[pa.RecordBatch], pa.RecordBatch], shape: str
+) -> DataFrame:
+    return tiled.mapInArrow(lambda batches: map(search, batches), shape)
+
+
+def _plausible_pairs(
+    batch: pa.RecordBatch, tolerance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For either side of each tile: its members, the opposite ones, and which may be close."""
+    members = batch["members"].flatten()
+    packed = b"".join(members.field("signs").to_numpy(zero_copy_only=False))
+    signs = np.frombuffer(packed, np.uint64).reshape(len(members), -1)
+    part = members.field("part").to_numpy()
+    for own, low, high in tiles.in_batch(batch):
+        left, right = (own.start + np.flatnonzero(part[own] == side) for side in (low, high))
+        plausible = differing_signs(signs[left], signs[right]) <= tolerance
+        if low == high:
+            np.fill_diagonal(plausible, False)
+        if plausible.any():
+            yield left, right, plausible
+            if low != high:
+                yield right, left, plausible.T
+
+
+def _least_partners(batch: pa.RecordBatch, tolerance: int) -> pa.RecordBatch:
+    """The members with a plausible partner; ``home`` is the least node of them and those."""
+    members = batch["members"].flatten()
+    node = members.field("node").to_numpy()
+    home, suspect = node.copy(), np.zeros(len(node), bool)
+    for ones, others, plausible in _plausible_pairs(batch, tolerance):
+        matched, by_node = plausible.any(axis=1), node[others].argsort()
+        least = others[by_node[plausible[matched][:, by_node].argmax(axis=1)]]
+        np.minimum.at(home, ones[matched], node[least])
+        suspect[ones[matched]] = True
+    table = batch["table"].take(batch["members"].value_parent_indices())
+    found = pa.record_batch({"row": members.field("row"), "table": table, "home": home})
+    return found.filter(suspect)
+
+
+def _partner_blocks(batch: pa.RecordBatch, tolerance: int) -> pa.RecordBatch:
+    """Each member once for every block in which a tile gives it a plausible partner."""
+    row, block = (field.to_numpy() for field in batch["members"].flatten().flatten()[:2])
+    wishes = [np.empty((2, 0), np.int64)]
+    for ones, others, plausible in _plausible_pairs(batch, tolerance):
+        by_block = block[others].argsort()
+        blocks, starts = np.unique(block[others][by_block], return_index=True)
+        one, wanted = np.logical_or.reduceat(plausible[:, by_block], starts, axis=1).nonzero()
+        wishes.append(np.stack([ones[one], blocks[wanted]]))
+    member, wanted = np.hstack(wishes)
+    return pa.record_batch({"row": row[member], "block": block[member], "partner_block": wanted})
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,15 +236,13 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_tiles(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """For each member with new links: how many, and the least node that they lead it to."""
+    """For each member with links: how many, and the least node that they lead it to."""
     members = batch["members"].flatten()
-    node, row, copies, part = (field.to_numpy() for field in members.flatten()[:4])
-    earlier, vectors = (_matrices(members.field(name)) for name in ("earlier", "embedding"))
+    node, row, copies, block = (field.to_numpy() for field in members.flatten()[:4])
+    vectors = _matrices(members.field("embedding"))
     links, other = np.zeros(len(node), np.int64), node.copy()
     for own, low, high in tiles.in_batch(batch):
-        pairs = _close_pairs(vectors(own), *tiles.sides(part[own], low, high), threshold)
-        for buckets in earlier(own).T if pairs.size else ():
-            pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
+        pairs = _close_pairs(vectors(own), *tiles.sides(block[own], low, high), threshold)
         if pairs.size:
             np.add.at(links[own], pairs.ravel(), copies[own][pairs[::-1].ravel()])
             other[own] = node[own][least_reachable(own.stop - own.start, pairs)]
