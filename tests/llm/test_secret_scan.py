@@ -100,6 +100,24 @@ def test_deep_nesting_reaches_its_fixpoint():
     assert secret.route.count("html") == 1201
 
 
+def test_deep_nesting_in_a_long_text_marks_only_the_secrets():
+    hidden, filler = f"token&{'amp;' * 100}#61;abcdefg", "\nsome plain words" * 20_000
+    text = f"{hidden}{filler}\n{hidden}{filler}"
+    found = [(kind, text[start:end]) for kind, start, end, _ in scan_text(text)]
+    assert found == [("decoded_assign", hidden)] * 2
+
+
+def test_a_word_list_under_a_long_run_is_clean():
+    assert scan_text("\n".join(["Zz9" * 22, *[f"word{n}" for n in range(2000)]])) == []
+
+
+@pytest.mark.parametrize("place", [75, 77])
+def test_an_escape_beside_a_wrapped_line_end_hides_nothing(place):
+    blob = ENCODERS["wrapped"](SECRET)
+    text = f"one.\ntwo.\n{blob[:place]}{ENCODERS['url'](blob[place])}{blob[place + 1 :]}\n.\n."
+    assert [secret.route for secret in scan_text(text)] == ["url>wrapped>base64"]
+
+
 def test_a_layer_that_decodes_to_itself_is_opened_once(monkeypatch):
     monkeypatch.setattr(layers, "_layers_below", lambda layer, allowance: iter([layer]))
     assert [opened for _, opened in layers.unwrap("quine", 10**9)] == [True, True]

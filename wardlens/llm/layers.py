@@ -32,10 +32,12 @@ _ESCAPES = (
     ("fullwidth", f"[{_FULLWIDTH}]", lambda code: unicodedata.normalize("NFKC", code)),
     ("invisible", f"[{_INVISIBLE}]+", lambda code: ""),
     ("utf8", r"[\xe2\xef][\x80-\xbf]{2}", lambda code: code.encode("latin-1").decode()),
-    ("wrapped", r"(?<=[A-Za-z0-9+/]{60})\r?\n(?=[A-Za-z0-9+/])", lambda code: ""),
+    ("wrapped", r"(?<=[A-Za-z0-9+/]{60})(?:\r?\n[A-Za-z0-9+/]+)++", lambda code: ""),
 )
 _ESCAPE_START = re.compile(rf"[%\\&\r\n\xe2\xef{_INVISIBLE}{_FULLWIDTH}]")
 _ESCAPE = re.compile("|".join(f"({pattern})" for _, pattern, _ in _ESCAPES))
+_LINE_END = re.compile(r"\r?\n")
+_THROUGH_NEXT_LINE = re.compile(r".*\n?.*")
 
 # The first bytes of each compressed format, and its decompressor.
 _COMPRESSIONS = (
@@ -86,6 +88,13 @@ class Layer(NamedTuple):
         return Layer(content, (*self.route, encoding), np.stack([starts, ends], 1, dtype=np.int32))
 
 
+class _Escape(NamedTuple):
+    encoding: str
+    start: int
+    end: int
+    meaning: str
+
+
 def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
     """Every layer of a text, outermost first, with whether it is within the allowance.
 
@@ -110,7 +119,8 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _layers_below(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
-    yield from _unescaped(layer)
+    for escapes in _by_passage(layer.content):
+        yield from _unescaped(layer, escapes)
     for run in _BASE64.finditer(layer.content):
         if not _PLAIN_WORD.fullmatch(run[0]):
             yield from _from_base64(layer, run)
@@ -118,23 +128,49 @@ def _layers_below(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]
         yield from _inflated(layer, header, max(allowance(), 0))
 
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """The whole layer with one level of escapes resolved, so that they keep their context."""
-    text = layer.content
-    pieces, escapes, encodings, read = [], [], set(), 0
+def _escapes_in(text: str) -> Iterator[_Escape]:
+    """The escapes from left to right. All the line ends of a wrapped run are on one level."""
+    read = 0
     for clue in _ESCAPE_START.finditer(text):
-        if clue.start() >= read and (escape := _ESCAPE.match(text, clue.start())):
-            encoding, _, resolve = _ESCAPES[escape.lastindex - 1]
-            pieces += [text[read : escape.start()], resolve(escape[0])]
-            escapes.append((*escape.span(), len(pieces[-1])))
-            encodings.add(encoding)
-            read = escape.end()
-    if escapes and (content := "".join([*pieces, text[read:]])):
-        stays, ends = np.ones(len(text), bool), np.arange(1, len(text) + 1, dtype=np.int32)
-        for start, end, length in escapes:
-            stays[start + length : end] = False
-            ends[start] = end
-        yield layer.decoded(content, "+".join(sorted(encodings)), stays.nonzero()[0], ends[stays])
+        if clue.start() >= read and (found := _ESCAPE.match(text, clue.start())):
+            encoding, _, resolve = _ESCAPES[found.lastindex - 1]
+            codes = _LINE_END.finditer(text, *found.span()) if encoding == "wrapped" else [found]
+            for code in codes:
+                yield _Escape(encoding, *code.span(), resolve(code[0]))
+            read = found.end()
+
+
+def _by_passage(text: str) -> Iterator[list[_Escape]]:
+    """The escapes in groups that have at least two plain lines between them."""
+    group = []
+    for escape in _escapes_in(text):
+        if group and text.count("\n", group[-1].end, escape.start) > 2:
+            yield group
+            group = []
+        group.append(escape)
+    if group:
+        yield group
+
+
+def _unescaped(layer: Layer, escapes: list[_Escape]) -> Iterator[Layer]:
+    """A passage with one level of escapes resolved, and a line on either side for context.
+
+    The rest of the layer is unchanged and left out, so deep nesting never copies a long text.
+    """
+    text = layer.content
+    break_above = max(text.rfind("\n", 0, escapes[0].start), 0)
+    low = text.rfind("\n", 0, break_above) + 1
+    high = _THROUGH_NEXT_LINE.match(text, escapes[-1].end).end()
+
+    stays, ends = np.ones(high - low, bool), np.arange(low + 1, high + 1, dtype=np.int32)
+    pieces, read = [], low
+    for _, start, end, meaning in escapes:
+        pieces += [text[read:start], meaning]
+        stays[start - low + len(meaning) : end - low] = False
+        ends[start - low] = read = end
+    if content := "".join([*pieces, text[read:high]]):
+        encodings = "+".join(sorted({escape.encoding for escape in escapes}))
+        yield layer.decoded(content, encodings, low + stays.nonzero()[0], ends[stays])
 
 
 def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
