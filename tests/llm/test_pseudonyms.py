@@ -27,6 +27,7 @@ VALUES = {
     "123-45-6789": "ssn",
     "2024-02-29": "date",
     "31/12/1999": "date",
+    "12-25-1990": "date",
     "+1 (212) 555-0123": "phone",
     "212.555.0123": "phone",
     "+44 20 7946 0958": "phone",
@@ -74,10 +75,23 @@ def test_one_value_in_several_notations_gets_one_pseudonym():
     assert pseudonym("ANN@EXAMPLE.ORG").lower() == pseudonym("ann@example.org")
 
 
+@pytest.mark.parametrize("notation", ["%d %B %Y", "%B %d, %Y", "%b %d %Y", "%d-%b-%Y"])
+def test_a_written_date_keeps_its_notation_and_is_linked_to_the_numeric_one(notation):
+    for day in (date(1985, month, 17) for month in range(1, 13) if month != 5):
+        written, image = day.strftime(notation), date.fromisoformat(pseudonym(day.isoformat()))
+        assert pseudonym(f"on {written}.") == f"on {image.strftime(notation)}."
+        in_full = day.strftime(notation.replace("%b", "%B"))
+        restored, _ = rewrite_text(pseudonym(written), BACKWARD)
+        assert restored == (in_full if image.month == 5 else written)
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "2023-02-29",
+        "13-13-2020",
+        "February 30, 2020",
+        "7 March 1785",
         "300.1.2.3",
         "1.2.3.4.5",
         "000-12-3456",

@@ -6,7 +6,7 @@ fails validation. Separators stay where they are and have no influence on the ps
 
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from wardlens.llm.feistel import Permutation
@@ -31,6 +31,11 @@ _OCTETS_BY_WIDTH = (range(10), range(10, 100), range(100, 256))
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _NUMBER = re.compile("[0-9]+")
+_MONTHS = (
+    "January February March April May June July August September October November December".split()
+)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = re.compile(f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})")
 
 
 def _email(value: str, permutation: Permutation) -> str | None:
@@ -98,27 +103,43 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
 def _date(value: str, permutation: Permutation) -> str | None:
     """A day of the years 1900 to 2099 becomes another; an unpadded field may gain a digit.
 
-    Between slashes the month comes first, unless the first field is above 12. Such a date gets
-    a pseudonym whose day is above 12 too, so that it is read in the same way.
+    The month comes first between slashes, and otherwise the day. A date that is valid only the
+    other way round gets a pseudonym whose day is above 12 too, so that it is read in the same way.
     """
+    if month := _MONTH.search(value):
+        return _written_date(value, month[0], permutation)
     fields = _numbers(value)
-    unusual = "/" in value and 12 < fields[0] <= 31
     if value[:4].isdigit():
-        order = ("year", "month", "day")
-    elif "/" in value and not unusual:
-        order = ("month", "day", "year")
+        order, swapped = ("year", "month", "day"), False
     else:
-        order = ("day", "month", "year")
+        month_first = "/" in value
+        swapped = fields[0 if month_first else 1] > 12
+        order = ("month", "day", "year") if month_first != swapped else ("day", "month", "year")
+    for day in _following_days(permutation, **dict(zip(order, fields))):
+        if day.day > 12 or not swapped:
+            return _renumber(value, [getattr(day, field) for field in order])
+    return None
+
+
+def _written_date(value: str, month: str, permutation: Permutation) -> str | None:
+    """The English name of the month stays full or short; May counts as full."""
+    names = _MONTHS if month in _MONTHS else _SHORT_MONTHS
+    day, year = _numbers(value)
+    other = next(_following_days(permutation, year, names.index(month) + 1, day), None)
+    if other is None:
+        return None
+    return _renumber(value.replace(month, names[other.month - 1]), [other.day, other.year])
+
+
+def _following_days(permutation: Permutation, year: int, month: int, day: int) -> Iterator[date]:
+    """The date's image, the image of that, and so on; nothing if it is not one of ``_DAYS``."""
     try:
-        day = date(**dict(zip(order, fields)))
+        ordinal = date(year, month, day).toordinal()
     except ValueError:
-        return None
-    if day.toordinal() not in _DAYS:
-        return None
-    while True:
-        day = date.fromordinal(*permutation.symbols([day.toordinal()], [_DAYS], "date"))
-        if day.day > 12 or not unusual:
-            return _renumber(value, [getattr(day, field) for field in order])
+        return
+    while ordinal in _DAYS:
+        (ordinal,) = permutation.symbols([ordinal], [_DAYS], "date")
+        yield date.fromordinal(ordinal)
 
 
 _IN_NAME = f"[{''.join(_ALPHABETS)}._%+-]"
@@ -132,7 +153,11 @@ FORMATS = {
     "card": (r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _END, _card),
     "ip_address": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)" + _END, _ip_address),
     "ssn": (r"\d{3}-\d\d-\d{4}" + _END, _ssn),
-    "date": (r"\d{4}[/-]\d\d[/-]\d\d(?!\d)|\d\d?[./-]\d\d?[./-]\d{4}" + _END, _date),
+    "date": (
+        r"\d{4}[/-]\d\d[/-]\d\d(?!\d)|(?:\d\d?[./-]\d\d?[./-]"
+        rf"|\d\d?[ -]{_MONTH.pattern}[ -]|{_MONTH.pattern} \d\d?,? )\d{{4}}{_END}",
+        _date,
+    ),
     "phone": (
         r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
         r"|\+[1-9](?:[ ()-]{0,2}\d){7,14}(?!\.\d))" + _END,

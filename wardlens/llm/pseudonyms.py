@@ -40,7 +40,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``. An unpadded date may come back padded with zeros."""
+    """Undo ``pseudonymize``. A date may come back padded with zeros or with its month in full."""
     return _rewrite(docs, Permutation(key, backward=True))
 
 
