@@ -4,13 +4,21 @@ Each stage takes the session, the documents that the stage before it kept and th
 result is written to the cluster's shared folder, so a lost executor never costs an earlier stage.
 All stages but the last return the columns of their input. The operators' docstrings say what
 becomes of nulls and repeated rows; an empty table passes through every stage.
+
+As a job that can be resumed: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import mixing, near_duplicates, packing, quality_rules, queries, secret_scan
-from wardlens.sources.scratch import materialize
+from wardlens.session import build_session
+from wardlens.sources import filesystem
+from wardlens.sources.scratch import scratch_folder, scratch_scope
+from wardlens.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +61,48 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = queries.read_documents(spark, sf_dir)
+    return _finish_stages(TableStore(spark, scratch_folder(spark, "corpus")), sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
+    """Publish each stage's table and the finished ``sequences``; return the rows of each.
+
+    ``output_dir`` is a ``TableStore``. Started again after a failure, the job goes on at the first
+    unfinished stage. Finished ones are never repeated, so changed documents need a new folder.
+    """
+    store, source = TableStore(spark, output_dir), filesystem.qualified(spark, data_dir)
+    if store.marks.setdefault("source", source) != source:
+        raise ValueError(f"{output_dir} holds the corpus of {store.marks['source']}")
+    pieces = _finish_stages(store, data_dir)
+    if "sequences" not in store:
+        _publish(store, "sequences", packing.assemble_sequences(pieces))
+    return store.marks["rows"]
+
+
+def _finish_stages(store: TableStore, data_dir: str) -> DataFrame:
+    """Run the stages that the store lacks. Each one's working tables go when it is published."""
+    docs = queries.read_documents(store.spark, data_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in store:
+            with scratch_scope():
+                _publish(store, name, stage(store.spark, docs, data_dir))
+        docs = store.read(name)
     return docs
+
+
+def _publish(store: TableStore, name: str, rows: DataFrame) -> None:
+    store.marks.setdefault("rows", {})[name] = store.replace(name, rows)
+    store.publish()
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the tables go; name it again to resume")
+    folders = vars(parser.parse_args())
+    with build_session("corpus") as spark:
+        print(json.dumps(prepare_corpus(spark, **folders), indent=2))
+
+
+if __name__ == "__main__":
+    main()
