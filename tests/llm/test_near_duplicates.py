@@ -7,9 +7,17 @@ import numpy as np
 import pytest
 
 from tests.comparison import compare_with_sql
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, mutated, prose
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    mutated,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.rows import records, table, values
-from wardlens.llm import queries, queries_sql, set_sketch
+from wardlens.llm import near_duplicates, queries, queries_sql, set_sketch
 from wardlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 
 
@@ -89,9 +97,13 @@ def test_the_query_gives_the_rows_of_its_sql(spark, data_dir):
     compare_with_sql(result, queries_sql.NEAR_DUPLICATE_DOCUMENTS, data_dir)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs):
-    copies = table(spark, DOCUMENTS, [(None, prose(1)), (60, prose(1).upper()), (60, prose(9))])
-    docs = odd_docs.unionByName(copies, allowMissingColumns=True)
+@pytest.mark.parametrize(("session", "most_ids"), [("spark", 1000), ("shuffling", 0)])
+def test_one_row_of_each_group_stays_with_all_its_columns(request, monkeypatch, session, most_ids):
+    monkeypatch.setattr(near_duplicates, "_MOST_BROADCAST_IDS", most_ids)
+    spark = request.getfixturevalue(session)
+    odd_docs = with_clashing_columns(table(spark, DOCUMENTS, odd_rows()))
+    copies = [(None, prose(1)), (60, prose(1).upper()), (60, prose(9)), (61, f"{prose(9)} end")]
+    docs = odd_docs.unionByName(table(spark, DOCUMENTS, copies), allowMissingColumns=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [row["doc_id"] for row in records(kept, "doc_id")]

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -11,7 +12,9 @@ from tests.rows import records, table, values
 from wardlens.llm import queries
 from wardlens.llm.secret_scan import MASK
 from wardlens.llm.tokens import TOKEN
-from wardlens.sources.scratch import materialize
+from wardlens.sources import filesystem
+from wardlens.sources.scratch import materialize, shared_folder
+from wardlens.sources.store import TableStore
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark):
@@ -44,6 +47,32 @@ def test_every_stage_works_on_what_the_last_one_kept(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_stopped_job_goes_on_and_leaves_no_working_tables(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def only(*names: str) -> None:
+        usable = [(name, stage if name in names else stop) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", usable)
+
+    texts, output = [prose(1), prose(1), prose(2), "too short"], f"{tmp_path}/output"
+    folder = write_table(tmp_path, "documents", DOCUMENTS, enumerate(texts))
+    stages, scratch = corpus_pipeline.STAGES, filesystem.list_names(spark, shared_folder(spark))
+
+    only("quality_rules", "near_duplicates")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.prepare_corpus(spark, folder, output)
+    only("secret_scan", "source_mix", "packing")
+    rows = corpus_pipeline.prepare_corpus(spark, folder, output)
+    assert list(rows.values()) == [3, 2, 2, 2, 2, 1]
+
+    (sequence,) = records(TableStore(spark, output).read("sequences"))
+    assert sorted(piece["doc_id"] for piece in sequence["pieces"]) == [0, 2]
+    assert filesystem.list_names(spark, shared_folder(spark)) == scratch
+    with pytest.raises(ValueError, match="holds the corpus of"):
+        corpus_pipeline.prepare_corpus(spark, f"{folder}/other", output)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     folder = write_table(tmp_path, "documents", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, folder).count() == 0
