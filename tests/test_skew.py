@@ -84,6 +84,14 @@ def test_the_planning_sample_does_not_grow_with_its_input(spark):
     assert len(planning_sample(spark.range(2_000_000))) == len(planning_sample(spark.range(50_000)))
 
 
+def test_wide_shuffles_do_not_give_a_modest_input_a_large_sample(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    sample = [number for (number,) in planning_sample(wide.range(1_000_000))]
+    assert 4000 < len(sample) < 5000
+    assert sum(sample) / len(sample) == pytest.approx(500_000, rel=0.05)
+
+
 @pytest.mark.parametrize("ids", [[], [7, 9, 8], [-(2**63), 0, 2**63 - 1]])
 def test_new_keys_follow_the_ids_and_exceed_the_stored_ones(spark, ids):
     rows, stored = table(spark, "id long", zip(ids)), table(spark, "key long", [(3,), (40,)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.sizing import fits_broadcast, planning_sample
 
-# The sample has about 16 rows per task, so a key seen this often fills half a task on its own.
+# The sample has up to 16 rows per task, so a key seen this often fills half a task on its own.
 _HOT_SAMPLE_COUNT = 8
 
 

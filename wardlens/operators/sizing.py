@@ -10,6 +10,9 @@ LEAST_ROWS_TO_DIVIDE = 10_000
 _SLOTS_PER_TASK = 16
 _LEAST_SLOTS = 256
 _MOST_SLOTS = 65_536
+# Sampled values end up in plans. So many cost little to plan; each further one must pay its way.
+_CHEAP_SLOTS = 4_096
+_ROWS_PER_FURTHER_SLOT = 10_000
 # Compressed input that is worth a task of its own when every row has to be parsed.
 _BYTES_PER_PARSING_TASK = 256 * 1024
 
@@ -47,7 +50,8 @@ def planning_sample(rows: DataFrame) -> list[tuple]:
 
     Each row draws one of a fixed number of slots and every slot keeps one row, so it takes one
     pass and no count. The sample only steers how work is divided and no result depends on it.
-    It is empty if there are too few rows for dividing to pay.
+    It is empty if there are too few rows for dividing to pay, and a modest input gets a modest
+    sample however wide the shuffles are.
     """
     wanted = _SLOTS_PER_TASK * shuffle_width(rows.sparkSession)
     slots = min(max(wanted, _LEAST_SLOTS), _MOST_SLOTS)
@@ -56,6 +60,8 @@ def planning_sample(rows: DataFrame) -> list[tuple]:
         F.count("*"), *[F.min_by(name, "_draw") for name in rows.columns]
     )
     picked = kept.collect()
-    if sum(row[1] for row in picked) < LEAST_ROWS_TO_DIVIDE:
+    count = sum(row[1] for row in picked)
+    if count < LEAST_ROWS_TO_DIVIDE:
         return []
-    return [tuple(row[2:]) for row in picked]
+    useful = max(count // _ROWS_PER_FURTHER_SLOT, _CHEAP_SLOTS)
+    return [tuple(cells) for slot, _, *cells in picked if slot < useful]
