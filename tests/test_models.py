@@ -14,9 +14,9 @@ from tests.rows import at, table, values
 from wardlens import queries, schemas
 from wardlens.domain import SEVERITIES, SEVERITY_SCORES, URGENT_SEVERITIES
 from wardlens.models import metrics, tasks
-from wardlens.models.scoring import Scorer, check_requests
+from wardlens.models.scoring import Scorer, check_requests, load_model, save_model
 from wardlens.models.splits import at_most, held_out_rows, split_by_severity
-from wardlens.models.training import run_trial
+from wardlens.models.training import run_trial, with_answer
 from wardlens.plans import learning
 from wardlens.queries import inputs
 from wardlens.queries.learning_sql import SCORING_INPUT_CHECK
@@ -210,6 +210,33 @@ def test_ever_more_label_values_neither_stop_training_nor_swell_the_model(spark)
     assert trial.models["linear_regression"].stages[-1].numFeatures == 10
 
 
+def test_trees_tell_apart_wards_with_few_rows(spark):
+    turn = F.col("line_no") % 2000
+    ward = F.when(turn == 0, "slow").when(turn == 1, "quick").otherwise("usual")
+    days = F.when(turn == 0, 9.0).when(turn == 1, 1.0).otherwise(5.0)
+    rows = made_up_features(spark, 30_000, ward=ward, resolution_time_days=days)
+    trial = run_trial(tasks.RESOLUTION_TIME.tuned(ensemble_size=2, forest_depth=2), rows)
+    for model in trial.models.values():
+        answers = dict(values(with_answer(rows.limit(3), model, "days"), "ward", "days"))
+        assert answers == pytest.approx({"slow": 9, "quick": 1, "usual": 5}, abs=0.1)
+
+
+@pytest.mark.parametrize(
+    ("task", "outcomes"), [(tasks.RESOLUTION_TIME, [1.0, 9.0]), (tasks.SEVERITY, ["LOW", "HIGH"])]
+)
+def test_values_without_a_code_are_learned_and_saved(spark, tmp_path, task, outcomes):
+    category = F.nullifzero(F.col("line_no") % 40).cast("string")
+    target = F.lit(outcomes)[F.col("line_no") % 2]
+    rows = made_up_features(spark, 2000, category=category, **{task.target: target})
+    task = task.with_only("random_forest").tuned(ensemble_size=20, most_tree_codes=2)
+    save_model(run_trial(task, rows).models["random_forest"], str(tmp_path), task)
+    model = load_model(spark, str(tmp_path), task)
+    answers = values(with_answer(rows.limit(40), model, "answer"), task.target, "answer")
+    assert len(answers) == 40 and all(actual == answer for actual, answer in answers)
+    unseen = rows.limit(1).withColumn("category", F.lit("never seen"))
+    assert with_answer(unseen, model, "answer").first().answer is not None
+
+
 def test_batch_predictions_are_complete_and_useful(result, features):
     predictions = result("batch_predict").drop(columns="complaint_id").dropna()
     rows = features.toPandas().merge(predictions, on="line_no")
