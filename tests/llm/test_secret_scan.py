@@ -5,6 +5,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from itertools import product
@@ -128,6 +129,28 @@ def test_a_compression_bomb_is_reported_and_not_inflated():
     assert [secret.kind for secret in scan_text(bomb, spare_characters=1000)] == ["unopened"]
 
 
+@pytest.mark.parametrize("encoding", ["gzip", "zlib", "bzip2", "xz"])
+def test_a_stream_too_large_to_hold_is_scanned_to_its_end(encoding):
+    across_parts = f"{' ' * (2**20 - 10)}AKIA{'7' * 16}"
+    large = ENCODERS[encoding](f"{across_parts}{' ' * 5_000_000}{ENCODERS['base64'](SECRET)}")
+    small = ENCODERS["gzip"](SECRET)
+    text = f"{large} and {small}"
+    assert [(kind, text[start:end]) for kind, start, end, _ in scan_text(text)] == [
+        *[(kind, large.rstrip("=")) for kind in ("decoded_assign", "decoded_access", "unopened")],
+        ("decoded_assign", small.rstrip("=")),
+    ]
+
+
+def test_streams_are_marked_to_their_end_where_inflating_stops(monkeypatch):
+    monkeypatch.setattr(layers, "_INFLATED_PER_HELD", 1, raising=False)
+    noise = bytes(random.Random(1).choices(b"ghijklmnopqrstuv ", k=40_000))
+    content = b" " * 3_000_000 + noise + SECRET.encode()
+    blob = in_base64(gzip.compress(content, mtime=0)).rstrip("=")
+    text = f"before {blob} between {blob} after"
+    found = [(kind, text[start:end]) for kind, start, end, _ in scan_text(text, 0)]
+    assert found == [("unopened", blob)] * 2
+
+
 def test_odd_documents_pass_unchanged_and_without_a_shuffle(odd_docs):
     result = redact_secrets(odd_docs)
     assert result.columns == odd_docs.columns and "Exchange" not in plan_of(result)

@@ -13,6 +13,7 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,11 @@ _COMPRESSIONS = (
 )
 _COMPRESSED = re.compile("|".join(pattern for _, pattern, _ in _COMPRESSIONS))
 _BYTES = re.compile(r"[\x00-\xff]{1,4096}")
+_ALL_BYTES = re.compile(r"[\x00-\xff]*")
+# A stream too large to hold is read in overlapping parts.
+_PART = 2**20
+_OVERLAP = 2**16
+_INFLATED_PER_HELD = 64
 
 _IN_BASE64 = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(f"{_IN_BASE64}{{16,}}")
@@ -69,11 +75,13 @@ class Layer(NamedTuple):
     """Decoded content, the encodings removed to reach it, and its place in the original text.
 
     ``origin`` has a start and an end for each character, or is None for the original itself.
+    A ``partial`` layer is one part of a compressed stream that is too large to hold.
     """
 
     content: str
     route: tuple[str, ...] = ()
     origin: np.ndarray | None = None
+    partial: bool = False
 
     def locate(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original text that encodes ``content[start:end]``."""
@@ -95,37 +103,56 @@ class _Escape(NamedTuple):
     meaning: str
 
 
+@dataclass
+class _Allowance:
+    """How many more decoded characters may be held, and how many more may be inflated at all."""
+
+    held: int
+    inflated: int
+
+
 def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
-    """Every layer of a text, outermost first, with whether it is within the allowance.
+    """Every layer of a text, outermost first, with whether it was opened as a whole.
 
     The worklist ends when no decoder yields anything new. The same content at the same place
     counts once, which ends cycles. After ``allowance`` decoded characters, further layers are
-    still announced but no longer opened.
+    still announced but no longer opened. Compressed streams go on in overlapping parts, each
+    unwrapped on its own and then dropped, until 64 times as much has been inflated.
     """
-    waiting, seen = deque([Layer(text)]), set()
+    return _unwrapped(Layer(text), True, _Allowance(allowance, _INFLATED_PER_HELD * allowance))
+
+
+def _unwrapped(top: Layer, whole: bool, allowance: _Allowance) -> Iterator[tuple[Layer, bool]]:
+    waiting, seen = deque([(top, whole)]), set()
     while waiting:
-        layer = waiting.popleft()
-        yield layer, True
-        for below in _layers_below(layer, lambda: allowance):
+        layer, whole = waiting.popleft()
+        yield layer, whole
+        for below in _layers_below(layer, allowance):
             digest = hashlib.blake2b(below.content.encode(errors="surrogatepass")).digest()
             mark = (below.locate(0, len(below.content)), digest)
-            if mark not in seen:
-                seen.add(mark)
-                allowance -= len(below.content)
-                if allowance >= 0:
-                    waiting.append(below)
-                else:
-                    yield below, False
-
-
-def _layers_below(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
+            if mark in seen:
+                continue
+            seen.add(mark)
+            held = allowance.held
+            if len(below.content) > held:
+                yield below, False
+                continue
+            allowance.held -= len(below.content)
+            if below.partial:
+                yield from _unwrapped(below, False, allowance)
+                allowance.held = held
+            else:
+                waiting.append((below, True))
+
+
+def _layers_below(layer: Layer, allowance: _Allowance) -> Iterator[Layer]:
     for escapes in _by_passage(layer.content):
         yield from _unescaped(layer, escapes)
     for run in _BASE64.finditer(layer.content):
         if not _PLAIN_WORD.fullmatch(run[0]):
             yield from _from_base64(layer, run)
     for header in _COMPRESSED.finditer(layer.content):
-        yield from _inflated(layer, header, max(allowance(), 0))
+        yield from _inflated(layer, header, allowance)
 
 
 def _escapes_in(text: str) -> Iterator[_Escape]:
@@ -183,19 +210,48 @@ def _from_base64(layer: Layer, run: re.Match) -> Iterator[Layer]:
             yield layer.decoded(content, "base64", starts, starts + 2)
 
 
-def _inflated(layer: Layer, header: re.Match, most: int) -> Iterator[Layer]:
-    """A compressed stream, up to one byte beyond ``most``. All its bytes map to all of it.
+def _inflated(layer: Layer, header: re.Match, allowance: _Allowance) -> Iterator[Layer]:
+    """A compressed stream, whole if it can be held and else in parts. All bytes map to all of it.
 
-    A stream that is cut off or damaged gives what could be read of it.
+    Where inflating must stop the end is unknown, so the stream is taken to fill the rest of the
+    run of bytes that it stands in.
     """
     encoding, _, opener = next(kind for kind in _COMPRESSIONS if re.match(kind[1], header[0]))
-    stream, content, end = opener(), bytearray(), header.start()
-    while not stream.eof and len(content) <= most and (block := _BYTES.match(layer.content, end)):
-        try:
-            content += stream.decompress(block[0].encode("latin-1"), most + 1 - len(content))
-        except (zlib.error, lzma.LZMAError, OSError):
+    size, end, stopped = 0, header.end(), False
+    for piece, end in _pieces(layer.content, header.start(), opener):
+        size += len(piece)
+        allowance.inflated -= len(piece)
+        if piece and allowance.inflated < 0:
+            end, stopped = _ALL_BYTES.match(layer.content, end).end(), True
             break
-        end = block.end() - len(stream.unused_data)
-    if content:
-        origin = np.broadcast_to(layer.locate(header.start(), end), (len(content), 2))
-        yield Layer(content.decode("latin-1"), (*layer.route, encoding), origin)
+    place, partial = layer.locate(header.start(), end), stopped or size > allowance.held
+
+    content, pieces = bytearray(), _pieces(layer.content, header.start(), opener)
+    while size:
+        piece, _ = next(pieces)
+        content += piece
+        size -= len(piece)
+        if not size or (partial and len(content) >= _PART):
+            origin = np.broadcast_to(place, (len(content), 2))
+            yield Layer(content.decode("latin-1"), (*layer.route, encoding), origin, partial)
+            del content[:-_OVERLAP]
+
+
+def _pieces(content: str, start: int, opener: Callable) -> Iterator[tuple[bytes, int]]:
+    """What a stream inflates to, in bounded pieces, each with the place up to which it was read.
+
+    A stream that is cut off or damaged gives what could be read of it.
+    """
+    stream, end = opener(), start
+    while not stream.eof and (block := _BYTES.match(content, end)):
+        unread, more = block[0].encode("latin-1"), True
+        while more:
+            try:
+                piece = stream.decompress(unread, _OVERLAP)
+            except (zlib.error, lzma.LZMAError, OSError):
+                return
+            end = block.end() - len(stream.unused_data)
+            yield piece, end
+            # Only zlib hands back the input that it has not used yet.
+            unread = getattr(stream, "unconsumed_tail", b"")
+            more = len(piece) == _OVERLAP and not stream.eof

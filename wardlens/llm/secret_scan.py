@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,8 +50,9 @@ def find_secrets(docs: DataFrame, spare_characters: int = SPARE_CHARACTERS) -> D
     that encodes it, and a route such as ``url>base64>gzip``.
 
     A text may decode to 32 times its length plus ``spare_characters``. That keeps a compression
-    bomb from exhausting an executor. What lies beyond is not passed as clean but reported as
-    ``unopened``.
+    bomb from exhausting an executor. A larger stream is scanned in overlapping parts, up to 64
+    times that size. A secret may lie across parts or beyond them, so such a stream is never passed
+    as clean: all of it is also reported as ``unopened``, like any other layer that does not fit.
 
     Each row is scanned whole and on its own, without a shuffle, so ids, repeated rows and other
     columns play no part. A null or empty text has no secrets.
@@ -80,10 +82,10 @@ def scan_text(text: str, spare_characters: int = SPARE_CHARACTERS) -> list[Secre
     """The secrets of one text. One that several layers show is credited to the outermost."""
     found = {}
     for layer, opened in unwrap(text, spare_characters + _DECODED_PER_CHARACTER * len(text)):
-        spans = _matches(layer.content) if opened else [("unopened", 0, len(layer.content))]
-        for kind, start, end in spans:
+        unopened = [] if opened else [("unopened", 0, len(layer.content))]
+        for kind, start, end in chain(_matches(layer.content), unopened):
             place = layer.locate(start, end)
-            name = f"decoded_{kind}" if opened and layer.route else kind
+            name = f"decoded_{kind}" if layer.route and kind in PATTERNS else kind
             found.setdefault((kind, place), Secret(name, *place, ">".join(layer.route)))
     return sorted(found.values(), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
