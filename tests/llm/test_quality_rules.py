@@ -63,6 +63,15 @@ def test_divergence_rejects_junk_that_the_counts_let_through(spark):
     assert verdicts == [(False, True)] * 2 + [(False, False)] * 3
 
 
+def test_short_texts_need_common_words_too(spark):
+    # Made-up junk: prose with its letters swapped, so that only the words give it away.
+    texts = [prose(length, length) for length in (50, 75, 100, 150, 190)]
+    junk = [text.translate(str.maketrans("aeiouy", "qxzjkv")) for text in texts]
+    judged = judge_quality(documents(spark, [*texts, *junk]))
+    verdicts = [row[1:] for row in values(judged, "doc_id", "base_failed", "kept")]
+    assert verdicts == [(False, True)] * 5 + [(False, False)] * 5
+
+
 def test_a_fitted_reference_admits_another_language(spark):
     def translated(seed: int) -> str:
         return prose(seed, 1500).translate(str.maketrans("taoi", "жюяи"))

@@ -24,7 +24,8 @@ class QualityRules:
 
     By chance alone, n draws from a histogram of k + 1 bins diverge from it by about k / (8 n ln 2)
     bits. A text may exceed a squared distance limit by ``chance_multiple`` times that, so short
-    texts are not rejected for being short.
+    texts are not rejected for being short. With a bin per common word that would excuse a short
+    text for having none, so the two bins of common and other words must keep the limit too.
     """
 
     references: Sequence[Reference] = STANDARD_REFERENCES
@@ -46,7 +47,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``character_distance`` and ``word_distance``: Jensen-Shannon distances, from 0 to 1, to the
       nearest reference, and ``language``, that of the nearest words. All three are null for a
       text with too few words to tell. Ties go to the language that sorts first.
-    - ``kept``: not ``base_failed``, and both distances within their limits.
+    - ``kept``: not ``base_failed``, both distances within their limits, and the share of common
+      words close enough to that of ``language``.
 
     Only the whole text counts: a null or wrong ``lang``, ids and repeated rows change nothing. A
     null or empty text has counts of 0 and is not kept.
@@ -128,9 +130,13 @@ def _verdict(measured: Column, rules: QualityRules) -> Column:
 
     def decided(nearest: Column) -> Column:
         n_chars = array_sum(measured.characters)
-        plausible = within(
-            nearest.character_distance, rules.most_character_distance, character_bins, n_chars
-        ) & within(nearest.words.distance, rules.most_word_distance, word_bins, n_words)
+        plausible = (
+            within(
+                nearest.character_distance, rules.most_character_distance, character_bins, n_chars
+            )
+            & within(nearest.words.distance, rules.most_word_distance, word_bins, n_words)
+            & within(nearest.words.pooled_distance, rules.most_word_distance, 1, n_words)
+        )
         counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(
             *[measured[name].alias(name) for name in counts],
@@ -146,22 +152,30 @@ def _verdict(measured: Column, rules: QualityRules) -> Column:
 
 def _nearest(measured: Column, references: Sequence[Reference]) -> Column:
     by_characters = [jensen_shannon_distance(measured.characters, r.characters) for r in references]
-    by_words = [
-        F.struct(_word_distance(measured, r).alias("distance"), F.lit(r.language).alias("language"))
-        for r in references
-    ]
+    by_words = [_word_distances(measured, r) for r in references]
     return F.struct(
         F.array_min(F.array(*by_characters)).alias("character_distance"),
         F.array_min(F.array(*by_words)).alias("words"),
     )
 
 
-def _word_distance(measured: Column, reference: Reference) -> Column:
-    """The histogram has a bin for each of the reference's words and one for all others."""
+def _word_distances(measured: Column, reference: Reference) -> Column:
+    """With a bin for each of the reference's words and one for all others, and with just two."""
     counts = F.transform(
         F.lit(list(reference.words)),
         lambda word: F.coalesce(F.try_element_at(measured.common, word), F.lit(0)).cast("double"),
     )
-    histogram = let(counts, lambda n: F.concat(n, F.array(measured.n_words - array_sum(n))))
     shares = list(reference.words.values())
-    return jensen_shannon_distance(histogram, [*shares, max(1 - sum(shares), 0.0)])
+    other_share = max(1 - sum(shares), 0.0)
+
+    def distances(each: Column, common: Column) -> Column:
+        others = measured.n_words - common
+        distance = jensen_shannon_distance(F.array_append(each, others), [*shares, other_share])
+        pooled = jensen_shannon_distance(F.array(common, others), [1.0 - other_share, other_share])
+        return F.struct(
+            distance.alias("distance"),
+            F.lit(reference.language).alias("language"),
+            pooled.alias("pooled_distance"),
+        )
+
+    return let(counts, lambda each: let(array_sum(each), lambda common: distances(each, common)))
