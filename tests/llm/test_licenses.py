@@ -52,6 +52,33 @@ def test_notices_are_labelled_wherever_they_stand(spark, tmp_path):
     assert not runs_python(result)
 
 
+def labels_of(result) -> list[set[str]]:
+    return [{notice["label"] for notice in row["notices"]} for row in records(result, "doc_id")]
+
+
+def test_short_templates_match_only_short_spans_at_every_offset(spark):
+    cases = {
+        "Er kommt mit. Licensed under the Apache License, Version 2.0.": {"apache-2.0"},
+        "licensed under the GNU General Public License, version 3, mit Dank": {"gpl-3.0"},
+        "SPDX-License-Identifier: GPL. Diese Datei kommt ohne Gewähr mit": {"gpl"},
+        "Licensed under the terms of the MIT license": {"mit"},
+        "Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "under version 2.0 of the Apache License": {"apache-2.0"},
+        "GNU General Public License as published by the Free Software Foundation; either "
+        "version 2": {"gpl-2.0"},
+    }
+    texts = [f"{'x ' * offset}{text}{' x' * 70}" for text in cases for offset in range(33)]
+    expected = [labels for labels in cases.values() for _ in range(33)]
+    assert labels_of(scan_licenses(documents(spark, texts))) == expected
+
+
+def test_a_whole_notice_can_be_a_template(spark):
+    notice = prose(1, 300)
+    texts = [f"{prose(2, offset)} {notice} {prose(3, 700)}" for offset in (0, 400, 511, 900)]
+    docs = documents(spark, [*texts, notice[: len(notice) // 2]])
+    assert labels_of(scan_licenses(docs, {notice: "long"})) == [{"long"}] * 4 + [set()]
+
+
 def test_phrases_in_the_sample_match_their_sql(spark, data_dir):
     result = queries.license_labels(spark, data_dir).toArrow()
     compare_with_sql(result, queries_sql.LICENSE_PHRASES, data_dir)
@@ -64,4 +91,4 @@ def test_every_odd_row_gets_its_own_result(odd_docs):
 
 def test_a_template_that_no_block_could_hold_is_refused(odd_docs):
     with pytest.raises(ValueError, match="stride"):
-        scan_licenses(odd_docs, {prose(1): "long"})
+        scan_licenses(odd_docs, {prose(1): "long"}, stride=32)

@@ -7,13 +7,20 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# The names of common licenses and a sentence of their standard notices, with their labels.
+# The names of common licenses and their standard notices, in part and whole, with their labels.
 TEMPLATES = {
     "GNU Affero General Public License": "agpl",
     "Apache License, Version 2.0": "apache-2.0",
+    "Version 2.0 of the Apache License": "apache-2.0",
     "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
     "except in compliance with the License": "apache-2.0",
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License. You may obtain a copy of the License at "
+    "http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in "
+    'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+    "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
+    "specific language governing permissions and limitations under the License": "apache-2.0",
     "SPDX-License-Identifier: BSD Clause": "bsd",
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met": "bsd",
@@ -38,6 +45,13 @@ TEMPLATES = {
     "SPDX-License-Identifier: MIT": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     "software and associated documentation files": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so, subject to the following conditions: The above copyright "
+    "notice and this permission notice shall be included in all copies or substantial portions of "
+    "the Software": "mit",
     "Mozilla Public License, v. 2.0": "mpl-2.0",
     "Mozilla Public License, Version 2.0": "mpl-2.0",
     "This is free and unencumbered software released into the public domain": "unlicense",

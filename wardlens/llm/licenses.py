@@ -26,13 +26,17 @@ from wardlens.sources.scratch import materialize
 
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-BLOCK_STRIDE = 32
+# So few words meet by chance, so they must also stand in order and close together.
+SHORT_TEMPLATE = 5
+_MOST_SPARE_WORDS = 8
 
 
 class _Template(NamedTuple):
     label: str
     words: frozenset[str]
     needed: int
+    stride: int
+    in_order: list[str]
 
 
 def scan_licenses(
@@ -40,7 +44,7 @@ def scan_licenses(
     templates: Mapping[str, str] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.9,
-    stride: int = BLOCK_STRIDE,
+    stride: int | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``phrases`` and ``notices``.
 
@@ -50,6 +54,11 @@ def scan_licenses(
     sorted. A block starts every ``stride`` words and is twice as long, so any passage of up to
     ``stride`` words lies whole in a block, however it is broken into lines.
 
+    Each template, of any length, is compared with blocks whose stride is a power of two in
+    proportion to it. If all words of a template of up to ``SHORT_TEMPLATE`` are needed, they must
+    stand in order within twice as many words. Giving a ``stride`` replaces both rules by one size
+    of block, in which words count wherever they stand.
+
     Rows are never merged: null ids, repeated ids and repeated rows each get the result of their
     own text. A null or empty text has no words and empty lists. Other columns are ignored.
     """
@@ -57,35 +66,46 @@ def scan_licenses(
     vocabulary = sorted(frozenset().union(*[template.words for template in wanted]))
 
     def digest(words: Column) -> Column:
-        known = F.transform(words, lambda word: F.when(word.isin(vocabulary), word))
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _phrase_places(words, phrases).alias("phrases"),
-            let(known, lambda held: _blocks(held, stride)).alias("blocks"),
-        )
+        def fields(known: Column, present: Column) -> Column:
+            return F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                _phrase_places(words, phrases).alias("phrases"),
+                present.alias("present"),
+                _blocks(known, present, wanted).alias("blocks"),
+            )
+
+        def with_present(known: Column) -> Column:
+            return let(F.array_compact(F.array_distinct(known)), lambda held: fields(known, held))
+
+        return let(F.transform(words, lambda w: F.when(w.isin(vocabulary), w)), with_present)
 
     words = words_of(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), SEPARATORS)
     digests = docs.select("doc_id", F.inline(F.array(let(words, digest))))
     digests = materialize(digests.withColumn("row", F.monotonically_increasing_id()), "blocks")
 
     matches = _join(digests, wanted, _rarest_first(digests, vocabulary))
-    notice = F.struct((F.col("block") * stride).cast("long").alias("word"), "label", "containment")
+    notice = F.struct(F.col("start").cast("long").alias("word"), "label", "containment")
     notices = matches.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return digests.join(notices, "row", "left").select(
         "doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices")
     )
 
 
-def _parse(templates: Mapping[str, str], threshold: float, stride: int) -> list[_Template]:
+def _parse(templates: Mapping[str, str], threshold: float, stride: int | None) -> list[_Template]:
     if not templates or not 0 < threshold <= 1:
         raise ValueError("there must be templates, and a threshold above 0 and at most 1")
     parsed = []
     for wording, label in templates.items():
         words = _words(wording)
-        if not 0 < len(words) <= stride:
-            raise ValueError(f"a template needs from 1 to {stride} words (the stride): {wording!r}")
+        if not words:
+            raise ValueError(f"a template needs a word: {wording!r}")
+        if stride is not None and len(words) > stride:
+            raise ValueError(f"a template has more words than the stride of {stride}: {wording!r}")
         needed = math.ceil(Fraction(str(threshold)) * len(set(words)))
-        parsed.append(_Template(label, frozenset(words), needed))
+        reach = len(words) + min(len(words), _MOST_SPARE_WORDS)
+        fitting = stride or 1 << (reach - 1).bit_length()
+        short = stride is None and len(words) <= SHORT_TEMPLATE and needed == len(set(words))
+        parsed.append(_Template(label, frozenset(words), needed, fitting, words if short else []))
     return parsed
 
 
@@ -109,31 +129,48 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.concat(none, *[places(_words(p), label) for p, label in phrases.items()]))
 
 
-def _blocks(known: Column, stride: int) -> Column:
-    """Each block's distinct words. Those in no template are null and are left out."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(known) - stride, F.lit(1)), F.lit(stride))
-    return F.transform(
-        starts, lambda start: F.array_compact(F.array_distinct(F.slice(known, start, 2 * stride)))
-    )
+def _blocks(known: Column, present: Column, templates: Sequence[_Template]) -> Column:
+    """Each block's ``stride``, ``start`` and ``passage``, in which words of no template are null.
+
+    No block contains what the whole text does not, so only the sizes that can match are cut.
+    """
+
+    def of_stride(stride: int) -> Column:
+        def block(start: Column) -> Column:
+            passage = F.slice(known, start + 1, 2 * stride).alias("passage")
+            return F.struct(F.lit(stride).alias("stride"), start.alias("start"), passage)
+
+        contained = [
+            F.size(F.array_intersect(present, F.split(F.lit(" ".join(sorted(t.words))), " ")))
+            >= t.needed
+            for t in templates
+            if t.stride == stride
+        ]
+        last = F.greatest(F.size(known) - stride - 1, F.lit(0))
+        blocks = F.transform(F.sequence(F.lit(0), last, F.lit(stride)), block)
+        return F.when(reduce(operator.or_, contained), blocks).otherwise(F.array())
+
+    return F.concat(*map(of_stride, sorted({template.stride for template in templates})))
 
 
 def _rarest_first(digests: DataFrame, vocabulary: Sequence[str]) -> list[str]:
-    """The templates' words by the number of blocks that hold them; one row each is collected."""
-    occurrences = digests.select(F.explode(F.flatten("blocks")).alias("word"))
+    """The templates' words by the number of texts that hold them; one row each is collected."""
+    occurrences = digests.select(F.explode("present").alias("word"))
     frequency = dict(occurrences.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
 def _join(digests: DataFrame, templates: Sequence[_Template], order: list[str]) -> DataFrame:
-    """Every ``row``, ``block``, ``label`` and ``containment`` that meets the threshold."""
+    """Every ``row``, ``start``, ``label`` and ``containment`` that meets the threshold."""
     entries = _prefix_entries(templates, order)
     fewest = min(template.needed for template in templates)
     prefix_words = sorted({order[entry["rank"] - 1] for entry in entries})
 
-    blocks = digests.select("row", F.posexplode("blocks").alias("block", "words"))
+    blocks = digests.select("row", F.inline("blocks"))
+    blocks = blocks.withColumn("words", F.array_compact(F.array_distinct("passage")))
     hopeful = (F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(prefix_words))
     ranks = F.sort_array(F.transform("words", lambda word: F.array_position(F.lit(order), word)))
-    ranked = blocks.filter(hopeful).select("row", "block", ranks.alias("ranks"))
+    ranked = blocks.filter(hopeful).select("row", "stride", "start", "passage", ranks.alias("ranks"))
     prefix = F.slice("ranks", 1, F.size("ranks") - fewest + 1)
     probes = ranked.select("*", F.posexplode(prefix).alias("position", "rank"))
 
@@ -142,25 +179,43 @@ def _join(digests: DataFrame, templates: Sequence[_Template], order: list[str])
     enough_left = F.size("ranks") - F.col("position") >= F.col("needed")
     # The index has a few rows for each template, whatever the size of the corpus.
     index = F.broadcast(_table(digests.sparkSession, entries))
-    candidates = probes.join(index, "rank").filter(long_enough & enough_left)
+    candidates = probes.join(index, ["stride", "rank"]).filter(long_enough & enough_left)
     shared = F.array_intersect("ranks", "members")
     met = (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("rank"))
     containment = F.size(shared) / F.size("members")
-    return candidates.filter(met).select("row", "block", "label", containment.alias("containment"))
+    verified = candidates.filter(met & _stand_in_order(F.col("in_order"), F.col("passage")))
+    return verified.select("row", "start", "label", containment.alias("containment"))
+
+
+def _stand_in_order(words: Column, passage: Column) -> Column:
+    """Whether the words, if any, follow one another within twice as many of the passage."""
+
+    def advanced(met: Column, word: Column) -> Column:
+        return F.when(word == F.get(words, met), met + 1).otherwise(met)
+
+    def from_place(start: Column) -> Column:
+        span = F.slice(passage, start + 1, 2 * F.size(words))
+        return F.aggregate(span, F.lit(0), advanced) == F.size(words)
+
+    return (F.size(words) == 0) | F.exists(positions_in(passage), from_place)
 
 
 def _prefix_entries(templates: Sequence[_Template], order: Sequence[str]) -> list[dict]:
     """For each template, so many of its rarest words that a match cannot miss them all."""
     rank_of = {word: rank for rank, word in enumerate(order, 1)}
     entries = []
-    for label, words, needed in templates:
+    for label, words, needed, stride, in_order in templates:
         members = sorted(rank_of[word] for word in words)
+        entry = dict(label=label, members=members, needed=needed, stride=stride, in_order=in_order)
         for rank in members[: len(members) - needed + 1]:
-            entries.append({"rank": rank, "label": label, "members": members, "needed": needed})
+            entries.append({"rank": rank, **entry})
     return entries
 
 
 def _table(spark: SparkSession, entries: list[dict]) -> DataFrame:
     """The entries as a table that, unlike one from ``createDataFrame``, needs no Python worker."""
-    shape = "array<struct<rank: long, label: string, members: array<long>, needed: int>>"
+    shape = (
+        "array<struct<rank: long, label: string, members: array<long>, needed: int, stride: int, "
+        "in_order: array<string>>>"
+    )
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), shape)))
