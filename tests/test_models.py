@@ -186,6 +186,15 @@ def test_trees_tell_apart_categories_of_equal_mean_severity(spark):
     assert trial.models["random_forest"].stages[-2].getMaxDepth() == 1
 
 
+def test_rows_that_are_alike_are_scored_together(spark):
+    ward, days = (F.col("line_no") % 5).cast("string"), F.col("line_no") % 5.0
+    rows = made_up_features(spark, 2000, ward=ward, resolution_time_days=days)
+    predictions = run_trial(tasks.LINEAR_RESOLUTION_TIME, rows).test_predictions
+    scored = predictions.withColumn("file", F.input_file_name()).toPandas()
+    assert scored["resolution_time_days"].nunique() == 5
+    assert scored.groupby("file")["resolution_time_days"].is_monotonic_increasing.all()
+
+
 def test_classifiers_fit_a_bounded_sample_and_score_every_row(features):
     seen, fit = [], tasks.SEVERITY.candidates["logistic_regression"]
 
