@@ -156,6 +156,16 @@ def csv_text(*lines: tuple[int, str], cells=schemas.COMPLAINT_CELLS, line_end="\
     return "".join(",".join(row) + line_end for row in [cells, *rows]).encode()
 
 
+def test_paths_are_decoded_per_file_and_not_per_line(spark, tmp_path, written_plans):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a b.csv").write_bytes(csv_text((1, "a1"), (2, "a2")))
+    folders = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+    files.stage_files(spark, *folders).awaitTermination()
+    decoding = [plan for plan in written_plans if "UrlCodec" in plan]
+    assert decoding and not any("complaint_id" in plan for plan in decoding)
+    assert TableStore(spark, folders[1]).read(files.STAGING).count() == 2
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 100])
 def test_each_delivery_is_validated_whole_and_staged_once(spark, tmp_path, files_per_batch):
     landing = tmp_path / "landing"

@@ -99,39 +99,47 @@ def _stage(
     store: TableStore, deliveries: dict[str, list[CsvFile]], written_on: dict[str, date]
 ) -> None:
     spark, by_columns = store.spark, defaultdict(list)
-    for name, files in deliveries.items():
+    for number, (name, files) in enumerate(deliveries.items()):
         for file in files:
             columns = frozenset(file.columns).intersection(schemas.RAW_COMPLAINTS.names)
-            by_columns[columns].append((file, name, written_on[name]))
+            by_columns[columns].append((file, number, written_on[name]))
     # Which rules apply depends on the columns that a delivery has.
     parts = [_assess(spark, alike) for alike in by_columns.values() or [[]]]
     assessed = materialize(reduce(DataFrame.unionByName, parts), "assessed")
 
     valid = valid_lines(assessed).select(*schemas.RAW_COMPLAINTS.names)
     append_and_merge(store, STAGING, valid.withColumn("staged_at", F.now()), "complaint_id")
-    listed = spark.createDataFrame(zip(deliveries), "delivery string")
-    quality = listed.join(quality_report(assessed, ["delivery"]), "delivery", "left").fillna(0)
-    append_and_merge(store, QUALITY, quality, "delivery")
+    listed = spark.createDataFrame(enumerate(deliveries), "delivery_no int, delivery string")
+    quality = listed.join(quality_report(assessed, ["delivery_no"]), "delivery_no", "left")
+    append_and_merge(store, QUALITY, quality.drop("delivery_no").fillna(0), "delivery")
 
 
-def _assess(spark: SparkSession, origins: list[tuple[CsvFile, str, date]]) -> DataFrame:
-    """The assessed lines, each with its ``delivery``, of files that have the same columns."""
+def _assess(spark: SparkSession, origins: list[tuple[CsvFile, int, date]]) -> DataFrame:
+    """The assessed lines, each with its ``delivery_no``, of files that have the same columns."""
     files = [file for file, _, _ in origins]
     given = files[0].columns if files else []
     lines = csv_files.read_files(spark, files, _TRACED_LINES, REQUIRED_CELLS, once=True)
-    # A scan names its files by URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    lines = lines.withColumn("file_path", F.regexp_replace(path, "/+", "/"))
 
     # Both broadcasts have at most a row for each file of this batch.
-    listed = [(str(PurePosixPath(file.path)), name, day) for file, name, day in origins]
-    listed = spark.createDataFrame(listed, "file_path string, delivery string, written_on date")
-    lines = lines.join(F.broadcast(listed), "file_path")
+    lines = lines.join(F.broadcast(_origins_by_uri(lines, origins)), "file_path")
     if "file_date" not in given:
         lines = lines.withColumn("file_date", F.col("written_on"))
     if "line_no" not in given:
-        before = lines.groupBy("delivery").agg((F.min("line_no") - 1).alias("before"))
-        lines = lines.join(F.broadcast(before), "delivery")
+        before = lines.groupBy("delivery_no").agg((F.min("line_no") - 1).alias("before"))
+        lines = lines.join(F.broadcast(before), "delivery_no")
         lines = lines.withColumn("line_no", F.col("line_no") - F.col("before"))
-    assessed = assess_lines(lines, per=["delivery"])
-    return assessed.select("delivery", *schemas.RAW_COMPLAINTS.names, "outcome")
+    assessed = assess_lines(lines, per=["delivery_no"])
+    return assessed.select("delivery_no", *schemas.RAW_COMPLAINTS.names, "outcome")
+
+
+def _origins_by_uri(lines: DataFrame, origins: list[tuple[CsvFile, int, date]]) -> DataFrame:
+    """Each file's delivery and day, under the ``file_path`` that its lines have."""
+    listed = lines.sparkSession.createDataFrame(
+        [(str(PurePosixPath(file.path)), number, day) for file, number, day in origins],
+        "path string, delivery_no int, written_on date",
+    )
+    # A scan names its files by URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    scanned = materialize(lines.select("file_path").distinct(), "files")
+    named = scanned.withColumn("path", F.regexp_replace(path, "/+", "/"))
+    return materialize(named.join(listed, "path").drop("path"), "origins")
