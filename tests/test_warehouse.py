@@ -89,6 +89,15 @@ def test_a_sync_corrects_stale_facts_and_keeps_keys_and_predictions(spark, tmp_p
     assert facts(spark, tmp_path) == after
 
 
+def test_a_sync_finds_repeats_without_moving_whole_facts(spark, tmp_path, written_plans):
+    refresh_warehouse(city(spark, [{"created_at": at(10)}]), str(tmp_path))
+    written_plans.clear()
+    source = city(spark, [{"created_at": at(10)}, {"created_at": at(0)}])
+    assert sync_warehouse(source, str(tmp_path)) == {"inserted": 1, "updated": 1, "unchanged": 0}
+    flagging = [plan for plan in written_plans if "Window [max(created_at" in plan]
+    assert flagging and not any("severity_score" in plan for plan in flagging)
+
+
 def test_kpis_scan_the_facts_once_and_checks_three_times(spark, tmp_path, written_plans):
     source, home = city(spark, [{}]), f"{tmp_path}/warehouse"
     refresh_warehouse(source, home)

@@ -18,6 +18,7 @@ REPORTED_COLUMNS = [
 # What a fact does not get from its own complaint.
 _EARNED = ["complaint_key", *MERGED_COLUMNS, "is_repeat_complaint", "refresh_no"]
 _PLACE_AND_TIME = ["location_key", "category_key", "created_at"]
+_FLAG = "is_repeat_complaint"
 
 
 def corrected_facts(current: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def corrected_facts(current: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``current`` is every complaint with its dimension keys and measures. A new fact has nulls for
     its key and predictions. Repeat flags are worked out only for the changed facts and for those
-    that closely follow one which has come or moved.
+    that closely follow one which has come or moved, and only from ids, places and times.
     """
     before = F.col("before")
     own = [name for name in stored.columns if name not in _EARNED]
@@ -36,13 +37,21 @@ def corrected_facts(current: DataFrame, stored: DataFrame) -> DataFrame:
     moved = stale.filter(_differs(_PLACE_AND_TIME))
     left = moved.dropna(subset="before").select("before.*")
     disturbed = moved.select(*_PLACE_AND_TIME).union(left.select(*_PLACE_AND_TIME))
-    steady = _as_reports(stored.join(stale.select("complaint_id"), "complaint_id", "anti"))
-    followers = history_ahead(_as_reports(disturbed), steady)
-    followers = followers.withColumn("before", F.struct(*stored.columns))
+    steady = stored.select("complaint_id", *_PLACE_AND_TIME, F.col(_FLAG).alias("was_repeat"))
+    steady = steady.join(stale.select("complaint_id"), "complaint_id", "anti")
+    steady = _as_reports(materialize(steady, "steady"))
+    followers = materialize(history_ahead(_as_reports(disturbed), steady), "followers")
 
-    asked = materialize(_as_reports(stale).unionByName(followers), "asked")
-    flagged = with_repeat_flag(asked.drop("is_repeat_complaint"), history_behind(asked, steady))
-    return flagged.filter(_differs(stored.columns)).select(*stored.columns, "before")
+    asked = _as_reports(stale.select("complaint_id", *_PLACE_AND_TIME, F.lit(True).alias("stale")))
+    asked = asked.unionByName(followers, allowMissingColumns=True)
+    flagged = with_repeat_flag(asked, history_behind(asked, steady))
+    news = flagged.filter(~F.col(_FLAG).eqNullSafe(F.col("was_repeat")))
+    flags = materialize(news.select("complaint_id", "stale", _FLAG), "flags")
+
+    renewed = stale.drop(_FLAG).join(flags.filter("stale"), "complaint_id")
+    flipped = as_before(stored).join(flags.filter(F.col("stale").isNull()), "complaint_id")
+    kept = [F.col(name) if name == _FLAG else before[name].alias(name) for name in stored.columns]
+    return renewed.select(*stored.columns, before).unionByName(flipped.select(*kept, before))
 
 
 def as_before(facts: DataFrame) -> DataFrame:
@@ -62,5 +71,4 @@ def _differs(columns: list[str]) -> Column:
 
 def _as_reports(facts: DataFrame) -> DataFrame:
     """Dimension keys tell problems apart just as the source's ids do."""
-    ids = {"location_id": F.col("location_key"), "category_id": F.col("category_key")}
-    return facts.withColumns(ids)
+    return facts.withColumnsRenamed({"location_key": "location_id", "category_key": "category_id"})
