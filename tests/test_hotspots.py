@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.rows import records, table, values
-from wardlens.operators import hotspots
+from wardlens.operators import density, hotspots
 from wardlens.operators.density import label_by_cores
 from wardlens.plans.hotspots import detect_hotspots
 from wardlens.sources.documents import write_document
@@ -101,6 +101,24 @@ def test_new_points_get_the_lowest_cluster_in_reach_as_by_all_pairs(shuffling):
     assert set(expected) == {-1, 0, 1}
 
 
+def test_points_amid_a_hotspot_are_not_paired_with_its_cells(spark, monkeypatch):
+    spots = [(12.9 + row / 1000, 77.5 + column / 1000) for row in range(30) for column in range(30)]
+    cores = points(spark, spots).selectExpr("latitude", "longitude", "4L AS cluster")
+    new = [*np.random.default_rng(1).uniform([12.91, 77.51], [12.92, 77.52], (500, 2))]
+    new += [(12.8935, 77.51), (14.0, 77.51)]
+    sizes, write = {}, density.materialize
+
+    def counting(rows, purpose):
+        written = write(rows, purpose)
+        sizes[purpose] = written.count()
+        return written
+
+    monkeypatch.setattr(density, "materialize", counting)
+    found = label_by_cores(points(spark, new), "line_no", cores, 0.75)
+    assert values(found, "line_no", "cluster") == list(enumerate([4] * 501 + [-1]))
+    assert sizes["met"] == 1
+
+
 def test_a_shared_border_point_joins_the_first_cluster_and_links_none(spark, tmp_path):
     latitudes = [12.9] * 3 + [12.905, 12.911, 12.917] + [12.922] * 3 + [13.0, 91.0]
     source = tmp_path / "points.csv"

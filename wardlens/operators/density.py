@@ -32,7 +32,8 @@ NOISE = -1
 
 _POSITION = ["latitude", "longitude"]
 _SETTING = ["eps_km", "min_samples"]
-_CELL = ["eps_km", "ring", "sector"]
+_PLACE = ["ring", "sector"]
+_CELL = ["eps_km", *_PLACE]
 _LINK = ["eps_km", "node", "other"]
 _BOX = ["eps_km", "parent", "slot"]
 _SIDES = ("south", "north", "west", "east")
@@ -115,22 +116,26 @@ def label_by_cores(points: DataFrame, id_column: str, cores: DataFrame, eps_km:
     """Add the lowest ``cluster`` of the ``cores`` within ``eps_km`` of a point, else ``NOISE``.
 
     ``cores`` are the core points of a clustering with that radius, so those of one cell share a
-    cluster. A point meets the boxes of the cells in its reach and never all their sites: where the
-    outermost sites leave the answer open, the box is divided as it is between two dense cells.
+    cluster, and a point in that cell is within the radius of them. It meets only the boxes of the
+    cells in reach that could offer a lower cluster, and never all their sites: where the outermost
+    sites leave the answer open, the box is divided as it is between two dense cells.
     """
     known = _numbered_sites(cores.select("cluster", *_POSITION), eps_km, parity=0)
     cells = materialize(_boxes(known, [*_CELL, "cluster"]), "cells")
-    at = F.col("at")
+    placed = with_cell(points, F.lit(float(eps_km)))
+    homes = cells.select(*_PLACE, F.col("cluster").alias("_at_home"))
+    occupied = placed.select(*_PLACE).distinct().join(homes, _PLACE, "left")
+    rivals = materialize(_rival_cells(occupied, cells, eps_km), "rivals")
+    contested = materialize(rivals.select(*_PLACE).distinct(), "contested")
+    unsettled = lookup(placed, contested, _PLACE, "semi", spread_by=id_column)
+    asked = _numbered_sites(unsettled.select(*_POSITION), eps_km, parity=1)
+
+    at, other_box = F.col("at"), F.col("other_box")
     scouts = F.struct(*[at.alias(side) for side in _SIDES])
     point_box = F.struct(at.alias("low"), at.alias("high"), scouts.alias("scouts"))
-    asked = _numbered_sites(points.select(*_POSITION), eps_km, parity=1)
-
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("ring", "sector", "box")]
-    others = cells.select(F.col("node").alias("other"), "cluster", *renamed)
-    in_reach = with_cells_in_reach(asked, F.col("eps_km"))
-    pairs = lookup(in_reach, others, ["other_ring", "other_sector"], spread_by="node")
-    other_box = F.col("other_box")
-    is_sure = _scouts_touch(point_box, other_box)
+    pairs = lookup(asked, rivals, _PLACE, spread_by="node")
+    to_scouts = [sphere.squared_chord(at, other_box.scouts[side]) for side in _SIDES]
+    is_sure = F.least(*to_scouts) <= F.col("reach")
     met = pairs.filter(_may_touch(point_box, other_box)).groupBy("eps_km", "node", *_POSITION).agg(
         F.min(F.when(is_sure, F.col("cluster"))).alias("sure"),
         F.collect_list(F.when(~is_sure, F.struct("other", "cluster"))).alias("unsure"),
@@ -150,9 +155,11 @@ def label_by_cores(points: DataFrame, id_column: str, cores: DataFrame, eps_km:
     reached = met.select(*_POSITION, F.col("sure").alias("cluster"))
     if found is not None:
         reached = reached.union(doubtful.join(found, _LINK, "semi").select(*reached.columns))
-    lowest = reached.groupBy(*_POSITION).agg(F.min("cluster").alias("cluster"))
-    labelled = lookup(points, materialize(lowest, "labels"), _POSITION, "left", spread_by=id_column)
-    return labelled.select(*points.columns, F.coalesce("cluster", F.lit(NOISE)).alias("cluster"))
+    lowest = materialize(reached.groupBy(*_POSITION).agg(F.min("cluster").alias("_near")), "labels")
+    labelled = lookup(placed, homes, _PLACE, "left", spread_by=id_column)
+    labelled = lookup(labelled, lowest, _POSITION, "left", spread_by=id_column, sample_from=points)
+    cluster = F.coalesce("_near", "_at_home", F.lit(NOISE))
+    return labelled.select(*points.columns, cluster.alias("cluster"))
 
 
 def check_settings(radii_km: Sequence[float], min_counts: Sequence[int]) -> None:
@@ -221,6 +228,16 @@ def _scouts_touch(box: Column, other: Column) -> Column:
     return F.least(*starmap(sphere.squared_chord, product(near, far))) <= F.col("reach")
 
 
+def _rival_cells(occupied: DataFrame, cells: DataFrame, eps_km: float) -> DataFrame:
+    """The ``cells`` in reach of an occupied one whose cluster is below any that it has itself."""
+    renamed = [F.col(name).alias(f"other_{name}") for name in (*_PLACE, "box")]
+    others = cells.select(F.col("node").alias("other"), "cluster", *renamed)
+    in_reach = with_cells_in_reach(occupied, F.lit(float(eps_km)))
+    pairs = in_reach.join(others, ["other_ring", "other_sector"])
+    is_lower = F.col("_at_home").isNull() | (F.col("cluster") < F.col("_at_home"))
+    return pairs.filter(is_lower).select(*_PLACE, "other", "cluster", "other_box")
+
+
 def _adjacent_cells(cells: DataFrame) -> DataFrame:
     """Pairs of cells that may hold neighbours, about twenty per cell; dense pairs only once."""
     others = cells.select(
