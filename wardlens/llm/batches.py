@@ -18,12 +18,17 @@ class Words(NamedTuple):
 
 
 def by_text_size(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of ``text`` each; no row is divided."""
+    """Cut batches into slices with about ``size`` bytes of ``text`` each; no row is divided.
+
+    Arrow keeps freed memory for as long as the worker lives, so it is handed back after each batch.
+    """
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        filled = (np.cumsum(lengths) - lengths) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

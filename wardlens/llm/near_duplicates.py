@@ -30,6 +30,7 @@ from wardlens.llm.columns import whole_text
 from wardlens.llm.shingles import merge_similar, shingle_sets
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import lookup
+from wardlens.session import limit_batch_size
 from wardlens.sources.scratch import materialize
 
 # So many ids, once counted, are broadcast to spare the texts a shuffle.
@@ -144,6 +145,7 @@ def _row_key() -> list[Column]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
+    limit_batch_size(docs.sparkSession)
     return docs.select(*_row_key(), whole_text().alias("text"))
 
 

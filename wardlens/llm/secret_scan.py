@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wardlens.llm.columns import whole_text
 from wardlens.llm.layers import ENCODED, unwrap
+from wardlens.session import limit_batch_size
 
 # What each kind of secret looks like in plain text.
 PATTERNS = {
@@ -62,6 +63,7 @@ def find_secrets(docs: DataFrame, spare_characters: int = SPARE_CHARACTERS) -> D
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.array([scan_text(text, spare_characters) for text in _suspects(texts)], _SECRETS)
 
+    limit_batch_size(docs.sparkSession)
     return docs.withColumn("secrets", secrets(whole_text()))
 
 
@@ -75,6 +77,7 @@ def redact_secrets(docs: DataFrame, spare_characters: int = SPARE_CHARACTERS) ->
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(text, spare_characters) for text in _suspects(texts)], "string")
 
+    limit_batch_size(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
 
 

@@ -15,13 +15,15 @@ from tokenizers import Tokenizer
 
 from wardlens.llm.batches import by_text_size, split_words
 from wardlens.llm.columns import whole_text
+from wardlens.session import limit_batch_size
 
 # Token ids are stored as bytes: little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-_MOST_REMEMBERED_BYTES = 64 * 2**20
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_MOST_REMEMBERED_BYTES = 24 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _ENCODINGS_AT_ONCE = 8192
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
+    limit_batch_size(docs.sparkSession)
     # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition()})
 
@@ -111,23 +114,26 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        # The memory grows by whole chunks, so it is never copied.
+        self._known = _WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        spellings = words.vocabulary.cast(pa.large_string())
+        spellings = words.vocabulary.cast(pa.string())
         # Looking the memory up in the batch keeps the hash table small.
-        in_batch = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
+        in_batch = pc.index_in(self._known["word"], spellings)
+        recalled = self._known["ids"].filter(in_batch.is_valid())
         entry = np.full(len(spellings), -1)
-        entry[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        entry[in_batch.drop_null().to_numpy()] = np.arange(len(recalled))
 
         new = spellings.filter(entry < 0)
-        entry[entry < 0] = len(self._words) + np.arange(len(new))
+        entry[entry < 0] = len(recalled) + np.arange(len(new))
         ids, bounds = super().encode(new)
-        known = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(bounds, ids)])
-        if known.nbytes + self._words.nbytes <= _MOST_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), known
-
-        per_word = known.take(entry).take(words.codes)
-        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds]
+        encoded = pa.ListArray.from_arrays(bounds, ids)
+        if len(new) and self._known.nbytes + new.nbytes + encoded.nbytes <= _MOST_REMEMBERED_BYTES:
+            learned = pa.table([new, encoded], schema=_WORD_IDS)
+            self._known = pa.concat_tables([self._known, learned])
+
+        per_word = pa.concat_arrays([*recalled.chunks, encoded]).take(entry[words.codes])
+        between_texts = per_word.offsets.to_numpy()[words.bounds]
+        return per_word.values.to_numpy(), between_texts.astype(np.int64)
